@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revspan.jobs import all_jobs
 from revspan.plans.build import build_all, build_layer, dry_run, load_mapping
-from revspan.plans.stored import LAYERS, table_summary
+from revspan.plans.stored import LAYERS, register_views, table_summary
 from revspan.quality.data_tests import run_data_tests
 from revspan.session import get_session
 from revspan.settings import ModelSettings
@@ -59,6 +59,12 @@ def _test(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if results.where("NOT passed").isEmpty() else 1
 
 
+def _register(spark: SparkSession, args: argparse.Namespace) -> int:
+    """show a build's tables in the catalog, one schema per layer"""
+    print("\n".join(register_views(Warehouse(spark, args.output), args.prefix)))
+    return 0
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     """run one job on a data folder and store its result as results/<job>"""
     job = all_jobs()[args.job]
@@ -66,7 +72,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     result = job(spark, args.data_dir, output=args.output) if stores_tables else job(spark, args.data_dir)
     table = Warehouse(spark, args.output).table("results", args.job).replace(result)
     table.read().show(truncate=32)
-    print(f"stored in {table.current_folders()[0]}")
+    print(f"stored in {table.single_folder()}")
     return 0
 
 
@@ -88,13 +94,16 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", required=True)
     subparsers.add_parser("jobs", help="list the jobs")
     commands = {}
-    for name, action in (("build", _build), ("rebuild", _rebuild), ("dry-run", _dry_run), ("test", _test), ("run", _run)):
+    for action in (_build, _rebuild, _dry_run, _test, _register, _run):
+        name = action.__name__.strip("_").replace("_", "-")
         commands[name] = subparsers.add_parser(name, help=action.__doc__, description=action.__doc__)
         commands[name].add_argument("--output", required=True, help="folder that holds the stored tables")
         commands[name].set_defaults(action=action)
     for name in ("build", "rebuild", "dry-run"):
         _add_model_options(commands[name], needs_source=name != "rebuild")
+    commands["build"].add_argument("--fresh", action="store_true", help="rewrite even the tables that are up to date")
     commands["rebuild"].add_argument("layer", choices=list(LAYERS))
+    commands["register"].add_argument("--prefix", default="", help="text to put before each schema's name")
     commands["run"].add_argument("job", choices=list(all_jobs()), metavar="JOB")
     commands["run"].add_argument("--data-dir", required=True, help="folder with the input tables as <name>.parquet")
     return parser

@@ -16,7 +16,9 @@ def adoptions(source: DataFrame, product: Sequence[str]) -> DataFrame:
     """Per customer and product, the first month with positive ARR (``adopted_in``) and that ARR (``landed_arr``)."""
     holding = ["customer_name", *product]
     monthly = aggregate(arr_lines(source).where(all_present(holding)), [*holding, "month_id"], *sums("arr"))
-    return aggregate(monthly.where("arr > 0"), holding, "min(month_id) AS adopted_in", "min_by(arr, month_id) AS landed_arr")
+    return aggregate(
+        monthly.where("arr > 0"), holding, "min(month_id) AS adopted_in", "min_by(arr, month_id) AS landed_arr"
+    )
 
 
 def family_paths(source: DataFrame) -> DataFrame:
@@ -36,7 +38,9 @@ def family_paths(source: DataFrame) -> DataFrame:
         "count(*) AS customers",
         *sums("landed_arr"),
     )
-    paths = aggregate(distances, path, *sums("customers", "landed_arr"), "percentile(months, 0.5, customers) AS median_months")
+    paths = aggregate(
+        distances, path, *sums("customers", "landed_arr"), "percentile(months, 0.5, customers) AS median_months"
+    )
     return attach(paths, aggregate(earlier, ["from_family"], "count(*) AS from_adopters"), ["from_family"]).selectExpr(
         *path,
         "customers",

@@ -11,6 +11,7 @@ from revspan.operators.relational import aggregate
 TOP_COUNTS = (1, 10, 100)
 # Bands are 1/128 wide in ln(ARR), under one percent, so a month has a few thousand at most.
 _BAND = "floor(128 * ln(arr)) AS band"
+_REACHES_TARGET = "(larger_arr < target AND target <= larger_arr + run_arr)"
 
 
 def _holds_rank(top: int) -> str:
@@ -18,7 +19,9 @@ def _holds_rank(top: int) -> str:
     return f"(larger < least({top}, active_customers) AND least({top}, active_customers) <= larger + customers)"
 
 
-_REACHES_TARGET = "(larger_arr < target AND target <= larger_arr + run_arr)"
+def _top_arr(top: int) -> str:
+    """Aggregate over runs of equal ``arr``: the ARR of the ``top`` largest customers."""
+    return f"max(IF({_holds_rank(top)}, larger_arr + (least({top}, active_customers) - larger) * arr, 0))"
 
 
 def concentration(active: DataFrame) -> DataFrame:
@@ -45,7 +48,9 @@ def concentration(active: DataFrame) -> DataFrame:
     deciding = deciding.selectExpr(*month_totals, "band", "larger", "larger_arr")
 
     # At most four bands per calendar month decide anything.
-    amounts = aggregate(banded.join(F.broadcast(deciding), ["month_id", "band"]), [*deciding.columns, "arr"], "count(*) AS customers")
+    amounts = aggregate(
+        banded.join(F.broadcast(deciding), ["month_id", "band"]), [*deciding.columns, "arr"], "count(*) AS customers"
+    )
     in_band = "OVER (PARTITION BY month_id, band ORDER BY arr DESC)"
     runs = amounts.selectExpr(
         *month_totals,
@@ -55,10 +60,7 @@ def concentration(active: DataFrame) -> DataFrame:
         f"larger + sum(customers) {in_band} - customers AS larger",
         f"larger_arr + sum(arr * customers) {in_band} - arr * customers AS larger_arr",
     )
-    top_shares = {
-        f"top_{top}_share": f"max(IF({_holds_rank(top)}, larger_arr + (least({top}, active_customers) - larger) * arr, 0))"
-        for top in TOP_COUNTS
-    }
+    top_shares = {f"top_{top}_share": _top_arr(top) for top in TOP_COUNTS}
     return aggregate(
         runs,
         month_totals,

@@ -6,7 +6,7 @@ from revspan.customers.ledger import CustomerLedger, arr_at, billing_ledger
 from revspan.functions.dates import month_start
 from revspan.functions.money import from_cents, ratio
 from revspan.operators.core import usable_lines
-from revspan.operators.relational import aggregate
+from revspan.operators.relational import aggregate, spread
 from revspan.sources.inputs import read_billing_lines
 from revspan.sources.warehouse import Warehouse
 
@@ -15,7 +15,7 @@ SKETCH_LOG_SIZE = 14
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most this fraction's reciprocal of the customers.
 QUANTILE_ACCURACY = 2000
-RESAMPLES = 400
+RESAMPLES = 256
 # P(X <= k) for k = 0, 1, ... of a Poisson variable with mean 1, to well below one in a million.
 _POISSON_CDF = (0.3678794, 0.7357589, 0.9196986, 0.9810118, 0.9963402, 0.9994058, 0.9999168, 0.9999898, 0.9999989)
 
@@ -65,7 +65,9 @@ def net_retention_intervals(ledger: CustomerLedger, resamples: int = RESAMPLES)
             month -> struct(month + 12 AS month_id, {arr_at("month")} AS opening, {arr_at("month + 12")} AS closing)
         ) AS years""",
     )
-    draws = compared.selectExpr("*", f"explode(sequence(0, {resamples})) AS resample")
+    draws = spread(compared, "seed", sized_like=ledger.customers).selectExpr(
+        "*", f"explode(sequence(0, {resamples})) AS resample"
+    )
     draws = draws.selectExpr("*", "shiftrightunsigned(xxhash64(seed, resample), 11) / pow(2, 53) AS uniform")
     weight = f"IF(resample = 0, 1, {' + '.join(f'int(uniform > {limit}D)' for limit in _POISSON_CDF)}) AS weight"
     weighted = draws.selectExpr("resample", "years", weight).where("weight > 0").selectExpr("*", "inline(years)")

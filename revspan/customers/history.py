@@ -7,7 +7,7 @@ from revspan.functions.dates import month_id, month_start
 from revspan.functions.money import from_cents, published, to_cents
 from revspan.operators.core import core_rows
 from revspan.operators.relational import aggregate, greatest_per_key, sums
-from revspan.operators.series import pack, value_at
+from revspan.operators.series import sum_into_series, value_at
 from revspan.sources.folders import materialize
 from revspan.sources.inputs import read_billing_lines
 from revspan.sources.mapping import STANDARD_MAPPING
@@ -25,20 +25,20 @@ def monthly_arr(core: DataFrame) -> DataFrame:
     )
     # Rows without a paying customer stay, under a null name, until they have told the last month.
     by_product = aggregate(paid, ["customer_name", "month_id", "product_key"], *sums("arr"))
-    monthly = aggregate(by_product, ["customer_name", "month_id"], *sums("arr"), "count_if(arr > 0) AS products")
-    histories = materialize(pack(monthly, ["customer_name"], arr_series="arr", product_series="products"))
-    last_month = aggregate(histories, [], "max(array_max(map_keys(arr_series)))").scalar()
+    by_product = by_product.selectExpr("*", "int(arr > 0) AS products")
+    histories = materialize(sum_into_series(by_product, ["customer_name"], "arr", "products"))
+    last_month = aggregate(histories, [], "max(last_month)").scalar()
     months = (
         histories.where("customer_name IS NOT NULL")
         .withColumn("last_month", last_month)
-        .selectExpr("*", "explode(sequence(array_min(map_keys(arr_series)), last_month)) AS month_id")
+        .selectExpr("*", "explode(sequence(first_month, last_month)) AS month_id")
         .selectExpr(
             "customer_name",
             "month_id",
             f"{arr_at('month_id')} AS arr",
             f"{from_cents(arr_at('month_id - 1'))} AS arr_lm",
             f"{from_cents(arr_at('month_id - 12'))} AS arr_ltm",
-            f"{value_at('product_series', 'month_id')} AS products",
+            f"{value_at('products_series', 'month_id')} AS products",
         )
     )
     return months.selectExpr(

@@ -8,7 +8,7 @@ from revspan.functions.dates import month_id, month_range
 from revspan.functions.money import to_cents
 from revspan.operators.core import usable_lines
 from revspan.operators.relational import aggregate
-from revspan.operators.series import months_where, pack, value_at
+from revspan.operators.series import months_where, nonzero_months, sum_into_series, value_at
 from revspan.sources.folders import materialize
 from revspan.sources.inputs import read_billing_lines
 
@@ -41,11 +41,10 @@ class CustomerLedger:
     @classmethod
     def from_source(cls, source: DataFrame) -> "CustomerLedger":
         """Read four columns of the billing lines once and checkpoint the result."""
-        monthly = aggregate(arr_lines(source), ["customer_name", "month_id"], "sum(arr) AS arr")
-        histories = pack(monthly, ["customer_name"], arr_series="arr")
-        histories = materialize(histories.selectExpr("*", f"{months_where('arr_series', 'value > 0')} AS active_months"))
+        histories = sum_into_series(arr_lines(source), ["customer_name"], "arr")
+        histories = materialize(histories.selectExpr("*", f"{months_where('arr_series', '> 0')} AS active_months"))
         first_month, last_month = aggregate(
-            histories, [], "nvl(min(array_min(map_keys(arr_series))), 0)", "nvl(max(array_max(map_keys(arr_series))), -1)"
+            histories, [], "nvl(min(first_month), 0)", "nvl(max(last_month), -1)"
         ).first()
         customers = histories.where("customer_name IS NOT NULL AND size(active_months) > 0").selectExpr(
             "*", "array_min(active_months) AS first_active", "array_max(active_months) AS last_active"
@@ -53,14 +52,14 @@ class CustomerLedger:
         return cls(customers, first_month, last_month)
 
     def months(self, through: str | None = None) -> DataFrame:
-        """Each customer's ``month_id`` and ``arr`` from its first active month through the ledger's last, or earlier."""
+        """Each customer's ``month_id`` and ``arr`` from its first active month to ``through`` or the last month."""
         last = f"least({through}, {self.last_month})" if through else str(self.last_month)
         months = self.customers.selectExpr("*", f"explode({month_range('first_active', last)}) AS month_id")
         return months.selectExpr("*", f"{arr_at('month_id')} AS arr")
 
     def active_months(self) -> DataFrame:
         """Each customer's ``month_id`` and ``arr`` for the months in which it is active."""
-        return self.customers.selectExpr("customer_name", "explode(arr_series) AS (month_id, arr)").where("arr > 0")
+        return nonzero_months(self.customers, "arr").where("arr > 0")
 
 
 def billing_ledger(spark: SparkSession, data_dir: str) -> CustomerLedger:

@@ -37,7 +37,9 @@ def customer_counts(ledger: CustomerLedger, settings: ModelSettings = DEFAULT_SE
     months = ledger.customers.sparkSession.range(ledger.first_month, ledger.last_month + 1, numPartitions=1)
     spine = stack_periods(months.selectExpr("int(id) AS month_id"), settings)
     return spine.join(counts, group, "left").selectExpr(
-        "period_type", f"{month_start('month_id')} AS month_roll", *(f"nvl({name}, 0) AS {name}" for name in _LOGO_COUNTS)
+        "period_type", f"{month_start('month_id')} AS month_roll", *(
+            f"nvl({name}, 0) AS {name}" for name in _LOGO_COUNTS
+        )
     )
 
 

@@ -7,7 +7,7 @@ grouping on shared keys, so the work is linear in the names and no pairs are enu
 from pyspark.sql import DataFrame, SparkSession
 
 from revspan.functions.text import unaccented
-from revspan.operators.relational import aggregate, attach, sums, union_all
+from revspan.operators.relational import aggregate, attach, spread, sums, union_all
 from revspan.sources.exports import parse_export_lines
 from revspan.sources.folders import materialize
 from revspan.sources.inputs import read_billing_lines, read_input
@@ -37,13 +37,18 @@ def _typo_links(stems: DataFrame) -> DataFrame:
     Two stems share a key exactly if they are that close and have the same digits. A key's
     group is therefore no larger than the alphabet, and all its members are matches.
     """
-    spelled = stems.where(f"length(stem) >= {MIN_TYPO_LENGTH}").selectExpr("*", r"regexp_replace(stem, r'\D', '') AS digits")
-    cuts = spelled.selectExpr("*", "explode(sequence(0, length(stem))) AS at")
-    this, following = "substr(stem, at + 1, 1)", "substr(stem, at + 2, 1)"
+    # Four bytes a letter make every cut a plain copy, which matters for very long names.
+    spelled = stems.where(f"length(stem) >= {MIN_TYPO_LENGTH}").selectExpr(
+        "stem_id", "stem_uses", "encode(stem, 'UTF-32') AS letters", r"regexp_replace(stem, r'\D', '') AS digits"
+    )
+    cuts = spread(spelled, "stem_id", sized_like=stems).selectExpr(
+        "*", "explode(sequence(0, length(letters), 4)) AS at"
+    )
+    before, pair = "digits, substr(letters, 1, at)", "substr(letters, at + 1, 4), substr(letters, at + 5, 4)"
     keys = f"""array(
-        xxhash64(digits, substr(stem, 1, at), '?', substr(stem, at + 1)),
-        xxhash64(digits, substr(stem, 1, at), '?', substr(stem, at + 2)),
-        xxhash64(digits, substr(stem, 1, at), least({this}, {following}), greatest({this}, {following}), substr(stem, at + 3)))"""
+        xxhash64({before}, '?', substr(letters, at + 1)),
+        xxhash64({before}, '?', substr(letters, at + 5)),
+        xxhash64({before}, least({pair}), greatest({pair}), substr(letters, at + 9)))"""
     keyed = cuts.selectExpr("stem_id", "stem_uses", f"explode({keys}) AS key")
     best = keyed.selectExpr("stem_id", "max(struct(stem_uses, stem_id)) OVER (PARTITION BY key) AS best")
     return aggregate(best.where("best.stem_id != stem_id"), ["stem_id"], "max(best).stem_id AS matched_id")
@@ -56,7 +61,7 @@ def name_matches(mentions: DataFrame) -> DataFrame:
     'legal_form' if that differs too, and otherwise 'typo'. ``similarity`` runs from 0
     to 1 and ignores mere spelling.
     """
-    used = aggregate(mentions.where("name IS NOT NULL"), ["name", "source"], "count(*) AS uses")
+    used = aggregate(mentions, ["name", "source"], "count(*) AS uses")
     names = aggregate(used, ["name"], *sums("uses"), "array_join(sort_array(collect_set(source)), ',') AS sources")
     names = materialize(_with_stems(names)).where("stem != ''")
     stems = aggregate(names, ["stem"], "sum(uses) AS stem_uses", "max(struct(uses, name, sources, plain)) AS leader")

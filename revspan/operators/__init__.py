@@ -5,6 +5,5 @@ Words used throughout:
 * **segment**: one ``revenue_key``, that is, one combination of all dimensions.
 * **holding**: the segments with the same customer levels and product levels.
 * **peers**: the segments of one holding that also share their revenue type.
-* **series**: a map from month id to a value, with one entry per billed month. Its size
-  is bounded by the calendar, however many lines were billed.
+* **series**: a whole monthly history of one amount in a single value.
 """

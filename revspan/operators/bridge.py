@@ -13,7 +13,7 @@ from revspan.functions.money import published, to_cents
 from revspan.operators.core import DIMENSION_KEYS
 from revspan.operators.movements import DELTA_COLUMNS
 from revspan.operators.periods import PERIOD_TYPES
-from revspan.operators.relational import aggregate, sums
+from revspan.operators.relational import aggregate, in_money, sums
 
 # The movements that the bridge shows; pauses and returns are left out of it.
 BRIDGE_MOVEMENTS = ("customer_churn", "product_churn", "downsell", "upsell", "cross_sell", "new_customer")
@@ -41,9 +41,8 @@ def with_retention(movements: DataFrame) -> DataFrame:
 
 def bridge_rows(movements: DataFrame, *extra: str) -> DataFrame:
     """The published bridge, row for row, followed by any ``extra`` columns."""
-    return with_retention(movements).selectExpr(
-        "revenue_key", *DIMENSION_KEYS, "month_roll", "period_type", *published(*BRIDGE_AMOUNTS), "volume", *extra
-    )
+    columns = ["revenue_key", *DIMENSION_KEYS, "month_roll", "period_type", *BRIDGE_AMOUNTS, "volume", *extra]
+    return in_money(with_retention(movements).selectExpr(*columns), BRIDGE_AMOUNTS)
 
 
 def sum_movements(movements: DataFrame, by: Sequence[str] = ()) -> DataFrame:

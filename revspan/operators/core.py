@@ -6,14 +6,15 @@ from revspan.functions.billing import recurring_mrr
 from revspan.functions.columns import blank_filled
 from revspan.functions.dates import billed_month, month_id, month_range, month_start
 from revspan.functions.keys import hash_key
-from revspan.functions.money import as_money
+from revspan.functions.money import as_money, from_cents, to_cents
 from revspan.functions.text import identifier
-from revspan.operators.relational import aggregate, sums
+from revspan.operators.relational import aggregate
+from revspan.operators.series import monthly_sums, with_year
 from revspan.settings import DEFAULT_SETTINGS, TAIL_MONTHS, ModelSettings
 from revspan.sources.mapping import DIMENSION_GROUPS, STANDARD_MAPPING, ColumnMapping
 
 DIMENSION_KEYS = ("customer_key", "product_key", "other_key")
-USABLE_LINE = "revenue != 0 AND month IS NOT NULL"
+HAS_REVENUE = "revenue != 0"
 
 
 def map_lines(
@@ -47,7 +48,7 @@ def usable_lines(source: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Reports that need only a few dimensions start here and skip the wide core aggregate.
     """
-    lines = map_lines(source, keep=keep).where(USABLE_LINE)
+    lines = map_lines(source, keep=keep).where(f"{HAS_REVENUE} AND month IS NOT NULL")
     return lines.selectExpr("*", f"{recurring_mrr('revenue', 'revenue_type')} AS mrr")
 
 
@@ -68,30 +69,44 @@ def hashed_columns(mapping: ColumnMapping) -> dict[str, list[str]]:
     return {"revenue_key": mapping.dimensions} | {f"{group}_key": mapping.group(group) for group in DIMENSION_GROUPS}
 
 
-def as_core(
-    totals: DataFrame,
-    mapping: ColumnMapping = STANDARD_MAPPING,
-    settings: ModelSettings = DEFAULT_SETTINGS,
-    keep: tuple[str, ...] = (),
-) -> DataFrame:
-    """Give revenue and volume totals per dimensions and month their keys and MRR."""
-    mrr = "revenue" if settings.direct_mrr else recurring_mrr("revenue", "revenue_type")
-    return totals.selectExpr(
-        *key_columns(mapping, settings),
-        *mapping.dimensions,
-        "month",
-        f"{as_money('revenue')} AS revenue",
-        f"{as_money(mrr)} AS mrr",
+def named_dimensions(mapping: ColumnMapping) -> list[str]:
+    """Select list that unpacks the array ``dimensions``."""
+    return [f"dimensions[{at}] AS {name}" for at, name in enumerate(mapping.dimensions)]
+
+
+def year_totals(lines: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING) -> DataFrame:
+    """Mapped lines or core rows summed into year rows per exact ``dimensions`` (an array).
+
+    This is the model's only shuffle of line-sized data. ``cents`` is null in a month
+    without lines; lines without a month fall into a year with no amounts at all.
+    """
+    dated = lines.selectExpr(
+        f"array({', '.join(mapping.dimensions)}) AS dimensions",
+        f"{month_id('month')} AS month_id",
+        f"{to_cents('revenue')} AS cents",
         "volume",
-        *keep,
     )
+    return aggregate(with_year(dated), ["dimensions", "january"], monthly_sums("cents", "NULL"), monthly_sums("volume"))
 
 
-def sum_lines(
-    lines: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING, settings: ModelSettings = DEFAULT_SETTINGS
+def core_of_years(
+    years: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Sum mapped lines, or earlier core rows, into one core row per dimensions and month."""
-    return as_core(aggregate(lines, [*mapping.dimensions, "month"], *sums("revenue", "volume")), mapping, settings)
+    """Year totals as core rows, one per dimensions and billed month. Keys are hashed once a year."""
+    named = years.selectExpr(*named_dimensions(mapping), "january", "cents", "volume")
+    # Keys listed before the columns that they hash would double the planning time per dimension.
+    keyed = named.selectExpr("*", *key_columns(mapping, settings))
+    months = keyed.selectExpr("*", "posexplode(cents) AS (offset, amount)")
+    billed = months.where("amount IS NOT NULL").selectExpr("*", f"{from_cents('amount')} AS revenue")
+    return billed.selectExpr(
+        "revenue_key",
+        *DIMENSION_KEYS,
+        *mapping.dimensions,
+        f"{month_start('january + offset')} AS month",
+        "revenue",
+        f"{'revenue' if settings.direct_mrr else recurring_mrr('revenue', 'revenue_type')} AS mrr",
+        "volume[offset] AS volume",
+    )
 
 
 def core_rows(
@@ -102,7 +117,9 @@ def core_rows(
     Lines without revenue or a readable month are left out; a month whose lines cancel
     each other stays, with revenue 0.
     """
-    return sum_lines(map_lines(source, mapping, settings).where(USABLE_LINE), mapping, settings)
+    return core_of_years(
+        year_totals(map_lines(source, mapping, settings).where(HAS_REVENUE), mapping), mapping, settings
+    )
 
 
 def month_spine(core: DataFrame) -> DataFrame:

@@ -30,7 +30,11 @@ def _jump(paths: DataFrame, known: DataFrame) -> DataFrame:
     """Extend each path by the known path that starts where it ends."""
     onward = known.toDF("root", "next_root", "next_steps", "next_total", "next_arrived")
     return attach(paths, onward, ["root"]).selectExpr(
-        "id", "next_root AS root", "steps + next_steps AS steps", "total + next_total AS total", "next_arrived AS arrived"
+        "id",
+        "next_root AS root",
+        "steps + next_steps AS steps",
+        "total + next_total AS total",
+        "next_arrived AS arrived",
     )
 
 

@@ -5,8 +5,7 @@ it. ``joined``, ``churned``, ``started`` and ``dropped`` are the month ids of th
 customer's and the product's contract; slot 0 is the month-on-month period.
 """
 
-from revspan.functions.money import from_cents
-from revspan.operators.pauses import DEACTIVATION, INTERMITTENT_CHURN, NO_PAUSE, REACTIVATION, WINBACK
+from revspan.operators.pauses import AWAY, DEACTIVATION, INTERMITTENT_CHURN, NO_PAUSE, REACTIVATION, WINBACK
 
 CUSTOMER_FLAGS = {
     # Over the longer periods a customer also counts as new before it joins.
@@ -20,7 +19,7 @@ PRODUCT_FLAGS = {
     "product_existing_flag": "{p}customer_existing_flag AND month_id >= started + {n} AND month_id < dropped",
 }
 
-PAUSE_STATE = {"pause": f"coalesce(pause_series[month_id][{{slot}}], {NO_PAUSE})"}
+PAUSE_STATE = {"pause": f"coalesce(pauses[month_id][{{slot}}], {NO_PAUSE})"}
 
 # A pause or a return explains the whole change, so it rules out these three. Growth is
 # judged on the segment and its peers together.
@@ -33,21 +32,18 @@ SALES_FLAGS = {
     "downsell_flag": _NOT_PAUSED + " AND {p}product_existing_flag AND revenue_type IS NOT NULL AND {p}peer_change < 0",
 }
 
-# A movement is worth the closing ARR, the loss of the opening ARR or the difference.
-WORTH_IN_CENTS = {"gain": "arr", "loss": "-{p}bop_arr", "change": "arr - {p}bop_arr"}
-WORTH_IN_MONEY = {name: from_cents(cents) for name, cents in WORTH_IN_CENTS.items()}
-
+# A movement is worth the closing ARR, the loss of the opening ARR or the difference between them.
 MOVEMENTS = {
-    "new_customer": "IF({p}customer_new_flag, {p}gain, 0)",
-    "customer_churn": "IF({p}customer_churn_flag, {p}loss, 0)",
-    "deactivation": f"IF({{p}}pause = {DEACTIVATION}, {{p}}loss, 0)",
-    "reactivation": f"IF({{p}}pause = {REACTIVATION}, {{p}}gain, 0)",
-    "intermittent_churn": f"IF({{p}}pause = {INTERMITTENT_CHURN}, {{p}}loss, 0)",
-    "winback": f"IF({{p}}pause = {WINBACK}, {{p}}gain, 0)",
-    "cross_sell": "IF({p}cross_sell_flag, {p}gain, 0)",
-    "product_churn": f"IF({{p}}product_churn_flag AND {{p}}pause NOT IN {DEACTIVATION, INTERMITTENT_CHURN}, {{p}}loss, 0)",
-    "upsell": "IF({p}upsell_flag, {p}change, 0)",
-    "downsell": "IF({p}downsell_flag, {p}change, 0)",
+    "new_customer": "IF({p}customer_new_flag, arr, 0)",
+    "customer_churn": "IF({p}customer_churn_flag, -{p}bop_arr, 0)",
+    "deactivation": f"IF({{p}}pause = {DEACTIVATION}, -{{p}}bop_arr, 0)",
+    "reactivation": f"IF({{p}}pause = {REACTIVATION}, arr, 0)",
+    "intermittent_churn": f"IF({{p}}pause = {INTERMITTENT_CHURN}, -{{p}}bop_arr, 0)",
+    "winback": f"IF({{p}}pause = {WINBACK}, arr, 0)",
+    "cross_sell": "IF({p}cross_sell_flag, arr, 0)",
+    "product_churn": f"IF({{p}}product_churn_flag AND {{p}}pause NOT IN {AWAY}, -{{p}}bop_arr, 0)",
+    "upsell": "IF({p}upsell_flag, arr - {p}bop_arr, 0)",
+    "downsell": "IF({p}downsell_flag, arr - {p}bop_arr, 0)",
 }
 
 # What the delta table calls each movement, after the period's prefix.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from revspan.operators.periods import PERIOD_TYPES
 from revspan.operators.relational import aggregate, attach
-from revspan.operators.series import pack
+from revspan.operators.series import value_at, year_rows
 
 # A gap of exactly two months is a deactivation; one of more than three is intermittent
 # churn. Gaps of one or three months show as ordinary downsell and upsell.
@@ -13,11 +13,36 @@ LONGEST_SHORT_GAP = 3
 
 # A customer is in at most one of these states per month and period.
 NO_PAUSE, DEACTIVATION, REACTIVATION, INTERMITTENT_CHURN, WINBACK = range(5)
+AWAY = (DEACTIVATION, INTERMITTENT_CHURN)
 
 # The ARR in which each period looks for gaps: the current one for lm, else the opening one.
 GAP_MEASURES = {"lm": "arr", "l3m": "arr_l3m", "ltm": "arr_ltm", "ytd": "arr_ytd"}
 
 
+def interrupted_customers(segments: DataFrame) -> DataFrame:
+    """Every ``customer_level_1`` that can have a pause, so that all others are spared the search for gaps.
+
+    A pause takes two months without ARR between a customer's first and last month with
+    it. A year's months with ARR are counted as the bits of ``paid``. That count can be
+    too high if amounts may cancel, or if a segment owes its ARR to a key collision and
+    may have no contract; such customers are kept to be safe.
+    """
+    paid = " + ".join(
+        f"IF({value_at('arr_series', f'january + {offset}')} != 0, {1 << offset}, 0)" for offset in range(12)
+    )
+    doubt = "CASE WHEN paid = 0 THEN 0 WHEN first_paid IS NULL THEN 2 ELSE int(array_min(arr_series.amounts) < 0) END"
+    years = aggregate(
+        year_rows(segments, "arr_series").selectExpr("*", f"{paid} AS paid"),
+        ["customer_level_1", "january"],
+        "bit_or(paid) AS paid",
+        f"max({doubt}) AS doubt",
+    )
+    span = "max(january + length(bin(paid))) - min(january + bit_count((paid & -paid) - 1))"
+    unpaid = f"{span} - sum(bit_count(paid)) + max(doubt) AS unpaid"
+    customers = aggregate(years.where("paid != 0"), ["customer_level_1"], unpaid)
+    return customers.where(f"unpaid >= {DEACTIVATION_GAP}").drop("unpaid")
+
+
 def gap_months(months: DataFrame) -> DataFrame:
     """Per ``customer_level_1`` and month, each gap measure's total and its nearest months with ARR.
 
@@ -57,9 +82,9 @@ def _pause_state(period: str) -> str:
     return f"IF(total_arr = 0, {away}, {by_gap_length(gap, REACTIVATION, WINBACK, NO_PAUSE)})"
 
 
-def with_pause_series(segments: DataFrame, gaps: DataFrame) -> DataFrame:
-    """Add ``pause_series``: the customer's state in each period, for the few months that have one."""
+def with_pauses(segments: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Add ``pauses``: a map from the few months in which the customer has a state to its state in each period."""
     states = [_pause_state(period) for period in PERIOD_TYPES]
     paused = gaps.where(f"greatest({', '.join(states)}) != {NO_PAUSE}")
-    series = pack(paused, ["customer_level_1"], pause_series=f"array({', '.join(states)})")
-    return attach(segments, series, ["customer_level_1"], "left")
+    by_month = f"map_from_entries(collect_list((month_id, array({', '.join(states)})))) AS pauses"
+    return attach(segments, aggregate(paused, ["customer_level_1"], by_month), ["customer_level_1"], "left")

@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revspan.functions.columns import all_present, columns_like
+from revspan.functions.money import from_cents
+from revspan.functions.text import identifier
+from revspan.sources.folders import materialize
 
 # Numbering splits each group into at most this many slices, which are sorted apart.
 NUMBERING_SLICES = 1024
+BROADCAST_BYTES = 64 * 2**20
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
@@ -22,11 +26,37 @@ def sums(*columns: str) -> list[str]:
     return [f"sum({column}) AS {column}" for column in columns]
 
 
+def in_money(rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """The same columns with the named ones turned from cents into published amounts.
+
+    They pass through one array, because a conversion apiece would grow a wide table's
+    generated code beyond the size that the JVM still compiles.
+    """
+    converted = rows.selectExpr(
+        "*", f"transform(array({', '.join(amounts)}), cents -> {from_cents('cents')}) AS _amounts"
+    )
+    return converted.selectExpr(
+        *(f"_amounts[{amounts.index(name)}] AS {name}" if name in amounts else name for name in rows.columns)
+    )
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of DataFrames that have the same columns."""
     return reduce(DataFrame.unionByName, parts)
 
 
+def spread(rows: DataFrame, key: str, sized_like: DataFrame) -> DataFrame:
+    """Deal rows out evenly by a unique key before a step that turns each of them into dozens.
+
+    Spark sizes partitions by the bytes going in, which is too coarse for such a step. The
+    checkpoint ``sized_like`` sets their number; up to eight times more are used to keep
+    idle cores busy.
+    """
+    partitions = max(1, sized_like.rdd.getNumPartitions())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(partitions, min(8 * partitions, cores)), F.expr(f"xxhash64({key})"))
+
+
 def attach(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *, nulls_match: bool = True
 ) -> DataFrame:
@@ -39,9 +69,25 @@ def attach(
     """
     if not nulls_match:
         other = other.where(all_present(keys))
-    other = other.toDF(*(f"_other_{name}" if name in keys else name for name in other.columns))
-    condition = F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys))
-    return rows.join(other, condition, how).drop(*(f"_other_{key}" for key in keys))
+    # The first key stays apart so that sorts can go by its prefix. The others travel as one
+    # struct, since planning time doubles with every further null-safe comparison.
+    first, *rest = keys
+    compared = {"_first_key": first} | ({"_other_keys": f"struct({', '.join(rest)})"} if rest else {})
+    values = [identifier(name) for name in other.columns if name not in keys]
+    other = other.selectExpr(*(f"{key} AS {alias}" for alias, key in compared.items()), *values)
+    condition = F.expr(" AND ".join(f"{key} <=> {alias}" for alias, key in compared.items()))
+    return rows.join(other, condition, how).drop(*compared)
+
+
+def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of some rows, for picking the matching rows out of a large table.
+
+    The set is checkpointed and measured. If it is small it is broadcast, and the large
+    table is filtered where it lies; otherwise both are shuffled as usual.
+    """
+    found = materialize(rows.selectExpr(*keys).distinct())
+    (size,) = aggregate(found, [], f"nvl(sum(octet_length(string(struct(*))) + {16 * len(keys) + 32}), 0)").first()
+    return F.broadcast(found) if size <= BROADCAST_BYTES else found
 
 
 def join_on_like(

@@ -1,35 +1,34 @@
-"""Segments as one row each, with their monthly amounts held in series.
+"""Series: a whole monthly history of one amount in a single value.
 
-The model joins and aggregates at this grain and unfolds the months only in its last,
-shuffle-free step. Looking back is then a lookup in the row's own series, so the dense
-monthly rows, which far outnumber the billed ones, are never sorted or shuffled.
+A series is a struct of ``amounts``, twelve per calendar year, and ``origin``, the month id
+of its first January. Its size is bounded by the calendar, however many lines went into
+it. Looking back is a lookup in the row's own series, which needs no window or self-join.
+
+Series are built from *year rows*, whose twelve months are summed side by side. That
+aggregate has a fixed size per group, so even the largest group is reduced before the
+shuffle, and it leaves a twelfth of the rows that a monthly one would.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from revspan.functions.billing import is_recurring
-from revspan.functions.columns import all_present
-from revspan.functions.dates import fiscal_position, month_id, month_start
-from revspan.functions.keys import exact_id
-from revspan.functions.money import to_cents
-from revspan.operators.core import key_columns
-from revspan.operators.relational import aggregate, attach, sums
-from revspan.settings import TAIL_MONTHS, ModelSettings
-from revspan.sources.mapping import ColumnMapping
-
-_REPORTED_MONTHS = "sequence(first_reported, last_reported)"
+from revspan.operators.relational import aggregate
 
 
 def value_at(series: str, month: str) -> str:
-    """A series' value in a month, 0 if nothing was billed."""
-    return f"coalesce({series}[{month}], 0L)"
+    """A series' amount in a month, 0 if it has none."""
+    return f"coalesce(get({series}.amounts, {month} - {series}.origin), 0L)"
+
+
+def months_of(series: str) -> str:
+    """Array of the month ids that a series covers."""
+    return f"sequence({series}.origin, {series}.origin + size({series}.amounts) - 1)"
 
 
-def months_where(series: str, condition: str) -> str:
-    """The sorted month ids of a series whose ``value`` meets a condition."""
-    return f"sort_array(map_keys(map_filter({series}, (month, value) -> {condition})))"
+def months_where(series: str, comparison: str) -> str:
+    """Array of the month ids whose amount passes a comparison such as ``> 0``, in order."""
+    return f"filter({months_of(series)}, (month, at) -> {series}.amounts[at] {comparison})"
 
 
 def sum_between(series: str, first: str, last: str) -> str:
@@ -37,134 +36,67 @@ def sum_between(series: str, first: str, last: str) -> str:
     return f"aggregate(sequence({first}, {last}), 0L, (total, each) -> total + {value_at(series, 'each')})"
 
 
-def pack(monthly: DataFrame, keys: Sequence[str], **series: str) -> DataFrame:
-    """Fold rows that are unique per keys and ``month_id`` into one row per key with the named series."""
-    fields = ", ".join(f"{value} AS {name}" for name, value in series.items())
-    packed = aggregate(monthly, keys, f"collect_list(struct(month_id, {fields})) AS months")
-    return packed.selectExpr(*keys, *(f"map_from_arrays(months.month_id, months.{name}) AS {name}" for name in series))
+def with_amounts(series: str, amounts: str) -> str:
+    """A series over the same months with other amounts."""
+    return f"named_struct('origin', {series}.origin, 'amounts', {amounts})"
 
 
-def grouping_ids(mapping: ColumnMapping) -> list[str]:
-    """Select list with narrow ids of a row's customer, product family, holding and peers, and ``has_levels``."""
-    return [
-        f"{exact_id(mapping.customer_levels)} AS buyer_id",
-        f"{exact_id(['customer_level_1', 'product_level_1'])} AS family_id",
-        f"{exact_id(mapping.levels)} AS holding_id",
-        f"{exact_id([*mapping.levels, 'revenue_type'])} AS peer_id",
-        f"{all_present(mapping.levels)} AS has_levels",
-    ]
+def with_year(rows: DataFrame) -> DataFrame:
+    """Split ``month_id`` into ``january``, the id of its year's first month, and its ``offset`` from that."""
+    return rows.selectExpr("*", "month_id - pmod(month_id, 12) AS january", "pmod(month_id, 12) AS offset")
 
 
-def _merged_series(field: str) -> str:
-    """One series from the billed months of all variants of a key; nearly every key has just one."""
-    return f"""aggregate(
-        slice(variants, 2, size(variants)),
-        map_from_arrays(variants[0].month_id, variants[0].{field}),
-        (total, next) -> map_zip_with(
-            total, map_from_arrays(next.month_id, next.{field}), (month, a, b) -> coalesce(a, 0L) + coalesce(b, 0L)))"""
+def monthly_sums(measure: str, without_rows: str = "0") -> str:
+    """Aggregate over one year's rows: the array of the measure's twelve sums by ``offset``."""
+    totals = (f"sum(IF(offset = {offset}, {measure}, {without_rows}))" for offset in range(12))
+    return f"array({', '.join(totals)}) AS {measure}"
 
 
-def _billed_years(lines: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Per dimensions and calendar year, ``billed``: the months whose revenue does not cancel out.
+def series_of(years: str, measure: str) -> str:
+    """A series from an array of year rows. Missing years are zeros, and rows of the same year add up."""
+    first, last = f"array_min({years}.january)", f"array_max({years}.january)"
+    parts = f"filter({years}, year -> year.january = start).{measure}"
+    added = f"aggregate({parts}, array_repeat(0L, 12), (total, part) -> zip_with(total, part, (a, b) -> a + b))"
+    year_total = f"IF(size({parts}) = 1, {parts}[0], {added})"
+    amounts = f"flatten(transform(sequence({first}, {last}, 12), start -> {year_total}))"
+    return f"named_struct('origin', {first}, 'amounts', {amounts})"
 
-    The twelve months are summed side by side. The aggregate thus keeps a fixed size per
-    group, however many lines it has, and what follows moves a twelfth of the wide rows.
-    """
-    dated = lines.where("revenue != 0").selectExpr(
-        *dimensions, "year(month) AS year", "month(month) - 1 AS offset", f"{to_cents('revenue')} AS cents", "volume"
-    )
-    months = ", ".join(
-        f"""struct((year - 1970) * 12 + {offset} AS month_id,
-            sum(IF(offset = {offset}, cents, 0)) AS revenue, sum(IF(offset = {offset}, volume, 0)) AS volume)"""
-        for offset in range(12)
-    )
-    years = aggregate(dated, [*dimensions, "year"], f"array({months}) AS months")
-    return years.selectExpr(*dimensions, "filter(months, month -> month.revenue != 0) AS billed")
-
-
-def segment_variants(lines: DataFrame, mapping: ColumnMapping, settings: ModelSettings) -> DataFrame:
-    """One row per exact combination of dimensions that has revenue, from mapped lines or core rows.
-
-    Combinations whose ``revenue_key`` collides are variants of one segment. The greatest
-    has ``leads`` set and stands for the segment, and ``mrr_series`` (in cents) and
-    ``volume_series`` cover all of them. ``first_paid`` and ``last_paid``, the months
-    with MRR, stay each variant's own, because contracts go by exact values.
-    """
-    dimensions = mapping.dimensions
-    years = _billed_years(lines, dimensions).selectExpr(key_columns(mapping, settings)[0], "*")
-    histories = aggregate(
-        years.repartition("revenue_key"), ["revenue_key", *dimensions], "flatten(collect_list(billed)) AS billed"
-    )
-    has_mrr = "true" if settings.direct_mrr else is_recurring("revenue_type")
-    variants = histories.where("size(billed) > 0").selectExpr(
-        "revenue_key",
-        *dimensions,
-        f"IF({has_mrr}, array_min(billed.month_id), NULL) AS first_paid",
-        f"IF({has_mrr}, array_max(billed.month_id), NULL) AS last_paid",
-        f"struct(billed.month_id, IF({has_mrr}, billed.revenue, array_repeat(0L, size(billed))) AS mrr, billed.volume)"
-        " AS billed",
-    )
-    greatest_first = "PARTITION BY revenue_key ORDER BY " + ", ".join(f"{name} DESC" for name in dimensions)
-    ranked = variants.selectExpr(
-        "*",
-        f"row_number() OVER ({greatest_first}) = 1 AS leads",
-        f"collect_list(billed) OVER ({greatest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-        " AS variants",
-    )
-    return ranked.selectExpr(
-        *key_columns(mapping, settings),
-        *dimensions,
-        *grouping_ids(mapping),
-        "first_paid",
-        "last_paid",
-        "leads",
-        f"IF(leads, {_merged_series('mrr')}, NULL) AS mrr_series",
-        f"IF(leads, {_merged_series('volume')}, NULL) AS volume_series",
-    ).selectExpr(
-        "*",
-        "array_min(map_keys(mrr_series)) AS first_reported",
-        f"array_max(map_keys(mrr_series)) + {TAIL_MONTHS} AS last_reported",
-    )
 
+def _join_years(years: DataFrame, keys: Sequence[str], measures: Sequence[str], *others: str) -> DataFrame:
+    joined = aggregate(years, keys, *others, f"collect_list(struct(january, {', '.join(measures)})) AS years")
+    return joined.selectExpr("*", *(f"{series_of('years', name)} AS {name}_series" for name in measures)).drop("years")
 
-def with_run_rate_arr(segments: DataFrame) -> DataFrame:
-    """Add ``arr_series`` as twelve times MRR."""
-    return segments.selectExpr("*", "transform_values(mrr_series, (month, mrr) -> 12 * mrr) AS arr_series")
 
+def sum_into_series(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
+    """Per key, each measure summed by ``month_id`` as ``<measure>_series``, and ``first_month`` and ``last_month``."""
+    years = aggregate(
+        with_year(rows),
+        [*keys, "january"],
+        "min(month_id) AS first_month",
+        "max(month_id) AS last_month",
+        *map(monthly_sums, measures),
+    )
+    return _join_years(years, keys, measures, "min(first_month) AS first_month", "max(last_month) AS last_month")
 
-def with_trailing_arr(segments: DataFrame) -> DataFrame:
-    """Add ``arr_series`` for MRR that was supplied for every revenue type, and ``last_active``.
-
-    Recurring MRR counts twelve times. Any other is summed over the trailing twelve
-    months, until the last month in which the customer paid anything for the product.
-    """
-    pair = ["customer_key", "product_key"]
-    last_active = aggregate(segments, pair, f"max(array_max({months_where('mrr_series', 'value != 0')})) AS last_active")
-    trailing = f"""map_from_entries(transform(
-        filter({_REPORTED_MONTHS}, month -> month <= last_active),
-        month -> (month, {sum_between("mrr_series", "month - 11", "month")})))"""
-    run_rate = "transform_values(mrr_series, (month, mrr) -> 12 * mrr)"
-    arr = f"IF({is_recurring('revenue_type')}, {run_rate}, {trailing}) AS arr_series"
-    return attach(segments, last_active, pair).selectExpr("*", arr)
 
+def year_rows(rows: DataFrame, series: str) -> DataFrame:
+    """Each row once per ``january`` of the named series."""
+    return rows.selectExpr(
+        "*", f"explode(sequence({series}.origin, {series}.origin + size({series}.amounts) - 1, 12)) AS january"
+    )
 
-def with_peer_series(segments: DataFrame, measure: str, among: DataFrame | None = None) -> DataFrame:
-    """Add ``peer_<measure>_series``: the measure summed over peers, by default among the same segments."""
-    peers = segments if among is None else among
-    billed = peers.selectExpr("peer_id", f"explode({measure}_series) AS (month_id, amount)")
-    totals = aggregate(billed.where("amount != 0"), ["peer_id", "month_id"], *sums("amount"))
-    return attach(segments, pack(totals, ["peer_id"], **{f"peer_{measure}_series": "amount"}), ["peer_id"], "left")
 
+def add_series(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
+    """Per key, the sum of each given series as ``<measure>_series``. A row's series must cover the same months."""
+    totals = (
+        f"array({', '.join(f'sum({value_at(series, f"january + {offset}")})' for offset in range(12))}) AS {name}"
+        for name, series in measures.items()
+    )
+    years = aggregate(year_rows(rows, next(iter(measures.values()))), [*keys, "january"], *totals)
+    return _join_years(years, keys, list(measures))
 
-def unfold_months(segments: DataFrame, settings: ModelSettings) -> DataFrame:
-    """One row per segment and month from its first billed month through twelve after its last.
 
-    Adds ``month_id``, ``month_roll``, ``ytd_helper`` and the month's ``mrr``, ``arr``
-    (both in cents) and ``volume``.
-    """
-    return segments.selectExpr("*", f"explode({_REPORTED_MONTHS}) AS month_id").selectExpr(
-        "*",
-        f"{month_start('month_id')} AS month_roll",
-        f"{fiscal_position('month_id', settings.fiscal_start_month)} AS ytd_helper",
-        *(f"{value_at(f'{measure}_series', 'month_id')} AS {measure}" for measure in ("mrr", "arr", "volume")),
-    )
+def nonzero_months(rows: DataFrame, measure: str) -> DataFrame:
+    """Each row once per month in which ``<measure>_series`` is not 0, with ``month_id`` and the measure."""
+    entries = rows.selectExpr("*", f"posexplode({measure}_series.amounts) AS (at, {measure})").where(f"{measure} != 0")
+    return entries.selectExpr("*", f"{measure}_series.origin + at AS month_id").drop("at")

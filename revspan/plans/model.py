@@ -5,11 +5,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revspan.concurrency import run_together
 from revspan.functions.columns import all_present
 from revspan.functions.dates import month_start
-from revspan.functions.money import from_cents, published
-from revspan.operators import bridge, contracts, lifetime, movements, pauses, price_volume, series
-from revspan.operators.core import DIMENSION_KEYS, map_lines
+from revspan.functions.money import published
+from revspan.operators import bridge, contracts, lifetime, movements, pauses, price_volume
+from revspan.operators.core import DIMENSION_KEYS, HAS_REVENUE, core_of_years, map_lines, year_totals
 from revspan.operators.periods import (
     OPENING_VALUES,
     PEER_CHANGE,
@@ -19,7 +20,14 @@ from revspan.operators.periods import (
     side_by_side,
     stack_periods,
 )
-from revspan.operators.relational import attach
+from revspan.operators.relational import attach, in_money, spread
+from revspan.operators.segments import (
+    peer_series,
+    segment_variants,
+    unfold_months,
+    with_run_rate_arr,
+    with_trailing_arr,
+)
 from revspan.settings import DEFAULT_SETTINGS, ModelSettings
 from revspan.sources.folders import materialize
 from revspan.sources.inputs import read_billing_lines
@@ -46,7 +54,7 @@ class RevenueModel:
     def __init__(
         self, revenue: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING, settings: ModelSettings = DEFAULT_SETTINGS
     ) -> None:
-        self.revenue = revenue
+        self._years = year_totals(revenue, mapping)
         self.mapping = mapping
         self.settings = settings
 
@@ -55,11 +63,17 @@ class RevenueModel:
         cls, source: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING, settings: ModelSettings = DEFAULT_SETTINGS
     ) -> "RevenueModel":
         """The model of a table of billing lines."""
-        return cls(map_lines(source, mapping, settings), mapping, settings)
+        return cls(map_lines(source, mapping, settings).where(HAS_REVENUE), mapping, settings)
+
+    @cached_property
+    def core(self) -> DataFrame:
+        """The core revenue table. Ask for it before other tables, and they share its reading of the source."""
+        self._years = materialize(self._years)
+        return core_of_years(self._years, self.mapping, self.settings)
 
     @cached_property
     def _variants(self) -> DataFrame:
-        return materialize(series.segment_variants(self.revenue, self.mapping, self.settings))
+        return materialize(segment_variants(self._years, self.mapping, self.settings))
 
     @cached_property
     def spans(self) -> DataFrame:
@@ -69,22 +83,43 @@ class RevenueModel:
     @cached_property
     def segments(self) -> DataFrame:
         """One row per segment with its MRR, ARR and volume series."""
-        with_arr = series.with_trailing_arr if self.settings.direct_mrr else series.with_run_rate_arr
-        return with_arr(self._variants.where("leads"))
+        leading = self._variants.where("leads")
+        return materialize(
+            self.spread(with_trailing_arr(leading))
+        ) if self.settings.direct_mrr else with_run_rate_arr(leading)
 
     @cached_property
+    def _terms(self) -> DataFrame:
+        return materialize(contracts.holding_terms(self.spans))
+
+    def _with_terms(self, segments: DataFrame) -> DataFrame:
+        return attach(segments.where("has_levels"), self._terms, ["holding_id"])
+
+    @property
     def contracted(self) -> DataFrame:
         """The segments that reach the bridge, with their contract terms: no null level, and MRR in the holding."""
-        return materialize(attach(self.segments.where("has_levels"), contracts.holding_terms(self.spans), ["holding_id"]))
+        return self._with_terms(self.segments)
 
-    @cached_property
-    def _gaps(self) -> DataFrame:
-        return pauses.gap_months(self._side_by_side(self.contracted, OPENING_VALUES | movements.CUSTOMER_FLAGS))
+    def _gaps(self, contracted: DataFrame) -> DataFrame:
+        return pauses.gap_months(self._side_by_side(contracted, OPENING_VALUES | movements.CUSTOMER_FLAGS))
 
     @cached_property
     def _in_context(self) -> DataFrame:
         """Contracted segments with all they need to know about their peers and their customer."""
-        return pauses.with_pause_series(series.with_peer_series(self.contracted, "arr"), self._gaps)
+        complete = self.segments.where("has_levels")
+        contracted, interrupted = run_together(
+            complete.sparkSession, [
+                lambda: self.contracted,
+                lambda: materialize(pauses.interrupted_customers(complete)),
+            ]
+        )
+        gaps = self._gaps(self._with_terms(attach(complete, interrupted, ["customer_level_1"], "semi")))
+        peers = peer_series(complete, ["arr", "volume"] if self.settings.price_volume else ["arr"])
+        return self.spread(pauses.with_pauses(attach(contracted, peers, ["peer_id"], "left"), gaps))
+
+    def spread(self, segments: DataFrame, key: str = "revenue_key") -> DataFrame:
+        """Deal joined segments out evenly again, before their months are unfolded."""
+        return spread(segments, key, sized_like=self._variants)
 
     def keep_customers(self, customers: DataFrame) -> None:
         """Limit the bridge to these values of ``customer_level_1``. Call it before asking for any table."""
@@ -95,11 +130,11 @@ class RevenueModel:
         self._in_context = materialize(self._in_context)
 
     def _side_by_side(self, segments: DataFrame, *rule_sets: dict[str, str]) -> DataFrame:
-        return apply_rules(series.unfold_months(segments, self.settings), side_by_side(self.settings), *rule_sets)
+        return apply_rules(unfold_months(segments, self.settings), side_by_side(self.settings), *rule_sets)
 
     def months(self) -> DataFrame:
         """Every segment month, with amounts in cents."""
-        return series.unfold_months(self.segments, self.settings)
+        return unfold_months(self.segments, self.settings)
 
     def movements(self, period_types: Sequence[str] = PERIOD_TYPES) -> DataFrame:
         """One row per contracted segment, month and period type, with dimensions and all ten movements in cents.
@@ -107,12 +142,8 @@ class RevenueModel:
         Reports aggregate this directly. With the ``price_volume`` setting it also has
         the split of upsell and downsell.
         """
-        segments = self._in_context
-        if self.settings.price_volume:
-            segments = series.with_peer_series(segments, "volume", among=self.contracted)
-        stacked = stack_periods(series.unfold_months(segments, self.settings), self.settings, period_types)
-        worth = movements.WORTH_IN_CENTS | {"eop_arr": "arr"}
-        rows = apply_rules(stacked, STACKED, *_EVENT_RULES, worth, movements.MOVEMENTS)
+        stacked = stack_periods(unfold_months(self._in_context, self.settings), self.settings, period_types)
+        rows = apply_rules(stacked, STACKED, *_EVENT_RULES, movements.MOVEMENTS | {"eop_arr": "arr"})
         return price_volume.with_split(rows) if self.settings.price_volume else rows
 
     def customer_contract(self) -> DataFrame:
@@ -141,24 +172,30 @@ class RevenueModel:
 
         A segment with a null level or revenue type has no peers, so those sums are null.
         """
-        months = self._side_by_side(series.with_peer_series(self.segments, "arr"), OPENING_VALUES | PEER_CHANGE)
+        with_peers = self.spread(attach(self.segments, peer_series(self.segments), ["peer_id"], "left"))
+        months = self._side_by_side(with_peers, OPENING_VALUES | PEER_CHANGE)
         peered = "has_levels AND revenue_type IS NOT NULL"
-        return months.selectExpr(
+        compared = {
+            **{f"arr_{p}": f"{p}_bop_arr" for p in PERIOD_TYPES},
+            **{f"arr_{p}_delta": f"arr - {p}_bop_arr" for p in PERIOD_TYPES},
+            **{f"sum_arr_{p}_delta": f"IF({peered}, {p}_peer_change, NULL)" for p in PERIOD_TYPES},
+        }
+        rows = months.selectExpr(
             "revenue_key AS period_revenue_key",
             *DIMENSION_KEYS,
             *self.mapping.attributes,
             "month_roll",
-            *published("mrr", "arr"),
+            "mrr",
+            "arr",
             "volume",
-            *(f"{from_cents(f'{p}_bop_arr')} AS arr_{p}" for p in PERIOD_TYPES),
-            *(f"{from_cents(f'arr - {p}_bop_arr')} AS arr_{p}_delta" for p in PERIOD_TYPES),
-            *(f"{from_cents(f'IF({peered}, {p}_peer_change, NULL)')} AS sum_arr_{p}_delta" for p in PERIOD_TYPES),
+            *(f"{cents} AS {name}" for name, cents in compared.items()),
         )
+        return in_money(rows, ["mrr", "arr", *compared])
 
     def customer_lifecycle_events(self) -> DataFrame:
         """Whether each segment month's customer is new, churned or existing in each period."""
         known = self.segments.where(all_present(self.mapping.customer_levels))
-        paying = attach(known, contracts.customer_terms(self.spans), ["buyer_id"])
+        paying = self.spread(attach(known, contracts.customer_terms(self.spans), ["buyer_id"]))
         return self._side_by_side(paying, movements.CUSTOMER_FLAGS).selectExpr(
             "revenue_key AS customer_lifecycle_events_key",
             *self.mapping.customer_levels,
@@ -168,7 +205,7 @@ class RevenueModel:
 
     def customer_product_lifecycle_events(self) -> DataFrame:
         """Whether an existing customer keeps or has dropped each segment month's product in each period."""
-        months = self._side_by_side(self.contracted, movements.CUSTOMER_FLAGS, movements.PRODUCT_FLAGS)
+        months = self._side_by_side(self.spread(self.contracted), movements.CUSTOMER_FLAGS, movements.PRODUCT_FLAGS)
         return months.selectExpr(
             "revenue_key AS customer_product_lifecycle_events_key",
             *self.mapping.levels,
@@ -179,7 +216,7 @@ class RevenueModel:
     def customer_gap_months(self) -> DataFrame:
         """Each customer month's ARR totals and the nearest earlier and later months with ARR."""
         measures = pauses.GAP_MEASURES.values()
-        return self._gaps.selectExpr(
+        return self._gaps(self.contracted).selectExpr(
             "customer_level_1",
             f"{month_start('month_id')} AS month_roll",
             *published(*(f"total_{name}" for name in measures)),
@@ -212,14 +249,17 @@ class RevenueModel:
 
     def delta_revenue(self) -> DataFrame:
         """The ten signed ARR movements of each segment month in each period."""
-        months = self._side_by_side(self._in_context, *_EVENT_RULES, movements.WORTH_IN_MONEY, movements.MOVEMENTS)
-        return months.selectExpr(
+        deltas = {
+            f"{p}_{column}": f"{p}_{name}" for p in PERIOD_TYPES for name, column in movements.DELTA_COLUMNS.items()
+        }
+        rows = self._side_by_side(self._in_context, *_EVENT_RULES, movements.MOVEMENTS).selectExpr(
             "revenue_key AS delta_revenue_key",
             "month_roll",
             *DIMENSION_KEYS,
             *self.mapping.levels,
-            *(f"{p}_{name} AS {p}_{column}" for p in PERIOD_TYPES for name, column in movements.DELTA_COLUMNS.items()),
+            *(f"{movement} AS {name}" for name, movement in deltas.items()),
         )
+        return in_money(rows, list(deltas))
 
     def rpt_revenue(self) -> DataFrame:
         """Each segment month with its customer's lifetime value so far and join and churn markers."""

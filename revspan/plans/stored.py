@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame
 from revspan.functions.dates import month_id
 from revspan.functions.keys import exact_id
 from revspan.functions.money import as_money, to_cents
-from revspan.operators import bridge, lifetime, price_volume, series
+from revspan.functions.text import identifier
+from revspan.operators import bridge, lifetime, price_volume
 from revspan.operators.core import DIMENSION_KEYS
 from revspan.operators.periods import period_length_by_type
 from revspan.operators.relational import aggregate, attach, union_all
+from revspan.operators.series import sum_into_series
 from revspan.settings import ModelSettings
 from revspan.sources.inputs import small_table
 from revspan.sources.mapping import ColumnMapping
@@ -55,6 +57,19 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def register_views(warehouse: Warehouse, prefix: str = "") -> list[str]:
+    """Make each layer a catalog schema and each model table, as stored now, a view in it. Returns their names."""
+    views = []
+    for layer, names in LAYERS.items():
+        schema = identifier(prefix + layer)
+        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        for name in names:
+            folder = identifier(model_table(warehouse, name).single_folder())
+            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM parquet.{folder}")
+            views.append(f"{prefix}{layer}.{name}")
+    return views
+
+
 class StoredAnalysis:
     """The reporting tables over a stored analysis layer, for rebuilding the reports alone."""
 
@@ -89,8 +104,12 @@ class StoredAnalysis:
         movements = bridge.stored_movements(self._read("delta_revenue"), self._read("period_revenue"))
         if not self.settings.price_volume:
             return bridge.bridge_rows(movements)
-        segments = series.pack(self._months(), ["revenue_key", "peer_id"], arr_series="arr", volume_series="volume")
-        peers = series.with_peer_series(series.with_peer_series(segments, "arr"), "volume", among=segments)
-        rows = attach(movements, peers, ["revenue_key"])
+        months = self._months()
+        peers = sum_into_series(
+            months.selectExpr("*", "arr AS peer_arr", "volume AS peer_volume"), ["peer_id"], "peer_arr", "peer_volume"
+        )
+        rows = movements.join(
+            attach(months.selectExpr("revenue_key", "peer_id").distinct(), peers, ["peer_id"]), "revenue_key"
+        )
         rows = rows.selectExpr("*", f"{period_length_by_type(self.settings)} AS period_length")
         return bridge.bridge_rows(price_volume.with_split(rows), *price_volume.SPLIT_COLUMNS)

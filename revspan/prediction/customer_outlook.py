@@ -84,7 +84,9 @@ def churn_risk_scores(spark: SparkSession, data_dir: str, output: str | None = N
     cut_offs = (ledger.last_month - CHURN_HORIZON, ledger.last_month)
     backtest, current = run_together(spark, (partial(churn_risks, ledger, month) for month in cut_offs))
     backtest = materialize(backtest)
-    store_results(Warehouse(spark, output), churn_risk=current.drop("churned"), churn_risk_quality=churn_quality(backtest))
+    store_results(
+        Warehouse(spark, output), churn_risk=current.drop("churned"), churn_risk_quality=churn_quality(backtest)
+    )
     return backtest
 
 
@@ -95,6 +97,8 @@ def next_year_customer_value(spark: SparkSession, data_dir: str, output: str | N
     backtest, current = run_together(spark, (partial(next_year_values, ledger, month) for month in cut_offs))
     backtest = materialize(backtest)
     store_results(
-        Warehouse(spark, output), customer_value=current.drop("actual_revenue"), customer_value_quality=value_quality(backtest)
+        Warehouse(spark, output),
+        customer_value=current.drop("actual_revenue"),
+        customer_value_quality=value_quality(backtest),
     )
     return backtest

@@ -18,17 +18,15 @@ SNAPSHOT_COUNT = 12
 
 
 def _change(months: int, direction: int) -> str:
-    """How far ARR moved in one direction, relative to the larger value and capped so that keying errors do not dominate."""
+    """How far ARR moved in one direction, relative to the larger value and capped against keying errors."""
     moved = f"{direction} * (arr - recent[{months}]) / greatest(arr, recent[{months}])"
     return f"IF(recent[{months}] > 0, least(greatest({moved}, 0), 0.5), 0)"
 
 
 def _steps(months_ago: range, comparison: str) -> str:
     """How many of those months saw a step between two positive amounts."""
-    return " + ".join(
-        f"int(least(recent[{ago}], recent[{ago + 1}]) > 0 AND recent[{ago}] {comparison} * recent[{ago + 1}])"
-        for ago in months_ago
-    )
+    step = f"least(recent[ago], recent[ago + 1]) > 0 AND recent[ago] {comparison} * recent[ago + 1]"
+    return f"size(filter(array{tuple(months_ago)}, ago -> {step}))"
 
 
 # ``recent[k]`` is the ARR k months before the snapshot, so no feature can see a later month.
@@ -48,7 +46,7 @@ FEATURES = {
 def snapshots(ledger: CustomerLedger, months: Sequence[int]) -> DataFrame:
     """One row per given month (``as_of``) and customer active in it, with its ``arr`` and its ``features``."""
     customers = ledger.customers.selectExpr("*", f"explode(array({', '.join(map(str, months))})) AS as_of")
-    recent = f"array({', '.join(arr_at(f'as_of - {ago}') for ago in range(7))}) AS recent"
+    recent = f"transform(sequence(0, 6), ago -> {arr_at('as_of - ago')}) AS recent"
     active = customers.selectExpr("*", f"{arr_at('as_of')} AS arr", recent).where("arr > 0")
     return active.selectExpr("*", f"array({', '.join(f'double({rule})' for rule in FEATURES.values())}) AS features")
 
@@ -77,7 +75,9 @@ def fit(estimator: Predictor, examples: DataFrame, label: str, constant: str) ->
     If the examples have only one outcome, or there are none, the score is the aggregate
     ``constant`` over their ``label`` column.
     """
-    training = materialize(examples.select(F.expr(f"double({label}) AS label"), array_to_vector("features").alias("features")))
+    training = materialize(
+        examples.select(F.expr(f"double({label}) AS label"), array_to_vector("features").alias("features"))
+    )
     varies, intercept = aggregate(training, [], "min(label) < max(label)", constant).first()
     if not varies:
         return LinearScore(intercept)

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from revspan.customers.ledger import arr_at, arr_lines
 from revspan.functions.dates import month_start
 from revspan.functions.money import from_cents, ratio
-from revspan.operators.relational import aggregate, sums
-from revspan.operators.series import months_where, pack
+from revspan.operators.relational import aggregate
+from revspan.operators.series import months_where, sum_into_series
 from revspan.prediction.results import store_results
 from revspan.sources.folders import materialize
 from revspan.sources.inputs import read_billing_lines
@@ -20,20 +20,21 @@ LEVEL_MONTHS = 3
 
 def family_histories(source: DataFrame) -> tuple[DataFrame, int]:
     """Each product family's ``arr_series``, and the id of the last month in which anything was billed."""
-    monthly = aggregate(arr_lines(source), ["product_level_1", "month_id"], *sums("arr"))
-    histories = materialize(pack(monthly, ["product_level_1"], arr_series="arr"))
-    (last_month,) = aggregate(histories, [], "nvl(max(array_max(map_keys(arr_series))), 0)").first()
+    histories = materialize(sum_into_series(arr_lines(source), ["product_level_1"], "arr"))
+    (last_month,) = aggregate(histories, [], "nvl(max(last_month), 0)").first()
     return histories.where("product_level_1 IS NOT NULL"), last_month
 
 
 def family_forecasts(histories: DataFrame, cut_off: int) -> DataFrame:
     """For each family with ARR at the cut-off, its least-squares trend carried six months on from its recent level."""
-    start = f"greatest(array_min({months_where('arr_series', 'value > 0')}), {cut_off - TREND_MONTHS + 1})"
+    start = f"greatest(array_min({months_where('arr_series', '> 0')}), {cut_off - TREND_MONTHS + 1})"
     live = histories.where(f"{arr_at(str(cut_off))} > 0")
     known = live.selectExpr("*", f"explode(sequence({start}, {cut_off})) AS month_id").selectExpr(
         "product_level_1", f"month_id - ({cut_off}) AS offset", f"{arr_at('month_id')} / 100 AS arr"
     )
-    sloped = known.selectExpr("*", "round(nvl(regr_slope(arr, offset) OVER (PARTITION BY product_level_1), 0), 4) AS slope")
+    sloped = known.selectExpr(
+        "*", "round(nvl(regr_slope(arr, offset) OVER (PARTITION BY product_level_1), 0), 4) AS slope"
+    )
     trends = aggregate(
         sloped.where(f"offset > -{LEVEL_MONTHS}"), ["product_level_1", "slope"], "median(arr - slope * offset) AS level"
     )

@@ -52,7 +52,9 @@ def _signal_scores(held: DataFrame, customers: DataFrame) -> DataFrame:
         "customer_name", "product_id AS signal", "1 / products AS weight"
     )
     signals = by_product.union(customers.selectExpr("customer_name", sector, "1D"))
-    return attach(signals, shares, ["signal"]).selectExpr("customer_name", "product_id", f"bigint({_UNIT} * weight * share) AS score")
+    return attach(signals, shares, ["signal"]).selectExpr(
+        "customer_name", "product_id", f"bigint({_UNIT} * weight * share) AS score"
+    )
 
 
 def recommendations(adopted: DataFrame, ledger: CustomerLedger, cut_off: int, places: int = PLACES) -> DataFrame:
@@ -64,7 +66,8 @@ def recommendations(adopted: DataFrame, ledger: CustomerLedger, cut_off: int, pl
     held = adopted.where(f"adopted_in <= {cut_off}")
     active = ledger.customers.where(f"{arr_at(str(cut_off))} > 0")
     holders = aggregate(held, ["customer_name", "sector"], "count(*) AS products")
-    customers = materialize(holders.join(active, "customer_name", "semi"))
+    customers = active.join(holders, "customer_name", "left")
+    customers = materialize(customers.selectExpr("customer_name", "sector", "nvl(products, 0) AS products"))
     (most_held,) = aggregate(customers, [], "nvl(max(products), 0)").first()
 
     catalogue = aggregate(held, ["product_id", *_PRODUCT], "-count(*) AS rarity")
@@ -75,7 +78,9 @@ def recommendations(adopted: DataFrame, ledger: CustomerLedger, cut_off: int, pl
 
     pair = ["customer_name", "product_id"]
     scores = aggregate(_signal_scores(held, customers).unionByName(fillers), pair, *sums("score"))
-    candidates = scores.join(adopted.selectExpr(*pair, "adopted_in"), pair, "left").where(f"nvl(adopted_in > {cut_off}, true)")
+    candidates = scores.join(
+        adopted.selectExpr(*pair, "adopted_in"), pair, "left"
+    ).where(f"nvl(adopted_in > {cut_off}, true)")
     position = "row_number() OVER (PARTITION BY customer_name ORDER BY score DESC, rarity, product_id) AS position"
     ranked = attach(candidates, catalogue, ["product_id"]).selectExpr(
         "customer_name", position, *_PRODUCT, "adopted_in IS NOT NULL AS adopted"
@@ -94,7 +99,9 @@ def cross_sell_recommendations(spark: SparkSession, data_dir: str, output: str |
         spark,
         [
             lambda: materialize(recommendations(adopted, ledger, ledger.last_month - HORIZON)),
-            lambda: store_results(warehouse, cross_sell=recommendations(adopted, ledger, ledger.last_month).drop("adopted")),
+            lambda: store_results(
+                warehouse, cross_sell=recommendations(adopted, ledger, ledger.last_month).drop("adopted")
+            ),
         ],
     )
     hits = "count_if(adopted)"

@@ -34,7 +34,9 @@ def customer_traits(source: DataFrame) -> DataFrame:
     named = source.where("customer_name IS NOT NULL")
     seen = materialize(aggregate(named, ["customer_name", "customer_sector", *columns], "count(*) AS lines"))
     votes = aggregate(seen.where("customer_sector != ''"), ["customer_name", "customer_sector"], *sums("lines"))
-    sectors = aggregate(votes, ["customer_name"], "min(struct(-lines, customer_sector)).customer_sector AS known_sector")
+    sectors = aggregate(
+        votes, ["customer_name"], "min(struct(-lines, customer_sector)).customer_sector AS known_sector"
+    )
     hashed = (f"pmod(hash('{names[0]}', {', '.join(names)}), {TRAIT_FEATURES})" for names in TRAIT_COLUMNS)
     traits = seen.selectExpr("customer_name", f"explode(array({', '.join(hashed)})) AS trait")
     return aggregate(traits, ["customer_name"], "collect_set(trait) AS traits").join(sectors, "customer_name", "left")

@@ -42,8 +42,9 @@ def with_clusters(shapes: DataFrame) -> DataFrame:
         return shapes.selectExpr("*", "0 AS cluster")
     laid_out = shapes.repartition(2 + count // SHAPES_PER_TASK, "customer_name").sortWithinPartitions("customer_name")
     points = materialize(laid_out.withColumn("features", array_to_vector("shape")))
-    starts = (KMeans(k=CLUSTERS, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster") for seed in range(STARTS))
-    models = run_together(shapes.sparkSession, (partial(start.fit, points) for start in starts))
+    # Unlike the block solver, the row solver copes with fewer distinct shapes than clusters.
+    k_means = partial(KMeans, k=CLUSTERS, solver="row", maxIter=50, tol=1e-3, predictionCol="cluster")
+    models = run_together(shapes.sparkSession, (partial(k_means(seed=seed).fit, points) for seed in range(STARTS)))
     best = min(models, key=lambda model: round(model.summary.trainingCost / count, 9))
     return best.transform(points).drop("features")
 

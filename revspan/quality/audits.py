@@ -10,6 +10,7 @@ from revspan.functions.text import ascii_lower, identifier, literal
 from revspan.operators.contracts import valued_customer_contracts
 from revspan.operators.core import core_rows, hashed_columns, map_lines, usable_lines
 from revspan.operators.relational import aggregate, attach, sums
+from revspan.operators.series import nonzero_months
 from revspan.plans.model import RevenueModel, billing_model
 from revspan.sources.folders import materialize
 from revspan.sources.inputs import read_billing_lines, small_table
@@ -32,18 +33,17 @@ def key_collisions(lines: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING)
         "bit_count(bit_or(shiftleft(1, month(month)))) AS fact_rows",
         f"sum({to_cents('mrr')}) AS mrr",
     )
-    keys = ", ".join(
-        f"'{key}', {hash_key(columns)}, {exact_id([f"nvl({name}, '')" for name in columns])}, {exact_id(columns)}"
-        for key, columns in hashed_columns(mapping).items()
-    )
-    keyed = years.selectExpr(f"stack(4, {keys}) AS (key_name, key_value, filled_id, variant_id)", "fact_rows", "mrr")
+    groups = ", ".join(f"'{key}', array({', '.join(columns)})" for key, columns in hashed_columns(mapping).items())
+    keyed = years.selectExpr(f"stack(4, {groups}) AS (key_name, parts)", "fact_rows", "mrr")
     key = ["key_name", "key_value"]
-    variants = aggregate(keyed, [*key, "filled_id", "variant_id"], *sums("fact_rows", "mrr"))
+    variants = aggregate(keyed, ["key_name", "parts"], *sums("fact_rows", "mrr")).selectExpr(
+        "*", "md5(array_join(parts, '')) AS key_value", "transform(parts, part -> coalesce(part, '')) AS filled"
+    )
     totals = aggregate(
         variants.repartition(*key),
         key,
         "count(*) AS variants",
-        "count(DISTINCT filled_id) = 1 AS blanks_only",
+        "count(DISTINCT filled) = 1 AS blanks_only",
         *sums("fact_rows", "mrr"),
     )
     return totals.where("variants > 1").selectExpr(
@@ -60,26 +60,24 @@ def line_fates(source: DataFrame) -> DataFrame:
     """Lines and revenue per month and ``fate``: in the bridge, or the first reason why not."""
     dimensions = STANDARD_MAPPING.dimensions
     status = f"{line_status('revenue', 'month')} AS status"
+    own_fate = f"CASE WHEN status != 'ok' THEN status WHEN NOT {is_recurring('revenue_type')} THEN 'not_recurring' END"
     lines = map_lines(source, keep=("line_id",)).selectExpr("*", status)
-    groups = aggregate(
+    core = aggregate(
         lines,
-        [*dimensions, "month", "status"],
+        [f"{hash_key(dimensions)} AS revenue_key", exact_id(dimensions), "month", f"{own_fate} AS own_fate"],
         "count(*) AS volume",
         "count(DISTINCT line_id) AS distinct_lines",
         f"nvl(sum({to_cents('revenue')}), 0) AS cents",
     )
-    groups = materialize(groups.selectExpr("*", f"{from_cents('cents')} AS revenue"))
-    bridged = RevenueModel(groups).contracted.selectExpr("revenue_key", "true AS bridged")
-    fate = f"""CASE
-        WHEN status != 'ok' THEN status
-        WHEN NOT {is_recurring("revenue_type")} THEN 'not_recurring'
+    bridged = RevenueModel.from_source(source).contracted.selectExpr("revenue_key", "true AS bridged")
+    fate = """CASE
+        WHEN own_fate IS NOT NULL THEN own_fate
         WHEN cents = 0 THEN 'nets_to_zero'
         WHEN bridged THEN 'in_bridge'
         ELSE 'not_matched' END AS fate"""
-    keyed = groups.selectExpr("*", f"{hash_key(dimensions)} AS revenue_key")
     # Rows with one line_id are copies and so share their group; distinct counts therefore add up.
     return aggregate(
-        attach(keyed, bridged, ["revenue_key"], "left"),
+        attach(core, bridged, ["revenue_key"], "left"),
         ["month", fate],
         "sum(volume) AS lines",
         "sum(volume - distinct_lines) AS repeated_lines",
@@ -121,7 +119,9 @@ def reclassifications(core: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING
     profile = f"struct({', '.join(levels)})"
     old = contracts.selectExpr("customer_level_1", "customer_churn_month AS month", f"{profile} AS old", "end_arr")
     new = contracts.selectExpr("customer_level_1", "customer_join_month AS month", f"{profile} AS new", "join_arr")
-    changed = "".join(f", IF(old.{name} <=> new.{name}, NULL, '{name.removeprefix('customer_level_')}')" for name in levels)
+    changed = "".join(
+        f", IF(old.{name} <=> new.{name}, NULL, '{name.removeprefix('customer_level_')}')" for name in levels
+    )
     return old.join(new, ["customer_level_1", "month"]).selectExpr(
         "customer_level_1",
         "month",
@@ -133,23 +133,25 @@ def reclassifications(core: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING
 
 def mrr_spikes(model: RevenueModel) -> DataFrame:
     """Segment months far above the segment's median MRR. Each segment's series is judged in place."""
-    billed = model.segments.selectExpr("*", "sort_array(filter(map_values(mrr_series), mrr -> mrr > 0)) AS amounts")
+    billed = model.segments.selectExpr(
+        "*", "sort_array(filter(run_rate_series.amounts, amount -> amount > 0)) AS amounts"
+    )
     judged = billed.where(f"size(amounts) >= {SPIKE_MIN_MONTHS}").selectExpr(
         "revenue_key",
         "customer_level_1",
         "bigint(size(amounts)) AS billed_months",
         "get(amounts, int((size(amounts) - 1) / 2)) + get(amounts, int(size(amounts) / 2)) AS twice_median",
-        "mrr_series",
+        "run_rate_series",
     )
-    spikes = f"map_filter(mrr_series, (month, mrr) -> 2 * mrr > {SPIKE_FACTOR} * twice_median)"
-    return judged.selectExpr("*", f"explode({spikes}) AS (month_id, mrr)").selectExpr(
+    spikes = nonzero_months(judged, "run_rate").where(f"2 * run_rate > {SPIKE_FACTOR} * twice_median")
+    return spikes.selectExpr(
         "revenue_key",
         f"{month_start('month_id')} AS month_roll",
         "customer_level_1",
-        *published("mrr"),
+        f"{from_cents('run_rate div 12')} AS mrr",
         "billed_months",
-        "twice_median / 200 AS median_mrr",
-        "2 * mrr / twice_median AS ratio",
+        "(twice_median div 12) / 200 AS median_mrr",
+        "2 * run_rate / twice_median AS ratio",
     )
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from revspan.concurrency import run_together
 from revspan.functions.billing import is_recurring
 from revspan.functions.dates import month_diff, month_id
-from revspan.functions.money import as_money, published
+from revspan.functions.money import as_money
 from revspan.operators import star
 from revspan.operators.bridge import BRIDGE_AMOUNTS, published_movements, with_retention
-from revspan.operators.core import DIMENSION_KEYS, core_rows
-from revspan.operators.relational import aggregate, attach, sums, surplus_rows
+from revspan.operators.core import DIMENSION_KEYS
+from revspan.operators.relational import aggregate, attach, in_money, key_set, sums, surplus_rows
 from revspan.plans.build import build_all
-from revspan.plans.model import RevenueModel, billing_model
+from revspan.plans.model import billing_model
 from revspan.plans.stored import model_table
 from revspan.settings import TAIL_MONTHS
 from revspan.sources.folders import materialize
@@ -43,10 +43,12 @@ def surplus_records(core: DataFrame) -> DataFrame:
     """All but one core row of each customer, product, month and revenue type, numbered from 2."""
     record = [*_PAIR, "month", "revenue_type"]
     details = ["revenue_key", "other_key", "revenue", "mrr", "volume"]
-    return surplus_rows(materialize(core.selectExpr(*record, *details)), record, details).selectExpr(*record, "rn", *details)
+    return surplus_rows(core.selectExpr(*record, *details), record, details).selectExpr(*record, "rn", *details)
 
 
-def mrr_mismatches(core: DataFrame, monthly: DataFrame, dimensions: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
+def mrr_mismatches(
+    core: DataFrame, monthly: DataFrame, dimensions: Sequence[DataFrame], by: Sequence[str]
+) -> DataFrame:
     """The keys whose core MRR differs from their monthly MRR as a join to the three dimensions would show it.
 
     A dimension row that shares its key repeats the monthly rows in such a join. The
@@ -75,7 +77,9 @@ def incomplete_series(core: DataFrame, monthly: DataFrame) -> DataFrame:
     month = month_id("month_roll")
     bits = monthly.selectExpr(*_PAIR, f"shiftright({month}, 6) AS word", f"shiftleft(1L, {month} & 63) AS bit")
     words = aggregate(bits, [*_PAIR, "word"], "bit_count(bit_or(bit)) AS actual_month")
-    return expected.join(aggregate(words, _PAIR, *sums("actual_month")), list(_PAIR)).where("expected_months != actual_month")
+    return expected.join(
+        aggregate(words, _PAIR, *sums("actual_month")), list(_PAIR)
+    ).where("expected_months != actual_month")
 
 
 def unbalanced_rows(movements: DataFrame) -> DataFrame:
@@ -86,19 +90,21 @@ def unbalanced_rows(movements: DataFrame) -> DataFrame:
     """
     group = ["customer_level_1", "product_level_1", "month_roll", "period_type"]
     rows = with_retention(movements).selectExpr("revenue_key", "customer_key", *group, *BRIDGE_AMOUNTS)
-    differences = aggregate(rows.where("nrr + new_customer != eop_arr"), group, "sum(nrr + new_customer - eop_arr) AS gap")
-    suspects = materialize(attach(rows, differences.where("gap != 0").drop("gap"), group, "semi"))
+    # Exploding keeps Spark from pushing the filter down, which would spell out every rule inside it.
+    gaps = rows.selectExpr(*group, "explode(array(nrr + new_customer - eop_arr)) AS gap").where("gap != 0")
+    differing = key_set(aggregate(gaps, group, *sums("gap")).where("gap != 0"), group)
+    suspects = materialize(attach(rows, differing, group, "semi"))
     totals = aggregate(suspects, group, *(f"sum({amount}) AS {name}" for name, amount in _NET_AMOUNTS.items()))
     failing = totals.where("round(net_nrr + net_new_customer, -2) != round(net_eop, -2)")
-    return attach(suspects, failing, group).selectExpr(
-        "revenue_key", "customer_key", *group, *published(*BRIDGE_AMOUNTS, *_NET_AMOUNTS)
-    )
+    return in_money(attach(suspects, failing, group), [*BRIDGE_AMOUNTS, *_NET_AMOUNTS])
 
 
 def run_data_tests(warehouse: Warehouse) -> DataFrame:
     """Test the stored tables, replace each test's table of offending rows, and report which tests pass."""
     core, *dimensions, monthly, bridge = (model_table(warehouse, name).read() for name in TESTED_TABLES)
-    families = monthly.selectExpr("monthly_revenue_key AS revenue_key", "customer_level_1", "product_level_1").distinct()
+    families = monthly.selectExpr(
+        "monthly_revenue_key AS revenue_key", "customer_level_1", "product_level_1"
+    ).distinct()
     tests = {
         "check_bridge_balance": partial(unbalanced_rows, published_movements(bridge).join(families, "revenue_key")),
         "check_unique_record": partial(surplus_records, core),
@@ -116,18 +122,20 @@ def run_data_tests(warehouse: Warehouse) -> DataFrame:
 
 
 def _core_and_monthly(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    core = materialize(core_rows(read_billing_lines(spark, data_dir)))
-    return core, RevenueModel(core).monthly_revenue()
+    model = billing_model(spark, data_dir)
+    return model.core, model.monthly_revenue()
 
 
 def _check_granularity(spark: SparkSession, data_dir: str, by: Sequence[str]) -> DataFrame:
     core, monthly = _core_and_monthly(spark, data_dir)
-    return mrr_mismatches(core, monthly, [star.dimension(core, STANDARD_MAPPING, group) for group in DIMENSION_GROUPS], by)
+    return mrr_mismatches(
+        core, monthly, [star.dimension(core, STANDARD_MAPPING, group) for group in DIMENSION_GROUPS], by
+    )
 
 
 def check_unique_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the surplus revenue records of one customer, product, month and revenue type."""
-    return surplus_records(core_rows(read_billing_lines(spark, data_dir)))
+    return surplus_records(billing_model(spark, data_dir).core)
 
 
 def check_customer_granularity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from revspan.functions.money import from_cents, published, ratio
 from revspan.operators.bridge import BRIDGE_AMOUNTS, BRIDGE_MOVEMENTS, sum_movements
 from revspan.operators.movements import MOVEMENTS
 from revspan.operators.relational import aggregate, attach, sums
+from revspan.operators.series import with_year
 from revspan.plans.model import billing_model
 from revspan.sources.folders import materialize
 
@@ -41,23 +42,40 @@ def family_movements(movements: DataFrame) -> DataFrame:
     )
 
 
+def _cube(rows: DataFrame, fixed: list[str], *measures: str) -> DataFrame:
+    slices = [
+        [*fixed, *kept] for size in range(len(CUBE_DIMENSIONS) + 1) for kept in combinations(CUBE_DIMENSIONS, size)
+    ]
+    return rows.groupingSets(slices, *fixed, *CUBE_DIMENSIONS).agg(
+        *map(F.expr, ["int(grouping_id()) AS rolled_up", *measures])
+    )
+
+
 def retention_by_slice(movements: DataFrame) -> DataFrame:
     """Monthly retention over one period type's movements, for every subset of ``CUBE_DIMENSIONS``.
 
     ``rolled_up`` has one bit per dimension that is summed over, the first being highest.
-    Segments are merged per customer before the cube multiplies them.
+    To count customers exactly, the cube multiplies a customer's years, with the months as
+    bits, and not its segment months. ``movements`` are read twice.
     """
-    amounts = ("bop_arr", "grr", "nrr", "eop_arr")
-    opening = movements.selectExpr("*", "IF(bop_arr != 0, customer_level_1, NULL) AS opening_customer")
-    slices = [["month_roll", *kept] for size in range(4) for kept in combinations(CUBE_DIMENSIONS, size)]
-    measures = ["int(grouping_id()) AS rolled_up", *sums(*amounts), "count(DISTINCT opening_customer) AS opening_customers"]
-    cube = (
-        sum_movements(opening, [*CUBE_DIMENSIONS, "opening_customer"])
-        .groupingSets(slices, "month_roll", *CUBE_DIMENSIONS)
-        .agg(*map(F.expr, measures))
+    cell = ["rolled_up", *CUBE_DIMENSIONS]
+    customer_year = ["customer_level_1", "january"]
+    opening = with_year(movements.where("bop_arr != 0"))
+    years = aggregate(opening, [*customer_year, *CUBE_DIMENSIONS], "bit_or(shiftleft(1, offset)) AS months")
+    counts = f"array({', '.join(f'sum(getbit(months, {offset}))' for offset in range(12))}) AS counts"
+    customers = (
+        aggregate(_cube(years, customer_year, "bit_or(months) AS months"), ["january", *cell], counts)
+        .selectExpr("*", "posexplode(counts) AS (offset, customers)")
+        .selectExpr("january + offset AS month_id", *cell, "customers")
     )
-    return cube.selectExpr(
-        "month_roll", "rolled_up", *CUBE_DIMENSIONS, *published(*amounts), "opening_customers", *_RETENTION_RATES
+    amounts = ("bop_arr", "grr", "nrr", "eop_arr")
+    totals = _cube(sum_movements(movements, CUBE_DIMENSIONS), ["month_id"], *sums(*amounts))
+    return attach(totals, customers, ["month_id", *cell], "left").selectExpr(
+        f"{month_start('month_id')} AS month_roll",
+        *cell,
+        *published(*amounts),
+        "nvl(customers, 0) AS opening_customers",
+        *_RETENTION_RATES,
     )
 
 
@@ -78,11 +96,9 @@ def top_movers(movements: DataFrame, places: int = 10) -> DataFrame:
     ranking, so no task sorts a whole month's customers.
     """
     group = ["period_type", "month_roll", "movement"]
-    named = ", ".join(f"'{name}', {name}" for name in BRIDGE_MOVEMENTS)
-    moved = movements.where(" OR ".join(f"{name} != 0" for name in BRIDGE_MOVEMENTS)).selectExpr(
-        "period_type", "month_roll", "customer_level_1", f"stack({len(BRIDGE_MOVEMENTS)}, {named}) AS (movement, amount)"
-    )
-    amounts = aggregate(moved.where("amount != 0"), [*group, "customer_level_1"], *sums("amount"))
+    parts = movements.selectExpr("*", f"posexplode(array({', '.join(BRIDGE_MOVEMENTS)})) AS (at, amount)")
+    moved = parts.where("amount != 0").selectExpr("*", f"array{BRIDGE_MOVEMENTS}[at] AS movement")
+    amounts = aggregate(moved, [*group, "customer_level_1"], *sums("amount"))
     amounts = materialize(amounts.where("amount != 0"))
     position = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY abs(amount) DESC, customer_level_1)"
     leaders = amounts.selectExpr("*", f"{position} AS position").where(f"position <= {places}")
@@ -103,7 +119,9 @@ def ten_bucket_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve-month retention for every slice of sector, region and product family, for dashboards."""
-    return retention_by_slice(billing_model(spark, data_dir).movements(["ltm"]))
+    model = billing_model(spark, data_dir)
+    model.share_context()
+    return retention_by_slice(model.movements(["ltm"]))
 
 
 def customer_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:

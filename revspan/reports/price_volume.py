@@ -7,7 +7,7 @@ from revspan.functions.money import from_cents, published, ratio
 from revspan.operators.periods import stack_periods
 from revspan.operators.price_volume import SPLIT_COLUMNS, with_effects
 from revspan.operators.relational import aggregate, sums
-from revspan.operators.series import pack
+from revspan.operators.series import nonzero_months, sum_into_series
 from revspan.plans.model import RevenueModel, billing_model
 from revspan.settings import ModelSettings
 
@@ -15,10 +15,12 @@ from revspan.settings import ModelSettings
 def peer_effects(model: RevenueModel) -> DataFrame:
     """The price and volume effects per customer levels, product levels, revenue type, month and period type."""
     names = [*model.mapping.levels, "revenue_type"]
-    totals = aggregate(model.months(), ["peer_id", "month_id"], *sums("arr", "volume"))
-    series = pack(totals, ["peer_id"], peer_arr_series="arr", peer_volume_series="volume")
+    amounts = model.months().selectExpr(
+        "peer_id", "month_id", "arr AS peer_arr", "volume AS peer_volume", "1 AS segments"
+    )
+    series = sum_into_series(amounts, ["peer_id"], "peer_arr", "peer_volume", "segments")
     peers = series.join(model.segments.selectExpr("peer_id", *names).distinct(), "peer_id")
-    months = peers.selectExpr("*", "explode(map_keys(peer_arr_series)) AS month_id")
+    months = nonzero_months(model.spread(peers, "peer_id"), "segments")
     return with_effects(stack_periods(months, model.settings)).selectExpr(
         *names,
         f"{month_start('month_id')} AS month_roll",

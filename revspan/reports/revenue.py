@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from revspan.functions.dates import month_diff, month_start, utc_date
 from revspan.functions.money import from_cents, published, ratio, to_cents
 from revspan.operators import star
-from revspan.operators.core import DIMENSION_KEYS, core_rows, month_spine, usable_lines
+from revspan.operators.core import DIMENSION_KEYS, month_spine, usable_lines
 from revspan.operators.relational import aggregate, sums
 from revspan.plans.model import billing_model
 from revspan.settings import ModelSettings
-from revspan.sources.folders import materialize
 from revspan.sources.inputs import read_billing_lines
 from revspan.sources.mapping import DIMENSION_GROUPS, STANDARD_MAPPING
 
@@ -85,7 +84,7 @@ def trailing_twelve_arr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_quarterly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly revenue and its recurring share, queried from the star schema."""
-    core = materialize(core_rows(read_billing_lines(spark, data_dir)))
+    core = billing_model(spark, data_dir).core
     dimensions = {f"{group}_key": star.dimension(core, STANDARD_MAPPING, group) for group in DIMENSION_GROUPS}
     return quarterly_revenue(star.facts(core), star.calendar_dimension(month_spine(core)), dimensions)
 

@@ -3,10 +3,14 @@
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
-    # Adaptive execution sizes the shuffles, broadcasts a join side only after
-    # measuring it, and splits the partitions of very large customers.
+    # Adaptive execution sizes the shuffles, broadcasts join sides that it has
+    # measured to be small, and splits the partitions of very large customers.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # The jobs repeat the same stages; this lets them share the generated and compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

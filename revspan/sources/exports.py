@@ -34,7 +34,8 @@ _AMOUNT = r"^-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
 
 
 def _unquoted(field: str) -> str:
-    return f"""nullif(IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field}), '')"""
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""nullif(IF(startswith({field}, '"'), {inner}, {field}), '')"""
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
@@ -44,7 +45,9 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     trimmed, an empty field is null, and ``period`` is the first day of its month.
     """
     fields = f"regexp_extract_all(concat(raw_line, ','), r'({_FIELD}),')"
-    split = lines.where("line_no != 1").selectExpr("*", f"IF(raw_line RLIKE r'{_WELL_FORMED}', {fields}, NULL) AS fields")
+    split = lines.where("line_no != 1").selectExpr(
+        "*", f"IF(raw_line RLIKE r'{_WELL_FORMED}', {fields}, NULL) AS fields"
+    )
     texts = split.selectExpr("*", *(f"{_unquoted(f'fields[{at}]')} AS {name}" for at, name in enumerate(EXPORT_FIELDS)))
     status = f"""CASE
         WHEN fields IS NULL THEN 'malformed'

@@ -96,6 +96,12 @@ class StoredTable:
         self._commit(self._folded(replace(version, keys=list(keys), patches=[*version.patches, name])), notes)
         return self
 
+    def single_folder(self) -> str:
+        """One plain Parquet folder with the whole table, for other tools; appends and upserts are merged first."""
+        if len(self.current_folders()) != 1:
+            self.replace(self.read(), **self.notes())
+        return self.current_folders()[0]
+
     def _folded(self, version: _Version) -> _Version:
         """Merge piled-up patches, rewriting the table itself only once they reach half its size."""
         if len(version.patches) <= MAX_PATCHES:

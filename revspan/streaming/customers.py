@@ -15,7 +15,7 @@ from revspan.incremental.core_load import CORE_ROW_KEY
 from revspan.operators.bridge import bridge_by
 from revspan.operators.contracts import valued_customer_contracts
 from revspan.operators.core import core_rows
-from revspan.operators.relational import attach
+from revspan.operators.relational import attach, key_set
 from revspan.plans.model import RevenueModel
 from revspan.sources.mapping import STANDARD_MAPPING
 from revspan.sources.warehouse import Warehouse
@@ -29,7 +29,12 @@ type Restate = Callable[[DataFrame, DataFrame | None], tuple[DataFrame | None, D
 
 
 def _follow(
-    lines: DataFrame, warehouse: Warehouse, target: tuple[str, str], customer: Sequence[str], restate: Restate, every: str | None
+    lines: DataFrame,
+    warehouse: Warehouse,
+    target: tuple[str, str],
+    customer: Sequence[str],
+    restate: Restate,
+    every: str | None,
 ) -> StreamingQuery:
     layer, name = target
     core, table = warehouse.table(layer, f"{name}_core"), warehouse.table(layer, name)
@@ -47,7 +52,7 @@ def _follow(
 def _restate_contracts(core: DataFrame, changed: DataFrame | None) -> tuple[DataFrame | None, DataFrame]:
     customers = None
     if changed is not None:
-        customers = changed.selectExpr(*STANDARD_MAPPING.customer_levels).distinct()
+        customers = key_set(changed, STANDARD_MAPPING.customer_levels)
         core = attach(core, customers, STANDARD_MAPPING.customer_levels, "semi")
     return customers, valued_customer_contracts(core, STANDARD_MAPPING).drop("join_arr")
 

@@ -43,7 +43,7 @@ def follow_facts(lines: DataFrame, warehouse: Warehouse, every: str | None = Non
     """Keep revenue, MRR and volume per four keys and month current."""
     keys = ["revenue_key", *DIMENSION_KEYS, "month"]
     facts = aggregate(
-        usable_lines(lines, keep=("posted_at",)).selectExpr(*key_columns(), "*"),
+        usable_lines(lines, keep=("posted_at",)).selectExpr("*", *key_columns()),
         keys,
         *(f"{from_cents(f'sum({to_cents(name)})')} AS {name}" for name in ("revenue", "mrr")),
         *sums("volume"),

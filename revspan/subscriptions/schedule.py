@@ -54,7 +54,9 @@ def billing_differences(source: DataFrame, subscriptions: DataFrame) -> DataFram
     billed = materialize(aggregate(charges.where("month IS NOT NULL").distinct(), contract_month, *sums("billed")))
     due = billing_schedule(subscriptions).where(F.expr("month") <= aggregate(billed, [], "max(month)").scalar())
     expected = due.selectExpr(*contract_month, f"{to_cents('revenue')} AS expected")
-    compared = billed.join(expected, contract_month, "full").selectExpr("*", "nvl(billed, 0) - nvl(expected, 0) AS difference")
+    compared = billed.join(expected, contract_month, "full").selectExpr(
+        "*", "nvl(billed, 0) - nvl(expected, 0) AS difference"
+    )
     status = """CASE
         WHEN billed IS NULL THEN 'unbilled'
         WHEN expected IS NULL THEN 'uncontracted'

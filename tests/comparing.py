@@ -1,9 +1,11 @@
 """Comparing Spark results with plain SQL over the same data folder."""
 
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -14,8 +16,8 @@ INPUT_TABLES = ("billing_lines", "billing_changes", "billing_exports", "subscrip
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
-    """Run a statement in DuckDB with the data folder's tables as views."""
-    with duckdb.connect() as connection:
+    """Run a statement in DuckDB with the data folder's tables as views. It fails rather than spill."""
+    with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in INPUT_TABLES:
             path = Path(data_dir, f"{table}.parquet")
@@ -32,7 +34,9 @@ def _in_order(table: pa.Table) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order. Only doubles may differ, in their last digits."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     actual, expected = _in_order(actual), _in_order(expected)
     for field in actual.schema:
@@ -48,6 +52,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         )
 
 
-def assert_matches_sql(actual: DataFrame, name: str, data_dir: str | Path) -> None:
-    """The result equals that of the library's plain SQL statement of this name."""
-    assert_same_rows(actual, run_sql(plain_sql(name), data_dir))
+def assert_matches_sql(actual: DataFrame | pa.Table, name: str, data_dir: str | Path, at_least: int = 0) -> None:
+    """The result equals that of the library's plain SQL statement of this name, which has ``at_least`` so many rows."""
+    expected = run_sql(plain_sql(name), data_dir)
+    assert expected.num_rows >= at_least
+    assert_same_rows(actual, expected)
+
+
+@cache
+def arr_by_customer(data_dir: str) -> pd.DataFrame:
+    """ARR by plain SQL, with one row per customer and one column per billed month."""
+    grid = run_sql(
+        f"WITH {plain_sql('customer_arr_grid')} SELECT customer_name, month, arr::DOUBLE AS arr FROM grid", data_dir
+    )
+    return grid.to_pandas().pivot(index="customer_name", columns="month", values="arr")
