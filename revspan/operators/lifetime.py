@@ -2,47 +2,51 @@
 
 from pyspark.sql import DataFrame
 
-from revspan.functions.money import from_cents
+from revspan.functions.money import from_cents, published
 from revspan.operators.core import DIMENSION_KEYS
-from revspan.operators.relational import aggregate, attach, sums
+from revspan.operators.relational import aggregate, attach
+from revspan.operators.segments import unfold_months
+from revspan.operators.series import add_series, running_total, total_through
+from revspan.settings import ModelSettings
+
+_CUSTOMER = ["customer_level_1"]
 
 
 def relationships(contracts: DataFrame) -> DataFrame:
     """One contract per ``customer_level_1``, from its earliest join to its latest churn."""
     return aggregate(
         contracts,
-        ["customer_level_1"],
+        _CUSTOMER,
         "min(customer_join_month) AS customer_join_month",
         "max(customer_churn_month) AS customer_churn_month",
     )
 
 
-def revenue_report(months: DataFrame, contracts: DataFrame, weight: str = "1") -> DataFrame:
-    """Each segment month, once per contract of its ``customer_level_1``, with ``cltv`` and markers.
+def with_lifetime(segments: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each segment once per contract of its ``customer_level_1``, or once without any, with the customer's history."""
+    totals = add_series(segments, _CUSTOMER, total="run_rate_series")
+    histories = totals.selectExpr(*_CUSTOMER, f"{running_total('total_series')} AS run_rate_to_date")
+    return attach(segments, attach(contracts, histories, _CUSTOMER), _CUSTOMER, "left", nulls_match=False)
+
 
-    ``months`` holds ``mrr`` and ``arr`` in cents. ``cltv`` is the customer's MRR so far
-    times ``weight``, up to and including the churn month. Months without a contract stay,
-    with zeros.
+def revenue_report(segments: DataFrame, settings: ModelSettings, weight: str = "1") -> DataFrame:
+    """The months of segments from ``with_lifetime``, with ``cltv`` and the join and churn markers.
+
+    ``cltv`` is the customer's MRR so far times ``weight``, up to and including the churn
+    month. It is 0 after that, and for a segment without a contract.
     """
-    customer_month = ["customer_level_1", "month_roll"]
-    to_date = aggregate(months, customer_month, *sums("mrr")).selectExpr(
-        *customer_month, "sum(mrr) OVER (PARTITION BY customer_level_1 ORDER BY month_roll) AS mrr_to_date"
-    )
-    values = to_date.join(contracts, "customer_level_1").selectExpr(
-        *customer_month,
-        f"IF(month_roll <= customer_churn_month, mrr_to_date * {weight}, 0) AS cltv",
-        "month_roll = customer_join_month AS joins",
-        "month_roll = customer_churn_month AS churns",
+    mrr_to_date = f"{total_through('run_rate_to_date', 'month_id')} div 12"
+    months = unfold_months(segments, settings).selectExpr(
+        "*", f"IF(month_roll <= customer_churn_month, {mrr_to_date} * {weight}, 0) AS cltv"
     )
-    return attach(months, values, customer_month, "left").selectExpr(
+    return months.selectExpr(
         "revenue_key",
         *DIMENSION_KEYS,
         "revenue_type",
         "month_roll",
         f"{from_cents('arr')} AS ltm_revenue",
-        f"{from_cents('mrr')} AS mrr",
-        f"{from_cents('nvl(cltv, 0)')} AS cltv",
+        *published("mrr", "cltv"),
         "volume",
-        "IF(joins, 1, 0) AS is_customer_new",
-        "IF(churns, 1, 0) AS is_customer_churn",
+        "IF(month_roll = customer_join_month, 1, 0) AS is_customer_new",
+        "IF(month_roll = customer_churn_month, 1, 0) AS is_customer_churn",
     )

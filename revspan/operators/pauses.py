@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from revspan.operators.periods import PERIOD_TYPES
 from revspan.operators.relational import aggregate, attach
-from revspan.operators.series import value_at, year_rows
+from revspan.operators.series import year_rows, year_values
 
 # A gap of exactly two months is a deactivation; one of more than three is intermittent
 # churn. Gaps of one or three months show as ordinary downsell and upsell.
@@ -22,25 +22,21 @@ GAP_MEASURES = {"lm": "arr", "l3m": "arr_l3m", "ltm": "arr_ltm", "ytd": "arr_ytd
 def interrupted_customers(segments: DataFrame) -> DataFrame:
     """Every ``customer_level_1`` that can have a pause, so that all others are spared the search for gaps.
 
-    A pause takes two months without ARR between a customer's first and last month with
-    it. A year's months with ARR are counted as the bits of ``paid``. That count can be
-    too high if amounts may cancel, or if a segment owes its ARR to a key collision and
-    may have no contract; such customers are kept to be safe.
+    These are the customers whose months with ARR, counted as the bits of ``paid``, are not
+    one unbroken run. A segment that owes its ARR to a key collision may have no contract
+    and so fill no gap; its customer is kept to be safe.
     """
-    paid = " + ".join(
-        f"IF({value_at('arr_series', f'january + {offset}')} != 0, {1 << offset}, 0)" for offset in range(12)
-    )
-    doubt = "CASE WHEN paid = 0 THEN 0 WHEN first_paid IS NULL THEN 2 ELSE int(array_min(arr_series.amounts) < 0) END"
+    bits = (f"IF({value} != 0, {1 << offset}, 0)" for offset, value in enumerate(year_values("arr_series")))
     years = aggregate(
-        year_rows(segments, "arr_series").selectExpr("*", f"{paid} AS paid"),
+        year_rows(segments, "arr_series").selectExpr("*", f"{' + '.join(bits)} AS paid"),
         ["customer_level_1", "january"],
         "bit_or(paid) AS paid",
-        f"max({doubt}) AS doubt",
+        "bool_or(paid != 0 AND first_paid IS NULL) AS borrowed",
     )
+    # From the lowest bit set in the first year to the highest in the last.
     span = "max(january + length(bin(paid))) - min(january + bit_count((paid & -paid) - 1))"
-    unpaid = f"{span} - sum(bit_count(paid)) + max(doubt) AS unpaid"
-    customers = aggregate(years.where("paid != 0"), ["customer_level_1"], unpaid)
-    return customers.where(f"unpaid >= {DEACTIVATION_GAP}").drop("unpaid")
+    interrupted = f"sum(bit_count(paid)) < {span} OR bool_or(borrowed) AS interrupted"
+    return aggregate(years.where("paid != 0"), ["customer_level_1"], interrupted).where("interrupted")
 
 
 def gap_months(months: DataFrame) -> DataFrame:

@@ -15,7 +15,15 @@ from revspan.functions.dates import fiscal_position, month_start
 from revspan.functions.keys import exact_id, hash_key
 from revspan.operators.core import key_columns, named_dimensions
 from revspan.operators.relational import aggregate, attach
-from revspan.operators.series import add_series, months_where, series_of, sum_between, value_at, with_amounts
+from revspan.operators.series import (
+    add_series,
+    months_of,
+    months_where,
+    series_of,
+    sum_between,
+    value_at,
+    with_amounts,
+)
 from revspan.settings import TAIL_MONTHS, ModelSettings
 from revspan.sources.mapping import ColumnMapping
 
@@ -82,9 +90,8 @@ def with_trailing_arr(segments: DataFrame) -> DataFrame:
     """
     pair = ["customer_key", "product_key"]
     last_active = aggregate(segments, pair, f"max(array_max({months_where('run_rate_series', '!= 0')})) AS last_active")
-    with_extra_year = "sequence(run_rate_series.origin, run_rate_series.origin + size(run_rate_series.amounts) + 11)"
     year_total = f"IF(month <= last_active, {sum_between('run_rate_series', 'month - 11', 'month')} div 12, 0L)"
-    trailing = with_amounts("run_rate_series", f"transform({with_extra_year}, month -> {year_total})")
+    trailing = with_amounts("run_rate_series", f"transform({months_of('run_rate_series', 12)}, month -> {year_total})")
     arr = f"IF({is_recurring('revenue_type')}, run_rate_series, {trailing}) AS arr_series"
     return attach(segments, last_active, pair).selectExpr("*", arr)
 

@@ -6,7 +6,7 @@ it. Looking back is a lookup in the row's own series, which needs no window or s
 
 Series are built from *year rows*, whose twelve months are summed side by side. That
 aggregate has a fixed size per group, so even the largest group is reduced before the
-shuffle, and it leaves a twelfth of the rows that a monthly one would.
+shuffle, and it leaves up to twelve times fewer rows than a monthly one.
 """
 
 from collections.abc import Sequence
@@ -21,9 +21,13 @@ def value_at(series: str, month: str) -> str:
     return f"coalesce(get({series}.amounts, {month} - {series}.origin), 0L)"
 
 
-def months_of(series: str) -> str:
-    """Array of the month ids that a series covers."""
-    return f"sequence({series}.origin, {series}.origin + size({series}.amounts) - 1)"
+def _last_month(series: str) -> str:
+    return f"{series}.origin + size({series}.amounts) - 1"
+
+
+def months_of(series: str, extra: int = 0) -> str:
+    """Array of the month ids that a series covers, and of ``extra`` months after them."""
+    return f"sequence({series}.origin, {_last_month(series)} + {extra})"
 
 
 def months_where(series: str, comparison: str) -> str:
@@ -41,6 +45,17 @@ def with_amounts(series: str, amounts: str) -> str:
     return f"named_struct('origin', {series}.origin, 'amounts', {amounts})"
 
 
+def running_total(series: str) -> str:
+    """The series of a series' totals up to and including each month."""
+    totals = f"aggregate({series}.amounts, array(0L), (sums, next) -> array_append(sums, element_at(sums, -1) + next))"
+    return with_amounts(series, f"slice({totals}, 2, size({series}.amounts))")
+
+
+def total_through(totals: str, month: str) -> str:
+    """A running total's value in a month; it keeps its last value after the series ends."""
+    return value_at(totals, f"least({month}, {_last_month(totals)})")
+
+
 def with_year(rows: DataFrame) -> DataFrame:
     """Split ``month_id`` into ``january``, the id of its year's first month, and its ``offset`` from that."""
     return rows.selectExpr("*", "month_id - pmod(month_id, 12) AS january", "pmod(month_id, 12) AS offset")
@@ -81,17 +96,20 @@ def sum_into_series(rows: DataFrame, keys: Sequence[str], *measures: str) -> Dat
 
 def year_rows(rows: DataFrame, series: str) -> DataFrame:
     """Each row once per ``january`` of the named series."""
-    return rows.selectExpr(
-        "*", f"explode(sequence({series}.origin, {series}.origin + size({series}.amounts) - 1, 12)) AS january"
-    )
+    return rows.selectExpr("*", f"explode(sequence({series}.origin, {_last_month(series)}, 12)) AS january")
+
+
+def year_values(series: str) -> list[str]:
+    """A series' twelve amounts in the year of a row from ``year_rows``."""
+    return [value_at(series, f"january + {offset}") for offset in range(12)]
 
 
 def add_series(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
     """Per key, the sum of each given series as ``<measure>_series``. A row's series must cover the same months."""
-    totals = (
-        f"array({', '.join(f'sum({value_at(series, f"january + {offset}")})' for offset in range(12))}) AS {name}"
-        for name, series in measures.items()
-    )
+    totals = []
+    for name, series in measures.items():
+        months = ", ".join(f"sum({value})" for value in year_values(series))
+        totals.append(f"array({months}) AS {name}")
     years = aggregate(year_rows(rows, next(iter(measures.values()))), [*keys, "january"], *totals)
     return _join_years(years, keys, list(measures))
 

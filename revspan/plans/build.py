@@ -55,12 +55,13 @@ class _Build:
         notes = {"fingerprint": fingerprint, "mapping": self.mapping.entries, "settings": asdict(self.settings)}
         for step in _STEPS:
             pending = [name for name in step if name in names]
-            if "delta_revenue" in pending:
-                self._model.share_context()
-            writes = [partial(model_table(self.warehouse, name).replace, self._rows(name), **notes) for name in pending]
+            work = [partial(model_table(self.warehouse, name).replace, self._rows(name), **notes) for name in pending]
             if "core_revenue" in pending:
                 quarantine_unreadable(self.source, self.mapping, self.warehouse)
-            run_together(self.warehouse.spark, writes)
+            if step == LAYERS["datamart"] and "delta_revenue" in names:
+                # The analysis layer's joins need only the core table, so they start alongside.
+                work.insert(0, self._model.share_context)
+            run_together(self.warehouse.spark, work)
 
     def _stored(self, name: str) -> DataFrame:
         return model_table(self.warehouse, name).read()
@@ -123,7 +124,8 @@ def build_all(
 
     An invalid mapping is refused before anything is written. Each table is committed
     with a fingerprint of source, mapping and settings, so calling this again after a
-    stop keeps the complete tables of the same inputs and redoes all others.
+    stop keeps the complete tables of the same inputs and redoes all others. A choice of
+    ``tables`` must include those that they read.
     """
     require_valid(mapping, source)
     fingerprint = _fingerprint(source, mapping, settings)

@@ -48,15 +48,21 @@ class RevenueModel:
     """The analysis and reporting tables over ``revenue``: a core table, or mapped lines not yet summed.
 
     The first table asked for reads the revenue once and checkpoints one row per
-    segment; all tables of the same model share that work.
+    segment; all tables of the same model share that work. With ``customers``, only the
+    segments of those values of ``customer_level_1`` are reported.
     """
 
     def __init__(
-        self, revenue: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING, settings: ModelSettings = DEFAULT_SETTINGS
+        self,
+        revenue: DataFrame,
+        mapping: ColumnMapping = STANDARD_MAPPING,
+        settings: ModelSettings = DEFAULT_SETTINGS,
+        customers: DataFrame | None = None,
     ) -> None:
-        self._years = year_totals(revenue, mapping)
         self.mapping = mapping
         self.settings = settings
+        self._years = year_totals(revenue, mapping)
+        self._customers = customers
 
     @classmethod
     def from_source(
@@ -84,9 +90,11 @@ class RevenueModel:
     def segments(self) -> DataFrame:
         """One row per segment with its MRR, ARR and volume series."""
         leading = self._variants.where("leads")
-        return materialize(
-            self.spread(with_trailing_arr(leading))
-        ) if self.settings.direct_mrr else with_run_rate_arr(leading)
+        if self._customers is not None:
+            leading = attach(leading, self._customers, ["customer_level_1"], "semi")
+        if self.settings.direct_mrr:
+            return materialize(self.spread(with_trailing_arr(leading)))
+        return with_run_rate_arr(leading)
 
     @cached_property
     def _terms(self) -> DataFrame:
@@ -107,12 +115,8 @@ class RevenueModel:
     def _in_context(self) -> DataFrame:
         """Contracted segments with all they need to know about their peers and their customer."""
         complete = self.segments.where("has_levels")
-        contracted, interrupted = run_together(
-            complete.sparkSession, [
-                lambda: self.contracted,
-                lambda: materialize(pauses.interrupted_customers(complete)),
-            ]
-        )
+        lookups = [lambda: self.contracted, lambda: materialize(pauses.interrupted_customers(complete))]
+        contracted, interrupted = run_together(complete.sparkSession, lookups)
         gaps = self._gaps(self._with_terms(attach(complete, interrupted, ["customer_level_1"], "semi")))
         peers = peer_series(complete, ["arr", "volume"] if self.settings.price_volume else ["arr"])
         return self.spread(pauses.with_pauses(attach(contracted, peers, ["peer_id"], "left"), gaps))
@@ -121,13 +125,10 @@ class RevenueModel:
         """Deal joined segments out evenly again, before their months are unfolded."""
         return spread(segments, key, sized_like=self._variants)
 
-    def keep_customers(self, customers: DataFrame) -> None:
-        """Limit the bridge to these values of ``customer_level_1``. Call it before asking for any table."""
-        self.segments = attach(self.segments, customers, ["customer_level_1"], "semi")
-
-    def share_context(self) -> None:
-        """Checkpoint the joins behind the event, delta and bridge tables before reading several of them."""
+    def share_context(self) -> "RevenueModel":
+        """Checkpoint the joins behind the events and movements, for a caller that reads them more than once."""
         self._in_context = materialize(self._in_context)
+        return self
 
     def _side_by_side(self, segments: DataFrame, *rule_sets: dict[str, str]) -> DataFrame:
         return apply_rules(unfold_months(segments, self.settings), side_by_side(self.settings), *rule_sets)
@@ -263,7 +264,8 @@ class RevenueModel:
 
     def rpt_revenue(self) -> DataFrame:
         """Each segment month with its customer's lifetime value so far and join and churn markers."""
-        return lifetime.revenue_report(self.months(), lifetime.relationships(self.customer_contract()))
+        segments = lifetime.with_lifetime(self.segments, lifetime.relationships(self.customer_contract()))
+        return lifetime.revenue_report(self.spread(segments), self.settings)
 
     def rpt_revenue_bridge(self) -> DataFrame:
         """Opening to closing ARR for each segment, month and period type."""

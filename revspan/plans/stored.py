@@ -1,17 +1,20 @@
 """The model's tables as a build left them in a warehouse."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from revspan.functions.dates import month_id
-from revspan.functions.keys import exact_id
-from revspan.functions.money import as_money, to_cents
+from revspan.functions.money import from_cents, to_cents
 from revspan.functions.text import identifier
 from revspan.operators import bridge, lifetime, price_volume
 from revspan.operators.core import DIMENSION_KEYS
 from revspan.operators.periods import period_length_by_type
 from revspan.operators.relational import aggregate, attach, union_all
+from revspan.operators.segments import grouping_ids, peer_series
 from revspan.operators.series import sum_into_series
 from revspan.settings import ModelSettings
+from revspan.sources.folders import materialize
 from revspan.sources.inputs import small_table
 from revspan.sources.mapping import ColumnMapping
 from revspan.sources.warehouse import StoredTable, Warehouse
@@ -50,10 +53,10 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
     for name in LAYER_OF:
         rows = model_table(warehouse, name).read()
         control = next((column for column in CONTROL_COLUMNS if column in rows.columns), "NULL")
-        parts.append(rows.selectExpr(f"'{name}' AS table_name", f"{as_money(control)} AS amount"))
+        parts.append(rows.selectExpr(f"'{name}' AS table_name", f"{to_cents(control)} AS amount"))
     totals = aggregate(union_all(parts), ["table_name"], "count(*) AS rows", "sum(amount) AS amount")
     return names.join(totals, "table_name", "left").selectExpr(
-        "table_name", "layer", "nvl(rows, 0) AS row_count", f"{as_money('amount')} AS control_total"
+        "table_name", "layer", "nvl(rows, 0) AS row_count", f"{from_cents('amount')} AS control_total"
     )
 
 
@@ -81,35 +84,34 @@ class StoredAnalysis:
     def _read(self, name: str) -> DataFrame:
         return model_table(self.warehouse, name).read()
 
-    def _months(self) -> DataFrame:
-        return self._read("monthly_revenue").selectExpr(
+    @cached_property
+    def _segments(self) -> DataFrame:
+        """The stored monthly table, folded back into one row per segment."""
+        months = self._read("monthly_revenue").selectExpr(
+            "*",
             "monthly_revenue_key AS revenue_key",
-            *DIMENSION_KEYS,
-            "customer_level_1",
-            "revenue_type",
-            f"{exact_id([*self.mapping.levels, 'revenue_type'])} AS peer_id",
-            "month_roll",
+            *grouping_ids(self.mapping),
             f"{month_id('month_roll')} AS month_id",
-            f"{to_cents('mrr')} AS mrr",
-            f"{to_cents('arr')} AS arr",
-            "volume",
         )
+        segment = ["revenue_key", *DIMENSION_KEYS, "customer_level_1", "revenue_type", "peer_id"]
+        amounts = months.selectExpr(
+            *segment, "month_id", f"12 * {to_cents('mrr')} AS run_rate", f"{to_cents('arr')} AS arr", "volume"
+        )
+        folded = sum_into_series(amounts, segment, "run_rate", "arr", "volume")
+        return materialize(folded.withColumnsRenamed({"first_month": "first_reported", "last_month": "last_reported"}))
 
     def rpt_revenue(self) -> DataFrame:
         """The revenue report, from the stored monthly and contract tables."""
-        return lifetime.revenue_report(self._months(), lifetime.relationships(self._read("customer_contract")))
+        segments = lifetime.with_lifetime(self._segments, lifetime.relationships(self._read("customer_contract")))
+        return lifetime.revenue_report(segments, self.settings)
 
     def rpt_revenue_bridge(self) -> DataFrame:
         """The bridge, from the stored delta and period tables."""
         movements = bridge.stored_movements(self._read("delta_revenue"), self._read("period_revenue"))
         if not self.settings.price_volume:
             return bridge.bridge_rows(movements)
-        months = self._months()
-        peers = sum_into_series(
-            months.selectExpr("*", "arr AS peer_arr", "volume AS peer_volume"), ["peer_id"], "peer_arr", "peer_volume"
-        )
-        rows = movements.join(
-            attach(months.selectExpr("revenue_key", "peer_id").distinct(), peers, ["peer_id"]), "revenue_key"
-        )
+        peers = peer_series(self._segments, ["arr", "volume"])
+        segments = attach(self._segments.selectExpr("revenue_key", "peer_id"), peers, ["peer_id"])
+        rows = movements.join(segments, "revenue_key")
         rows = rows.selectExpr("*", f"{period_length_by_type(self.settings)} AS period_length")
         return bridge.bridge_rows(price_volume.with_split(rows), *price_volume.SPLIT_COLUMNS)

@@ -155,9 +155,7 @@ def check_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_bridge_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the bridge rows of customer and product family groups that do not add up."""
-    model = billing_model(spark, data_dir)
-    model.share_context()
-    return unbalanced_rows(model.movements())
+    return unbalanced_rows(billing_model(spark, data_dir).share_context().movements())
 
 
 def data_test_suite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -87,6 +87,4 @@ def explained_anomalies(movements: DataFrame, score_limit: float = SCORE_LIMIT,
 
 def bridge_anomaly_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect unusual months in the month-on-month bridge and name the customers and products behind them."""
-    model = billing_model(spark, data_dir)
-    model.share_context()
-    return explained_anomalies(model.movements(["lm"]))
+    return explained_anomalies(billing_model(spark, data_dir).share_context().movements(["lm"]))

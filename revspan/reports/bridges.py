@@ -119,9 +119,7 @@ def ten_bucket_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve-month retention for every slice of sector, region and product family, for dashboards."""
-    model = billing_model(spark, data_dir)
-    model.share_context()
-    return retention_by_slice(model.movements(["ltm"]))
+    return retention_by_slice(billing_model(spark, data_dir).share_context().movements(["ltm"]))
 
 
 def customer_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:

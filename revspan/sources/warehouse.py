@@ -114,13 +114,15 @@ class StoredTable:
         rows = self._scan(version.parts, StructType.fromJson(version.schema))
         if not version.patches:
             return rows
-        patches = self._latest_patches(version)
-        untouched = attach(rows, patches.selectExpr(*version.keys), version.keys, "anti")
-        return untouched.unionByName(patches.where("NOT _removed").drop("_removed", "_version"))
+        untouched = attach(rows, self._patches(version).selectExpr(*version.keys), version.keys, "anti")
+        return untouched.unionByName(self._latest_patches(version).where("NOT _removed").drop("_removed", "_version"))
 
-    def _latest_patches(self, version: _Version) -> DataFrame:
+    def _patches(self, version: _Version) -> DataFrame:
         schema = StructType.fromJson(version.schema).add("_removed", "boolean").add("_version", "long")
-        patches = self._scan(version.patches, schema)
+        return self._scan(version.patches, schema)
+
+    def _latest_patches(self, version: _Version) -> DataFrame:
+        patches = self._patches(version)
         if len(version.patches) == 1:
             return patches
         age = f"rank() OVER (PARTITION BY {', '.join(version.keys)} ORDER BY _version DESC) AS _age"

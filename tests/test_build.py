@@ -69,9 +69,9 @@ def test_nothing_is_reused_once_source_mapping_or_settings_change(spark, frame,
     moved_null = billed | {"customer_size": "x", "customer_type": None}
     shorter = ColumnMapping(STANDARD_MAPPING.entries[:-1])
     assert [reused([billed]), reused([billed])] == [[], ["core_revenue"]]
-    assert reused([moved_null]) == reused([moved_null], shorter) == reused(
-        [moved_null], shorter, fiscal_start_month=1
-    ) == []
+    assert not reused([moved_null])
+    assert not reused([moved_null], shorter)
+    assert not reused([moved_null], shorter, fiscal_start_month=1)
 
 
 @pytest.mark.parametrize("layer", ["datamart", "analysis", "reporting"])

@@ -32,9 +32,8 @@ def test_only_real_dates_in_the_two_spellings_are_readable(spark):
         None,
     ]
     months = small_table(spark, [(month,) for month in [*readable, *unreadable]], "month STRING")
-    assert dict(
-        months.selectExpr("month", dates.parse_month("month")).collect()
-    ) == readable | dict.fromkeys(unreadable)
+    parsed = dict(months.selectExpr("month", dates.parse_month("month")).collect())
+    assert parsed == readable | dict.fromkeys(unreadable)
 
 
 @pytest.mark.parametrize(

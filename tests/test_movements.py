@@ -16,6 +16,7 @@ HISTORIES = [
     *lines("gap of 3", [1, 2, 6]),
     *lines("gap of 4", [1, 6]),
     *lines("gap over new year", [-2, -1, 2, 3, 4, 5, 6]),
+    *lines("misses a March", [*range(1, 15), *range(16, 30)]),
     *lines("credited beside a gap", [1, 2, 3, 5, 6]),
     line("credited beside a gap", 3, -100, entity_id=2),
     *lines("adds a family", range(1, 7)),
@@ -100,6 +101,11 @@ def test_year_to_date_opens_with_the_last_march(rows):
     assert opening == {month: 120000 if 4 <= month <= 15 else 0 for month in range(1, 19)}
 
 
+def test_one_missed_year_end_makes_the_next_fiscal_year_a_winback(rows):
+    won_back = {month for month, name in moves(rows, "misses a March", "ytd") if name == "winback"}
+    assert won_back == set(range(16, 28))
+
+
 def test_upsell_is_split_into_price_and_volume(rows):
     april = {row.customer_name: row for row in rows if (month_no(row.month_roll), row.period_type) == (4, "lm")}
     assert (april["pays more"].upsell_price, april["pays more"].upsell_volume) == (600, 0)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from revspan.migration.repeated_bridge import warehouse_parity_bridge
+from revspan.migration.repeated_bridge import migration_gap_report, warehouse_parity_bridge
 from revspan.operators.core import DIMENSION_KEYS
 from revspan.plain_sql import plain_sql
 from revspan.reports.anomalies import bridge_anomaly_drivers
@@ -54,3 +54,10 @@ def test_without_repeats_the_migration_bridge_is_the_standard_one(spark, tmp_pat
     standard = run_sql(plain_sql("rpt_revenue_bridge"), data_dir).drop_columns(list(DIMENSION_KEYS))
     repeated = warehouse_parity_bridge(spark, data_dir).drop("warehouse_rows").toArrow()
     assert_same_rows(repeated.cast(standard.schema), standard)
+
+
+def test_the_migration_gap_opens_with_the_first_shared_fiscal_base(spark, tmp_path):
+    data_dir = deliver(tmp_path, "billing_lines", [*lines("Acme", [3, 4]), *lines("Acme", [3, 4], entity_id=2)])
+    closing = migration_gap_report(spark, data_dir).where("kpi = 'eop_arr' AND period_type = 'lm' AND bridge_value > 0")
+    # From April each of the two segments has two period rows, and that table is joined three times.
+    assert sorted(tuple(row)[3:] for row in closing.collect()) == [(2400, 2400, 0), (2400, 8 * 2400, 7 * 2400)]

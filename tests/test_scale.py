@@ -51,8 +51,8 @@ def test_a_key_with_a_third_of_the_rows_is_split_when_joined_to_its_summary(spar
 
 def test_the_dense_monthly_rows_are_never_shuffled(spark, awkward_dir, as_if_large, plan_of):
     model = billing_model(spark, awkward_dir)
-    for table in (model.monthly_revenue, model.period_revenue, model.delta_revenue, model.rpt_revenue_bridge):
-        plan = plan_of(table())
+    for name in ("monthly_revenue", "period_revenue", "delta_revenue", "rpt_revenue", "rpt_revenue_bridge"):
+        plan = plan_of(getattr(model, name)())
         after_unfolding, _ = plan.split("Generate explode(sequence(first_reported", 1)
         assert not re.search("Exchange|Sort|Window|Join", after_unfolding)
         assert not re.search("CartesianProduct|NestedLoop|Broadcast|SinglePartition|EvalPython", plan)
