@@ -78,4 +78,4 @@ def concentration(active: DataFrame) -> DataFrame:
 
 def arr_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for each month how much of ARR its largest customers hold."""
-    return concentration(billing_ledger(spark, data_dir).active_months())
+    return concentration(billing_ledger(spark, data_dir).active_arr())

@@ -44,7 +44,7 @@ def billed_customers(sketches: DataFrame) -> DataFrame:
 def arr_quantiles(ledger: CustomerLedger) -> DataFrame:
     """Approximate quantiles of the active customers' ARR per month; each is some customer's actual ARR."""
     estimates = f"percentile_approx(arr, array{tuple(QUANTILES.values())}, {QUANTILE_ACCURACY}) AS estimates"
-    return aggregate(ledger.active_months(), ["month_id"], "count(*) AS active_customers", estimates).selectExpr(
+    return aggregate(ledger.active_arr(), ["month_id"], "count(*) AS active_customers", estimates).selectExpr(
         f"{month_start('month_id')} AS month",
         "active_customers",
         *(f"{from_cents(f'estimates[{at}]')} AS {name}" for at, name in enumerate(QUANTILES)),

@@ -43,13 +43,11 @@ class CustomerLedger:
         """Read four columns of the billing lines once and checkpoint the result."""
         histories = sum_into_series(arr_lines(source), ["customer_name"], "arr")
         histories = materialize(histories.selectExpr("*", f"{months_where('arr_series', '> 0')} AS active_months"))
-        first_month, last_month = aggregate(
-            histories, [], "nvl(min(first_month), 0)", "nvl(max(last_month), -1)"
-        ).first()
+        billed_span = aggregate(histories, [], "nvl(min(first_month), 0)", "nvl(max(last_month), -1)").first()
         customers = histories.where("customer_name IS NOT NULL AND size(active_months) > 0").selectExpr(
             "*", "array_min(active_months) AS first_active", "array_max(active_months) AS last_active"
         )
-        return cls(customers, first_month, last_month)
+        return cls(customers, *billed_span)
 
     def months(self, through: str | None = None) -> DataFrame:
         """Each customer's ``month_id`` and ``arr`` from its first active month to ``through`` or the last month."""
@@ -57,7 +55,7 @@ class CustomerLedger:
         months = self.customers.selectExpr("*", f"explode({month_range('first_active', last)}) AS month_id")
         return months.selectExpr("*", f"{arr_at('month_id')} AS arr")
 
-    def active_months(self) -> DataFrame:
+    def active_arr(self) -> DataFrame:
         """Each customer's ``month_id`` and ``arr`` for the months in which it is active."""
         return nonzero_months(self.customers, "arr").where("arr > 0")
 

@@ -1,4 +1,4 @@
-"""Column lists chosen by name, so that a new level in the mapping needs no code change."""
+"""Select lists and conditions over columns that are known only at run time."""
 
 from collections.abc import Iterable
 
@@ -17,3 +17,12 @@ def blank_filled(columns: Iterable[str]) -> list[str]:
 def all_present(columns: Iterable[str]) -> str:
     """Condition that none of the columns is null."""
     return "(" + " AND ".join(f"{name} IS NOT NULL" for name in columns) + ")"
+
+
+def computed_once(expression: str) -> str:
+    """A costly expression for a select list whose result will be filtered on.
+
+    Spark would push that filter down and compute the expression in it a second time,
+    but no filter moves below an explode.
+    """
+    return f"explode(array({expression}))"

@@ -12,7 +12,7 @@ IDENTIFYING_COLUMNS = ("customer_name", "tax_ref", "billing_domain")
 
 
 def identity_clusters(accounts: DataFrame) -> DataFrame:
-    """Each account's cluster: all accounts reached through a shared cleaned name, tax reference or domain.
+    """Each account's cluster: all accounts reached through a shared cleaned name, tax number or domain.
 
     An account is linked only to the first account with the same value, which connects
     the same accounts as all pairs would, with one link per value held.

@@ -1,9 +1,10 @@
 """From billing lines to the core revenue table and its calendar."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from revspan.functions.billing import recurring_mrr
-from revspan.functions.columns import blank_filled
+from revspan.functions.columns import blank_filled, computed_once
 from revspan.functions.dates import billed_month, month_id, month_range, month_start
 from revspan.functions.keys import hash_key
 from revspan.functions.money import as_money, from_cents, to_cents
@@ -48,8 +49,8 @@ def usable_lines(source: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Reports that need only a few dimensions start here and skip the wide core aggregate.
     """
-    lines = map_lines(source, keep=keep).where(f"{HAS_REVENUE} AND month IS NOT NULL")
-    return lines.selectExpr("*", f"{recurring_mrr('revenue', 'revenue_type')} AS mrr")
+    lines = map_lines(source, keep=keep).where(HAS_REVENUE).withColumn("month", F.expr(computed_once("month")))
+    return lines.where("month IS NOT NULL").selectExpr("*", f"{recurring_mrr('revenue', 'revenue_type')} AS mrr")
 
 
 def unreadable_lines(source: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING) -> DataFrame:

@@ -105,7 +105,8 @@ class _LayerBuild(_Build):
 
 def _fingerprint(source: DataFrame, mapping: ColumnMapping, settings: ModelSettings) -> str:
     """A digest of everything that the tables depend on, whatever the order of the source's rows."""
-    values = ", ".join(f"{identifier(name)}, {identifier(name)} IS NULL" for name in source.columns)
+    used = filter(None, dict.fromkeys([*mapping.source_columns(source.columns).values(), settings.volume_column]))
+    values = ", ".join(f"{identifier(name)}, {identifier(name)} IS NULL" for name in used)
     content = aggregate(source, [], "count(*)", f"sum(CAST(xxhash64({values}) AS DECIMAL(20)))").first()
     described = [__version__, source.dtypes, str(tuple(content)), mapping.entries, asdict(settings)]
     return hashlib.sha256(json.dumps(described).encode()).hexdigest()

@@ -1,8 +1,8 @@
 """Recommending the products that each customer is likeliest to add.
 
-A customer has *signals*: its sector, and each product that it holds. A product's score is
-its share of the adoptions in that sector, plus its mean share of the adoptions made just
-before or after those products. Overall popularity breaks ties and fills short lists.
+A customer has *signals*: each product that it holds, its sector, and being a customer at
+all. Each signal ranks the products by their share of the adoptions that went with it, and
+a product scores its highest share under any of the customer's signals.
 """
 
 from functools import partial
@@ -14,7 +14,7 @@ from revspan.customers.adoption import adoptions
 from revspan.customers.ledger import CustomerLedger, arr_at, arr_lines
 from revspan.functions.keys import exact_id
 from revspan.functions.money import ratio
-from revspan.operators.relational import aggregate, attach, sums
+from revspan.operators.relational import aggregate, attach
 from revspan.prediction.results import store_results
 from revspan.sources.folders import materialize
 from revspan.sources.inputs import read_billing_lines
@@ -25,8 +25,8 @@ HORIZON = 12
 PLACES = 5
 # Shares are taken as if each signal had this many further adoptions, which discounts rare signals.
 SHRINKAGE = 5
-# Scores are whole billionths, so that their sums do not depend on the order of adding.
-_UNIT = 1_000_000_000
+_EVERYONE = "binary('')"
+_SECTOR = exact_id(["sector"])
 _PRODUCT = STANDARD_MAPPING.product_levels
 
 
@@ -38,73 +38,67 @@ def product_adoptions(source: DataFrame) -> DataFrame:
     return attach(adopted, first, ["customer_name"])
 
 
-def _signal_scores(held: DataFrame, customers: DataFrame) -> DataFrame:
-    """The parts of each customer's product scores. Only consecutive adoptions are linked, never all pairs."""
-    sector = exact_id(["sector"])
+def _tier(rank: str) -> str:
+    """Ranks 1 to 8 are tier 3, ranks up to 16 tier 4, and so on, so that a list's head is an equi-join away."""
+    return f"length(bin(greatest({rank}, 8) - 1))"
+
+
+def _rankings(held: DataFrame) -> DataFrame:
+    """Each signal's products with their ``share`` and ``tier``.
+
+    A product goes with those adopted just before and after it, so a customer adds one
+    link per adoption and not one per pair.
+    """
     previous = "lag(product_id) OVER (PARTITION BY customer_name ORDER BY adopted_in, product_id) AS previous"
-    links = held.selectExpr("*", previous).selectExpr(
-        f"stack(3, previous, product_id, product_id, previous, {sector}, product_id) AS (signal, product_id)"
-    )
-    shares = aggregate(links.dropna(), ["signal", "product_id"], "count(*) AS seen").selectExpr(
-        "signal", "product_id", f"seen / (sum(seen) OVER (PARTITION BY signal) + {SHRINKAGE}) AS share"
-    )
-    by_product = attach(held.drop("sector"), customers, ["customer_name"]).selectExpr(
-        "customer_name", "product_id AS signal", "1 / products AS weight"
-    )
-    signals = by_product.union(customers.selectExpr("customer_name", sector, "1D"))
-    return attach(signals, shares, ["signal"]).selectExpr(
-        "customer_name", "product_id", f"bigint({_UNIT} * weight * share) AS score"
+    pairs = f"previous, product_id, product_id, previous, {_SECTOR}, product_id, {_EVERYONE}, product_id"
+    links = held.selectExpr("*", previous).selectExpr(f"stack(4, {pairs}) AS (signal, product_id)").dropna()
+    return aggregate(links, ["signal", "product_id"], "count(*) AS seen").selectExpr(
+        "signal",
+        "product_id",
+        f"seen / (sum(seen) OVER (PARTITION BY signal) + {SHRINKAGE}) AS share",
+        f"{_tier('row_number() OVER (PARTITION BY signal ORDER BY seen DESC, product_id)')} AS tier",
     )
 
 
+def _signals(held: DataFrame, active: DataFrame) -> DataFrame:
+    """Each active customer's signals, with its number of ``products``."""
+    holders = aggregate(held, ["customer_name", "sector"], "count(*) AS products")
+    customers = active.selectExpr("customer_name").join(holders, "customer_name", "left").fillna({"products": 0})
+    general = customers.selectExpr("*", f"explode(array({_SECTOR}, {_EVERYONE})) AS signal")
+    by_product = attach(held.selectExpr("customer_name", "product_id AS signal"), customers, ["customer_name"])
+    return general.unionByName(by_product)
+
+
 def recommendations(adopted: DataFrame, ledger: CustomerLedger, cut_off: int, places: int = PLACES) -> DataFrame:
-    """The best ``places`` products that others hold, for each customer active at the cut-off.
+    """The best ``places`` products that only others hold, for each customer active at the cut-off.
 
-    Beside the products that its signals point to, a customer considers as many of the most
-    popular ones as it holds products, plus ``places``. No other product could be placed.
+    A customer reads each ranking only as far as its number of products plus ``places``.
+    No product further down could be placed, so the result is that of scoring them all.
     """
     held = adopted.where(f"adopted_in <= {cut_off}")
-    active = ledger.customers.where(f"{arr_at(str(cut_off))} > 0")
-    holders = aggregate(held, ["customer_name", "sector"], "count(*) AS products")
-    customers = active.join(holders, "customer_name", "left")
-    customers = materialize(customers.selectExpr("customer_name", "sector", "nvl(products, 0) AS products"))
-    (most_held,) = aggregate(customers, [], "nvl(max(products), 0)").first()
-
-    catalogue = aggregate(held, ["product_id", *_PRODUCT], "-count(*) AS rarity")
-    popular = catalogue.orderBy("rarity", "product_id").limit(most_held + places)
-    ranks = popular.selectExpr("product_id", "row_number() OVER (ORDER BY rarity, product_id) AS rank")
-    wanted = customers.selectExpr("customer_name", f"explode(sequence(1, int(products) + {places})) AS rank")
-    fillers = attach(wanted, ranks, ["rank"]).selectExpr("customer_name", "product_id", "0L AS score")
-
+    signals = _signals(held, ledger.customers.where(f"{arr_at(str(cut_off))} > 0"))
+    heads = signals.selectExpr("*", f"explode(sequence({_tier('1')}, {_tier(f'products + {places}')})) AS tier")
     pair = ["customer_name", "product_id"]
-    scores = aggregate(_signal_scores(held, customers).unionByName(fillers), pair, *sums("score"))
-    candidates = scores.join(
-        adopted.selectExpr(*pair, "adopted_in"), pair, "left"
-    ).where(f"nvl(adopted_in > {cut_off}, true)")
-    position = "row_number() OVER (PARTITION BY customer_name ORDER BY score DESC, rarity, product_id) AS position"
-    ranked = attach(candidates, catalogue, ["product_id"]).selectExpr(
-        "customer_name", position, *_PRODUCT, "adopted_in IS NOT NULL AS adopted"
+    scores = aggregate(attach(heads, _rankings(held), ["signal", "tier"]), pair, "max(share) AS score")
+    candidates = scores.join(adopted.selectExpr(*pair, "adopted_in"), pair, "left")
+    position = "row_number() OVER (PARTITION BY customer_name ORDER BY score DESC, product_id) AS position"
+    ranked = candidates.where(f"nvl(adopted_in > {cut_off}, true)").selectExpr("*", position)
+    catalogue = held.selectExpr("product_id", *_PRODUCT).distinct()
+    return attach(ranked.where(f"position <= {places}"), catalogue, ["product_id"]).selectExpr(
+        "customer_name", "position", *_PRODUCT, "adopted_in IS NOT NULL AS adopted"
     )
-    return ranked.where(f"position <= {places}")
 
 
 def cross_sell_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store five products to offer each of today's customers, and return the backtest from a year earlier."""
     source = read_billing_lines(spark, data_dir)
-    adopted, ledger = run_together(
-        spark, [partial(materialize, product_adoptions(source)), partial(CustomerLedger.from_source, source)]
-    )
-    warehouse = Warehouse(spark, output)
-    backtest, _ = run_together(
-        spark,
-        [
-            lambda: materialize(recommendations(adopted, ledger, ledger.last_month - HORIZON)),
-            lambda: store_results(
-                warehouse, cross_sell=recommendations(adopted, ledger, ledger.last_month).drop("adopted")
-            ),
-        ],
+    histories = [partial(materialize, product_adoptions(source)), partial(CustomerLedger.from_source, source)]
+    adopted, ledger = run_together(spark, histories)
+    backtest = materialize(recommendations(adopted, ledger, ledger.last_month - HORIZON))
+    hit_rate = f"{ratio('count_if(adopted)', 'count(*)')} AS hit_rate"
+    store_results(
+        Warehouse(spark, output),
+        cross_sell=recommendations(adopted, ledger, ledger.last_month).drop("adopted"),
+        cross_sell_quality=aggregate(backtest, [], "count(*) AS offers", "count_if(adopted) AS hits", hit_rate),
     )
-    hits = "count_if(adopted)"
-    quality = aggregate(backtest, [], "count(*) AS offers", f"{hits} AS hits", f"{ratio(hits, 'count(*)')} AS hit_rate")
-    store_results(warehouse, cross_sell_quality=quality)
     return backtest

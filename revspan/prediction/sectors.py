@@ -2,9 +2,10 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 
+from revspan.functions.columns import all_present
 from revspan.functions.money import ratio
 from revspan.operators.relational import aggregate, sums
 from revspan.prediction.results import store_results
@@ -22,12 +23,16 @@ TRAIT_COLUMNS = (
     ("region",),
     ("service_line", "subservice"),
 )
-# Traits are hashed into this many features, which also bounds the list of any one customer.
-TRAIT_FEATURES = 2**13
+# Traits are hashed into this many features, which bounds the model and any one customer's list.
+TRAIT_FEATURES = 2**16
 # About three in sixteen customers with a sector are kept from the model, to measure it.
 HELD_OUT = "left(md5(customer_name), 1) IN ('0', '1', '2')"
 
 
+def _trait(names: tuple[str, ...]) -> str:
+    return f"IF({all_present(names)}, string(pmod(hash('{names[0]}', {', '.join(names)}), {TRAIT_FEATURES})), NULL)"
+
+
 def customer_traits(source: DataFrame) -> DataFrame:
     """Each named customer's ``traits`` and its ``known_sector``: the one on most of its lines, if any."""
     columns = [name for names in TRAIT_COLUMNS for name in names]
@@ -37,9 +42,10 @@ def customer_traits(source: DataFrame) -> DataFrame:
     sectors = aggregate(
         votes, ["customer_name"], "min(struct(-lines, customer_sector)).customer_sector AS known_sector"
     )
-    hashed = (f"pmod(hash('{names[0]}', {', '.join(names)}), {TRAIT_FEATURES})" for names in TRAIT_COLUMNS)
-    traits = seen.selectExpr("customer_name", f"explode(array({', '.join(hashed)})) AS trait")
-    return aggregate(traits, ["customer_name"], "collect_set(trait) AS traits").join(sectors, "customer_name", "left")
+    traits = seen.selectExpr("customer_name", f"explode(array({', '.join(map(_trait, TRAIT_COLUMNS))})) AS trait")
+    # Everyone has the trait 'customer', so that the model has a feature even if all else is null.
+    customers = aggregate(traits, ["customer_name"], "array_append(collect_set(trait), 'customer') AS traits")
+    return customers.join(sectors, "customer_name", "left")
 
 
 def predict_sectors(customers: DataFrame) -> DataFrame:
@@ -50,13 +56,12 @@ def predict_sectors(customers: DataFrame) -> DataFrame:
         return others.selectExpr("customer_name", "known_sector", "CAST(NULL AS STRING) AS predicted_sector")
     steps = [
         StringIndexer(inputCol="known_sector", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_FEATURES, binary=True),
-        # Most features are never used, so full add-one smoothing would drown the small sectors.
-        NaiveBayes(smoothing=0.05),
+        CountVectorizer(inputCol="traits", outputCol="features"),
+        NaiveBayes(smoothing=0.5),
     ]
-    indexer, hasher, classifier = Pipeline(stages=steps).fit(examples).stages
+    indexer, vectorizer, classifier = Pipeline(stages=steps).fit(examples).stages
     naming = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=list(indexer.labelsArray[0]))
-    predicted = naming.transform(classifier.transform(hasher.transform(others)))
+    predicted = naming.transform(classifier.transform(vectorizer.transform(others)))
     return predicted.selectExpr("customer_name", "known_sector", "predicted_sector")
 
 

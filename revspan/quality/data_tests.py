@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revspan.concurrency import run_together
 from revspan.functions.billing import is_recurring
+from revspan.functions.columns import computed_once
 from revspan.functions.dates import month_diff, month_id
 from revspan.functions.money import as_money
 from revspan.operators import star
@@ -77,9 +78,8 @@ def incomplete_series(core: DataFrame, monthly: DataFrame) -> DataFrame:
     month = month_id("month_roll")
     bits = monthly.selectExpr(*_PAIR, f"shiftright({month}, 6) AS word", f"shiftleft(1L, {month} & 63) AS bit")
     words = aggregate(bits, [*_PAIR, "word"], "bit_count(bit_or(bit)) AS actual_month")
-    return expected.join(
-        aggregate(words, _PAIR, *sums("actual_month")), list(_PAIR)
-    ).where("expected_months != actual_month")
+    actual = aggregate(words, _PAIR, *sums("actual_month"))
+    return expected.join(actual, list(_PAIR)).where("expected_months != actual_month")
 
 
 def unbalanced_rows(movements: DataFrame) -> DataFrame:
@@ -90,8 +90,7 @@ def unbalanced_rows(movements: DataFrame) -> DataFrame:
     """
     group = ["customer_level_1", "product_level_1", "month_roll", "period_type"]
     rows = with_retention(movements).selectExpr("revenue_key", "customer_key", *group, *BRIDGE_AMOUNTS)
-    # Exploding keeps Spark from pushing the filter down, which would spell out every rule inside it.
-    gaps = rows.selectExpr(*group, "explode(array(nrr + new_customer - eop_arr)) AS gap").where("gap != 0")
+    gaps = rows.selectExpr(*group, f"{computed_once('nrr + new_customer - eop_arr')} AS gap").where("gap != 0")
     differing = key_set(aggregate(gaps, group, *sums("gap")).where("gap != 0"), group)
     suspects = materialize(attach(rows, differing, group, "semi"))
     totals = aggregate(suspects, group, *(f"sum({amount}) AS {name}" for name, amount in _NET_AMOUNTS.items()))
@@ -102,11 +101,10 @@ def unbalanced_rows(movements: DataFrame) -> DataFrame:
 def run_data_tests(warehouse: Warehouse) -> DataFrame:
     """Test the stored tables, replace each test's table of offending rows, and report which tests pass."""
     core, *dimensions, monthly, bridge = (model_table(warehouse, name).read() for name in TESTED_TABLES)
-    families = monthly.selectExpr(
-        "monthly_revenue_key AS revenue_key", "customer_level_1", "product_level_1"
-    ).distinct()
+    families = monthly.selectExpr("monthly_revenue_key AS revenue_key", "customer_level_1", "product_level_1")
+    movements = published_movements(bridge).join(families.distinct(), "revenue_key")
     tests = {
-        "check_bridge_balance": partial(unbalanced_rows, published_movements(bridge).join(families, "revenue_key")),
+        "check_bridge_balance": partial(unbalanced_rows, movements),
         "check_unique_record": partial(surplus_records, core),
         "check_customer_granularity": partial(mrr_mismatches, core, monthly, dimensions, ["customer_key"]),
         "check_product_granularity": partial(mrr_mismatches, core, monthly, dimensions, _PAIR),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from revspan.functions.billing import is_recurring
+from revspan.functions.columns import computed_once
 from revspan.functions.dates import parse_month
 from revspan.functions.money import as_money
 from revspan.incremental.changes import billing_table, live_lines, new_versions, quarantine_unknown_ops
@@ -21,7 +22,7 @@ def _contributions(versions: DataFrame, original: int, corrected: int) -> DataFr
     counting = live_lines(versions).where(f"{is_recurring('is_recurring')} AND revenue != 0")
     return counting.selectExpr(
         "service_line",
-        f"{parse_month('month')} AS month",
+        f"{computed_once(parse_month('month'))} AS month",
         f"{12 * original} * revenue AS original_arr",
         f"{12 * corrected} * revenue AS corrected_arr",
         f"{original}L AS original_lines",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revspan.concurrency import run_together
+from revspan.functions.columns import computed_once
 from revspan.functions.dates import month_diff, parse_month
 from revspan.functions.money import from_cents, published, to_cents
 from revspan.operators.relational import aggregate, sums
@@ -49,7 +50,7 @@ def billing_differences(source: DataFrame, subscriptions: DataFrame) -> DataFram
     """The contract months in which billing differs from the schedule, up to the last month billed at all."""
     contract_month = ["contract_id", "month"]
     charges = source.where("contract_id IS NOT NULL AND revenue IS NOT NULL").selectExpr(
-        "line_id", "contract_id", f"{parse_month('month')} AS month", f"{to_cents('revenue')} AS billed"
+        "line_id", "contract_id", f"{computed_once(parse_month('month'))} AS month", f"{to_cents('revenue')} AS billed"
     )
     billed = materialize(aggregate(charges.where("month IS NOT NULL").distinct(), contract_month, *sums("billed")))
     due = billing_schedule(subscriptions).where(F.expr("month") <= aggregate(billed, [], "max(month)").scalar())

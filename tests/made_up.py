@@ -197,7 +197,7 @@ def _awkward_subscriptions(draw: random.Random) -> list[dict]:
 
 
 def _awkward_accounts(draw: random.Random) -> list[dict]:
-    # The first 60 form one path through alternating tax references and domains, in shuffled id order.
+    # The first 60 form one path through alternating tax numbers and domains, in shuffled id order.
     return [
         {
             "account_id": number,

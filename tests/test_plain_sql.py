@@ -1,5 +1,7 @@
 """Every job that plain SQL can state gives that statement's result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from revspan.jobs import all_jobs
@@ -11,9 +13,18 @@ JOBS = all_jobs()
 ON_SAMPLE_DATA = ("price_volume_bridge", "rpt_revenue", "cohort_retention", "export_ingest", "renewal_chains")
 
 
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    """The selected jobs' results as futures. Jobs this small mostly wait, so several run at once."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.function is test_on_awkward_data]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda job=JOBS[name]: job(spark, awkward_dir).toArrow()) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if has_plain_sql(name)])
-def test_on_awkward_data(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir, at_least=1)
+def test_on_awkward_data(awkward_results, awkward_dir, name):
+    assert_matches_sql(awkward_results[name].result(), name, awkward_dir, at_least=1)
 
 
 @pytest.mark.parametrize("name", ON_SAMPLE_DATA)
