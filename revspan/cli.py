@@ -6,6 +6,7 @@ import sys
 from collections.abc import Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from revspan.jobs import all_jobs
@@ -110,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status: 2 for a refused mapping, setting or missing table."""
+    """Run one command and return its exit status: 2 for a refused mapping or setting or a missing input."""
     args = _parser().parse_args(argv)
     if args.command == "jobs":
         for name, job in all_jobs().items():
@@ -118,6 +119,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         return args.action(SparkSession.getActiveSession() or get_session(), args)
-    except (ValueError, MissingTableError) as refusal:
+    except (ValueError, MissingTableError, AnalysisException) as refusal:
         print(f"revspan: {refusal}", file=sys.stderr)
         return 2

@@ -34,22 +34,30 @@ def _with_stems(names: DataFrame) -> DataFrame:
 def _typo_links(stems: DataFrame) -> DataFrame:
     """For each ``stem_id``, the most used stem that is one changed, added, dropped or swapped letter away.
 
-    Two stems share a key exactly if they are that close and have the same digits. A key's
-    group is therefore no larger than the alphabet, and all its members are matches.
+    A key is a stem with one place left open, so two stems share one exactly if they are
+    that close and have the same digits. A key's group is therefore no larger than the
+    alphabet, and all its members are matches. The text on either side of the place is a
+    running hash, which keeps the work linear even in a very long name.
     """
-    # Four bytes a letter make every cut a plain copy, which matters for very long names.
     spelled = stems.where(f"length(stem) >= {MIN_TYPO_LENGTH}").selectExpr(
-        "stem_id", "stem_uses", "encode(stem, 'UTF-32') AS letters", r"regexp_replace(stem, r'\D', '') AS digits"
+        "stem_id", "stem_uses", "stem", "length(stem) AS size", r"xxhash64(regexp_replace(stem, r'\D', '')) AS digits"
     )
-    cuts = spread(spelled, "stem_id", sized_like=stems).selectExpr(
-        "*", "explode(sequence(0, length(letters), 4)) AS at"
+    letters = spread(spelled, "stem_id", sized_like=stems).selectExpr(
+        "*", "posexplode(regexp_extract_all(concat(stem, '#'), '.', 0)) AS (at, letter)"
     )
-    before, pair = "digits, substr(letters, 1, at)", "substr(letters, at + 1, 4), substr(letters, at + 5, 4)"
-    keys = f"""array(
-        xxhash64({before}, '?', substr(letters, at + 1)),
-        xxhash64({before}, '?', substr(letters, at + 5)),
-        xxhash64({before}, least({pair}), greatest({pair}), substr(letters, at + 9)))"""
-    keyed = cuts.selectExpr("stem_id", "stem_uses", f"explode({keys}) AS key")
+    hashed = letters.selectExpr("*", "xxhash64(at, letter) AS from_start", "xxhash64(size - at, letter) AS from_end")
+    in_stem = "PARTITION BY xxhash64(stem_id), stem_id ORDER BY at"
+    whole_stem = f"{in_stem} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    places = hashed.selectExpr(
+        "*",
+        f"bit_xor(from_start) OVER ({in_stem}) ^ from_start AS head",
+        f"bit_xor(from_end) OVER ({whole_stem}) ^ bit_xor(from_end) OVER ({in_stem}) AS tail",
+        f"lead(letter) OVER ({in_stem}) AS next",
+    )
+    changed, added = "xxhash64(digits, head, tail)", "xxhash64(digits, head, tail ^ from_end)"
+    after_pair = "tail ^ xxhash64(size - at - 1, next)"
+    swapped = f"xxhash64(digits, head, least(letter, next), greatest(letter, next), {after_pair})"
+    keyed = places.selectExpr("stem_id", "stem_uses", f"explode(array({changed}, {added}, {swapped})) AS key")
     best = keyed.selectExpr("stem_id", "max(struct(stem_uses, stem_id)) OVER (PARTITION BY key) AS best")
     return aggregate(best.where("best.stem_id != stem_id"), ["stem_id"], "max(best).stem_id AS matched_id")
 

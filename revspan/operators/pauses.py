@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from revspan.functions.billing import is_recurring
 from revspan.operators.periods import PERIOD_TYPES
 from revspan.operators.relational import aggregate, attach
 from revspan.operators.series import year_rows, year_values
@@ -23,19 +24,20 @@ def interrupted_customers(segments: DataFrame) -> DataFrame:
     """Every ``customer_level_1`` that can have a pause, so that all others are spared the search for gaps.
 
     These are the customers whose months with ARR, counted as the bits of ``paid``, are not
-    one unbroken run. A segment that owes its ARR to a key collision may have no contract
-    and so fill no gap; its customer is kept to be safe.
+    one unbroken run. ARR on a segment that does not recur may fill no gap: it stems from a key
+    collision and can lack a contract, or it trails into the segment's last reported months.
+    Such a customer is kept to be safe.
     """
     bits = (f"IF({value} != 0, {1 << offset}, 0)" for offset, value in enumerate(year_values("arr_series")))
     years = aggregate(
         year_rows(segments, "arr_series").selectExpr("*", f"{' + '.join(bits)} AS paid"),
         ["customer_level_1", "january"],
         "bit_or(paid) AS paid",
-        "bool_or(paid != 0 AND first_paid IS NULL) AS borrowed",
+        f"bool_or(paid != 0 AND NOT {is_recurring('revenue_type')}) AS doubtful",
     )
     # From the lowest bit set in the first year to the highest in the last.
     span = "max(january + length(bin(paid))) - min(january + bit_count((paid & -paid) - 1))"
-    interrupted = f"sum(bit_count(paid)) < {span} OR bool_or(borrowed) AS interrupted"
+    interrupted = f"sum(bit_count(paid)) < {span} OR bool_or(doubtful) AS interrupted"
     return aggregate(years.where("paid != 0"), ["customer_level_1"], interrupted).where("interrupted")
 
 

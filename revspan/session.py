@@ -12,6 +12,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # An amount that overflows must fail the job, not wrap around.
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
