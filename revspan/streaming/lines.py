@@ -9,10 +9,10 @@ from revspan.functions.billing import line_status, recurring_mrr
 from revspan.functions.dates import month_diff, parse_month, utc_date
 from revspan.functions.money import MONEY, as_money, from_cents, to_cents
 from revspan.operators.core import DIMENSION_KEYS, key_columns, usable_lines
-from revspan.operators.relational import aggregate, sums
+from revspan.operators.relational import aggregate, key_set, sums
 from revspan.sources.folders import materialize
-from revspan.sources.warehouse import Warehouse
-from revspan.streaming.runner import holds_batch, read_stream, start, upsert_batch
+from revspan.sources.warehouse import StoredTable, Warehouse
+from revspan.streaming.runner import read_stream, start, upsert_batch
 
 CLEAN_LINES = ("live", "billing_lines")
 REJECTED_LINES = ("quarantine", "streamed_billing_lines")
@@ -20,23 +20,38 @@ LIVE_FACTS = ("live", "fact_revenue")
 DAILY_POSTINGS = ("live", "daily_postings")
 
 
+def _append_unseen(table: StoredTable, lines: DataFrame) -> None:
+    """Append those of the distinct lines that the table does not hold yet.
+
+    Copies of a line share its ``posted_at``. So only lines posted no later than the table's
+    latest can be copies, and only their ids are looked up; a feed that is in order needs no
+    lookup at all. A batch that is delivered again consists of copies and adds nothing.
+    """
+    earliest, latest = aggregate(lines, [], "unix_micros(min(posted_at))", "unix_micros(max(posted_at))").first()
+    if latest is None and table.exists():
+        return
+    landed_through = table.notes().get("posted_through")
+    if landed_through is not None and earliest <= landed_through:
+        suspects = key_set(lines.where(f"posted_at <= timestamp_micros({landed_through})"), ["line_id"])
+        landed = table.read().where(f"posted_at >= timestamp_micros({earliest})").join(suspects, "line_id", "semi")
+        lines, latest = lines.join(key_set(landed, ["line_id"]), "line_id", "anti"), max(latest, landed_through)
+    table.append(lines, posted_through=latest)
+
+
 def follow_ingest(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each line, once however late its copies come, to the clean table or to quarantine."""
-    judged = (
-        lines.dropDuplicates(["line_id"])
-        .selectExpr("*", f"{parse_month('month')} AS billed_month")
-        .selectExpr("*", f"{line_status('revenue', 'billed_month')} AS reason")
-    )
+    """Append each line, once however late its copies come, to the clean table or to quarantine.
+
+    The tables themselves are the memory of what has landed, so the query keeps no state.
+    """
     mrr = f"{as_money(recurring_mrr('revenue', 'is_recurring'))} AS mrr"
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        clean, rejected = batch.where("reason = 'ok'").drop("reason"), batch.where("reason != 'ok'")
-        for name, rows in ((CLEAN_LINES, clean.selectExpr("*", mrr)), (REJECTED_LINES, rejected)):
-            if not holds_batch(table := warehouse.table(*name), batch_id):
-                table.append(rows, batch_id=batch_id)
+    def write_batch(batch: DataFrame, _batch_id: int) -> None:
+        dated = batch.distinct().selectExpr("*", f"{parse_month('month')} AS billed_month")
+        judged = materialize(dated.selectExpr("*", f"{line_status('revenue', 'billed_month')} AS reason"))
+        _append_unseen(warehouse.table(*CLEAN_LINES), judged.where("reason = 'ok'").drop("reason").selectExpr("*", mrr))
+        _append_unseen(warehouse.table(*REJECTED_LINES), judged.where("reason != 'ok'"))
 
-    return start(judged, write_batch, warehouse, "billing_ingest", every)
+    return start(lines, write_batch, warehouse, "billing_ingest", every)
 
 
 def follow_facts(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

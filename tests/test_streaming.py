@@ -8,7 +8,7 @@ import pytest
 from revspan.jobs import all_jobs
 from revspan.sources.warehouse import Warehouse
 from revspan.streaming.customers import stream_bridge_refresh, stream_customer_contract
-from revspan.streaming.lines import DAILY_POSTINGS, follow_postings
+from revspan.streaming.lines import DAILY_POSTINGS, follow_postings, stream_billing_ingest
 from revspan.streaming.runner import read_stream
 from tests.comparing import assert_matches_sql
 from tests.made_up import deliver, line, lines
@@ -49,6 +49,14 @@ def test_later_lines_revise_and_remove_customers(spark, tmp_path, job):
     assert_matches_sql(result, job.__name__, tmp_path)
 
 
+def test_a_copy_is_dropped_however_many_batches_later_it_comes(spark, tmp_path):
+    old, late, middle, new = lines("Acme", [1, 2, 20, 40])
+    unusable = line("Acme", 3, 0)
+    for batch in ([old] * 50, [middle, unusable], [late], [], [new, middle], [old, new, unusable]):
+        landed = stream_billing_ingest(spark, deliver(tmp_path, "billing_lines", batch), tmp_path / "out")
+    assert_matches_sql(landed, "stream_billing_ingest", tmp_path, at_least=5)
+
+
 def test_a_polling_query_picks_up_new_files(spark, tmp_path):
     data_dir, warehouse = deliver(tmp_path, "billing_lines", lines("Acme", [1])), Warehouse(spark, tmp_path / "out")
     query = follow_postings(read_stream(spark, data_dir, "billing_lines"), warehouse, every="100 milliseconds")
