@@ -1,6 +1,7 @@
 """Ownership groups: the accounts beneath one ultimate parent."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revspan.operators.bridge import bridge_by
 from revspan.operators.graph import trace_to_roots
@@ -9,10 +10,10 @@ from revspan.plans.model import RevenueModel
 from revspan.sources.inputs import read_billing_lines, read_input
 from revspan.sources.mapping import STANDARD_MAPPING, ColumnMapping
 
-# The standard mapping with the ownership group as the only customer column.
+# The standard mapping with one customer column: the name, which is then replaced by its group.
 GROUP_MAPPING = ColumnMapping.of(
     [
-        ("ownership_group", "customer_level_1", "customer"),
+        ("customer_name", "customer_level_1", "customer"),
         *(entry for entry in STANDARD_MAPPING.entries if entry.dimension != "customer"),
     ]
 )
@@ -35,18 +36,23 @@ def ultimate_parents(accounts: DataFrame) -> DataFrame:
     )
 
 
-def with_ownership_group(source: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Billing lines with their ``ownership_group``.
+def group_model(source: DataFrame, accounts: DataFrame) -> RevenueModel:
+    """The model of the billing lines with ownership groups as its customers.
 
-    That is the top owner of the first account with the line's name, the account itself
-    if it has no top, or just the name if it has no account.
+    A line's group is the top owner of the first account with its name, the account itself
+    if that has no top, or just the name if there is no account.
     """
     first_accounts = aggregate(accounts, ["customer_name"], "min(account_id) AS account_id")
     groups = first_accounts.join(_owners(accounts), "account_id", "left").selectExpr(
-        "customer_name", "nvl(root_id, account_id) AS group_id"
+        "customer_name AS customer_level_1", "nvl(root_id, account_id) AS group_id"
     )
-    group = "nvl(concat('account:', group_id), concat('name:', customer_name)) AS ownership_group"
-    return attach(source, groups, ["customer_name"], "left", nulls_match=False).selectExpr("*", group).drop("group_id")
+
+    def by_group(rows: DataFrame) -> DataFrame:
+        group = F.expr("nvl(concat('account:', group_id), concat('name:', customer_level_1))")
+        owned = attach(rows, groups, ["customer_level_1"], "left", nulls_match=False)
+        return owned.withColumn("customer_level_1", group)
+
+    return RevenueModel.from_source(source, GROUP_MAPPING).relabelled(by_group)
 
 
 def account_ultimate_parent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,5 +62,5 @@ def account_ultimate_parent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parent_group_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company bridge by ownership group, where revenue moving between sister companies is neither lost nor new."""
-    lines = with_ownership_group(read_billing_lines(spark, data_dir), read_input(spark, data_dir, "accounts"))
-    return bridge_by(RevenueModel.from_source(lines, GROUP_MAPPING).movements())
+    model = group_model(read_billing_lines(spark, data_dir), read_input(spark, data_dir, "accounts"))
+    return bridge_by(model.movements())

@@ -1,5 +1,7 @@
 """From billing lines to the core revenue table and its calendar."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,6 +92,13 @@ def year_totals(lines: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING) ->
     return aggregate(with_year(dated), ["dimensions", "january"], monthly_sums("cents", "NULL"), monthly_sums("volume"))
 
 
+def relabel_years(years: DataFrame, mapping: ColumnMapping, relabel: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Year totals after ``relabel`` has changed their named dimension columns; rows that become equal add up."""
+    named = years.selectExpr(*named_dimensions(mapping), "january", "cents", "volume")
+    totals = (f"array({', '.join(f'sum({name}[{at}])' for at in range(12))}) AS {name}" for name in ("cents", "volume"))
+    return aggregate(relabel(named), [f"array({', '.join(mapping.dimensions)}) AS dimensions", "january"], *totals)
+
+
 def core_of_years(
     years: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from revspan.functions.money import from_cents, published
 from revspan.operators.core import DIMENSION_KEYS
 from revspan.operators.relational import aggregate, attach
 from revspan.operators.segments import unfold_months
-from revspan.operators.series import add_series, running_total, total_through
+from revspan.operators.series import add_series, running_totals, total_through
 from revspan.settings import ModelSettings
 
 _CUSTOMER = ["customer_level_1"]
@@ -24,8 +24,7 @@ def relationships(contracts: DataFrame) -> DataFrame:
 
 def with_lifetime(segments: DataFrame, contracts: DataFrame) -> DataFrame:
     """Each segment once per contract of its ``customer_level_1``, or once without any, with the customer's history."""
-    totals = add_series(segments, _CUSTOMER, total="run_rate_series")
-    histories = totals.selectExpr(*_CUSTOMER, f"{running_total('total_series')} AS run_rate_to_date")
+    histories = running_totals(add_series(segments, _CUSTOMER, to_date="run_rate_series"), _CUSTOMER, "to_date")
     return attach(segments, attach(contracts, histories, _CUSTOMER), _CUSTOMER, "left", nulls_match=False)
 
 
@@ -35,7 +34,7 @@ def revenue_report(segments: DataFrame, settings: ModelSettings, weight: str = "
     ``cltv`` is the customer's MRR so far times ``weight``, up to and including the churn
     month. It is 0 after that, and for a segment without a contract.
     """
-    mrr_to_date = f"{total_through('run_rate_to_date', 'month_id')} div 12"
+    mrr_to_date = f"{total_through('to_date_series', 'month_id')} div 12"
     months = unfold_months(segments, settings).selectExpr(
         "*", f"IF(month_roll <= customer_churn_month, {mrr_to_date} * {weight}, 0) AS cltv"
     )

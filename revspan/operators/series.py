@@ -45,12 +45,6 @@ def with_amounts(series: str, amounts: str) -> str:
     return f"named_struct('origin', {series}.origin, 'amounts', {amounts})"
 
 
-def running_total(series: str) -> str:
-    """The series of a series' totals up to and including each month."""
-    totals = f"aggregate({series}.amounts, array(0L), (sums, next) -> array_append(sums, element_at(sums, -1) + next))"
-    return with_amounts(series, f"slice({totals}, 2, size({series}.amounts))")
-
-
 def total_through(totals: str, month: str) -> str:
     """A running total's value in a month; it keeps its last value after the series ends."""
     return value_at(totals, f"least({month}, {_last_month(totals)})")
@@ -114,6 +108,13 @@ def add_series(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFra
     return _join_years(years, keys, list(measures))
 
 
+def running_totals(rows: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
+    """For rows that are unique by key, ``<measure>_series`` as totals up to and including each month."""
+    months = rows.selectExpr(*keys, f"{measure}_series.origin", f"posexplode({measure}_series.amounts) AS (at, amount)")
+    so_far = f"sum(amount) OVER (PARTITION BY {', '.join(keys)} ORDER BY at) AS {measure}"
+    return sum_into_series(months.selectExpr(*keys, "origin + at AS month_id", so_far), keys, measure)
+
+
 def nonzero_months(rows: DataFrame, measure: str) -> DataFrame:
     """Each row once per month in which ``<measure>_series`` is not 0, with ``month_id`` and the measure."""
     entries = rows.selectExpr("*", f"posexplode({measure}_series.amounts) AS (at, {measure})").where(f"{measure} != 0")

@@ -68,7 +68,7 @@ class _Build:
 
     @cached_property
     def _model(self) -> RevenueModel:
-        return RevenueModel(self._stored("core_revenue"), self.mapping, self.settings)
+        return RevenueModel.from_revenue(self._stored("core_revenue"), self.mapping, self.settings)
 
     @property
     def _reports(self) -> RevenueModel | StoredAnalysis:

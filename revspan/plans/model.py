@@ -1,6 +1,6 @@
 """The revenue model of one source under one mapping."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from revspan.functions.columns import all_present
 from revspan.functions.dates import month_start
 from revspan.functions.money import published
 from revspan.operators import bridge, contracts, lifetime, movements, pauses, price_volume
-from revspan.operators.core import DIMENSION_KEYS, HAS_REVENUE, core_of_years, map_lines, year_totals
+from revspan.operators.core import DIMENSION_KEYS, HAS_REVENUE, core_of_years, map_lines, relabel_years, year_totals
 from revspan.operators.periods import (
     OPENING_VALUES,
     PEER_CHANGE,
@@ -45,7 +45,7 @@ def _flag_columns(names: Sequence[str], period_types: Sequence[str] = PERIOD_TYP
 
 
 class RevenueModel:
-    """The analysis and reporting tables over ``revenue``: a core table, or mapped lines not yet summed.
+    """The analysis and reporting tables over revenue summed by ``core.year_totals``.
 
     The first table asked for reads the revenue once and checkpoints one row per
     segment; all tables of the same model share that work. With ``customers``, only the
@@ -54,14 +54,14 @@ class RevenueModel:
 
     def __init__(
         self,
-        revenue: DataFrame,
+        years: DataFrame,
         mapping: ColumnMapping = STANDARD_MAPPING,
         settings: ModelSettings = DEFAULT_SETTINGS,
         customers: DataFrame | None = None,
     ) -> None:
         self.mapping = mapping
         self.settings = settings
-        self._years = year_totals(revenue, mapping)
+        self._years = years
         self._customers = customers
 
     @classmethod
@@ -69,7 +69,21 @@ class RevenueModel:
         cls, source: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING, settings: ModelSettings = DEFAULT_SETTINGS
     ) -> "RevenueModel":
         """The model of a table of billing lines."""
-        return cls(map_lines(source, mapping, settings).where(HAS_REVENUE), mapping, settings)
+        return cls.from_revenue(map_lines(source, mapping, settings).where(HAS_REVENUE), mapping, settings)
+
+    @classmethod
+    def from_revenue(
+        cls, revenue: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING, settings: ModelSettings = DEFAULT_SETTINGS
+    ) -> "RevenueModel":
+        """The model of a core table, or of lines that are already mapped."""
+        return cls(year_totals(revenue, mapping), mapping, settings)
+
+    def relabelled(self, relabel: Callable[[DataFrame], DataFrame]) -> "RevenueModel":
+        """The model of the same revenue with other dimension values, as if the lines had carried them.
+
+        ``relabel`` gets rows that are already summed, so a join in it never meets single lines.
+        """
+        return RevenueModel(relabel_years(self._years, self.mapping, relabel), self.mapping, self.settings)
 
     @cached_property
     def core(self) -> DataFrame:

@@ -115,7 +115,7 @@ def text_profile(source: DataFrame) -> DataFrame:
 def reclassifications(core: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING) -> DataFrame:
     """Contracts of one ``customer_level_1`` that churn in the very month in which another of its contracts joins."""
     levels = [name for name in mapping.customer_levels if name != "customer_level_1"]
-    contracts = materialize(valued_customer_contracts(core.where("customer_level_1 IS NOT NULL"), mapping))
+    contracts = materialize(valued_customer_contracts(core, mapping))
     profile = f"struct({', '.join(levels)})"
     old = contracts.selectExpr("customer_level_1", "customer_churn_month AS month", f"{profile} AS old", "end_arr")
     new = contracts.selectExpr("customer_level_1", "customer_join_month AS month", f"{profile} AS new", "join_arr")

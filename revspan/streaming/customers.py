@@ -58,7 +58,7 @@ def _restate_contracts(core: DataFrame, changed: DataFrame | None) -> tuple[Data
 
 
 def _restate_bridge(core: DataFrame, changed: DataFrame | None) -> tuple[DataFrame | None, DataFrame]:
-    customers, model = (None, RevenueModel(core)) if changed is None else affected_model(core, changed)
+    customers, model = (None, RevenueModel.from_revenue(core)) if changed is None else affected_model(core, changed)
     return customers, bridge_by(model.movements(["lm"]), "customer_level_1").drop("period_type")
 
 

@@ -8,14 +8,14 @@ import pytest
 from revspan.cli import main
 from revspan.plain_sql import plain_sql
 from revspan.plans.build import build_all, build_layer, empty_source_dry_run
-from revspan.plans.stored import LAYER_OF, LAYERS, model_table
+from revspan.plans.stored import LAYER_OF, LAYERS, model_table, table_summary
 from revspan.quality.data_tests import check_unique_record
 from revspan.settings import ModelSettings
 from revspan.sources.inputs import input_path, read_billing_lines
 from revspan.sources.mapping import STANDARD_MAPPING, STANDARD_MAPPING_CSV, ColumnMapping, MappingError
 from revspan.sources.mapping_checks import mapping_validation
 from revspan.sources.warehouse import MissingTableError, Warehouse
-from tests.comparing import assert_matches_sql, run_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from tests.made_up import line, lines
 from tests.stopping import stopped_at
 
@@ -104,6 +104,17 @@ def test_an_invalid_mapping_is_refused_before_anything_is_written(spark, awkward
     assert not (tmp_path / "out").exists()
 
 
+def test_thirty_more_customer_levels_need_no_code_change(spark, built, awkward_dir, tmp_path):
+    # The further levels repeat one that is mapped already, so the customers stay the same.
+    further = [("is_organic", f"customer_level_{number}", "customer") for number in range(10, 40)]
+    warehouse = Warehouse(spark, tmp_path)
+    build_all(
+        read_billing_lines(spark, awkward_dir), ColumnMapping.of([*STANDARD_MAPPING.entries, *further]), warehouse
+    )
+    assert "customer_level_39" in model_table(warehouse, "delta_revenue").read().columns
+    assert_same_rows(table_summary(warehouse), table_summary(built))
+
+
 def test_a_missing_source_column_is_named(frame):
     with pytest.raises(MappingError, match="region"):
         STANDARD_MAPPING.source_columns(frame(lines("Acme", [1])).drop("region").columns)
