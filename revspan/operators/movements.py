@@ -22,7 +22,7 @@ PRODUCT_FLAGS = {
 PAUSE_STATE = {"pause": f"coalesce(pauses[month_id][{{slot}}], {NO_PAUSE})"}
 
 # A pause or a return explains the whole change, so it rules out these three. Growth is
-# judged on the segment and its peers together.
+# judged on the segment and its peers together; without a revenue type there are no peers.
 _NOT_PAUSED = f"{{p}}pause = {NO_PAUSE}"
 SALES_FLAGS = {
     "cross_sell_flag": _NOT_PAUSED

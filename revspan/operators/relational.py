@@ -13,6 +13,7 @@ from revspan.sources.folders import materialize
 
 # Numbering splits each group into at most this many slices, which are sorted apart.
 NUMBERING_SLICES = 1024
+# The largest key set, as measured in memory, that is sent to every executor.
 BROADCAST_BYTES = 64 * 2**20
 
 
@@ -46,7 +47,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str, sized_like: DataFrame) -> DataFrame:
-    """Deal rows out evenly by a unique key before a step that turns each of them into dozens.
+    """Deal rows out evenly by a fine key before a step that turns each of them into dozens.
 
     Spark sizes partitions by the bytes going in, which is too coarse for such a step. The
     checkpoint ``sized_like`` sets their number; up to eight times more are used to keep
@@ -64,7 +65,7 @@ def attach(
 
     Adaptive execution splits a hot key only if both join sides come straight from a
     shuffle, which a summary that was just grouped by the join keys does not. Comparing
-    with ``<=>`` gives each side a shuffle of its own, so hot keys are always split. A
+    with ``<=>`` gives each side a shuffle of its own, so hot keys can be split. A
     side that turns out small is broadcast instead.
     """
     if not nulls_match:

@@ -1,6 +1,7 @@
 """Starting file streams and writing each of their batches exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +13,6 @@ STREAM_SCHEMAS = {"billing_lines": BILLING_LINES_SCHEMA, "billing_changes": BILL
 # A backlog is worked off in batches of this many files, so that a restart repeats little.
 FILES_PER_BATCH = 10_000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -23,6 +23,26 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch:
     return spark.readStream.schema(STREAM_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in, while a query starts, the state settings that the session leaves open.
+
+    State grows with history, so it is kept off the heap in RocksDB. Every shuffle
+    partition gets a store of its own, and a single machine needs no more than it has cores.
+    """
+    defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)
+
+
 def start(
     stream: DataFrame, write_batch: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str, every: str | None
 ) -> StreamingQuery:
@@ -30,20 +50,13 @@ def start(
 
     The query polls at the interval ``every``, such as '5 minutes', or without one stops
     when it has caught up. Its checkpoint lies in the warehouse, beside the tables that it
-    describes. State grows with history, so it is kept off the heap in RocksDB unless the
-    session has chosen a store.
+    describes.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
     writer = writer.option("checkpointLocation", f"{warehouse.location}/checkpoints/{name}")
-    conf = stream.sparkSession.conf
-    if conf.get(_STATE_STORE, None):
-        return writer.start()
-    conf.set(_STATE_STORE, _ROCKSDB)
-    try:
+    with _state_defaults(stream.sparkSession):
         return writer.start()
-    finally:
-        conf.unset(_STATE_STORE)
 
 
 def holds_batch(table: StoredTable, batch_id: int) -> bool:
