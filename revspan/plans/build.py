@@ -21,7 +21,7 @@ from revspan.settings import DEFAULT_SETTINGS, ModelSettings
 from revspan.sources.folders import Folder, scratch_folder
 from revspan.sources.inputs import read_billing_lines, small_table
 from revspan.sources.mapping import STANDARD_MAPPING, STANDARD_MAPPING_CSV, ColumnMapping, read_mapping
-from revspan.sources.mapping_checks import require_valid
+from revspan.sources.mapping_rules import require_valid
 from revspan.sources.warehouse import MissingTableError, Warehouse
 
 # The tables of one step are written side by side; they read only tables of earlier steps.

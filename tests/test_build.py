@@ -13,7 +13,7 @@ from revspan.quality.data_tests import check_unique_record
 from revspan.settings import ModelSettings
 from revspan.sources.inputs import input_path, read_billing_lines
 from revspan.sources.mapping import STANDARD_MAPPING, STANDARD_MAPPING_CSV, ColumnMapping, MappingError
-from revspan.sources.mapping_checks import mapping_validation
+from revspan.sources.mapping_rules import mapping_validation
 from revspan.sources.warehouse import MissingTableError, Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from tests.made_up import line, lines
