@@ -1,4 +1,4 @@
-"""Finding the library's jobs: its public functions that start with the parameters ``spark, data_dir``."""
+"""Finding the revenue jobs: the public functions that start with the parameters ``spark, data_dir``."""
 
 import inspect
 import pkgutil
@@ -7,6 +7,19 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+JOB_PACKAGES = (
+    "customers",
+    "hierarchy",
+    "incremental",
+    "migration",
+    "plans",
+    "prediction",
+    "quality",
+    "reports",
+    "sources",
+    "streaming",
+    "subscriptions",
+)
 # Shared readers take the same parameters but are steps of jobs, not jobs.
 _READERS = ("read_", "billing_model", "billing_ledger")
 
@@ -14,9 +27,10 @@ _READERS = ("read_", "billing_model", "billing_ledger")
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name."""
     jobs = {}
-    for found in pkgutil.walk_packages(import_module(__package__).__path__, f"{__package__}."):
-        for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-            takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-            if takes_data and not name.startswith(("_", *_READERS)):
-                jobs[name] = function
+    for package in (import_module(f"{__package__}.{name}") for name in JOB_PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
+                takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+                if takes_data and not name.startswith(("_", *_READERS)):
+                    jobs[name] = function
     return dict(sorted(jobs.items()))

@@ -41,6 +41,13 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by another job")
         return f"{self.path}/{name}"
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Give the files that end in one suffix another."""
+        for match in self._files.globStatus(self._child(f"*{old}")):
+            name = match.getPath().getName()
+            if not self._files.rename(match.getPath(), self._child(name.removesuffix(old) + new)):
+                raise OSError(f"{self.path}/{name} could not be renamed")
+
     def new_temporary(self) -> str:
         """Make a fresh subfolder that goes away when this Spark application exits."""
         name = f"revspan-{uuid4().hex}"
