@@ -3,6 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from revspan.llm import bpe, warc
+from revspan.llm.languages import identify_languages, learn_languages
+from revspan.llm.licenses import scan_licenses
+from revspan.llm.line_templates import drop_recurring_lines
+from revspan.llm.near_duplicates import near_duplicates
+from revspan.llm.packing import pack_documents
 from revspan.llm.quality import judge_quality
 from revspan.llm.token_counts import count_tokens
 from revspan.llm.vocabularies import tokenizer_file
@@ -10,6 +15,8 @@ from revspan.sources.folders import scratch_folder
 from revspan.sources.inputs import read_input
 
 CONTEXT_TOKENS = 4096
+# The quarter of the documents that language identification never learns from, to measure it on.
+HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -42,3 +49,32 @@ def token_counts(
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the base rules and by the limits of its language and source."""
     return judge_quality(read_input(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are copies or near copies of each other, and mark the one to keep of each group."""
+    return near_duplicates(read_input(spark, data_dir, "documents"))
+
+
+def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents, and which lines those were."""
+    return drop_recurring_lines(read_input(spark, data_dir, "documents"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens, and list the pieces with a checksum of their ids."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    pieces = pack_documents(read_input(spark, data_dir, "documents"), tokenizer, together=["lang"])
+    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, with the most restrictive one first."""
+    return scan_licenses(read_input(spark, data_dir, "documents"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict those of all."""
+    documents = read_input(spark, data_dir, "documents")
+    guesses = identify_languages(documents, learn_languages(documents.where(f"NOT {HELD_OUT}")))
+    return guesses.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score", "languages")

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +31,9 @@ def _encoded_counts(texts: DataFrame, tokenizer: Path | str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = new_encoder()
         for batch in sized_batches(batches):
-            distinct = dict(zip(batch["digest"].to_pylist(), batch["text"].to_pylist(), strict=True))
-            counts = [len(encode(text)) for text in distinct.values()]
-            yield pa.record_batch({"digest": list(distinct), "n_tokens": counts})
+            digests = batch["digest"].unique()
+            ids = encode(batch["text"].take(pc.index_in(digests, batch["digest"])))
+            yield pa.record_batch({"digest": digests, "n_tokens": ids.value_lengths()})
 
     return texts.select("digest", "text").mapInArrow(count, CACHE_SCHEMA).distinct()
 

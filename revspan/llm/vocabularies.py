@@ -6,15 +6,26 @@ from collections.abc import Callable
 from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 import tiktoken
 import tokenizers
 from pyspark.sql import SparkSession
 
+from revspan.llm.batches import bytes_of
+
 # How byte-level BPE vocabularies split a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-Encoder = Callable[[str], list[int]]
+# Turns an array of texts into an array of their ids.
+Encoder = Callable[[pa.Array], pa.LargeListArray]
+ID_LISTS = pa.large_list(pa.uint32())
+
+# The bytes in which a white-space character can end.
+_ENDS_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+# Texts are cut wherever a space follows something else, so no chunk can contain this.
+_CHUNK_END = "\x00 \x01"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -30,13 +41,13 @@ def tokenizer_version(file: Path | str) -> str:
 
 def _as_ranks(tokenizer: dict) -> dict[bytes, int] | None:
     """The vocabulary as byte ranks, if it is a plain byte-level BPE whose ids follow its merges."""
-    model, splitter = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
+    model, splitter, added = tokenizer["model"], tokenizer["pre_tokenizer"] or {}, tokenizer["added_tokens"]
     is_plain = (
         (model["type"], splitter.get("type"), splitter.get("use_regex")) == ("BPE", "ByteLevel", True)
         and not (tokenizer["normalizer"] or splitter["add_prefix_space"])
         and not any(model[option] for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and len(tokenizer["added_tokens"]) <= 1
-        and not any(token[flag] for token in tokenizer["added_tokens"] for flag in ("single_word", "lstrip", "rstrip"))
+        and len(added) <= 1
+        and not any(" " in token["content"] or token["single_word"] or token["lstrip"] or token["rstrip"] for token in added)
     )
     if not is_plain:
         return None
@@ -50,23 +61,45 @@ def _as_ranks(tokenizer: dict) -> dict[bytes, int] | None:
 
 
 def _piece_encoder(model: bytes) -> Encoder:
-    return sentencepiece.SentencePieceProcessor(model_proto=model).encode
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+    return lambda texts: pa.array(processor.encode(texts.to_pylist(), num_threads=1), ID_LISTS)
 
 
 def _json_encoder(definition: str) -> Encoder:
-    tokenizer = tokenizers.Tokenizer.from_str(definition)
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    encode = tokenizers.Tokenizer.from_str(definition).encode
+    return lambda texts: pa.array([encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], ID_LISTS)
+
+
+def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut texts before each space that follows something else, which the split pattern always does too.
+
+    Returns the chunks and the offsets of the texts among them.
+    """
+    data, offsets = bytes_of(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data == ord(" "))
+    is_cut[spaces[~_ENDS_SPACE[data[spaces - 1]]]] = is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return chunks.dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
 def _rank_encoder(definition: str, ranks: dict[bytes, int], added: dict[str, int]) -> Encoder:
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    end_id = max([len(ranks), *added.values()]) + 1
+    specials = added | {_CHUNK_END: end_id}
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=specials)
 
-    def encode(text: str) -> list[int]:
+    def encode(texts: pa.Array) -> pa.LargeListArray:
+        chunks, offsets = _chunks(texts)
         try:
-            return encoding.encode(text, allowed_special="all")
+            ids = encoding.encode_to_numpy(_CHUNK_END.join([*chunks.dictionary.to_numpy(False), ""]), allowed_special="all")
         except ValueError:
-            # Its pattern matcher gives up on a run of about a million like characters.
-            return _json_encoder(definition)(text)
+            # The pattern matcher gives up on a run of about a million like characters.
+            return _json_encoder(definition)(texts)
+        ends = np.flatnonzero(ids == end_id)
+        distinct = pa.LargeListArray.from_arrays(np.r_[0, ends - np.arange(len(ends))], np.delete(ids, ends))
+        in_order = distinct.take(chunks.indices)
+        return pa.LargeListArray.from_arrays(in_order.offsets.take(offsets), in_order.values)
 
     return encode
 
@@ -75,7 +108,7 @@ def shipped_encoder(spark: SparkSession, file: Path | str) -> Callable[[], Encod
     """A function that a task calls once to get the encoder of a ``.model`` or ``.json`` file.
 
     The ids are those of sentencepiece or tokenizers, with nothing added, cut or padded. A plain byte-level BPE
-    is run by tiktoken, which gives the same ids several times faster.
+    is run by tiktoken, once for each distinct word of a batch, which gives the same ids about ten times faster.
     """
     file = Path(file)
     if file.suffix == ".model":
