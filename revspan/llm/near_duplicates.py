@@ -117,13 +117,16 @@ def _without_hopeless(members: DataFrame, texts: DataFrame, minhash: MinHash) ->
     if crowded.isEmpty():
         return members
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches):
-            yield pa.record_batch({"owner": batch["owner"], "hashes": _list_array(minhash.shingle_hashes(batch["text"]))})
+            sets = _list_array(minhash.shingle_hashes(batch["text"]))
+            hashes, firsts, counts = np.unique(sets.values.to_numpy(), return_index=True, return_counts=True)
+            first_owners = batch["owner"].take(sets.value_parent_indices().take(firsts))
+            yield pa.record_batch({"hash": hashes, "owner": first_owners, "n": counts})
 
     owners = stored(texts.join(crowded, "doc_id", "left_semi").selectExpr("*", "xxhash64(doc_id, text) AS owner"))
-    shingles = owners.mapInArrow(split, "owner BIGINT, hashes ARRAY<BIGINT>").selectExpr("owner", "explode(hashes) AS hash")
-    lone = aggregate(shingles, ["hash"], "min(owner) AS owner", "count(*) AS n").where("n = 1")
+    shingles = owners.mapInArrow(count, "hash BIGINT, owner BIGINT, n BIGINT")
+    lone = aggregate(shingles, ["hash"], "min(owner) AS owner", "sum(n) AS n").where("n = 1")
     counted = owners.join(aggregate(lone, ["owner"], "count(*) AS n_lone"), "owner", "left")
     per_document = aggregate(counted, ["doc_id"], "min(nvl(n_lone, 0)) AS n_lone")
     t = minhash.threshold_percent
