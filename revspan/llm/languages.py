@@ -186,7 +186,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel, penalty: floa
     return documents.select(F.expr(DOC_ID), _guesses(documents, model, penalty)).select("doc_id", "guess.*")
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5, penalty: float = 2.0) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5, penalty: float = 2.0
+) -> DataFrame:
     """The rows whose main language scores at least ``min_score``, with all their columns unchanged.
 
     A model that has learned no language cannot judge any, and rejects only the texts without a letter.

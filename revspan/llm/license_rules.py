@@ -19,7 +19,7 @@ class Rule(NamedTuple):
 
 
 # Every known sentence has one of these words, so texts and sentences without any are passed over quickly.
-CUES = "licen[cs]|under|governed|permission|redistribution|notice|endorse|advertising|warrant|later|rights|domain|origin"
+CUES = "licen[cs]|under|governed|permission|redistribut|notice|endorse|advertis|warrant|later|rights|domain|origin"
 
 # The ways to say that a work is placed under the licence named next. Merely naming a licence grants nothing.
 _GRANT = (
@@ -53,6 +53,7 @@ _CC_KINDS = {
     "BY-NC-SA": "non_commercial",
     "BY-NC-ND": "non_commercial",
 }
+_CC_NAMES = {kind: " ".join(["(?:cc|creative commons)", *map(_CC_TERMS.get, kind.split("-"))]) for kind in _CC_KINDS}
 _CC_VERSIONS = {f"-{version}": f"(?: license)?(?: version)? {version}" for version in ("2.0", "2.5", "3.0", "4.0")} | {
     "": rf"(?!(?: license)?(?: version)? (?:\d\.\d|{'|'.join(_CC_TERMS.values())})\b)"
 }
@@ -74,7 +75,7 @@ _NAMES = {
     "GPL": ("copyleft", rf"{_GPL}(?!{_GNU_VERSION}[23])"),
     "LGPL": ("copyleft", rf"{_LGPL}(?!{_GNU_VERSION}(?:2\.1|3))"),
     **{
-        f"CC-{kind}{suffix}": (category, f"(?:cc|creative commons) {' '.join(map(_CC_TERMS.get, kind.split('-')))}{version}")
+        f"CC-{kind}{suffix}": (category, _CC_NAMES[kind] + version)
         for kind, category in _CC_KINDS.items()
         for suffix, version in _CC_VERSIONS.items()
     },
@@ -84,9 +85,9 @@ _NAMES = {
 SENTENCES = {f"grant {name}": _GRANT + pattern for name, (_, pattern) in _NAMES.items()} | {
     "free of charge": r"permission is hereby granted free of charge to any person obtaining a copy",
     "include notice": r"copyright notice and this permission notice (?:\S+ ){0,4}shall be included in all copies",
-    "any purpose": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
+    "any purpose": r"permission to use copy modify and(?: or)? distribute this software for any purpose",
     "notice appears": r"copyright notice and this permission notice appear in all copies",
-    "source and binary": r"redistribution and use in source and binary forms with or without modification are permitted",
+    "source and binary": r"redistribution and use in source and binary forms with or without modification",
     "retain notice": r"redistributions of source code must retain the above copyright notice",
     "reproduce notice": r"redistributions in binary form must reproduce the above copyright notice",
     "advertising": r"all advertising materials mentioning features or use of this software",

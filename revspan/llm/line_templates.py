@@ -63,7 +63,8 @@ def _parsed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     """Every line with a token, its ``shape`` and its ``leaf``."""
     schema = "doc_id BIGINT, doc_key BIGINT, line_no INT, n_tokens INT, shape STRING"
     leaf = f"xxhash64(n_tokens, substring_index(shape, ' ', {tree.leading_tokens})) AS leaf"
-    return texts_of(documents, _DOC_KEY).mapInArrow(_shapes, schema).selectExpr("*", leaf, "xxhash64(shape) AS shape_id")
+    lines = texts_of(documents, _DOC_KEY).mapInArrow(_shapes, schema)
+    return lines.selectExpr("*", leaf, "xxhash64(shape) AS shape_id")
 
 
 def _support_within_tasks(shapes: DataFrame) -> DataFrame:

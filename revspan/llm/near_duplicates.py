@@ -153,9 +153,8 @@ def _second_seats(members: DataFrame) -> DataFrame:
     own = f"IF({inside}, n_outer + pmod(xxhash64(doc_id), n_inner), pmod(xxhash64(doc_id), n_outer)) AS own"
     others = f"explode(sequence(0, n_outer + IF({inside}, 0, n_inner) - 1)) AS other"
     seats = attach(placed, blocks, ["neighbourhood"]).selectExpr("*", own, others)
-    return seats.selectExpr(
-        "neighbourhood", "least(own, other) AS x", "greatest(own, other) AS y", "doc_id", "label", "own < other AS leads"
-    )
+    tile = ("least(own, other) AS x", "greatest(own, other) AS y")
+    return seats.selectExpr("neighbourhood", *tile, "doc_id", "label", "own < other AS leads")
 
 
 def near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:

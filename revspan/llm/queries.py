@@ -65,7 +65,9 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Pack all documents into sequences of 1,024 tokens, and list the pieces with a checksum of their ids."""
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
     pieces = pack_documents(read_input(spark, data_dir, "documents"), tokenizer, together=["lang"])
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ def count_tokens(
     first_copies = aggregate(digests, ["digest"], "min(doc_id) AS doc_id")
     misses = stored(first_copies.join(_cached_counts(texts, path), "digest", "left_anti"))
     if not misses.isEmpty():
-        _encoded_counts(attach(texts, misses, ["doc_id", "digest"], "left_semi"), tokenizer).write.parquet(path, "append")
+        unknown = attach(texts, misses, ["doc_id", "digest"], "left_semi")
+        _encoded_counts(unknown, tokenizer).write.parquet(path, "append")
 
     entries = _cached_counts(texts, path).unionByName(misses.selectExpr("digest", "true AS missed"), True)
     counts = aggregate(entries, ["digest"], "max(n_tokens) AS n_tokens", "count(missed) = 0 AS cache_hit")

@@ -47,7 +47,8 @@ def _as_ranks(tokenizer: dict) -> dict[bytes, int] | None:
         and not (tokenizer["normalizer"] or splitter["add_prefix_space"])
         and not any(model[option] for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and len(added) <= 1
-        and not any(" " in token["content"] or token["single_word"] or token["lstrip"] or token["rstrip"] for token in added)
+        and not any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added)
+        and not any(" " in token["content"] for token in added)
     )
     if not is_plain:
         return None
@@ -91,8 +92,9 @@ def _rank_encoder(definition: str, ranks: dict[bytes, int], added: dict[str, int
 
     def encode(texts: pa.Array) -> pa.LargeListArray:
         chunks, offsets = _chunks(texts)
+        joined = _CHUNK_END.join([*chunks.dictionary.to_numpy(False), ""])
         try:
-            ids = encoding.encode_to_numpy(_CHUNK_END.join([*chunks.dictionary.to_numpy(False), ""]), allowed_special="all")
+            ids = encoding.encode_to_numpy(joined, allowed_special="all")
         except ValueError:
             # The pattern matcher gives up on a run of about a million like characters.
             return _json_encoder(definition)(texts)

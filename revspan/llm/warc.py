@@ -22,6 +22,7 @@ from revspan.operators.relational import aggregate, attach
 from revspan.sources.folders import Folder
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 # The characters that a URI may hold besides letters and digits.
 URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 RECORDS_PER_BATCH = 256
@@ -44,7 +45,6 @@ SPAN_SCHEMA = pa.schema(
 
 def _page_record(page: dict, captured_at: str) -> bytes:
     is_revisit = page["original"] not in (None, page["record_key"])
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page['payload'])}\r\n\r\n"
     headers = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": f"<{UUID(page['record_key'], version=3).urn}>",
@@ -56,7 +56,7 @@ def _page_record(page: dict, captured_at: str) -> bytes:
         "Page-ID": page["page_id"],
         "Content-Type": "application/http; msgtype=response",
     }
-    return record_bytes(headers, http.encode() + (b"" if is_revisit else page["payload"]))
+    return record_bytes(headers, HTTP_HEAD % len(page["payload"]) + (b"" if is_revisit else page["payload"]))
 
 
 def _open_ended_member(record: bytes) -> bytes:

@@ -37,8 +37,8 @@ class Span:
 
 def record_bytes(headers: dict[str, object], block: bytes) -> bytes:
     """A whole record with its length and block digest. Headers without a value are left out."""
-    headers = headers | {"WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in headers.items() if value is not None)]
+    checks = {"WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in (headers | checks).items() if value is not None)]
     return b"".join(["\r\n".join(lines).encode(), BLANK_LINE, block, BLANK_LINE])
 
 

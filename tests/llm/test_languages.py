@@ -28,7 +28,7 @@ def test_mixtures_are_recovered_and_a_stray_word_adds_no_language(spark, model):
     main, quoted = prose(1, 300), prose(2, 80, "bb")
     texts = [f"{main} {quoted}", f"{main} {prose(3, 1, 'bb')}", THIRDS, prose(4, 2, "cc"), f"{main} {quoted * 2000}"]
     found = identify_languages(documents(spark, enumerate(texts)), model).collect()
-    assert [sorted(dict(row.languages)) for row in found] == [["aa", "bb"], ["aa"], ["aa", "bb", "cc"], ["cc"], ["aa", "bb"]]
+    assert [" ".join(sorted(dict(row.languages))) for row in found] == ["aa bb", "aa", "aa bb cc", "cc", "aa bb"]
     assert (found[0].lang_pred, found[4].lang_pred) == ("aa", "bb")
     assert found[0].score == pytest.approx(len(main) / len(texts[0].encode()), abs=0.03)
     assert all(sum(dict(row.languages).values()) == pytest.approx(1, abs=0.001) for row in found)
@@ -44,7 +44,8 @@ def test_texts_without_letters_repeated_rows_and_null_ids(spark, model):
 
 def test_a_tie_goes_to_the_first_language(spark):
     twins = documents(spark, [(1, "same text", "zz"), (2, "same text", "yy")])
-    assert {(row.lang_pred, row.score) for row in identify_languages(twins, learn_languages(twins)).collect()} == {("yy", 0.5)}
+    found = identify_languages(twins, learn_languages(twins)).collect()
+    assert {(row.lang_pred, row.score) for row in found} == {("yy", 0.5)}
 
 
 def test_filtering_rejects_texts_without_a_main_language(spark, model):

@@ -59,7 +59,8 @@ def test_leaves_give_the_same_templates_within_and_across_tasks(spark, monkeypat
     monkeypatch.setattr(line_templates, "CROWDED_LEAF_TOKENS", crowded_from)
     draw = random.Random(6)
     tokens = ["the"] * 6 + ["of", "of", "and", "7", *prose(1, 8).split()]
-    texts = {key: "\n".join(" ".join(draw.choices(tokens, k=draw.randint(4, 7))) for _ in range(20)) for key in range(150)}
+    lines = [" ".join(draw.choices(tokens, k=draw.randint(4, 7))) for _ in range(3000)]
+    texts = {key: "\n".join(lines[key::150]) for key in range(150)}
     expected = plainly_dropped(texts)
     assert 50 < sum(map(len, expected.values())) < 1500
     found = drop_recurring_lines(documents(spark, texts.items())).collect()

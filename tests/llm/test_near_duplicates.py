@@ -79,7 +79,7 @@ def test_an_empty_table(spark):
 
 
 def test_documents_that_only_share_boilerplate_leave_a_crowded_bucket(spark):
-    texts = [f"{numbered('shared', 0, 60)} {numbered(f'own{doc_id}-', 0, 5 if doc_id < 2 else 25)}" for doc_id in range(70)]
+    texts = [f"{numbered('shared', 0, 60)} {numbered(f'own{key}-', 0, 5 if key < 2 else 25)}" for key in range(70)]
     members = small_table(
         spark,
         [(doc_id, len(text.split()) - 4, 70, 61) for doc_id, text in enumerate(texts)],
@@ -95,7 +95,8 @@ def test_a_pair_on_the_threshold_is_missed_no_more_often_than_chosen(minhash):
     matches, compared = np.ones(1), 0
     for stop, least in minhash.least_matches.items():
         n, compared = stop - compared, stop
-        matches = np.convolve(matches, [math.comb(n, m) * similarity**m * (1 - similarity) ** (n - m) for m in range(n + 1)])
+        batch = [math.comb(n, m) * similarity**m * (1 - similarity) ** (n - m) for m in range(n + 1)]
+        matches = np.convolve(matches, batch)
         matches[:least] = 0
     no_candidate = (1 - similarity**minhash.band_hashes) ** minhash.bands
     assert 0 < no_candidate + 1 - matches.sum() <= minhash.miss_probability

@@ -7,7 +7,14 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from revspan.llm.quality import BASE_COUNTS_SQL, judge_quality, keep_good_documents, quartiles, ratio_sketches, text_signals
+from revspan.llm.quality import (
+    BASE_COUNTS_SQL,
+    judge_quality,
+    keep_good_documents,
+    quartiles,
+    ratio_sketches,
+    text_signals,
+)
 from revspan.llm.queries import quality_verdicts
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, assert_extras_untouched, by_id, documents, prose
@@ -41,7 +48,8 @@ def test_limits_follow_language_and_source(spark):
         (302, prose(302, 120), "rare language", None),
         (303, prose(303, 600).replace("a ", "").replace("i ", "").replace("o ", ""), "aa", "news"),
     ]
-    rejected = {key: row.broken_rules for key, row in by_id(judge_quality(documents(spark, rows))).items() if not row.kept}
+    verdicts = by_id(judge_quality(documents(spark, rows)))
+    rejected = {key: row.broken_rules for key, row in verdicts.items() if not row.kept}
     assert rejected == {300: ["word_length", "symbols"], 301: ["word_length", "symbols"], 303: ["word_length"]}
 
 
@@ -74,7 +82,8 @@ def test_an_empty_table(spark):
 
 def test_the_sample_verdicts_agree_with_the_labels(spark, sample_dir):
     verdicts = quality_verdicts(spark, sample_dir)
-    assert_same_rows(verdicts.drop("kept", "broken_rules"), plain_counts(pq.read_table(f"{sample_dir}/documents.parquet")))
+    expected = plain_counts(pq.read_table(f"{sample_dir}/documents.parquet"))
+    assert_same_rows(verdicts.drop("kept", "broken_rules"), expected)
     judged = by_id(verdicts.where("NOT base_failed"))
     labels = [row for row in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist() if row["doc_id"] in judged]
     assert np.mean([judged[row["doc_id"]].kept == row["quality"] for row in labels]) >= 0.98

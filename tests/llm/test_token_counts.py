@@ -51,7 +51,8 @@ def test_tokenizers_do_not_share_counts_but_normalised_texts_do(spark, model, tm
     token_counts.count_tokens(documents(spark, [(1, "some words")]), model, tmp_path)
     shouted = documents(spark, [(1, "SOME WORDS")])
     assert token_counts.count_tokens(shouted, model, tmp_path, normalise=F.lower).first().cache_hit
-    assert not token_counts.count_tokens(shouted, tokenizer_file("byte_bpe_50k.json"), tmp_path, F.lower).first().cache_hit
+    other = tokenizer_file("byte_bpe_50k.json")
+    assert not token_counts.count_tokens(shouted, other, tmp_path, normalise=F.lower).first().cache_hit
 
 
 def test_an_empty_table(spark, model, tmp_path):

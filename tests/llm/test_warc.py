@@ -94,7 +94,8 @@ def test_other_writers_conventions():
 
 def test_a_compression_bomb_is_quarantined(monkeypatch):
     monkeypatch.setattr(warc_records, "MAX_MEMBER_BYTES", 10_000)
-    assert [span.damage for span in salvage(gzip.compress(bytes(2**25)) + records(True)[0])] == ["oversized member", None]
+    bomb = gzip.compress(bytes(2**25))
+    assert [span.damage for span in salvage(bomb + records(True)[0])] == ["oversized member", None]
 
 
 def test_gaps_are_logged_and_a_revisit_of_a_lost_response_stays(spark, tmp_path):
