@@ -2,7 +2,7 @@
 
 Tokens that are plainly variable (numbers, addresses, links) are masked, which gives a line's shape. The tree of
 He et al., "Drain", sends it by token count and leading tokens to a leaf. There the tokens in which it differs from
-similar shapes become wildcards too. A count over the whole leaf decides that, not the order of arrival, so the
+similar shapes become variable too. A count over the whole leaf decides that, not the order of arrival, so the
 templates are the same however the corpus is partitioned.
 """
 
@@ -70,31 +70,37 @@ def _parsed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
 def _support_within_tasks(shapes: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            supports = []
+            supports, usual = [], []
             for leaf in batch["shapes"]:
                 lines = [shape.split(" ") for shape in leaf.as_py()]
                 counts = [Counter(tokens) for tokens in zip(*lines, strict=True)]
                 supports += (np.fromiter(map(Counter.get, counts, tokens), np.int64) for tokens in lines)
-            leaves = batch["leaf"].take(batch["shapes"].value_parent_indices())
-            yield pa.record_batch({"leaf": leaves, "shape": batch["shapes"].flatten(), "support": supports})
+                usual += [" ".join(max(zip(place.values(), place, strict=True))[1] for place in counts)] * len(lines)
+            leaves, members = batch["leaf"].take(batch["shapes"].value_parent_indices()), batch["shapes"].flatten()
+            yield pa.record_batch({"leaf": leaves, "shape": members, "support": supports, "usual": usual})
 
     leaves = aggregate(shapes, ["leaf", "n_tokens"], "collect_list(shape) AS shapes")
-    return leaves.mapInArrow(count, "leaf BIGINT, shape STRING, support ARRAY<BIGINT>")
+    return leaves.mapInArrow(count, "leaf BIGINT, shape STRING, support ARRAY<BIGINT>, usual STRING")
 
 
 def _support_across_tasks(shapes: DataFrame) -> DataFrame:
-    keys = ["leaf", "place", "token"]
+    place, keys = ["leaf", "place"], ["leaf", "place", "token"]
     tokens = shapes.selectExpr("leaf", "xxhash64(shape) AS shape_id", "posexplode(split(shape, ' ')) AS (place, token)")
-    counted = attach(tokens, aggregate(tokens, keys, "count(*) AS n"), keys)
-    lines = aggregate(counted, ["leaf", "shape_id"], "sort_array(collect_list(struct(place, token, n))) AS line")
-    return lines.selectExpr("leaf", "concat_ws(' ', line.token) AS shape", "line.n AS support")
+    counts = aggregate(tokens, keys, "count(*) AS n")
+    counts = attach(counts, aggregate(counts, place, "max(struct(n, token)).token AS usual"), place)
+    in_order = "sort_array(collect_list(struct(place, token, n, usual))) AS line"
+    return aggregate(attach(tokens, counts, keys), ["leaf", "shape_id"], in_order).selectExpr(
+        "leaf", "concat_ws(' ', line.token) AS shape", "line.n AS support", "concat_ws(' ', line.usual) AS usual"
+    )
 
 
 def _generalised(lines: DataFrame, occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template_id`` of each shape that its leaf generalises.
 
     A token's support is the number of the leaf's distinct shapes that have it at that place. A shape's level is
-    the support that most of its tokens reach, and tokens with at most half of that are variable.
+    the support that most of its tokens reach, and tokens with at most half of that are variable. A template is
+    named by filling its variable places with the leaf's ``usual`` tokens, so that a line with a slip, or a rare
+    value in a field, joins the template of the common line.
     """
     leaves = aggregate(
         occurrences.where(f"n_tokens > {tree.min_constants}"),
@@ -105,12 +111,13 @@ def _generalised(lines: DataFrame, occurrences: DataFrame, tree: TemplateTree) -
     varying = attach(lines, stored(leaves.where("varies")), ["leaf"])
     shapes = stored(varying.select("leaf", "n_tokens", "crowded", "shape").distinct())
     supported = _support_within_tasks(shapes.where("NOT crowded")).union(_support_across_tasks(shapes.where("crowded")))
-    tokens = f"zip_with(split(shape, ' '), support, (token, n) -> IF(2 * n > level, token, '{WILDCARD}'))"
-    template = f"IF(size(array_remove(tokens, '{WILDCARD}')) >= constants, concat_ws(' ', tokens), shape)"
+    steady = "zip_with(split(shape, ' '), support, (token, n) -> IF(2 * n > level, token, NULL))"
+    filled = "concat_ws(' ', zip_with(steady, split(usual, ' '), (token, filler) -> coalesce(token, filler)))"
+    template = f"IF(size(filter(steady, token -> token != '{WILDCARD}')) >= constants, {filled}, shape)"
     return (
         supported.selectExpr("*", f"greatest(int(size(support) / 2) + 1, {tree.min_constants}) AS constants")
         .selectExpr("*", "sort_array(support, false)[constants - 1] AS level")
-        .selectExpr("*", f"IF(level > 1, {tokens}, array()) AS tokens")
+        .selectExpr("*", f"IF(level > 1, {steady}, array()) AS steady")
         .selectExpr("leaf", "xxhash64(shape) AS shape_id", f"xxhash64({template}) AS template_id")
     )
 

@@ -21,12 +21,15 @@ def plainly_dropped(texts: dict[int, str]) -> dict[int, list[int]]:
                 leaves[len(shape), shape[:2]][shape].append((doc_id, line_no))
     templates = defaultdict(list)
     for leaf, shapes in leaves.items():
+        usual = [max((column.count(token), token) for token in set(column))[1] for column in zip(*shapes, strict=True)]
         for shape, places in shapes.items():
             constants = max(len(shape) // 2 + 1, 4)
             support = [sum(other[at] == token for other in shapes) for at, token in enumerate(shape)]
             level = min(sorted(support)[-constants:])
-            template = tuple(token if 2 * n > level else "<*>" for token, n in zip(shape, support, strict=True))
-            templates[leaf, template if len(shape) - template.count("<*>") >= constants else shape] += places
+            steady = [token if 2 * n > level else None for token, n in zip(shape, support, strict=True)]
+            template = tuple(token or filler for token, filler in zip(steady, usual, strict=True))
+            is_general = sum(token not in (None, "<*>") for token in steady) >= constants
+            templates[leaf, template if is_general else shape] += places
     dropped = sorted(place for places in templates.values() if len(dict(places)) >= 5 for place in places)
     return {key: [line_no for doc_id, line_no in dropped if doc_id == key] for key in texts}
 
@@ -41,6 +44,7 @@ def test_templates_go_and_everything_else_stays_as_it_was(spark):
             f"Posted by {name} in {topic} on {day}",
             f"Page {number} of 9",
             f"Write to {name}@example.com or see https://example.com/{topic}",
+            "Sign up for our free weekly letter".replace(["for", "our", "free", "weekly", "?"][number - 1], "slip"),
             " Accept \t all cookies" if number % 2 else "Accept all cookies\r",
         ]
 
@@ -49,7 +53,7 @@ def test_templates_go_and_everything_else_stays_as_it_was(spark):
     others = [*enumerate(ODD_TEXTS, 20), *[(30, "one row six times")] * 6]
     long_rows = [(None, "Page 1 of 2\nno id"), (40, "Page 1 of 2\n" * 30_000 + "end")]
     found = drop_recurring_lines(documents(spark, [*planted, *rare, *others, *long_rows])).collect()
-    expected = [(n, "\n".join(content(n)), [0, 1, 6, 7]) for n in range(1, 6)] + [(*row, []) for row in rare + others]
+    expected = [(n, "\n".join(content(n)), [0, 1, 6, 7, 8]) for n in range(1, 6)] + [(*row, []) for row in rare + others]
     expected += [(None, "no id", [0]), (40, "end", list(range(30_000)))]
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
