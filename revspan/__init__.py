@@ -1,3 +1,3 @@
 """Recurring-revenue analytics on Spark: from billing lines to the ARR bridge."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -15,6 +15,7 @@ from revspan.plans.stored import LAYERS, register_views, table_summary
 from revspan.quality.data_tests import run_data_tests
 from revspan.session import get_session
 from revspan.settings import ModelSettings
+from revspan.sources.folders import materialize
 from revspan.sources.inputs import read_source
 from revspan.sources.warehouse import MissingTableError, Warehouse
 
@@ -24,14 +25,16 @@ def _given_settings(args: argparse.Namespace) -> dict:
 
 
 def _show(report: DataFrame) -> None:
-    report.show(1000, truncate=False)
+    """Print all of a report about tables, columns or tests."""
+    report = materialize(report)
+    report.show(report.count(), truncate=False)
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     """build all four layers, keeping what a stopped run of the same inputs had finished"""
     source, warehouse = read_source(spark, args.source, args.format), Warehouse(spark, args.output)
-    settings = ModelSettings(**_given_settings(args))
-    if reused := build_all(source, load_mapping(spark, args.mapping), warehouse, settings, resume=not args.fresh):
+    mapping, settings = load_mapping(spark, args.mapping), ModelSettings(**_given_settings(args))
+    if reused := build_all(source, mapping, warehouse, settings, resume=not args.fresh, publish_as=args.publish):
         print(f"kept from an earlier run: {', '.join(reused)}")
     _show(table_summary(warehouse))
     return 0
@@ -47,9 +50,11 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _dry_run(spark: SparkSession, args: argparse.Namespace) -> int:
-    """prove a mapping on a zero-row copy of the source and show the resulting columns"""
+    """prove a mapping on a zero-row copy of the source and store the resulting columns as results/dry_run"""
     source, settings = read_source(spark, args.source, args.format), ModelSettings(**_given_settings(args))
-    _show(dry_run(source, load_mapping(spark, args.mapping), Warehouse(spark, args.output), settings))
+    warehouse = Warehouse(spark, args.output)
+    report = dry_run(source, load_mapping(spark, args.mapping), warehouse, settings)
+    _show(warehouse.table("results", "dry_run").replace(report).read())
     return 0
 
 
@@ -61,11 +66,18 @@ def _test(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _register(spark: SparkSession, args: argparse.Namespace) -> int:
-    """show a build's tables in the catalog, one schema per layer"""
+    """show a build's tables in the catalog, one schema per layer, from now on"""
     print("\n".join(register_views(Warehouse(spark, args.output), args.prefix)))
     return 0
 
 
+def _expired(spark: SparkSession, args: argparse.Namespace) -> int:
+    """list the files and folders of old table versions, which can be deleted while no job writes"""
+    for path in Warehouse(spark, args.output).expired_paths(args.keep):
+        print(path)
+    return 0
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     """run one job on a data folder and store its result as results/<job>"""
     job = all_jobs()[args.job]
@@ -85,6 +97,7 @@ def _add_model_options(command: argparse.ArgumentParser, needs_source: bool) ->
     for period in ("monthly", "quarterly", "yearly"):
         command.add_argument(f"--{period}-lag", type=int, metavar="MONTHS")
     command.add_argument("--volume-column", metavar="COLUMN")
+    command.add_argument("--mrr-column", metavar="COLUMN")
     command.add_argument("--key-separator", metavar="TEXT")
     for switch in ("--direct-mrr", "--fill-blanks", "--price-volume"):
         command.add_argument(switch, action=argparse.BooleanOptionalAction)
@@ -95,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", required=True)
     subparsers.add_parser("jobs", help="list the jobs")
     commands = {}
-    for action in (_build, _rebuild, _dry_run, _test, _register, _run):
+    for action in (_build, _rebuild, _dry_run, _test, _register, _expired, _run):
         name = action.__name__.strip("_").replace("_", "-")
         commands[name] = subparsers.add_parser(name, help=action.__doc__, description=action.__doc__)
         commands[name].add_argument("--output", required=True, help="folder that holds the stored tables")
@@ -103,6 +116,8 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("build", "rebuild", "dry-run"):
         _add_model_options(commands[name], needs_source=name != "rebuild")
     commands["build"].add_argument("--fresh", action="store_true", help="rewrite even the tables that are up to date")
+    commands["build"].add_argument("--publish", nargs="?", const="", metavar="PREFIX", help="also register the tables")
+    commands["expired"].add_argument("--keep", type=int, default=2, help="versions to keep of each table")
     commands["rebuild"].add_argument("layer", choices=list(LAYERS))
     commands["register"].add_argument("--prefix", default="", help="text to put before each schema's name")
     commands["run"].add_argument("job", choices=list(all_jobs()), metavar="JOB")

@@ -1,8 +1,8 @@
 """Hash keys over dimension values."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from revspan.functions.text import literal
+from revspan.functions.text import identifier, literal
 
 
 def hash_key(columns: Sequence[str], separator: str = "") -> str:
@@ -23,3 +23,9 @@ def exact_id(columns: Sequence[str]) -> str:
     """
     values = ", ".join(f"CAST(nvl(octet_length({column}), -1) AS STRING), {column}" for column in columns)
     return f"unhex(md5(concat_ws(':', {values})))"
+
+
+def row_digest(dtypes: Iterable[tuple[str, str]]) -> str:
+    """A hash of a whole row, given its names and types, that can be summed over any number of rows."""
+    values = (f"string({identifier(name)})" if "map<" in kind else identifier(name) for name, kind in dtypes)
+    return f"CAST(xxhash64({', '.join(f'{value}, {value} IS NULL' for value in values)}) AS DECIMAL(20))"

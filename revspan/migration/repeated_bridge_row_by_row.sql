@@ -82,7 +82,8 @@ bridge_rows AS (
     JOIN (SELECT revenue_key, month_roll, arr AS eop_arr, volume FROM copies) USING (revenue_key, month_roll)
     JOIN (SELECT revenue_key, month_roll, period_type, prior AS bop_arr FROM period_rows) USING (revenue_key, month_roll, period_type)
 )
-SELECT revenue_key, month_roll, period_type, count(*) AS warehouse_rows,
-       sum(COLUMNS(* EXCLUDE (revenue_key, month_roll, period_type, volume))), sum(volume)::BIGINT AS volume
+SELECT revenue_key, month_roll, period_type, count(*)::DECIMAL(38) AS warehouse_rows,
+       sum(COLUMNS(* EXCLUDE (revenue_key, month_roll, period_type, volume))), sum(volume)::DECIMAL(38) AS volume,
+       false AS overflowed
 FROM (SELECT revenue_key, month_roll, period_type, ${bridge_amounts}, volume FROM bridge_rows)
 GROUP BY revenue_key, month_roll, period_type

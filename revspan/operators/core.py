@@ -18,6 +18,17 @@ from revspan.sources.mapping import DIMENSION_GROUPS, STANDARD_MAPPING, ColumnMa
 
 DIMENSION_KEYS = ("customer_key", "product_key", "other_key")
 HAS_REVENUE = "revenue != 0"
+FRACTIONAL_VOLUME = "DECIMAL(18,4)"
+
+
+def to_volume_steps(volume: str, settings: ModelSettings) -> str:
+    """A published volume as the whole number that travels between steps: lines, or ten-thousandths of a unit."""
+    return f"CAST({volume} * 10000 AS BIGINT)" if settings.volume_column else volume
+
+
+def from_volume_steps(steps: str, settings: ModelSettings) -> str:
+    """Such a whole number as a published volume."""
+    return f"CAST({steps} * 0.0001 AS {FRACTIONAL_VOLUME})" if settings.volume_column else steps
 
 
 def map_lines(
@@ -29,20 +40,23 @@ def map_lines(
     """Every source row under the model's names: text dimensions, ``month``, ``revenue`` and ``volume``.
 
     ``month`` is the first day of the billed month, null if unreadable. Source columns
-    named in ``keep`` come along unchanged.
+    named in ``keep`` come along unchanged, and an MRR column of the settings as ``mrr``.
     """
     origin = mapping.source_columns(source.columns)
     month = billed_month(identifier(origin["month"]), dict(source.dtypes)[origin["month"]])
-    volume = f"nvl(CAST({identifier(settings.volume_column)} AS BIGINT), 0)" if settings.volume_column else "1L"
+    measures = {"revenue": as_money(identifier(origin["revenue"])), "volume": "1L"}
+    if settings.volume_column:
+        measures["volume"] = f"nvl(CAST({identifier(settings.volume_column)} AS {FRACTIONAL_VOLUME}), 0)"
+    if settings.mrr_column:
+        measures["mrr"] = f"nvl({as_money(identifier(settings.mrr_column))}, 0)"
     lines = source.selectExpr(
         *(f"CAST({identifier(origin[name])} AS STRING) AS {name}" for name in mapping.dimensions),
         f"{month} AS month",
-        f"{as_money(identifier(origin['revenue']))} AS revenue",
-        f"{volume} AS volume",
+        *(f"{value} AS {name}" for name, value in measures.items()),
         *keep,
     )
     if settings.fill_blanks:
-        return lines.selectExpr(*blank_filled(mapping.dimensions), "month", "revenue", "volume", *keep)
+        return lines.selectExpr(*blank_filled(mapping.dimensions), "month", *measures, *keep)
     return lines
 
 
@@ -55,11 +69,17 @@ def usable_lines(source: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return lines.where("month IS NOT NULL").selectExpr("*", f"{recurring_mrr('revenue', 'revenue_type')} AS mrr")
 
 
-def unreadable_lines(source: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING) -> DataFrame:
-    """The source rows that belong to no month, with the reason in ``quarantine_reason``."""
+def quarantine_reason(source: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING) -> str:
+    """Why a source row belongs to no month; null for one that does."""
     name = mapping.source_columns(source.columns)["month"]
-    reason = f"IF({identifier(name)} IS NULL, 'missing_month', 'unreadable_month') AS quarantine_reason"
-    return source.where(f"{billed_month(identifier(name), dict(source.dtypes)[name])} IS NULL").selectExpr("*", reason)
+    return f"""CASE WHEN {identifier(name)} IS NULL THEN 'missing_month'
+        WHEN {billed_month(identifier(name), dict(source.dtypes)[name])} IS NULL THEN 'unreadable_month' END"""
+
+
+def unreadable_lines(source: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING) -> DataFrame:
+    """The source rows that belong to no month, with their ``quarantine_reason``."""
+    reason = quarantine_reason(source, mapping)
+    return source.where(f"{reason} IS NOT NULL").selectExpr("*", f"{reason} AS quarantine_reason")
 
 
 def key_columns(mapping: ColumnMapping = STANDARD_MAPPING, settings: ModelSettings = DEFAULT_SETTINGS) -> list[str]:
@@ -77,59 +97,71 @@ def named_dimensions(mapping: ColumnMapping) -> list[str]:
     return [f"dimensions[{at}] AS {name}" for at, name in enumerate(mapping.dimensions)]
 
 
-def year_totals(lines: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING) -> DataFrame:
-    """Mapped lines or core rows summed into year rows per exact ``dimensions`` (an array).
+def year_totals(
+    lines: DataFrame,
+    mapping: ColumnMapping = STANDARD_MAPPING,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    by: tuple[str, ...] = (),
+) -> DataFrame:
+    """Mapped lines or core rows summed into year rows per exact ``dimensions`` (an array) and any columns ``by``.
 
     This is the model's only shuffle of line-sized data. ``cents`` is null in a month
     without lines; lines without a month fall into a year with no amounts at all.
     """
+    others = {"volume": to_volume_steps("volume", settings)} | ({"mrr": to_cents("mrr")} if settings.mrr_column else {})
     dated = lines.selectExpr(
         f"array({', '.join(mapping.dimensions)}) AS dimensions",
+        *by,
         f"{month_id('month')} AS month_id",
         f"{to_cents('revenue')} AS cents",
-        "volume",
+        *(f"{value} AS {name}" for name, value in others.items()),
     )
-    return aggregate(with_year(dated), ["dimensions", "january"], monthly_sums("cents", "NULL"), monthly_sums("volume"))
+    totals = monthly_sums("cents", "NULL"), *map(monthly_sums, others)
+    return aggregate(with_year(dated), ["dimensions", "january", *by], *totals)
 
 
 def relabel_years(years: DataFrame, mapping: ColumnMapping, relabel: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Year totals after ``relabel`` has changed their named dimension columns; rows that become equal add up."""
-    named = years.selectExpr(*named_dimensions(mapping), "january", "cents", "volume")
-    totals = (f"array({', '.join(f'sum({name}[{at}])' for at in range(12))}) AS {name}" for name in ("cents", "volume"))
+    named = years.selectExpr(*named_dimensions(mapping), *years.columns[1:])
+    totals = (f"array({', '.join(f'sum({name}[{at}])' for at in range(12))}) AS {name}" for name in years.columns[2:])
     return aggregate(relabel(named), [f"array({', '.join(mapping.dimensions)}) AS dimensions", "january"], *totals)
 
 
 def core_of_years(
-    years: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING, settings: ModelSettings = DEFAULT_SETTINGS
+    years: DataFrame,
+    mapping: ColumnMapping = STANDARD_MAPPING,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Year totals as core rows, one per dimensions and billed month. Keys are hashed once a year."""
-    named = years.selectExpr(*named_dimensions(mapping), "january", "cents", "volume")
+    named = years.selectExpr(*named_dimensions(mapping), *years.columns[1:])
     # Keys listed before the columns that they hash would double the planning time per dimension.
     keyed = named.selectExpr("*", *key_columns(mapping, settings))
     months = keyed.selectExpr("*", "posexplode(cents) AS (offset, amount)")
     billed = months.where("amount IS NOT NULL").selectExpr("*", f"{from_cents('amount')} AS revenue")
+    from_revenue = "revenue" if settings.direct_mrr else recurring_mrr("revenue", "revenue_type")
     return billed.selectExpr(
         "revenue_key",
         *DIMENSION_KEYS,
         *mapping.dimensions,
         f"{month_start('january + offset')} AS month",
         "revenue",
-        f"{'revenue' if settings.direct_mrr else recurring_mrr('revenue', 'revenue_type')} AS mrr",
-        "volume[offset] AS volume",
+        f"{from_cents('mrr[offset]') if settings.mrr_column else from_revenue} AS mrr",
+        f"{from_volume_steps('volume[offset]', settings)} AS volume",
+        *keep,
     )
 
 
 def core_rows(
     source: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The core revenue table of a batch or streaming source.
+    """The core revenue table of some billing lines.
 
     Lines without revenue or a readable month are left out; a month whose lines cancel
     each other stays, with revenue 0.
     """
-    return core_of_years(
-        year_totals(map_lines(source, mapping, settings).where(HAS_REVENUE), mapping), mapping, settings
-    )
+    lines = map_lines(source, mapping, settings).where(HAS_REVENUE)
+    return core_of_years(year_totals(lines, mapping, settings), mapping, settings)
 
 
 def month_spine(core: DataFrame) -> DataFrame:

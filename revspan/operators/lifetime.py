@@ -1,12 +1,13 @@
 """The revenue report with each customer's lifetime value to date."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from revspan.functions.money import from_cents, published
 from revspan.operators.core import DIMENSION_KEYS
 from revspan.operators.relational import aggregate, attach
 from revspan.operators.segments import unfold_months
-from revspan.operators.series import add_series, running_totals, total_through
+from revspan.operators.series import add_series, between, running_totals, total_through
 from revspan.settings import ModelSettings
 
 _CUSTOMER = ["customer_level_1"]
@@ -23,9 +24,10 @@ def relationships(contracts: DataFrame) -> DataFrame:
 
 
 def with_lifetime(segments: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Each segment once per contract of its ``customer_level_1``, or once without any, with the customer's history."""
+    """Add to each segment the one row of its ``customer_level_1``, if any, and the customer's history in its months."""
     histories = running_totals(add_series(segments, _CUSTOMER, to_date="run_rate_series"), _CUSTOMER, "to_date")
-    return attach(segments, attach(contracts, histories, _CUSTOMER), _CUSTOMER, "left", nulls_match=False)
+    joined = attach(segments, attach(contracts, histories, _CUSTOMER), _CUSTOMER, "left", nulls_match=False)
+    return joined.withColumn("to_date_series", F.expr(between("to_date_series", "first_reported", "last_reported")))
 
 
 def revenue_report(segments: DataFrame, settings: ModelSettings, weight: str = "1") -> DataFrame:

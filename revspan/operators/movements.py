@@ -5,7 +5,7 @@ it. ``joined``, ``churned``, ``started`` and ``dropped`` are the month ids of th
 customer's and the product's contract; slot 0 is the month-on-month period.
 """
 
-from revspan.operators.pauses import AWAY, DEACTIVATION, INTERMITTENT_CHURN, NO_PAUSE, REACTIVATION, WINBACK
+from revspan.operators.pauses import AWAY, DEACTIVATION, INTERMITTENT_CHURN, NO_PAUSE, REACTIVATION, WINBACK, state_rule
 
 CUSTOMER_FLAGS = {
     # Over the longer periods a customer also counts as new before it joins.
@@ -19,7 +19,7 @@ PRODUCT_FLAGS = {
     "product_existing_flag": "{p}customer_existing_flag AND month_id >= started + {n} AND month_id < dropped",
 }
 
-PAUSE_STATE = {"pause": f"coalesce(pauses[month_id][{{slot}}], {NO_PAUSE})"}
+PAUSE_STATE = state_rule("get(pauses, month_id - first_reported)")
 
 # A pause or a return explains the whole change, so it rules out these three. Growth is
 # judged on the segment and its peers together; without a revenue type there are no peers.

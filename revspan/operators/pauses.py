@@ -25,8 +25,7 @@ def interrupted_customers(segments: DataFrame) -> DataFrame:
 
     These are the customers whose months with ARR, counted as the bits of ``paid``, are not
     one unbroken run. ARR on a segment that does not recur may fill no gap: it stems from a key
-    collision and can lack a contract, or it trails into the segment's last reported months.
-    Such a customer is kept to be safe.
+    collision and can lack a contract. Such a customer is kept to be safe.
     """
     bits = (f"IF({value} != 0, {1 << offset}, 0)" for offset, value in enumerate(year_values("arr_series")))
     years = aggregate(
@@ -80,9 +79,29 @@ def _pause_state(period: str) -> str:
     return f"IF(total_arr = 0, {away}, {by_gap_length(gap, REACTIVATION, WINBACK, NO_PAUSE)})"
 
 
+def pause_codes(gaps: DataFrame) -> DataFrame:
+    """Each customer month with its ``pause_code``: the states of all periods in one number, three bits apiece."""
+    code = " + ".join(f"{8**slot} * {_pause_state(period)}" for slot, period in enumerate(PERIOD_TYPES))
+    return gaps.selectExpr("customer_level_1", "month_id", f"smallint({code}) AS pause_code")
+
+
+def state_rule(code: str) -> dict[str, str]:
+    """The rule that reads a period's ``pause`` state from a code; without a code there is no pause."""
+    return {"pause": f"shiftright(nvl({code}, 0), 3 * {{slot}}) & 7"}
+
+
 def with_pauses(segments: DataFrame, gaps: DataFrame) -> DataFrame:
-    """Add ``pauses``: a map from the few months in which the customer has a state to its state in each period."""
-    states = [_pause_state(period) for period in PERIOD_TYPES]
-    paused = gaps.where(f"greatest({', '.join(states)}) != {NO_PAUSE}")
-    by_month = f"map_from_entries(collect_list((month_id, array({', '.join(states)})))) AS pauses"
-    return attach(segments, aggregate(paused, ["customer_level_1"], by_month), ["customer_level_1"], "left")
+    """Add ``pauses``: the customer's code for each of the segment's own months, in order.
+
+    A customer's history is gathered as runs of one code, so a gap of centuries is a single entry.
+    """
+    in_time = "OVER (PARTITION BY customer_level_1 ORDER BY month_id)"
+    months = pause_codes(gaps).selectExpr("*", f"lag(pause_code) {in_time} AS earlier")
+    runs = aggregate(
+        months.where("NOT pause_code <=> earlier").selectExpr("*", f"lead(month_id) {in_time} AS until"),
+        ["customer_level_1"],
+        "sort_array(collect_list(struct(month_id AS since, until, pause_code))) AS runs",
+    )
+    overlap = "least(run.until, last_reported + 1) - greatest(run.since, first_reported)"
+    by_month = f"flatten(transform(runs, run -> array_repeat(run.pause_code, {overlap}))) AS pauses"
+    return attach(segments, runs, ["customer_level_1"], "left").selectExpr("* EXCEPT (runs)", by_month)

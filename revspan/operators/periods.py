@@ -18,9 +18,6 @@ from revspan.settings import ModelSettings
 PERIOD_TYPES = ("lm", "l3m", "ltm", "ytd")
 
 OPENING_VALUES = {"bop_arr": value_at("arr_series", "month_id - {n}")}
-PEER_CHANGE = {
-    "peer_change": f"{value_at('peer_arr_series', 'month_id')} - {value_at('peer_arr_series', 'month_id - {n}')}"
-}
 
 
 class Period(NamedTuple):
@@ -37,14 +34,15 @@ STACKED = (Period("", "period_slot", "period_length"),)
 def period_lengths(settings: ModelSettings) -> dict[str, str]:
     """Each period type's length in months, on rows that have ``month_id``."""
     year_to_date = fiscal_position("month_id", settings.fiscal_start_month)
-    lengths = (settings.monthly_lag, settings.quarterly_lag, settings.yearly_lag, year_to_date)
+    lengths = (*settings.lags, year_to_date)
     return dict(zip(PERIOD_TYPES, map(str, lengths), strict=True))
 
 
-def period_length_by_type(settings: ModelSettings) -> str:
-    """The length in months of a row's own ``period_type``."""
+def period_of_type(settings: ModelSettings) -> list[str]:
+    """Select list that readies rows which already have a ``period_type`` for rules on ``STACKED``."""
     cases = " ".join(f"WHEN '{name}' THEN {length}" for name, length in period_lengths(settings).items())
-    return f"CASE period_type {cases} END"
+    slot = f"int(array_position(array{PERIOD_TYPES}, period_type)) - 1"
+    return [f"{slot} AS period_slot", f"CASE period_type {cases} END AS period_length"]
 
 
 def side_by_side(settings: ModelSettings) -> list[Period]:

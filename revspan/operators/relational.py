@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revspan.functions.columns import all_present, columns_like
+from revspan.functions.columns import all_present
+from revspan.functions.keys import exact_id
 from revspan.functions.money import from_cents
 from revspan.functions.text import identifier
 from revspan.sources.folders import materialize
@@ -15,6 +16,8 @@ from revspan.sources.folders import materialize
 NUMBERING_SLICES = 1024
 # The largest key set, as measured in memory, that is sent to every executor.
 BROADCAST_BYTES = 64 * 2**20
+# A key of a many-to-many join is split into parts of about this many pairs.
+PAIRS_PER_TASK = 50_000
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
@@ -91,11 +94,29 @@ def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return F.broadcast(found) if size <= BROADCAST_BYTES else found
 
 
-def join_on_like(
-    rows: DataFrame, other: DataFrame, keyword: str, how: str = "inner", exclude: Iterable[str] = ()
+def attach_many(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *, salt_by: str
 ) -> DataFrame:
-    """Join on every column of ``rows`` whose name contains ``keyword``; a null matches nothing."""
-    return attach(rows, other, columns_like(rows.columns, keyword, exclude), how, nulls_match=False)
+    """Like ``attach``, where both sides may have many rows of a key. Both are read twice.
+
+    Adaptive execution goes by the size of a join's input, so it leaves a key with few rows but very
+    many pairs in one task. Here such a key's ``rows`` are dealt out by the column ``salt_by``, and its
+    ``other`` rows are repeated for each part.
+    """
+    sides = rows.selectExpr(*keys, "true AS _own").union(other.selectExpr(*keys, "false AS _own"))
+    parts = f"least(count_if(_own), ceil(count_if(_own) / {PAIRS_PER_TASK} * count_if(NOT _own))) AS _parts"
+    heavy = materialize(aggregate(sides, keys, parts).where("_parts > 1"))
+    if not heavy.count():
+        return attach(rows, other, keys, how)
+
+    def dealt(side: DataFrame, salt: str) -> DataFrame:
+        salted = attach(side, heavy, keys, "left").selectExpr("*", f"{salt} AS _salt")
+        part = exact_id([f"string({key})" for key in (*keys, "_salt")])
+        partitions = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return salted.selectExpr(*map(identifier, side.columns), f"{part} AS _part").repartition(partitions, "_part")
+
+    repeated = dealt(other, "explode(sequence(0, nvl(_parts, 1) - 1))").drop(*keys)
+    return dealt(rows, f"pmod(xxhash64({salt_by}), nvl(_parts, 1))").join(repeated, "_part", how).drop("_part")
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

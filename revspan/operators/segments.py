@@ -5,25 +5,15 @@ shuffle-free step. The dense monthly rows, which far outnumber the billing lines
 therefore never sorted or shuffled.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from revspan.functions.billing import is_recurring
 from revspan.functions.columns import all_present
 from revspan.functions.dates import fiscal_position, month_start
 from revspan.functions.keys import exact_id, hash_key
-from revspan.operators.core import key_columns, named_dimensions
+from revspan.operators.core import from_volume_steps, key_columns, named_dimensions
 from revspan.operators.relational import aggregate, attach
-from revspan.operators.series import (
-    add_series,
-    months_of,
-    months_where,
-    series_of,
-    sum_between,
-    value_at,
-    with_amounts,
-)
+from revspan.operators.series import months_of, months_where, series_of, sum_between, value_at, with_amounts
 from revspan.settings import TAIL_MONTHS, ModelSettings
 from revspan.sources.mapping import ColumnMapping
 
@@ -37,29 +27,36 @@ def segment_variants(years: DataFrame, mapping: ColumnMapping, settings: ModelSe
     the months with MRR, stay each variant's own, because contracts go by exact values.
     """
     values = [f"dimensions[{at}]" for at in range(len(mapping.dimensions))]
-    has_mrr = "true" if settings.direct_mrr else is_recurring(values[mapping.dimensions.index("revenue_type")])
+    has_mrr = "true" if settings.supplies_mrr else is_recurring(values[mapping.dimensions.index("revenue_type")])
     # A month whose lines cancel each other counts as not billed.
+    months = {"billed": "cents"}
+    mrr, paid, leads = "amount", "billed", "place = 0"
+    if settings.mrr_column:
+        # Separate MRR can remain in such a month. It then counts for the contracts alone.
+        months["paid"], mrr, paid = "mrr", "mrr[at]", "paid"
+        leads = "dimensions <=> array_max(filter(years, year -> size(year.billed) > 0).dimensions)"
+    year = "sequence(january, january + 11)"
     billed = years.selectExpr("*", f"{has_mrr} AS has_mrr").selectExpr(
         "dimensions",
         "has_mrr",
         "january",
-        "filter(sequence(january, january + 11), (month, at) -> cents[at] != 0) AS billed",
-        "transform(cents, amount -> IF(has_mrr AND amount != 0, 12 * amount, 0)) AS run_rate",
+        *(f"filter({year}, (month, at) -> {amounts}[at] != 0) AS {name}" for name, amounts in months.items()),
+        f"transform(cents, (amount, at) -> IF(has_mrr AND amount != 0, 12 * {mrr}, 0)) AS run_rate",
         "zip_with(cents, volume, (amount, units) -> IF(amount != 0, units, 0)) AS volume",
     )
-    keyed = billed.where("size(billed) > 0").selectExpr(
+    keyed = billed.where(" OR ".join(f"size({name}) > 0" for name in months)).selectExpr(
         f"{hash_key(values, settings.key_separator)} AS revenue_key", "struct(*) AS year"
     )
     variants = aggregate(keyed, ["revenue_key"], "collect_list(year) AS years").selectExpr(
         "*", "posexplode(sort_array(array_distinct(years.dimensions), false)) AS (place, dimensions)"
     )
-    paid = "flatten(filter(years, year -> year.has_mrr AND year.dimensions = dimensions).billed)"
+    own = f"flatten(filter(years, year -> year.has_mrr AND year.dimensions = dimensions).{paid})"
     return variants.selectExpr(
         "revenue_key",
         *named_dimensions(mapping),
-        "place = 0 AS leads",
-        f"array_min({paid}) AS first_paid",
-        f"array_max({paid}) AS last_paid",
+        f"{leads} AS leads",
+        f"array_min({own}) AS first_paid",
+        f"array_max({own}) AS last_paid",
         "array_min(flatten(years.billed)) AS first_reported",
         f"array_max(flatten(years.billed)) + {TAIL_MONTHS} AS last_reported",
         *(f"{series_of('years', measure)} AS {measure}_series" for measure in ("run_rate", "volume")),
@@ -96,11 +93,6 @@ def with_trailing_arr(segments: DataFrame) -> DataFrame:
     return attach(segments, last_active, pair).selectExpr("*", arr)
 
 
-def peer_series(segments: DataFrame, measures: Sequence[str] = ("arr",)) -> DataFrame:
-    """Per ``peer_id``, each measure summed over the peers as ``peer_<measure>_series``."""
-    return add_series(segments, ["peer_id"], **{f"peer_{name}": f"{name}_series" for name in measures})
-
-
 def unfold_months(segments: DataFrame, settings: ModelSettings) -> DataFrame:
     """One row per segment and month from its first billed month through twelve after its last.
 
@@ -113,5 +105,5 @@ def unfold_months(segments: DataFrame, settings: ModelSettings) -> DataFrame:
         f"{fiscal_position('month_id', settings.fiscal_start_month)} AS ytd_helper",
         f"{value_at('run_rate_series', 'month_id')} div 12 AS mrr",
         f"{value_at('arr_series', 'month_id')} AS arr",
-        f"{value_at('volume_series', 'month_id')} AS volume",
+        f"{from_volume_steps(value_at('volume_series', 'month_id'), settings)} AS volume",
     )

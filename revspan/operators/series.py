@@ -45,6 +45,13 @@ def with_amounts(series: str, amounts: str) -> str:
     return f"named_struct('origin', {series}.origin, 'amounts', {amounts})"
 
 
+def between(series: str, first: str, last: str) -> str:
+    """The part of a series from one month through another, for lookups only: it need not start in a January."""
+    origin = f"greatest({series}.origin, {first})"
+    amounts = f"slice({series}.amounts, {origin} - {series}.origin + 1, {last} - {origin} + 1)"
+    return f"named_struct('origin', {origin}, 'amounts', {amounts})"
+
+
 def total_through(totals: str, month: str) -> str:
     """A running total's value in a month; it keeps its last value after the series ends."""
     return value_at(totals, f"least({month}, {_last_month(totals)})")
@@ -72,8 +79,16 @@ def series_of(years: str, measure: str) -> str:
 
 
 def _join_years(years: DataFrame, keys: Sequence[str], measures: Sequence[str], *others: str) -> DataFrame:
-    joined = aggregate(years, keys, *others, f"collect_list(struct(january, {', '.join(measures)})) AS years")
-    return joined.selectExpr("*", *(f"{series_of('years', name)} AS {name}_series" for name in measures)).drop("years")
+    """Series from at most one row per key and year, laid end to end with zeros between, in time linear in the span."""
+    listed = f"collect_list(struct(january, {', '.join(measures)})) FILTER (WHERE january IS NOT NULL)"
+    zeros = "array_repeat(0L, nvl(year.january - get(years, at - 1).january - 12, 0))"
+
+    def series(name: str) -> str:
+        amounts = f"flatten(transform(years, (year, at) -> concat({zeros}, year.{name})))"
+        return f"named_struct('origin', get(years, 0).january, 'amounts', {amounts}) AS {name}_series"
+
+    joined = aggregate(years, keys, *others, f"sort_array({listed}) AS years")
+    return joined.selectExpr("* EXCEPT (years)", *map(series, measures))
 
 
 def sum_into_series(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:

@@ -10,15 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revspan import __version__
 from revspan.concurrency import run_together
-from revspan.functions.text import identifier
+from revspan.functions.keys import row_digest
 from revspan.operators import star
 from revspan.operators.bridge import waterfall
-from revspan.operators.core import core_rows, month_spine, unreadable_lines
+from revspan.operators.core import core_rows, month_spine, quarantine_reason, unreadable_lines
 from revspan.operators.relational import aggregate
 from revspan.plans.model import RevenueModel
-from revspan.plans.stored import LAYER_OF, LAYERS, StoredAnalysis, model_table, table_summary
+from revspan.plans.stored import (
+    LAYER_OF,
+    LAYERS,
+    StoredAnalysis,
+    model_table,
+    refresh_views,
+    register_views,
+    table_summary,
+)
 from revspan.settings import DEFAULT_SETTINGS, ModelSettings
-from revspan.sources.folders import Folder, scratch_folder
+from revspan.sources.folders import Folder, materialize, scratch_folder
 from revspan.sources.inputs import read_billing_lines, small_table
 from revspan.sources.mapping import STANDARD_MAPPING, STANDARD_MAPPING_CSV, ColumnMapping, read_mapping
 from revspan.sources.mapping_rules import require_valid
@@ -33,11 +41,12 @@ _STEPS = (
     ("rpt_revenue", "rpt_revenue_bridge"),
     ("rpt_waterfall",),
 )
+_QUARANTINE = ("quarantine", "billing_lines")
 
 
 def quarantine_unreadable(source: DataFrame, mapping: ColumnMapping, warehouse: Warehouse) -> None:
     """Store the lines that the core table leaves out for want of a month."""
-    warehouse.table("quarantine", "billing_lines").replace(unreadable_lines(source, mapping))
+    warehouse.table(*_QUARANTINE).replace(unreadable_lines(source, mapping))
 
 
 class _Build:
@@ -56,8 +65,6 @@ class _Build:
         for step in _STEPS:
             pending = [name for name in step if name in names]
             work = [partial(model_table(self.warehouse, name).replace, self._rows(name), **notes) for name in pending]
-            if "core_revenue" in pending:
-                quarantine_unreadable(self.source, self.mapping, self.warehouse)
             if step == LAYERS["datamart"] and "delta_revenue" in names:
                 # The analysis layer's joins need only the core table, so they start alongside.
                 work.insert(0, self._model.share_context)
@@ -103,13 +110,21 @@ class _LayerBuild(_Build):
         return StoredAnalysis(self.warehouse, self.mapping, self.settings)
 
 
-def _fingerprint(source: DataFrame, mapping: ColumnMapping, settings: ModelSettings) -> str:
-    """A digest of everything that the tables depend on, whatever the order of the source's rows."""
-    used = filter(None, dict.fromkeys([*mapping.source_columns(source.columns).values(), settings.volume_column]))
-    values = ", ".join(f"{identifier(name)}, {identifier(name)} IS NULL" for name in used)
-    content = aggregate(source, [], "count(*)", f"sum(CAST(xxhash64({values}) AS DECIMAL(20)))").first()
+def _inspect(source: DataFrame, mapping: ColumnMapping, settings: ModelSettings) -> tuple[str, DataFrame]:
+    """From one scan, a digest of all that the tables depend on, whatever the row order, and the unreadable lines.
+
+    The readable lines collapse into one group, while each of the others stays a group of its own.
+    """
+    judged = source.selectExpr(
+        "struct(*) AS line",
+        f"{row_digest(source.dtypes)} AS digest",
+        f"{quarantine_reason(source, mapping)} AS quarantine_reason",
+    ).selectExpr("*", "IF(quarantine_reason IS NULL, NULL, struct(line, monotonically_increasing_id())) AS held")
+    groups = materialize(aggregate(judged, ["quarantine_reason", "held"], "count(*) AS lines", "sum(digest) AS digest"))
+    content = aggregate(groups, [], "sum(lines)", "sum(digest)").first()
     described = [__version__, source.dtypes, str(tuple(content)), mapping.entries, asdict(settings)]
-    return hashlib.sha256(json.dumps(described).encode()).hexdigest()
+    unreadable = groups.where("quarantine_reason IS NOT NULL").selectExpr("held.line.*", "quarantine_reason")
+    return hashlib.sha256(json.dumps(described).encode()).hexdigest(), unreadable
 
 
 def build_all(
@@ -120,6 +135,7 @@ def build_all(
     *,
     tables: Collection[str] = tuple(LAYER_OF),
     resume: bool = True,
+    publish_as: str | None = None,
 ) -> list[str]:
     """Write the tables, all 18 by default, and return those that an earlier attempt had finished.
 
@@ -127,13 +143,23 @@ def build_all(
     with a fingerprint of source, mapping and settings, so calling this again after a
     stop keeps the complete tables of the same inputs and redoes all others. A choice of
     ``tables`` must include those that they read.
+
+    With ``publish_as`` the tables become views in one catalog schema per layer, named
+    with that prefix. A warehouse that was published once stays so.
     """
     require_valid(mapping, source)
-    fingerprint = _fingerprint(source, mapping, settings)
+    fingerprint, unreadable = _inspect(source, mapping, settings)
     reused = [
         name for name in tables if resume and model_table(warehouse, name).notes().get("fingerprint") == fingerprint
     ]
-    _Build(warehouse, source, mapping, settings).write(set(tables) - set(reused), fingerprint)
+    pending = set(tables) - set(reused)
+    if "core_revenue" in pending:
+        warehouse.table(*_QUARANTINE).replace(unreadable)
+    _Build(warehouse, source, mapping, settings).write(pending, fingerprint)
+    if publish_as is None:
+        refresh_views(warehouse, tables)
+    else:
+        register_views(warehouse, publish_as)
     return reused
 
 
@@ -155,6 +181,7 @@ def build_layer(
         if source is None:
             raise ValueError("the core layer is built from a source table")
         require_valid(mapping, source)
+        quarantine_unreadable(source, mapping, warehouse)
     else:
         upstream = list(LAYER_OF)[: list(LAYER_OF).index(LAYERS[layer][0])]
         if missing := [name for name in upstream if not model_table(warehouse, name).exists()]:
@@ -162,6 +189,7 @@ def build_layer(
         notes = model_table(warehouse, "delta_revenue" if layer == "reporting" else "core_revenue").notes()
         mapping, settings = ColumnMapping.of(notes["mapping"]), notes["settings"] | settings
     _LayerBuild(warehouse, source, mapping, ModelSettings(**settings)).write(LAYERS[layer])
+    refresh_views(warehouse, LAYERS[layer])
     return list(LAYERS[layer])
 
 

@@ -11,33 +11,19 @@ from revspan.functions.dates import month_start
 from revspan.functions.money import published
 from revspan.operators import bridge, contracts, lifetime, movements, pauses, price_volume
 from revspan.operators.core import DIMENSION_KEYS, HAS_REVENUE, core_of_years, map_lines, relabel_years, year_totals
-from revspan.operators.periods import (
-    OPENING_VALUES,
-    PEER_CHANGE,
-    PERIOD_TYPES,
-    STACKED,
-    apply_rules,
-    side_by_side,
-    stack_periods,
-)
+from revspan.operators.peers import peer_change, peer_series, with_peers
+from revspan.operators.periods import OPENING_VALUES, PERIOD_TYPES, STACKED, apply_rules, side_by_side, stack_periods
 from revspan.operators.relational import attach, in_money, spread
-from revspan.operators.segments import (
-    peer_series,
-    segment_variants,
-    unfold_months,
-    with_run_rate_arr,
-    with_trailing_arr,
-)
+from revspan.operators.segments import segment_variants, unfold_months, with_run_rate_arr, with_trailing_arr
 from revspan.settings import DEFAULT_SETTINGS, ModelSettings
 from revspan.sources.folders import materialize
 from revspan.sources.inputs import read_billing_lines
 from revspan.sources.mapping import STANDARD_MAPPING, ColumnMapping
 
-_EVENT_RULES = (
-    OPENING_VALUES | PEER_CHANGE | movements.CUSTOMER_FLAGS | movements.PAUSE_STATE,
-    movements.PRODUCT_FLAGS,
-    movements.SALES_FLAGS,
-)
+
+def _event_rules(settings: ModelSettings) -> tuple[dict[str, str], ...]:
+    context = OPENING_VALUES | peer_change(settings) | movements.CUSTOMER_FLAGS | movements.PAUSE_STATE
+    return context, movements.PRODUCT_FLAGS, movements.SALES_FLAGS
 
 
 def _flag_columns(names: Sequence[str], period_types: Sequence[str] = PERIOD_TYPES) -> list[str]:
@@ -76,7 +62,7 @@ class RevenueModel:
         cls, revenue: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING, settings: ModelSettings = DEFAULT_SETTINGS
     ) -> "RevenueModel":
         """The model of a core table, or of lines that are already mapped."""
-        return cls(year_totals(revenue, mapping), mapping, settings)
+        return cls(year_totals(revenue, mapping, settings), mapping, settings)
 
     def relabelled(self, relabel: Callable[[DataFrame], DataFrame]) -> "RevenueModel":
         """The model of the same revenue with other dimension values, as if the lines had carried them.
@@ -85,6 +71,10 @@ class RevenueModel:
         """
         return RevenueModel(relabel_years(self._years, self.mapping, relabel), self.mapping, self.settings)
 
+    def restricted(self, customers: DataFrame) -> "RevenueModel":
+        """The model of the same revenue that reports only these values of ``customer_level_1``."""
+        return RevenueModel(self._years, self.mapping, self.settings, customers)
+
     @cached_property
     def core(self) -> DataFrame:
         """The core revenue table. Ask for it before other tables, and they share its reading of the source."""
@@ -106,7 +96,7 @@ class RevenueModel:
         leading = self._variants.where("leads")
         if self._customers is not None:
             leading = attach(leading, self._customers, ["customer_level_1"], "semi")
-        if self.settings.direct_mrr:
+        if self.settings.supplies_mrr:
             return materialize(self.spread(with_trailing_arr(leading)))
         return with_run_rate_arr(leading)
 
@@ -129,11 +119,15 @@ class RevenueModel:
     def _in_context(self) -> DataFrame:
         """Contracted segments with all they need to know about their peers and their customer."""
         complete = self.segments.where("has_levels")
-        lookups = [lambda: self.contracted, lambda: materialize(pauses.interrupted_customers(complete))]
-        contracted, interrupted = run_together(complete.sparkSession, lookups)
-        gaps = self._gaps(self._with_terms(attach(complete, interrupted, ["customer_level_1"], "semi")))
-        peers = peer_series(complete, ["arr", "volume"] if self.settings.price_volume else ["arr"])
-        return self.spread(pauses.with_pauses(attach(contracted, peers, ["peer_id"], "left"), gaps))
+        if self.settings.looks_past_tail:
+            # Opening values then break off when a segment ends, so any customer can have a gap in them.
+            contracted = interrupted = self.contracted
+        else:
+            lookups = [lambda: self.contracted, lambda: materialize(pauses.interrupted_customers(complete))]
+            contracted, customers = run_together(complete.sparkSession, lookups)
+            interrupted = self._with_terms(attach(complete, customers, ["customer_level_1"], "semi"))
+        peers = peer_series(complete, self.settings, ["arr", "volume"] if self.settings.price_volume else ["arr"])
+        return self.spread(pauses.with_pauses(with_peers(contracted, peers, self.settings), self._gaps(interrupted)))
 
     def spread(self, segments: DataFrame, key: str = "revenue_key") -> DataFrame:
         """Deal joined segments out evenly again, before their months are unfolded."""
@@ -158,8 +152,8 @@ class RevenueModel:
         the split of upsell and downsell.
         """
         stacked = stack_periods(unfold_months(self._in_context, self.settings), self.settings, period_types)
-        rows = apply_rules(stacked, STACKED, *_EVENT_RULES, movements.MOVEMENTS | {"eop_arr": "arr"})
-        return price_volume.with_split(rows) if self.settings.price_volume else rows
+        rows = apply_rules(stacked, STACKED, *_event_rules(self.settings), movements.MOVEMENTS | {"eop_arr": "arr"})
+        return price_volume.with_split(rows, self.settings) if self.settings.price_volume else rows
 
     def customer_contract(self) -> DataFrame:
         """Join, end and churn month per combination of customer levels."""
@@ -187,8 +181,8 @@ class RevenueModel:
 
         A segment with a null level or revenue type has no peers, so those sums are null.
         """
-        with_peers = self.spread(attach(self.segments, peer_series(self.segments), ["peer_id"], "left"))
-        months = self._side_by_side(with_peers, OPENING_VALUES | PEER_CHANGE)
+        segments = self.spread(with_peers(self.segments, peer_series(self.segments, self.settings), self.settings))
+        months = self._side_by_side(segments, OPENING_VALUES | peer_change(self.settings))
         peered = "has_levels AND revenue_type IS NOT NULL"
         compared = {
             **{f"arr_{p}": f"{p}_bop_arr" for p in PERIOD_TYPES},
@@ -253,7 +247,7 @@ class RevenueModel:
                 f"int({period}_pause = {pauses.WINBACK}) AS {period}_winback_helper",
                 *_flag_columns(movements.SALES_FLAGS, [period]),
             ]
-        return self._side_by_side(self._in_context, *_EVENT_RULES).selectExpr(
+        return self._side_by_side(self._in_context, *_event_rules(self.settings)).selectExpr(
             "revenue_key AS customer_product_revenue_events_key",
             *DIMENSION_KEYS,
             *self.mapping.group("customer"),
@@ -267,7 +261,7 @@ class RevenueModel:
         deltas = {
             f"{p}_{column}": f"{p}_{name}" for p in PERIOD_TYPES for name, column in movements.DELTA_COLUMNS.items()
         }
-        rows = self._side_by_side(self._in_context, *_EVENT_RULES, movements.MOVEMENTS).selectExpr(
+        rows = self._side_by_side(self._in_context, *_event_rules(self.settings), movements.MOVEMENTS).selectExpr(
             "revenue_key AS delta_revenue_key",
             "month_roll",
             *DIMENSION_KEYS,

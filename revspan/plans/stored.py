@@ -1,17 +1,19 @@
 """The model's tables as a build left them in a warehouse."""
 
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from revspan.functions.dates import month_id
 from revspan.functions.money import from_cents, to_cents
-from revspan.functions.text import identifier
+from revspan.functions.text import identifier, literal
 from revspan.operators import bridge, lifetime, price_volume
-from revspan.operators.core import DIMENSION_KEYS
-from revspan.operators.periods import period_length_by_type
-from revspan.operators.relational import aggregate, attach, union_all
-from revspan.operators.segments import grouping_ids, peer_series
+from revspan.operators.core import DIMENSION_KEYS, to_volume_steps
+from revspan.operators.peers import peer_series, with_peers
+from revspan.operators.periods import period_of_type
+from revspan.operators.relational import aggregate, union_all
+from revspan.operators.segments import grouping_ids
 from revspan.operators.series import sum_into_series
 from revspan.settings import ModelSettings
 from revspan.sources.folders import materialize
@@ -39,6 +41,8 @@ LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 
 # A table's control total is the sum of the first of these columns that it has.
 CONTROL_COLUMNS = ("mrr", "lm_delta_customer_new", "eop_arr", "kpi_value")
+# The table that lists a warehouse's SQL names, and remembers their prefix for later builds.
+PUBLISHED_VIEWS = ("catalog", "views")
 
 
 def model_table(warehouse: Warehouse, name: str) -> StoredTable:
@@ -48,10 +52,15 @@ def model_table(warehouse: Warehouse, name: str) -> StoredTable:
 
 def table_summary(warehouse: Warehouse) -> DataFrame:
     """Row count and control total of every model table, from one scan of what is stored."""
-    names = small_table(warehouse.spark, LAYER_OF.items(), "table_name STRING, layer STRING")
+    return summary_of(warehouse.spark, lambda name: model_table(warehouse, name).read())
+
+
+def summary_of(spark: SparkSession, read: Callable[[str], DataFrame]) -> DataFrame:
+    """Row count and control total of every model table, as ``read`` gives it by name."""
+    names = small_table(spark, LAYER_OF.items(), "table_name STRING, layer STRING")
     parts = []
     for name in LAYER_OF:
-        rows = model_table(warehouse, name).read()
+        rows = read(name)
         control = next((column for column in CONTROL_COLUMNS if column in rows.columns), "NULL")
         parts.append(rows.selectExpr(f"'{name}' AS table_name", f"{to_cents(control)} AS amount"))
     totals = aggregate(union_all(parts), ["table_name"], "count(*) AS rows", "sum(amount) AS amount")
@@ -60,19 +69,34 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def register_views(warehouse: Warehouse, prefix: str = "") -> list[str]:
-    """Make each layer a catalog schema and each model table, as stored now, a view in it. Returns their names."""
-    views = []
-    for layer, names in LAYERS.items():
-        schema = identifier(prefix + layer)
-        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-        for name in names:
-            folder = identifier(model_table(warehouse, name).single_folder())
-            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM parquet.{folder}")
-            views.append(f"{prefix}{layer}.{name}")
+def view_name(prefix: str, name: str) -> str:
+    """The qualified SQL name of a model table."""
+    return f"{identifier(prefix + LAYER_OF[name])}.{name}"
+
+
+def refresh_views(warehouse: Warehouse, names: Iterable[str]) -> list[str]:
+    """If the warehouse is published, point the views of these tables at what is stored now. Returns their names."""
+    prefix, views = warehouse.table(*PUBLISHED_VIEWS).notes().get("prefix"), []
+    for name in names:
+        if prefix is not None and (table := model_table(warehouse, name)).exists():
+            # A schema's own folder stays empty, so that dropping the schema cannot take the tables along.
+            home = literal(f"{warehouse.location}/catalog/{LAYER_OF[name]}")
+            schema, view = identifier(prefix + LAYER_OF[name]), view_name(prefix, name)
+            folder = identifier(table.single_folder())
+            warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {home}")
+            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{folder}")
+            views.append(view)
     return views
 
 
+def register_views(warehouse: Warehouse, prefix: str = "") -> list[str]:
+    """Make each layer a catalog schema and each model table a view in it, which every later build keeps current."""
+    names = ((name, view_name(prefix, name)) for name in LAYER_OF)
+    listed = small_table(warehouse.spark, names, "table_name STRING, sql_name STRING")
+    warehouse.table(*PUBLISHED_VIEWS).replace(listed, prefix=prefix)
+    return refresh_views(warehouse, LAYER_OF)
+
+
 class StoredAnalysis:
     """The reporting tables over a stored analysis layer, for rebuilding the reports alone."""
 
@@ -95,7 +119,11 @@ class StoredAnalysis:
         )
         segment = ["revenue_key", *DIMENSION_KEYS, "customer_level_1", "revenue_type", "peer_id"]
         amounts = months.selectExpr(
-            *segment, "month_id", f"12 * {to_cents('mrr')} AS run_rate", f"{to_cents('arr')} AS arr", "volume"
+            *segment,
+            "month_id",
+            f"12 * {to_cents('mrr')} AS run_rate",
+            f"{to_cents('arr')} AS arr",
+            f"{to_volume_steps('volume', self.settings)} AS volume",
         )
         folded = sum_into_series(amounts, segment, "run_rate", "arr", "volume")
         return materialize(folded.withColumnsRenamed({"first_month": "first_reported", "last_month": "last_reported"}))
@@ -110,8 +138,8 @@ class StoredAnalysis:
         movements = bridge.stored_movements(self._read("delta_revenue"), self._read("period_revenue"))
         if not self.settings.price_volume:
             return bridge.bridge_rows(movements)
-        peers = peer_series(self._segments, ["arr", "volume"])
-        segments = attach(self._segments.selectExpr("revenue_key", "peer_id"), peers, ["peer_id"])
-        rows = movements.join(segments, "revenue_key")
-        rows = rows.selectExpr("*", f"{period_length_by_type(self.settings)} AS period_length")
-        return bridge.bridge_rows(price_volume.with_split(rows), *price_volume.SPLIT_COLUMNS)
+        peers = peer_series(self._segments, self.settings, ["arr", "volume"])
+        spans = self._segments.selectExpr("revenue_key", "peer_id", "first_reported", "last_reported")
+        rows = movements.join(with_peers(spans, peers, self.settings), "revenue_key")
+        split = price_volume.with_split(rows.selectExpr("*", *period_of_type(self.settings)), self.settings)
+        return bridge.bridge_rows(split, *price_volume.SPLIT_COLUMNS)

@@ -15,7 +15,7 @@ from revspan.operators.bridge import waterfall
 from revspan.operators.core import core_rows, month_spine, usable_lines
 from revspan.plans.build import quarantine_unreadable
 from revspan.plans.model import billing_model
-from revspan.plans.stored import model_table
+from revspan.plans.stored import model_table, refresh_views
 from revspan.settings import DEFAULT_SETTINGS, ModelSettings
 from revspan.sources.inputs import read_billing_lines
 from revspan.sources.mapping import STANDARD_MAPPING
@@ -23,8 +23,10 @@ from revspan.sources.warehouse import Warehouse
 
 
 def _publish(rows: DataFrame, name: str, output: str | None, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    table = model_table(Warehouse(rows.sparkSession, output), name)
-    return table.replace(rows, mapping=STANDARD_MAPPING.entries, settings=asdict(settings)).read()
+    warehouse = Warehouse(rows.sparkSession, output)
+    table = model_table(warehouse, name).replace(rows, mapping=STANDARD_MAPPING.entries, settings=asdict(settings))
+    refresh_views(warehouse, [name])
+    return table.read()
 
 
 def _calendar(spark: SparkSession, data_dir: str) -> DataFrame:

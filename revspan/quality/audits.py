@@ -9,7 +9,7 @@ from revspan.functions.money import from_cents, published, to_cents
 from revspan.functions.text import ascii_lower, identifier, literal
 from revspan.operators.contracts import valued_customer_contracts
 from revspan.operators.core import core_rows, hashed_columns, map_lines, usable_lines
-from revspan.operators.relational import aggregate, attach, sums
+from revspan.operators.relational import aggregate, attach, attach_many, sums
 from revspan.operators.series import nonzero_months
 from revspan.plans.model import RevenueModel, billing_model
 from revspan.sources.folders import materialize
@@ -115,14 +115,14 @@ def text_profile(source: DataFrame) -> DataFrame:
 def reclassifications(core: DataFrame, mapping: ColumnMapping = STANDARD_MAPPING) -> DataFrame:
     """Contracts of one ``customer_level_1`` that churn in the very month in which another of its contracts joins."""
     levels = [name for name in mapping.customer_levels if name != "customer_level_1"]
-    contracts = materialize(valued_customer_contracts(core, mapping))
+    contracts = materialize(valued_customer_contracts(core, mapping).where("customer_level_1 IS NOT NULL"))
     profile = f"struct({', '.join(levels)})"
     old = contracts.selectExpr("customer_level_1", "customer_churn_month AS month", f"{profile} AS old", "end_arr")
     new = contracts.selectExpr("customer_level_1", "customer_join_month AS month", f"{profile} AS new", "join_arr")
     changed = "".join(
         f", IF(old.{name} <=> new.{name}, NULL, '{name.removeprefix('customer_level_')}')" for name in levels
     )
-    return old.join(new, ["customer_level_1", "month"]).selectExpr(
+    return attach_many(old, new, ["customer_level_1", "month"], salt_by="old").selectExpr(
         "customer_level_1",
         "month",
         f"concat_ws(','{changed}) AS changed_levels",

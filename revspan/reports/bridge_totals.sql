@@ -1,4 +1,2 @@
 WITH ${standard_model}
-SELECT *, (eop_arr - nrr - new_customer)::DECIMAL(18,2) AS unexplained,
-       grr::DOUBLE / nullif(bop_arr, 0) AS grr_rate, nrr::DOUBLE / nullif(bop_arr, 0) AS nrr_rate
-FROM (SELECT period_type, month_roll, count(*) AS segments, ${summed_bridge_amounts} FROM bridge GROUP BY ALL)
+${company_bridge}

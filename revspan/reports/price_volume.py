@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revspan.functions.dates import month_start
 from revspan.functions.money import from_cents, published, ratio
+from revspan.operators.core import from_volume_steps
+from revspan.operators.peers import peer_series
 from revspan.operators.periods import stack_periods
 from revspan.operators.price_volume import SPLIT_COLUMNS, with_effects
 from revspan.operators.relational import aggregate, sums
@@ -15,20 +17,19 @@ from revspan.settings import ModelSettings
 def peer_effects(model: RevenueModel) -> DataFrame:
     """The price and volume effects per customer levels, product levels, revenue type, month and period type."""
     names = [*model.mapping.levels, "revenue_type"]
-    amounts = model.months().selectExpr(
-        "peer_id", "month_id", "arr AS peer_arr", "volume AS peer_volume", "1 AS segments"
-    )
-    series = sum_into_series(amounts, ["peer_id"], "peer_arr", "peer_volume", "segments")
+    counted = model.months().selectExpr("peer_id", "month_id", "1 AS segments")
+    reported = sum_into_series(counted, ["peer_id"], "segments")
+    series = reported.join(peer_series(model.segments, model.settings, ["arr", "volume"]), "peer_id")
     peers = series.join(model.segments.selectExpr("peer_id", *names).distinct(), "peer_id")
     months = nonzero_months(model.spread(peers, "peer_id"), "segments")
-    return with_effects(stack_periods(months, model.settings)).selectExpr(
+    return with_effects(stack_periods(months, model.settings), model.settings).selectExpr(
         *names,
         f"{month_start('month_id')} AS month_roll",
         "period_type",
         f"{from_cents('peer_arr')} AS arr",
         *published("prior_arr"),
-        "peer_volume AS volume",
-        "prior_volume",
+        f"{from_volume_steps('peer_volume', model.settings)} AS volume",
+        f"{from_volume_steps('prior_volume', model.settings)} AS prior_volume",
         f"{from_cents('peer_arr - prior_arr')} AS sum_arr_delta",
         "price_effect / 100 AS abs_price_delta",
         "volume_effect / 100 AS abs_volume_delta",

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 # Every segment is reported for this many months after its last billed month, so
 # that its loss still shows in the longest comparison period.
 TAIL_MONTHS = 12
+# No two dates lie this many months apart, so any longer lag gives the same result.
+ENDLESS_LAG = 10**9
 
 
 @dataclass(frozen=True)
@@ -16,10 +18,12 @@ class ModelSettings:
         monthly_lag: Length in months of the ``lm`` period.
         quarterly_lag: Length in months of the ``l3m`` period.
         yearly_lag: Length in months of the ``ltm`` period.
-        volume_column: Source column with a line's whole units, such as seats.
-            Without it every line has volume 1.
+        volume_column: Source column with a line's units, such as seats, which are kept
+            to four decimals. Without it volume is the number of lines.
         direct_mrr: Take revenue of every type as MRR. Types that do not recur are
             then annualised by their trailing twelve months instead of times twelve.
+        mrr_column: Source column with a line's MRR, where that is not its revenue.
+            It counts for every type, as under ``direct_mrr``.
         fill_blanks: Read null dimensions as empty text. A null level matches no
             contract, so without this such segments stay out of the bridge.
         key_separator: Text put between the values of a hash key. The default, none,
@@ -34,15 +38,37 @@ class ModelSettings:
     yearly_lag: int = 12
     volume_column: str | None = None
     direct_mrr: bool = False
+    mrr_column: str | None = None
     fill_blanks: bool = False
     key_separator: str = ""
     price_volume: bool = False
 
     def __post_init__(self) -> None:
-        for name in ("fiscal_start_month", "monthly_lag", "quarterly_lag", "yearly_lag"):
-            value = getattr(self, name)
-            if type(value) is not int or not 1 <= value <= 12:
-                raise ValueError(f"{name} must be a whole number from 1 to 12, not {value!r}")
+        if type(self.fiscal_start_month) is not int or not 1 <= self.fiscal_start_month <= 12:
+            raise ValueError(f"fiscal_start_month must be a whole number from 1 to 12, not {self.fiscal_start_month!r}")
+        for name in ("monthly_lag", "quarterly_lag", "yearly_lag"):
+            if type(value := getattr(self, name)) is not int or value < 1:
+                raise ValueError(f"{name} must be a positive whole number of months, not {value!r}")
+
+    @property
+    def lags(self) -> list[int]:
+        """The lengths of the three periods that have a fixed one."""
+        return [min(lag, ENDLESS_LAG) for lag in (self.monthly_lag, self.quarterly_lag, self.yearly_lag)]
+
+    @property
+    def longest_period(self) -> int:
+        """The most months that any period looks back; the fiscal year to date reaches twelve."""
+        return max(12, *self.lags)
+
+    @property
+    def supplies_mrr(self) -> bool:
+        """Whether every revenue type has MRR."""
+        return self.direct_mrr or self.mrr_column is not None
+
+    @property
+    def looks_past_tail(self) -> bool:
+        """Whether a period can reach back to ARR of a segment that is no longer reported."""
+        return self.supplies_mrr or self.longest_period > TAIL_MONTHS
 
 
 DEFAULT_SETTINGS = ModelSettings()

@@ -1,6 +1,6 @@
 """Small files and scratch space on the file system that the whole cluster shares."""
 
-import tempfile
+import re
 from contextlib import closing
 from uuid import uuid4
 
@@ -18,15 +18,20 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
+        return self._files.exists(self._child(name))
+
+    def names(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern, as sorted paths relative to this folder."""
+        paths = (match.getPath().toString().split("/") for match in self._files.globStatus(self._child(pattern)) or ())
+        return sorted("/".join(path[-pattern.count("/") - 1 :]) for path in paths)
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name among the entries that match a glob pattern."""
         matches = self._files.globStatus(self._child(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def size(self, name: str) -> int:
-        """Bytes in an entry and everything beneath it."""
-        return self._files.getContentSummary(self._child(name)).getLength()
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._files.open(self._child(name))) as stream:
@@ -43,28 +48,36 @@ class Folder:
 
     def change_suffix(self, old: str, new: str) -> None:
         """Give the files that end in one suffix another."""
-        for match in self._files.globStatus(self._child(f"*{old}")):
-            name = match.getPath().getName()
-            if not self._files.rename(match.getPath(), self._child(name.removesuffix(old) + new)):
+        for name in self.names(f"*{old}"):
+            if not self._files.rename(self._child(name), self._child(name.removesuffix(old) + new)):
                 raise OSError(f"{self.path}/{name} could not be renamed")
 
     def new_temporary(self) -> str:
         """Make a fresh subfolder that goes away when this Spark application exits."""
         name = f"revspan-{uuid4().hex}"
-        self._files.mkdirs(self._child(name))
+        if not self._files.mkdirs(self._child(name)):
+            raise PermissionError(f"cannot make a folder in {self.path}")
         self._files.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
 
+def _single_machine_folder(spark: SparkSession) -> str:
+    """A folder in the session's warehouse, or in Hadoop's scratch space if the warehouse is read-only."""
+    try:
+        return Folder(spark, spark.conf.get("spark.sql.warehouse.dir")).new_temporary()
+    except PermissionError:
+        return Folder(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")).new_temporary()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="revspan-")
+        folder = _single_machine_folder(spark)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder

@@ -4,21 +4,34 @@ Spark writes each change into a new folder, and the version file is created only
 that write succeeds. A stopped job therefore leaves the old table or the new one, never
 a mix, and a job may read a table while it replaces it. Nothing is overwritten or
 deleted. Each table takes one writer at a time.
+
+A table that takes changes is partitioned. A lookup reads, and a change rewrites, only the
+partitions of the keys concerned, and reading is always a plain scan.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from revspan.operators.relational import attach
-from revspan.sources.folders import Folder, scratch_folder
+from revspan.operators.relational import attach, key_set
+from revspan.sources.folders import Folder, materialize, scratch_folder
+
+# A partition that appends have spread over this many folders is merged into one with the next append.
+MAX_FOLDERS = 8
+
+
+def by_hash(column: str) -> str:
+    """Partitioning into buckets of a key, as many as the session has shuffle partitions when the table is created."""
+    return f"pmod(xxhash64({column}), {{buckets}})"
 
-# Upserts are folded together once a reader would have to open more than this many.
-MAX_PATCHES = 8
+
+def by_id_range(column: str) -> str:
+    """Partitioning that deals runs of about a million ids to the buckets in turn, so that recent ids share a few."""
+    return f"pmod(shiftright({column}, 20), {{buckets}})"
 
 
 class MissingTableError(LookupError):
@@ -29,19 +42,38 @@ class MissingTableError(LookupError):
 class _Version:
     number: int = 0
     schema: dict = field(default_factory=dict)
-    parts: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    keys: list[str] = field(default_factory=list)
+    partition_by: str | None = None
+    # The folders of each partition. A table without partitioning has the one partition "0".
+    folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
+    def names(self, partitions: Collection[str]) -> list[str]:
+        return [name for partition in partitions for name in self.folders.get(partition, [])]
+
+    def partitions_of(self, keys: DataFrame) -> set[str]:
+        return {str(partition) for (partition,) in keys.selectExpr(self.partition_by or "0").distinct().collect()}
+
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromJson(self.schema).toNullable())
+
+
+def _version_file(number: int) -> str:
+    return f"version-{number:010d}.json"
+
 
 class StoredTable:
-    """One table. Keyword arguments of a write are *notes*, committed together with its rows."""
+    """One table. Keyword arguments of a write are *notes*, committed together with its rows.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    ``partition_by`` is a whole-number expression over the table's keys. It takes effect when the
+    table is created or replaced; until then the table keeps the one that it was written with.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.spark = spark
         self.path = path
+        self._partition_by = partition_by
         self._folder = Folder(spark, path)
+        self._last_seen = 0
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -51,98 +83,117 @@ class StoredTable:
         """What the completed writes recorded, such as the batches that the table holds."""
         return self._current().notes
 
+    def columns(self) -> list[str]:
+        """The names of the columns, without listing any data."""
+        return StructType.fromJson(self._written().schema).names
+
     def current_folders(self) -> list[str]:
-        """The data folders in use. Others are left by earlier or stopped writes and can be expired."""
+        """The data folders in use."""
         version = self._current()
-        return [f"{self.path}/{name}" for name in version.parts + version.patches]
+        return [f"{self.path}/{name}" for name in version.names(version.folders)]
+
+    def expired_paths(self, keep: int = 2) -> list[str]:
+        """What earlier or stopped writes left and the latest ``keep`` versions do not need. Ask while no job writes."""
+        if keep < 2:
+            raise ValueError("keep two versions at least, since a stopped job goes back to the one before the last")
+        files = self._folder.names("version-*.json")
+        needed = {name for version in map(self._load, files[-keep:]) for name in version.names(version.folders)}
+        needed |= {name.partition("/")[0] for name in needed}
+        partitions = [name for name in self._folder.names("data-*/_part=*") if name.partition("/")[0] in needed]
+        unused = [name for name in self._folder.names("data-*") + partitions if name not in needed]
+        return [f"{self.path}/{name}" for name in files[:-keep] + unused]
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned DataFrame."""
-        version = self._current()
-        if not version.number:
-            raise MissingTableError(f"no complete table at {self.path}")
-        return self._rows(version)
+        version = self._written()
+        return self._scan(version, version.folders)
+
+    def lookup(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows whose keys occur in ``wanted``, read from their partitions alone; null keys match."""
+        version, found = self._written(), key_set(wanted, keys)
+        return attach(self._scan(version, version.partitions_of(found)), found, keys, "semi")
 
     def replace(self, rows: DataFrame, **notes) -> "StoredTable":
         """Make these rows and notes the whole table."""
-        self._commit(_Version(self._current().number, rows.schema.jsonValue(), [self._write(rows)]), notes)
-        return self
+        buckets = self.spark.conf.get("spark.sql.shuffle.partitions")
+        partition_by = self._partition_by and f"nvl({self._partition_by.format(buckets=buckets)}, 0)"
+        return self._rewrite(_Version(self._current().number, rows.schema.jsonValue(), partition_by), (), rows, notes)
 
     def append(self, rows: DataFrame, **notes) -> "StoredTable":
-        """Add rows to a table that takes no upserts."""
+        """Add rows."""
         version = self._current()
         if not version.number:
             return self.replace(rows, **notes)
-        if version.patches:
-            raise ValueError(f"{self.path} takes upserts on {version.keys}, not appends")
-        part = self._write(rows.to(StructType.fromJson(version.schema).toNullable()))
-        self._commit(replace(version, parts=[*version.parts, part]), notes)
-        return self
+        piled = {partition for partition, names in version.folders.items() if len(names) >= MAX_FOLDERS}
+        return self._rewrite(version, piled, self._scan(version, piled).union(version.conformed(rows)), notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None, **notes) -> "StoredTable":
-        """Replace all stored rows of the keys in ``rows`` or ``removed`` by ``rows``; null keys match.
-
-        Only the changed rows are written, as a patch that readers lay over the table.
-        """
+        """Replace all stored rows of the keys in ``rows`` or ``removed`` by ``rows``; null keys match."""
         version = self._current()
         if not version.number:
             return self.replace(rows, **notes)
-        if version.patches and version.keys != list(keys):
-            raise ValueError(f"{self.path} takes upserts on {version.keys}, not on {list(keys)}")
-        patch = rows.to(StructType.fromJson(version.schema).toNullable()).selectExpr("*", "false AS _removed")
-        if removed is not None:
-            patch = patch.unionByName(removed.selectExpr(*keys, "true AS _removed"), allowMissingColumns=True)
-        name = self._write(patch.selectExpr("*", f"{version.number}L AS _version"))
-        self._commit(self._folded(replace(version, keys=list(keys), patches=[*version.patches, name])), notes)
-        return self
+        rows = materialize(version.conformed(rows))
+        changed = key_set(rows if removed is None else rows.selectExpr(*keys).union(removed.selectExpr(*keys)), keys)
+        touched = version.partitions_of(changed)
+        unchanged = attach(self._scan(version, touched), changed, keys, "anti")
+        return self._rewrite(version, touched, unchanged.union(rows), notes)
+
+    def undo(self) -> None:
+        """Go back to the rows and notes before the last write."""
+        number = self._current().number
+        self._commit(replace(self._load(_version_file(number - 1)), number=number), {})
 
     def single_folder(self) -> str:
-        """One plain Parquet folder with the whole table, for other tools; appends and upserts are merged first."""
+        """One plain Parquet folder with the whole table, for other tools; several are merged first."""
         if len(self.current_folders()) != 1:
-            self.replace(self.read(), **self.notes())
+            StoredTable(self.spark, self.path).replace(self.read(), **self.notes())
         return self.current_folders()[0]
 
-    def _folded(self, version: _Version) -> _Version:
-        """Merge piled-up patches, rewriting the table itself only once they reach half its size."""
-        if len(version.patches) <= MAX_PATCHES:
-            return version
-        if 2 * sum(map(self._folder.size, version.patches)) < sum(map(self._folder.size, version.parts)):
-            return replace(version, patches=[self._write(self._latest_patches(version))])
-        return replace(version, parts=[self._write(self._rows(version))], patches=[])
-
-    def _rows(self, version: _Version) -> DataFrame:
-        rows = self._scan(version.parts, StructType.fromJson(version.schema))
-        if not version.patches:
-            return rows
-        untouched = attach(rows, self._patches(version).selectExpr(*version.keys), version.keys, "anti")
-        return untouched.unionByName(self._latest_patches(version).where("NOT _removed").drop("_removed", "_version"))
-
-    def _patches(self, version: _Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema).add("_removed", "boolean").add("_version", "long")
-        return self._scan(version.patches, schema)
-
-    def _latest_patches(self, version: _Version) -> DataFrame:
-        patches = self._patches(version)
-        if len(version.patches) == 1:
-            return patches
-        age = f"rank() OVER (PARTITION BY {', '.join(version.keys)} ORDER BY _version DESC) AS _age"
-        return patches.selectExpr("*", age).where("_age = 1").drop("_age")
-
-    def _scan(self, names: list[str], schema: StructType) -> DataFrame:
+    def _scan(self, version: _Version, partitions: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema).toNullable()
+        if not (names := version.names(partitions)):
+            return self.spark.range(0).drop("id").to(schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
 
-    def _write(self, rows: DataFrame) -> str:
+    def _rewrite(self, version: _Version, replaced: Collection[str], rows: DataFrame, notes: dict) -> "StoredTable":
+        """Commit the version without the ``replaced`` partitions and with these rows added."""
+        folders = {partition: names for partition, names in version.folders.items() if partition not in replaced}
+        for partition, name in self._write(rows, version.partition_by).items():
+            folders[partition] = [*folders.get(partition, []), name]
+        self._commit(replace(version, folders=folders), notes)
+        return self
+
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> dict[str, str]:
         name = f"data-{uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{name}")
-        return name
+        if not partition_by:
+            rows.write.parquet(f"{self.path}/{name}")
+            return {"0": name}
+        # Rebalancing gathers each partition's rows into few files, and splits those of a very large key.
+        dealt = rows.selectExpr("*", f"{partition_by} AS _part").hint("rebalance", "_part")
+        dealt.write.parquet(f"{self.path}/{name}", partitionBy="_part")
+        return {part.rpartition("=")[2]: part for part in self._folder.names(f"{name}/_part=*")}
+
+    def _load(self, name: str) -> _Version:
+        return _Version(**json.loads(self._folder.read_text(name)))
 
     def _current(self) -> _Version:
-        name = self._folder.last_name("version-*.json")
-        return _Version(**json.loads(self._folder.read_text(name))) if name else _Version()
+        """The latest version. The folder is listed only if the version last seen is no longer that."""
+        name = _version_file(self._last_seen)
+        if not self._folder.has(name) or self._folder.has(_version_file(self._last_seen + 1)):
+            name = self._folder.last_name("version-*.json")
+        version = self._load(name) if name else _Version()
+        self._last_seen = version.number
+        return version
+
+    def _written(self) -> _Version:
+        if not (version := self._current()).number:
+            raise MissingTableError(f"no complete table at {self.path}")
+        return version
 
     def _commit(self, version: _Version, notes: dict) -> None:
         version = replace(version, number=version.number + 1, notes=version.notes | notes)
-        self._folder.create_text(f"version-{version.number:010d}.json", json.dumps(asdict(version)))
+        self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._last_seen = version.number
 
 
 class Warehouse:
@@ -152,6 +203,13 @@ class Warehouse:
         self.spark = spark
         self.location = str(location).rstrip("/") if location else scratch_folder(spark)
 
-    def table(self, layer: str, name: str) -> StoredTable:
+    def table(self, layer: str, name: str, partition_by: str | None = None) -> StoredTable:
         """The table of that name, whether or not it has been written yet."""
-        return StoredTable(self.spark, f"{self.location}/{layer}/{name}")
+        return StoredTable(self.spark, f"{self.location}/{layer}/{name}", partition_by)
+
+    def expired_paths(self, keep: int = 2) -> list[str]:
+        """The ``expired_paths`` of all tables, those in subfolders of a layer included."""
+        folder = Folder(self.spark, self.location)
+        files = folder.names("*/*/version-*.json") + folder.names("*/*/*/version-*.json")
+        tables = (self.table(*name.rsplit("/", 1)) for name in sorted({file.rpartition("/")[0] for file in files}))
+        return [path for table in tables for path in table.expired_paths(keep)]

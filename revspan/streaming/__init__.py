@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as billing data arrives.
 
 Billing lines are posted up to many months late and must all count, so no job has a
-watermark. Each ``follow_*`` function starts a query; each ``stream_*`` job runs one over
+watermark. Nor does any keep state: a batch is added to the partitions of the stored tables
+that it touches. Each ``follow_*`` function starts a query; each ``stream_*`` job runs one over
 all files present and returns the resulting table. Run again on the same output, a job
 picks up only new files.
 """

@@ -49,14 +49,14 @@ def follow_corrections(
     line that it changes. The totals are committed before the versions, so a batch that
     is delivered again finds either the same difference or its totals already written.
     """
-    versions = billing_table(warehouse.table("live", "corrected_arr_lines"), source, _ARR_FIELDS)
+    versions = billing_table(warehouse, "live", "corrected_arr_lines", source, _ARR_FIELDS)
     totals = warehouse.table(*CORRECTED_ARR)
     if not totals.exists():
         totals.replace(_totals(_contributions(versions.read(), original=1, corrected=1)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         quarantine_unknown_ops(warehouse, batch)
-        fresh, superseded = new_versions(versions.read(), batch)
+        fresh, superseded = new_versions(versions, batch)
         if not holds_batch(totals, batch_id):
             moves = _contributions(fresh, original=0, corrected=1), _contributions(superseded, original=0, corrected=-1)
             totals.replace(_totals(totals.read(), *moves), batch_id=batch_id)

@@ -1,76 +1,54 @@
 """Streams that restate whole customers, since one late line or credit note can rewrite a history.
 
-Each keeps its own running core table. After a batch has updated that, the customers
-with changed rows are recomputed from it, and their stored rows are replaced.
+Each adds a batch's sums to a core table of its own. The customers in the batch are then
+looked up there and recomputed, and their stored rows are replaced.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from revspan.functions.billing import is_recurring
-from revspan.incremental.bridge_refresh import affected_model
-from revspan.incremental.core_load import CORE_ROW_KEY
+from revspan.incremental.revenue_store import BY_CUSTOMER, CUSTOMER, RevenueStore
 from revspan.operators.bridge import bridge_by
 from revspan.operators.contracts import valued_customer_contracts
-from revspan.operators.core import core_rows
-from revspan.operators.relational import attach, key_set
+from revspan.operators.core import core_of_years, core_rows, year_totals
 from revspan.plans.model import RevenueModel
+from revspan.sources.folders import materialize
 from revspan.sources.mapping import STANDARD_MAPPING
 from revspan.sources.warehouse import Warehouse
-from revspan.streaming.runner import holds_batch, read_stream, start, upsert_batch
-
-LIVE_CONTRACTS = ("live", "customer_contract")
-LIVE_BRIDGE = ("live", "customer_bridge")
-
-# From the core table and its changed rows (None if all are new) to the customers to clear and their new rows.
-type Restate = Callable[[DataFrame, DataFrame | None], tuple[DataFrame | None, DataFrame]]
-
-
-def _follow(
-    lines: DataFrame,
-    warehouse: Warehouse,
-    target: tuple[str, str],
-    customer: Sequence[str],
-    restate: Restate,
-    every: str | None,
-) -> StreamingQuery:
-    layer, name = target
-    core, table = warehouse.table(layer, f"{name}_core"), warehouse.table(layer, name)
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        upsert_batch(core, CORE_ROW_KEY, changed.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
-        if not holds_batch(table, batch_id):
-            current = core.read()
-            cleared, rows = restate(current, current.where(f"batch_id = {batch_id}") if table.exists() else None)
-            table.upsert(rows, customer, removed=cleared, batch_id=batch_id)
-
-    return start(core_rows(lines), write_batch, warehouse, name, every)
+from revspan.streaming.runner import holds_batch, read_stream, start
 
-
-def _restate_contracts(core: DataFrame, changed: DataFrame | None) -> tuple[DataFrame | None, DataFrame]:
-    customers = None
-    if changed is not None:
-        customers = key_set(changed, STANDARD_MAPPING.customer_levels)
-        core = attach(core, customers, STANDARD_MAPPING.customer_levels, "semi")
-    return customers, valued_customer_contracts(core, STANDARD_MAPPING).drop("join_arr")
-
-
-def _restate_bridge(core: DataFrame, changed: DataFrame | None) -> tuple[DataFrame | None, DataFrame]:
-    customers, model = (None, RevenueModel.from_revenue(core)) if changed is None else affected_model(core, changed)
-    return customers, bridge_by(model.movements(["lm"]), "customer_level_1").drop("period_type")
+LIVE_CONTRACTS = ("live", "customer_contract", BY_CUSTOMER)
+LIVE_BRIDGE = ("live", "customer_bridge", BY_CUSTOMER)
 
 
 def follow_contracts(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each customer's join, end and churn month current; one whose revenue is all credited disappears."""
-    recurring = lines.where(is_recurring("is_recurring"))
-    return _follow(recurring, warehouse, LIVE_CONTRACTS, STANDARD_MAPPING.customer_levels, _restate_contracts, every)
+    sums, table = warehouse.table("live", "customer_contract_core", BY_CUSTOMER), warehouse.table(*LIVE_CONTRACTS)
+    levels = STANDARD_MAPPING.customer_levels
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        added = materialize(core_rows(batch))
+        if not holds_batch(sums, batch_id):
+            sums.append(added, batch_id=batch_id)
+        core = core_of_years(year_totals(sums.lookup(added, levels))) if table.exists() else added
+        table.upsert(valued_customer_contracts(core, STANDARD_MAPPING).drop("join_arr"), levels, removed=added)
+
+    return start(lines.where(is_recurring("is_recurring")), write_batch, warehouse, "customer_contract", every)
 
 
 def follow_bridge(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each customer's month-on-month bridge current, earlier months included."""
-    return _follow(lines, warehouse, LIVE_BRIDGE, ["customer_level_1"], _restate_bridge, every)
+    store, table = RevenueStore(warehouse, "live", "customer_bridge"), warehouse.table(*LIVE_BRIDGE)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        added = materialize(core_rows(batch))
+        if not holds_batch(store.sums, batch_id):
+            store.add(added, batch_id=batch_id)
+        customers, model = store.affected_model(added) if table.exists() else (None, RevenueModel.from_revenue(added))
+        table.upsert(bridge_by(model.movements(["lm"]), *CUSTOMER).drop("period_type"), CUSTOMER, removed=customers)
+
+    return start(lines, write_batch, warehouse, "customer_bridge", every)
 
 
 def stream_customer_contract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

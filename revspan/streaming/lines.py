@@ -1,84 +1,83 @@
 """Streams that land, sum and monitor billing lines."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from revspan.functions.billing import line_status, recurring_mrr
-from revspan.functions.dates import month_diff, parse_month, utc_date
+from revspan.functions.dates import month_diff, month_id, parse_month, utc_date
 from revspan.functions.money import MONEY, as_money, from_cents, to_cents
 from revspan.operators.core import DIMENSION_KEYS, key_columns, usable_lines
 from revspan.operators.relational import aggregate, key_set, sums
 from revspan.sources.folders import materialize
-from revspan.sources.warehouse import StoredTable, Warehouse
-from revspan.streaming.runner import read_stream, start, upsert_batch
+from revspan.sources.warehouse import StoredTable, Warehouse, by_id_range
+from revspan.streaming.runner import add_batch, read_stream, start
+
+CLEAN_LINES = ("live", "billing_lines", by_id_range("line_id"))
+REJECTED_LINES = ("quarantine", "streamed_billing_lines", by_id_range("line_id"))
+LIVE_FACTS = ("live", "fact_revenue", month_id("month"))
+DAILY_POSTINGS = ("live", "daily_postings", "year(posted_day)")
 
-CLEAN_LINES = ("live", "billing_lines")
-REJECTED_LINES = ("quarantine", "streamed_billing_lines")
-LIVE_FACTS = ("live", "fact_revenue")
-DAILY_POSTINGS = ("live", "daily_postings")
+_FACT_KEY = ("revenue_key", *DIMENSION_KEYS, "month")
+_POSTING_KEY = ("posted_day", "entity_id")
 
 
 def _append_unseen(table: StoredTable, lines: DataFrame) -> None:
-    """Append those of the distinct lines that the table does not hold yet.
+    """Append those of the distinct lines whose ids the table does not hold yet.
 
-    Copies of a line share its ``posted_at``. So only lines posted no later than the table's
-    latest can be copies, and only their ids are looked up; a feed that is in order needs no
-    lookup at all. A batch that is delivered again consists of copies and adds nothing.
+    A batch that is delivered again consists of copies and adds nothing.
     """
-    earliest, latest = aggregate(lines, [], "unix_micros(min(posted_at))", "unix_micros(max(posted_at))").first()
-    if latest is None and table.exists():
-        return
-    landed_through = table.notes().get("posted_through")
-    if landed_through is not None and earliest <= landed_through:
-        suspects = key_set(lines.where(f"posted_at <= timestamp_micros({landed_through})"), ["line_id"])
-        landed = table.read().where(f"posted_at >= timestamp_micros({earliest})").join(suspects, "line_id", "semi")
-        lines, latest = lines.join(key_set(landed, ["line_id"]), "line_id", "anti"), max(latest, landed_through)
-    table.append(lines, posted_through=latest)
+    if table.exists():
+        lines = lines.join(key_set(table.lookup(lines, ["line_id"]), ["line_id"]), "line_id", "anti")
+    table.append(lines)
 
 
 def follow_ingest(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each line, once however late its copies come, to the clean table or to quarantine.
 
-    The tables themselves are the memory of what has landed, so the query keeps no state.
+    The tables themselves are the memory of what has landed.
     """
     mrr = f"{as_money(recurring_mrr('revenue', 'is_recurring'))} AS mrr"
+    clean, rejected = warehouse.table(*CLEAN_LINES), warehouse.table(*REJECTED_LINES)
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
         dated = batch.distinct().selectExpr("*", f"{parse_month('month')} AS billed_month")
         judged = materialize(dated.selectExpr("*", f"{line_status('revenue', 'billed_month')} AS reason"))
-        _append_unseen(warehouse.table(*CLEAN_LINES), judged.where("reason = 'ok'").drop("reason").selectExpr("*", mrr))
-        _append_unseen(warehouse.table(*REJECTED_LINES), judged.where("reason != 'ok'"))
+        _append_unseen(clean, judged.where("reason = 'ok'").drop("reason").selectExpr("*", mrr))
+        _append_unseen(rejected, judged.where("reason != 'ok'"))
 
     return start(lines, write_batch, warehouse, "billing_ingest", every)
 
 
-def follow_facts(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep revenue, MRR and volume per four keys and month current."""
-    keys = ["revenue_key", *DIMENSION_KEYS, "month"]
-    facts = aggregate(
+def _facts(lines: DataFrame) -> DataFrame:
+    return aggregate(
         usable_lines(lines, keep=("posted_at",)).selectExpr("*", *key_columns()),
-        keys,
+        _FACT_KEY,
         *(f"{from_cents(f'sum({to_cents(name)})')} AS {name}" for name in ("revenue", "mrr")),
         *sums("volume"),
         "max(posted_at) AS last_posted_at",
     )
-    return start(facts, partial(upsert_batch, warehouse.table(*LIVE_FACTS), keys), warehouse, "fact_revenue", every)
 
 
-def follow_postings(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep each billing company's counts per UTC posting day current. Late means two or more months after."""
-    keys = ["posted_day", "entity_id"]
+def follow_facts(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep revenue, MRR and volume per four keys and month current."""
+    table = warehouse.table(*LIVE_FACTS)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        add_batch(table, _FACT_KEY, _facts(batch), batch_id, last_posted_at="max")
+
+    return start(lines, write_batch, warehouse, "fact_revenue", every)
+
+
+def _daily_postings(lines: DataFrame) -> DataFrame:
     posted = lines.selectExpr(
         f"{utc_date('posted_at')} AS posted_day",
         "entity_id",
         f"{parse_month('month')} AS month",
         f"nvl({to_cents('revenue')}, 0) AS cents",
     ).selectExpr("*", f"{month_diff('month', 'posted_day')} >= 2 AS late")
-    days = aggregate(
+    return aggregate(
         posted,
-        keys,
+        _POSTING_KEY,
         "count(*) AS lines",
         "count_if(cents < 0) AS credit_lines",
         f"count_if({line_status('cents', 'month')} != 'ok') AS unusable_lines",
@@ -86,7 +85,16 @@ def follow_postings(lines: DataFrame, warehouse: Warehouse, every: str | None =
         f"{from_cents('sum(cents)')} AS revenue",
         f"{from_cents('sum(IF(late, cents, 0))')} AS late_revenue",
     )
-    return start(days, partial(upsert_batch, warehouse.table(*DAILY_POSTINGS), keys), warehouse, "postings", every)
+
+
+def follow_postings(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep each billing company's counts per UTC posting day current. Late means two or more months after."""
+    table = warehouse.table(*DAILY_POSTINGS)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        add_batch(table, _POSTING_KEY, _daily_postings(batch), batch_id)
+
+    return start(lines, write_batch, warehouse, "postings", every)
 
 
 def stream_billing_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,11 +1,12 @@
 """Starting file streams and writing each of their batches exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from revspan.operators.relational import aggregate
+from revspan.sources.folders import materialize
 from revspan.sources.inputs import BILLING_CHANGES_SCHEMA, BILLING_LINES_SCHEMA, input_path
 from revspan.sources.warehouse import StoredTable, Warehouse
 
@@ -13,8 +14,6 @@ STREAM_SCHEMAS = {"billing_lines": BILLING_LINES_SCHEMA, "billing_changes": BILL
 # A backlog is worked off in batches of this many files, so that a restart repeats little.
 FILES_PER_BATCH = 10_000
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """An input table as a stream of its files, with its declared schema."""
@@ -23,40 +22,18 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch:
     return spark.readStream.schema(STREAM_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in, while a query starts, the state settings that the session leaves open.
-
-    State grows with history, so it is kept off the heap in RocksDB. Every shuffle
-    partition gets a store of its own, and a single machine needs no more than it has cores.
-    """
-    defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
-    if spark.sparkContext.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in left_open:
-            spark.conf.unset(name)
-
-
 def start(
     stream: DataFrame, write_batch: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str, every: str | None
 ) -> StreamingQuery:
-    """Hand each batch's new and changed rows to ``write_batch``.
+    """Hand each batch of rows to ``write_batch``.
 
     The query polls at the interval ``every``, such as '5 minutes', or without one stops
     when it has caught up. Its checkpoint lies in the warehouse, beside the tables that it
     describes.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    writer = writer.option("checkpointLocation", f"{warehouse.location}/checkpoints/{name}")
-    with _state_defaults(stream.sparkSession):
-        return writer.start()
+    writer = stream.writeStream.foreachBatch(write_batch).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{warehouse.location}/checkpoints/{name}").start()
 
 
 def holds_batch(table: StoredTable, batch_id: int) -> bool:
@@ -64,9 +41,15 @@ def holds_batch(table: StoredTable, batch_id: int) -> bool:
     return table.notes().get("batch_id", -1) >= batch_id
 
 
-def upsert_batch(table: StoredTable, keys: Sequence[str], rows: DataFrame, batch_id: int) -> None:
-    """Upsert a batch unless the table has it. The batch is computed either way, to advance the query's state."""
+def add_batch(table: StoredTable, keys: Sequence[str], totals: DataFrame, batch_id: int, **combine: str) -> None:
+    """Add a batch's totals to the stored ones of the same keys, unless the table has the batch.
+
+    Columns are summed, except those for which ``combine`` names another aggregate function.
+    """
     if holds_batch(table, batch_id):
-        rows.write.format("noop").mode("append").save()
-    else:
-        table.upsert(rows, keys, batch_id=batch_id)
+        return
+    if table.exists():
+        totals = materialize(totals)
+        measures = (f"{combine.get(name, 'sum')}({name}) AS {name}" for name in totals.columns if name not in keys)
+        totals = aggregate(totals.unionByName(table.lookup(totals, keys)), keys, *measures)
+    table.upsert(totals, keys, batch_id=batch_id)

@@ -20,6 +20,24 @@ CONTRACT_FAULT = """CASE
     WHEN end_date IS NULL THEN 'missing_end_date'
     WHEN contract_value IS NULL THEN 'missing_value'
     WHEN end_date < start_date THEN 'ends_before_start' END"""
+# The cents that a term bills with its instalment of that number.
+INSTALMENT = "cents div term_months + IF(instalment_no = term_months, cents % term_months, 0)"
+
+
+def valid_terms(subscriptions: DataFrame) -> DataFrame:
+    """The contracts that can be billed, with their value in ``cents`` and their instalments as ``term_months``."""
+    span = month_diff("start_date", "end_date")
+    return subscriptions.where(f"{CONTRACT_FAULT} IS NULL").selectExpr(
+        "*",
+        f"{span} + IF(add_months(start_date, {span}) <= end_date, 1, 0) AS term_months",
+        f"{to_cents('contract_value')} AS cents",
+    )
+
+
+def quarantine_invalid(subscriptions: DataFrame, warehouse: Warehouse) -> None:
+    """Store the other contracts with their ``reason``."""
+    invalid = subscriptions.selectExpr("*", f"{CONTRACT_FAULT} AS reason").where("reason IS NOT NULL")
+    warehouse.table("quarantine", "subscriptions").replace(invalid)
 
 
 def billing_schedule(subscriptions: DataFrame) -> DataFrame:
@@ -28,21 +46,14 @@ def billing_schedule(subscriptions: DataFrame) -> DataFrame:
     A contract bills on its start date's day of each month. Instalments are equal whole
     cents and the last takes the remainder, so they sum exactly to the contract's value.
     """
-    span = month_diff("start_date", "end_date")
-    terms = subscriptions.where(f"{CONTRACT_FAULT} IS NULL").selectExpr(
-        "*",
-        f"{span} + IF(add_months(start_date, {span}) <= end_date, 1, 0) AS term_months",
-        f"{to_cents('contract_value')} AS cents",
-    )
-    instalment = "cents div term_months + IF(instalment_no = term_months, cents % term_months, 0)"
-    return terms.selectExpr("*", "explode(sequence(1, term_months)) AS instalment_no").selectExpr(
+    return valid_terms(subscriptions).selectExpr("*", "explode(sequence(1, term_months)) AS instalment_no").selectExpr(
         "contract_id",
         "add_months(trunc(start_date, 'MM'), instalment_no - 1) AS month",
         "customer_name",
         "service_line",
         "subservice",
         "term_months",
-        f"{from_cents(instalment)} AS revenue",
+        f"{from_cents(INSTALMENT)} AS revenue",
     )
 
 
@@ -71,10 +82,9 @@ def billing_differences(source: DataFrame, subscriptions: DataFrame) -> DataFram
 def contract_month_spread(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store signed contracts as monthly rows, the shape that the model takes, and quarantine invalid ones."""
     subscriptions, warehouse = read_input(spark, data_dir, "subscriptions"), Warehouse(spark, output)
-    invalid = subscriptions.selectExpr("*", f"{CONTRACT_FAULT} AS reason").where("reason IS NOT NULL")
     writes = [
         partial(warehouse.table("source", "contract_months").replace, billing_schedule(subscriptions)),
-        partial(warehouse.table("quarantine", "subscriptions").replace, invalid),
+        partial(quarantine_invalid, subscriptions, warehouse),
     ]
     return run_together(spark, writes)[0].read()
 

@@ -188,6 +188,7 @@ def _awkward_subscriptions(draw: random.Random) -> list[dict]:
             "renewed_from": _parent(draw, number),
             "customer_name": draw.choice(_NAMES),
             "service_line": draw.choice(["Hosting", "Support", None]),
+            "subservice": ("Basic", "Extra", "Basic", "", None)[number % 5],
             "start_date": (start := draw.choice(starts)),
             "end_date": start and start + timedelta(days=draw.choice([-1, 0, 28, 29, 59, 60, 364, 900])),
             "contract_value": draw.choice([Decimal(1200), Decimal("100.01"), Decimal("-99.99"), Decimal(0), None]),

@@ -8,6 +8,7 @@ import pytest
 from revspan.cli import main
 from revspan.plain_sql import plain_sql
 from revspan.plans.build import build_all, build_layer, empty_source_dry_run
+from revspan.plans.catalog import catalog_publish
 from revspan.plans.stored import LAYER_OF, LAYERS, model_table, table_summary
 from revspan.quality.data_tests import check_unique_record
 from revspan.settings import ModelSettings
@@ -16,7 +17,7 @@ from revspan.sources.mapping import STANDARD_MAPPING, STANDARD_MAPPING_CSV, Colu
 from revspan.sources.mapping_rules import mapping_validation
 from revspan.sources.warehouse import MissingTableError, Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
-from tests.made_up import line, lines
+from tests.made_up import change, deliver, line, lines
 from tests.stopping import stopped_at
 
 
@@ -69,6 +70,7 @@ def test_nothing_is_reused_once_source_mapping_or_settings_change(spark, frame,
     moved_null = billed | {"customer_size": "x", "customer_type": None}
     shorter = ColumnMapping(STANDARD_MAPPING.entries[:-1])
     assert [reused([billed]), reused([billed])] == [[], ["core_revenue"]]
+    assert not reused([billed | {"line_id": -1}])
     assert not reused([moved_null])
     assert not reused([moved_null], shorter)
     assert not reused([moved_null], shorter, fiscal_start_month=1)
@@ -164,9 +166,23 @@ def test_surplus_records_are_distinct_rows_of_their_group(spark, built, awkward_
     assert records.exceptAll(model_table(built, "core_revenue").read().selectExpr(*records.columns)).isEmpty()
 
 
-def test_a_build_can_be_queried_through_the_catalog(spark, built, awkward_dir):
-    assert main(["register", "--output", built.location, "--prefix", "arr_"]) == 0
+def test_registered_names_follow_a_rebuilt_layer_and_leave_other_tables_alone(spark, warehouse, awkward_dir):
+    assert main(["register", "--output", warehouse.location, "--prefix", "arr_"]) == 0
     assert_matches_sql(spark.sql("SELECT * FROM arr_datamart.dim_product"), "dim_product", awkward_dir)
+    spark.sql("CREATE VIEW arr_reporting.an_analysts_own AS SELECT 1 AS one")
+    assert main(["rebuild", "reporting", "--price-volume", "--output", warehouse.location]) == 0
+    assert_matches_sql(spark.table("arr_reporting.rpt_revenue_bridge"), "price_volume_bridge", awkward_dir)
+    assert spark.table("arr_reporting.an_analysts_own").count() == 1
+
+
+def test_published_names_show_each_build_in_turn(spark, tmp_path):
+    billed = lines("Acme", [1, 2, 3])
+    deliver(tmp_path, "billing_changes", [change(1, "D", 1, billed[2])])
+    data_dir = deliver(tmp_path, "billing_lines", billed)
+    shown = catalog_publish(spark, data_dir)
+    assert shown.select("sql_name").distinct().count() == len(LAYER_OF)
+    for build_no, folder in enumerate([data_dir, deliver(tmp_path / "corrected", "billing_lines", billed[:2])], 1):
+        assert_matches_sql(shown.where(f"build_no = {build_no}").drop("build_no", "sql_name"), "full_build", folder)
 
 
 def test_any_job_can_be_listed_and_run(spark, awkward_dir, tmp_path, capsys):

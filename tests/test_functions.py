@@ -8,7 +8,7 @@ import pytest
 
 from revspan.functions import dates, keys, money, text
 from revspan.functions.columns import blank_filled, columns_like
-from revspan.operators.relational import attach, greatest_per_key, join_on_like, surplus_rows
+from revspan.operators.relational import attach, greatest_per_key, surplus_rows
 from revspan.operators.series import add_series, nonzero_months, sum_into_series
 from revspan.sources.inputs import small_table
 
@@ -81,7 +81,7 @@ def test_null_keys_match_only_on_request(spark):
     assert {tuple(row[:2]): tuple(row.origin) for row in attach(rows, summary, rows.columns).collect()} == {
         key: key for key in combinations
     }
-    assert join_on_like(rows, summary, "level").count() == 2
+    assert attach(rows, summary, columns_like(rows.columns, "level"), nulls_match=False).count() == 2
     assert sorted(greatest_per_key(rows, ["level_1"], ["level_2"]).collect(), key=str) == [("a", "b"), (None, "b")]
 
 

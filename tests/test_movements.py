@@ -1,6 +1,7 @@
 """Hand-worked histories for every rule of the model. Revenue is 100 a month, so ARR is 1200."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -128,6 +129,34 @@ def test_settings_change_the_model(frame):
     assert moves(rows, "usage only") == growing | {(1, "new_customer"): 100, (7, "customer_churn"): -600}
 
 
+def test_a_usage_segment_that_has_ended_no_longer_weighs_on_its_peer(frame):
+    usage = {"is_recurring": "Re-occurring"}
+    ended, live = line("Acme", 1, 5000, entity_id=2, **usage), lines("Acme", range(1, 15), **usage)
+    model = RevenueModel.from_source(frame([ended, *live]), settings=ModelSettings(direct_mrr=True))
+    # In month 14 the live segment has 1200 against 200 a year before. The other's 5000 left with its rows.
+    (row,) = model.movements(["ltm"]).where("month_roll = DATE '2025-02-01'").select("upsell", "downsell").collect()
+    assert tuple(row) == (100_000, 0)
+
+
+def test_a_lag_may_exceed_the_reported_tail(frame):
+    billed = [line("Acme", 1, 5000, entity_id=2), line("Acme", 1), line("Acme", 25, 150)]
+    model = RevenueModel.from_source(frame(billed), settings=ModelSettings(quarterly_lag=10**12, yearly_lag=24))
+    (row,) = model.period_revenue().where("month_roll = DATE '2026-01-01'").collect()
+    assert (row.arr_ltm, row.sum_arr_ltm_delta, row.arr_l3m, row.sum_arr_l3m_delta) == (1200, 600, 0, 1800)
+
+
+def test_mrr_and_fractional_volume_can_come_from_their_own_columns(frame):
+    billed = [line("Acme", 1, 10, quantity=3), line("Acme", 2, 0, quantity=9), line("Acme", 3, 5), line("Acme", 3, -5)]
+    source = frame(billed).selectExpr("*", "7 * quantity AS fee", "quantity / 4 AS hours")
+    settings = ModelSettings(mrr_column="fee", volume_column="hours")
+    model = RevenueModel.from_revenue(RevenueModel.from_source(source, settings=settings).core, settings=settings)
+    assert sorted(map(tuple, model.core.select("revenue", "mrr", "volume").collect())) == [(0, 14, 0.5), (10, 21, 0.75)]
+    # March's revenue cancels out, so its MRR extends the contract but is not reported.
+    assert model.customer_contract().first().customer_end_month == date(2024, 3, 1)
+    months = model.monthly_revenue().collect()
+    assert (len(months), [(row.arr, row.volume) for row in months if row.arr]) == (13, [(252, Decimal("0.75"))])
+
+
 @pytest.mark.parametrize("month", [0, 13, "4", None])
 def test_fiscal_start_must_be_a_month(month):
     with pytest.raises(ValueError, match="fiscal_start_month"):

@@ -1,15 +1,18 @@
 """The plans have the shape that large and skewed data needs."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import DataFrame
 
 from revspan.customers.ledger import arr_lines
-from revspan.operators.relational import aggregate, attach
-from revspan.plans.model import billing_model
+from revspan.operators import relational
+from revspan.operators.relational import aggregate, attach, attach_many
+from revspan.plans.model import RevenueModel, billing_model
 from revspan.reports.bridges import top_arr_movers
 from revspan.sources.inputs import read_billing_lines
+from tests.made_up import line, lines
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -49,6 +52,25 @@ def test_a_key_with_a_third_of_the_rows_is_split_when_joined_to_its_summary(spar
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_key_with_most_of_the_pairs_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(relational, "PAIRS_PER_TASK", 1000)
+    rows = spark.range(900).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "id")
+    pairs = attach_many(rows, rows.where("id != 1").toDF("key", "partner"), ["key"], "left", salt_by="id")
+    found = pairs.selectExpr("*", "spark_partition_id() AS task").toArrow().to_pandas()
+    assert len(found) == len(found.drop_duplicates(["id", "partner"])) == 300**2 + 600
+    assert found.task.value_counts().max() < len(found) / 3
+
+
+@pytest.mark.parametrize(("far", "months"), [("9999-12-31", 12 * (10000 - 2024) + 12), ("0001-01-01", 12 * 2025)])
+def test_a_line_dated_millennia_away_gets_its_whole_bridge_in_linear_time(frame, far, months):
+    others = [line("Acme", 6, entity_id=company) for company in range(2, 202)]
+    model = RevenueModel.from_source(frame([*lines("Acme", range(1, 13)), line("Acme", 1, month=far), *others]))
+    started = time.monotonic()
+    bridge = model.rpt_revenue_bridge().toArrow()
+    assert time.monotonic() - started < 45
+    assert bridge.num_rows == 4 * (months + 13 * len(others))
+
+
 def test_the_dense_monthly_rows_are_never_shuffled(spark, awkward_dir, as_if_large, plan_of):
     model = billing_model(spark, awkward_dir)
     for name in ("monthly_revenue", "period_revenue", "delta_revenue", "rpt_revenue", "rpt_revenue_bridge"):

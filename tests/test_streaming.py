@@ -8,7 +8,7 @@ import pytest
 from revspan.jobs import all_jobs
 from revspan.sources.warehouse import Warehouse
 from revspan.streaming.customers import stream_bridge_refresh, stream_customer_contract
-from revspan.streaming.lines import DAILY_POSTINGS, follow_postings, stream_billing_ingest
+from revspan.streaming.lines import DAILY_POSTINGS, LIVE_FACTS, follow_facts, follow_postings, stream_billing_ingest
 from revspan.streaming.runner import read_stream
 from tests.comparing import assert_matches_sql
 from tests.made_up import deliver, line, lines
@@ -57,6 +57,25 @@ def test_a_copy_is_dropped_however_many_batches_later_it_comes(spark, tmp_path):
     assert_matches_sql(landed, "stream_billing_ingest", tmp_path, at_least=5)
 
 
+def test_many_small_batches_and_a_stop_keep_no_state_and_touch_only_their_months(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "out")
+
+    def catch_up(months) -> set[str]:
+        for month in months:
+            deliver(tmp_path, "billing_lines", [line("Acme", month), line(None, month, -5)])
+        query = follow_facts(read_stream(spark, tmp_path, "billing_lines", files_per_batch=1), warehouse)
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators == []
+        return set(warehouse.table(*LIVE_FACTS).current_folders())
+
+    before = catch_up([1, 2, 3, 1, 4, 2, 1])
+    with stopped_at("fact_revenue", committed=True):
+        catch_up([3, 3, 3])
+    assert len(before) == 4
+    assert len(before & catch_up([])) == 3
+    assert_matches_sql(warehouse.table(*LIVE_FACTS).read(), "stream_fact_revenue", tmp_path)
+
+
 def test_a_polling_query_picks_up_new_files(spark, tmp_path):
     data_dir, warehouse = deliver(tmp_path, "billing_lines", lines("Acme", [1])), Warehouse(spark, tmp_path / "out")
     query = follow_postings(read_stream(spark, data_dir, "billing_lines"), warehouse, every="100 milliseconds")

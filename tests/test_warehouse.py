@@ -6,11 +6,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from revspan.cli import main
 from revspan.plans.model import RevenueModel
 from revspan.sources.exports import export_ingest
 from revspan.sources.folders import shared_folder
 from revspan.sources.inputs import read_source, small_table
-from revspan.sources.warehouse import MAX_PATCHES, MissingTableError, Warehouse
+from revspan.sources.warehouse import MAX_FOLDERS, MissingTableError, Warehouse, by_hash, by_id_range
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import lines
 
@@ -43,22 +44,49 @@ def test_a_table_can_be_replaced_from_itself_and_nothing_is_deleted(spark, store
     assert before.count() == 3
 
 
-@pytest.mark.parametrize("untouched_rows", [0, 40_000])
-def test_upserts_match_a_dictionary_through_folding(spark, stored, untouched_rows):
-    draw, expected = random.Random(1), {}
-    stored.replace(spark.range(100, 100 + untouched_rows, 1, 1).selectExpr("id AS key", "xxhash64(id) AS value"))
-    for step in range(MAX_PATCHES + 2):
+@pytest.mark.parametrize("partition_by", [None, by_hash("key")])
+def test_upserts_match_a_dictionary(spark, tmp_path, partition_by):
+    draw, expected, table = random.Random(1), {}, Warehouse(spark, tmp_path).table("core", "example", partition_by)
+    table.replace(small_table(spark, [], "key BIGINT, value BIGINT"))
+    for step in range(10):
         *changed, removed = draw.sample([None, *range(6)], 3)
         rows = small_table(spark, [(key, step) for key in changed], "key BIGINT, value BIGINT")
-        stored.upsert(rows, ["key"], removed=small_table(spark, [(removed,)], "key BIGINT"))
+        table.upsert(rows, ["key"], removed=small_table(spark, [(removed,)], "key BIGINT"))
         expected = {key: value for key, value in expected.items() if key != removed} | dict.fromkeys(changed, step)
-    assert dict(stored.read().where("nvl(key, 0) < 100").collect()) == expected
-    assert stored.read().count() == len(expected) + untouched_rows
-    assert len(stored.current_folders()) == (3 if untouched_rows else 2)
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(expected.items(), key=str)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_one_change_reads_and_rewrites_one_partition_and_leaves_a_plain_scan(spark, tmp_path, capsys):
+    table = Warehouse(spark, tmp_path).table("core", "example", by_id_range("id"))
+    before = set(table.replace(spark.range(0, 2**22, 2**16).selectExpr("id", "0 AS value")).current_folders())
+    change = spark.range(1).selectExpr("id", "1 AS value")
+    assert (len(before), len(table.lookup(change, ["id"]).inputFiles())) == (4, 1)
+    assert len(before & set(table.upsert(change, ["id"]).current_folders())) == 3
+    assert tuple(table.read().selectExpr("count(*)", "sum(value)").first()) == (64, 1)
+    table.read().explain()
+    assert "Join" not in capsys.readouterr().out
+
+
+def test_appends_do_not_pile_up(spark, stored):
+    for step in range(MAX_FOLDERS + 2):
+        stored.append(spark.range(step, step + 1))
+    assert len(stored.current_folders()) == 2
+    assert sorted(row.id for row in stored.read().collect()) == list(range(MAX_FOLDERS + 2))
+
+
+def test_exactly_what_the_latest_versions_do_not_need_has_expired(spark, tmp_path, capsys):
+    table = Warehouse(spark, tmp_path).table("core", "example", "id")
+    (outdated,) = {str(Path(folder).parent) for folder in table.replace(spark.range(2)).current_folders()}
+    (superseded,) = (folder for folder in table.replace(spark.range(2)).current_folders() if folder.endswith("=0"))
+    table.upsert(spark.range(1), ["id"]).upsert(spark.range(1), ["id"])
+    assert main(["expired", "--output", str(tmp_path)]) == 0
+    old_versions = [str(path) for path in sorted(Path(table.path).glob("version-*"))[:2]]
+    assert capsys.readouterr().out.split() == [*old_versions, outdated, superseded]
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
