@@ -1,13 +1,13 @@
 """Suggesting which unequal customer names are the same firm.
 
-Each name is matched to the most used name that resembles it. Similar names are found by
-grouping on shared keys, so the work is linear in the names and no pairs are enumerated.
+Names that differ only in spelling or legal form share a stem. Stems are candidates for each other if they are
+made of nearly the same letters, in whatever order, and edit distance then decides.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from revspan.functions.text import unaccented
-from revspan.operators.relational import aggregate, attach, spread, sums, union_all
+from revspan.operators.relational import aggregate, attach, attach_many, spread, sums, union_all
 from revspan.sources.exports import parse_export_lines
 from revspan.sources.folders import materialize
 from revspan.sources.inputs import read_billing_lines, read_input
@@ -17,68 +17,83 @@ LEGAL_FORMS = (
     "ab", "ag", "bv", "co", "co op", "company", "coop", "corp", "corporation", "gmbh", "inc", "incorporated",
     "limited", "llc", "llp", "lp", "ltd", "nv", "oy", "plc", "s a", "sa", "sarl",
 )
-# In shorter names a single different letter usually means a different firm.
-MIN_TYPO_LENGTH = 8
+# Two stems may be one edit apart for every so many letters of the longer.
+LETTERS_PER_EDIT = 3
 
 
 def _with_stems(names: DataFrame) -> DataFrame:
-    """Add ``plain``, the name's letters and digits alone, and ``stem``, the same without a legal form."""
+    """Add ``plain``, the name's letters and digits alone, its ``stem`` without a legal form, and that ``in_order``."""
     words = rf"trim(regexp_replace(replace({unaccented('name')}, '&', ' and '), r'[^\p{{L}}\p{{M}}\p{{N}}]+', ' '))"
-    return names.selectExpr("*", f"{words} AS words").selectExpr(
+    trade_name = f"regexp_replace(words, '( ({'|'.join(LEGAL_FORMS)})){{1,3}}$', '') AS trade_name"
+    return names.selectExpr("*", f"{words} AS words").selectExpr("*", trade_name).selectExpr(
         *names.columns,
         "replace(words, ' ', '') AS plain",
-        f"replace(regexp_replace(words, '( ({'|'.join(LEGAL_FORMS)})){{1,3}}$', ''), ' ', '') AS stem",
+        "replace(trade_name, ' ', '') AS stem",
+        "array_join(sort_array(split(trade_name, ' ')), '') AS in_order",
     )
 
 
-def _typo_links(stems: DataFrame) -> DataFrame:
-    """For each ``stem_id``, the most used stem that is one changed, added, dropped or swapped letter away.
+def _candidates(stems: DataFrame) -> DataFrame:
+    """Each ``stem_id`` with every more used one that has its digits and, but for two on either side, its letters.
 
-    A key is a stem with one place left open, so two stems share one exactly if they are
-    that close and have the same digits. A key's group is therefore no larger than the
-    alphabet, and all its members are matches. The text on either side of the place is a
-    running hash, which keeps the work linear even in a very long name.
+    A key is the sum of the hashes of a stem's letters with up to two left out. So word order and swapped
+    letters do not matter, common words make no large blocks, and the alphabet bounds a stem's number of keys.
     """
-    spelled = stems.where(f"length(stem) >= {MIN_TYPO_LENGTH}").selectExpr(
-        "stem_id", "stem_uses", "stem", "length(stem) AS size", r"xxhash64(regexp_replace(stem, r'\D', '')) AS digits"
+    letters = spread(stems, "stem_id", sized_like=stems).selectExpr(
+        "struct(stem_uses, stem_id) AS rank",
+        r"xxhash64(sort_array(regexp_extract_all(leader.name, r'\d+', 0))) AS digits",
+        f"length(stem) DIV {LETTERS_PER_EDIT} AS spare",
+        "transform(regexp_extract_all(stem, '.', 0), letter -> shiftright(xxhash64(letter), 20)) AS hashes",
     )
-    letters = spread(spelled, "stem_id", sized_like=stems).selectExpr(
-        "*", "posexplode(regexp_extract_all(concat(stem, '#'), '.', 0)) AS (at, letter)"
+    first, second = (f"IF(spare >= {count}, array_union(hashes, array(0L)), array(0L))" for count in (1, 2))
+    choices = letters.selectExpr(
+        "*", "aggregate(hashes, 0L, (sum, hash) -> sum + hash) AS total", f"{first} AS first", f"{second} AS second"
     )
-    hashed = letters.selectExpr("*", "xxhash64(at, letter) AS from_start", "xxhash64(size - at, letter) AS from_end")
-    in_stem = "PARTITION BY xxhash64(stem_id), stem_id ORDER BY at"
-    whole_stem = f"{in_stem} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    places = hashed.selectExpr(
-        "*",
-        f"bit_xor(from_start) OVER ({in_stem}) ^ from_start AS head",
-        f"bit_xor(from_end) OVER ({whole_stem}) ^ bit_xor(from_end) OVER ({in_stem}) AS tail",
-        f"lead(letter) OVER ({in_stem}) AS next",
-    )
-    changed, added = "xxhash64(digits, head, tail)", "xxhash64(digits, head, tail ^ from_end)"
-    after_pair = "tail ^ xxhash64(size - at - 1, next)"
-    swapped = f"xxhash64(digits, head, least(letter, next), greatest(letter, next), {after_pair})"
-    keyed = places.selectExpr("stem_id", "stem_uses", f"explode(array({changed}, {added}, {swapped})) AS key")
-    best = keyed.selectExpr("stem_id", "max(struct(stem_uses, stem_id)) OVER (PARTITION BY key) AS best")
-    return aggregate(best.where("best.stem_id != stem_id"), ["stem_id"], "max(best).stem_id AS matched_id")
+    left_out = "array_distinct(flatten(transform(first, one -> transform(second, other -> one + other))))"
+    keys = choices.selectExpr("rank", f"transform({left_out}, out -> xxhash64(digits, total - out)) AS keys")
+    keyed = materialize(keys).selectExpr("rank", "explode(keys) AS key")
+    shared = materialize(attach(keyed, aggregate(keyed, ["key"], "count(*) AS n").where("n > 1"), ["key"], "semi"))
+    pairs = attach_many(shared, shared.toDF("other", "key"), ["key"], salt_by="rank").where("rank < other")
+    return pairs.selectExpr("rank.stem_id", "other.stem_id AS matched_id").distinct()
+
+
+def _distance(form: str) -> str:
+    return f"levenshtein({form}, leader.{form})"
+
+
+def _similarity(form: str) -> str:
+    return f"1 - {_distance(form)} / greatest(length({form}), length(leader.{form}))"
 
 
 def name_matches(mentions: DataFrame) -> DataFrame:
-    """For rows of ``name`` and ``source``, each name that resembles a more used one.
+    """For rows of ``name`` and ``source``, each name with every more used one that it resembles.
 
-    ``match_kind`` is 'spelling' if only case, accents, spaces or punctuation differ,
-    'legal_form' if that differs too, and otherwise 'typo'. ``similarity`` runs from 0
-    to 1 and ignores mere spelling.
+    ``match_kind`` is 'spelling' if only case, accents, spaces or punctuation differ and
+    'legal_form' if that differs too; such names are matched to the most used among them,
+    which stands for all in the other kinds, 'word_order' and 'typo'. ``similarity`` runs
+    from 0 to 1 and ignores mere spelling.
     """
     used = aggregate(mentions, ["name", "source"], "count(*) AS uses")
     names = aggregate(used, ["name"], *sums("uses"), "array_join(sort_array(collect_set(source)), ',') AS sources")
     names = materialize(_with_stems(names)).where("stem != ''")
-    stems = aggregate(names, ["stem"], "sum(uses) AS stem_uses", "max(struct(uses, name, sources, plain)) AS leader")
+    leader = "max(struct(uses, name, sources, plain, stem, in_order)) AS leader"
+    stems = aggregate(names, ["stem"], "sum(uses) AS stem_uses", leader)
     stems = materialize(stems.selectExpr("*", "unhex(md5(stem)) AS stem_id"))
 
     respelled = attach(names, stems, ["stem"]).where("name != leader.name")
-    misspelled = stems.selectExpr("stem_id", "leader.*").join(_typo_links(stems), "stem_id")
-    misspelled = misspelled.join(stems.selectExpr("stem_id AS matched_id", "leader"), "matched_id")
-    kinds = ((respelled, "IF(plain = leader.plain, 'spelling', 'legal_form')"), (misspelled, "'typo'"))
+    candidates = stems.selectExpr("stem_id", "leader.*").join(_candidates(stems), "stem_id")
+    edits = f"least({_distance('stem')}, {_distance('in_order')})"
+    misspelled = candidates.join(stems.selectExpr("stem_id AS matched_id", "leader"), "matched_id").where(
+        f"{LETTERS_PER_EDIT} * {edits} <= greatest(length(stem), length(leader.stem))"
+    )
+    kinds = (
+        (respelled, "IF(plain = leader.plain, 'spelling', 'legal_form')", _similarity("plain")),
+        (
+            misspelled,
+            "IF(in_order = leader.in_order, 'word_order', 'typo')",
+            f"greatest({_similarity('stem')}, {_similarity('in_order')})",
+        ),
+    )
     return union_all(
         matches.selectExpr(
             "name AS customer_name",
@@ -86,9 +101,9 @@ def name_matches(mentions: DataFrame) -> DataFrame:
             "leader.name AS matched_name",
             "leader.sources AS matched_sources",
             f"{kind} AS match_kind",
-            "1 - levenshtein(plain, leader.plain) / greatest(length(plain), length(leader.plain)) AS similarity",
+            f"{similarity} AS similarity",
         )
-        for matches, kind in kinds
+        for matches, kind, similarity in kinds
     )
 
 

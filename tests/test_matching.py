@@ -1,9 +1,11 @@
-"""Graph operators and name matching against brute force."""
+"""Graph operators and name matching against brute force. The firms are made up for the tests."""
 
 import random
-from itertools import permutations
+from collections import Counter
+from itertools import combinations
 
 from revspan.hierarchy.name_matching import fuzzy_customer_matching, name_matches
+from revspan.operators import relational
 from revspan.operators.graph import connected_components, trace_to_roots
 from revspan.sources.inputs import small_table
 
@@ -28,51 +30,61 @@ def test_components_match_repeated_merging(spark):
     assert dict(connected_components(small_table(spark, links, "a BIGINT, b BIGINT")).collect()) == expected
 
 
-def matches(spark, uses: dict[str | None, int]) -> dict[str, tuple[str, str]]:
+def matches(spark, uses: dict[str | None, int]) -> dict[tuple[str, str], str]:
     mentions = small_table(
         spark, [(name, "billing") for name, times in uses.items() for _ in range(times)], "name STRING, source STRING"
     )
-    return {row.customer_name: (row.matched_name, row.match_kind) for row in name_matches(mentions).collect()}
+    return {(row.customer_name, row.matched_name): row.match_kind for row in name_matches(mentions).collect()}
 
 
-def test_variants_are_matched_to_the_most_used_name(spark):
+def test_variants_are_matched_to_the_more_used_name(spark):
     usual, long_name = "Café Miller & Sons Ltd", "Long " + "winded " * 300 + "Traders"
-    variants = {
-        " CAFE  MILLER and SONS ltd.": "spelling",
-        "Café Miller & Sons, Inc.": "legal_form",
-        "Cafe Miler & Sons Ltd": "typo",
-        "Cafe Millre & Sons": "typo",
+    planted = {
+        (" CAFE  MILLER and SONS ltd.", usual): "spelling",
+        ("Café Miller & Sons, Inc.", usual): "legal_form",
+        ("Cafe Miler & Sons Ltd", usual): "typo",
+        (long_name[:-1], long_name): "typo",
+        ("Veimark AG", "Viemark AG"): "typo",
+        ("Orbtia Inc", "Orbita Inc"): "typo",
+        ("Abd", "Abc"): "typo",
+        ("Nortwind Tradres", "Northwind Traders"): "typo",
+        ("Quarry Pebble", "Pebble Quarry"): "word_order",
+        ("Wokrs Zinc", "Zinc Works"): "typo",
     }
-    unrelated = [
-        "Cafe Muller & Daughters Ltd",
-        "Harbour Depot 12",
-        "Harbour Depot 13",
-        "Abc",
-        "Abd",
-        "!!",
-        "??",
-        "",
-        None,
-    ]
-    found = matches(spark, {usual: 3, long_name: 2, long_name[:-1]: 1} | dict.fromkeys([*variants, *unrelated], 1))
-    assert found == {name: (usual, kind) for name, kind in variants.items()} | {long_name[:-1]: (long_name, "typo")}
+    unrelated = ["Cafe Muller & Daughters", "Harbour Depot 12", "Harbour Depot 21", "Xy", "Xz", "!!", "??", "", None]
+    uses = dict.fromkeys(unrelated, 1) | {variant: 1 for variant, _ in planted} | {name: 3 for _, name in planted}
+    assert matches(spark, uses) == planted
+
+
+def test_a_more_used_neighbour_hides_no_other(spark):
+    names = ["Harbour Bills", "Harbour Hills", "Harbour Mills"]
+    assert set(matches(spark, {name: uses for uses, name in enumerate(names, 1)})) == set(combinations(names, 2))
 
 
-def one_slip_apart(one: str, other: str) -> bool:
-    while one and other and one[0] == other[0]:
-        one, other = one[1:], other[1:]
-    return one[1:] in (other, other[1:]) or one == other[1:] or (one[:2] == other[1::-1] and one[2:] == other[2:])
+def edit_distance(one: str, other: str) -> int:
+    row = list(range(len(other) + 1))
+    for letter in one:
+        above, row = row, [row[0] + 1]
+        for at, wanted in enumerate(other):
+            row.append(min(row[-1] + 1, above[at + 1] + 1, above[at] + (letter != wanted)))
+    return row[-1]
 
 
-def test_typos_are_those_that_comparing_all_pairs_finds(spark):
+def resemble(one: list[str], other: list[str]) -> bool:
+    ours, theirs = Counter("".join(one)), Counter("".join(other))
+    edits = (edit_distance("".join(order(one)), "".join(order(other))) for order in (list, sorted))
+    other_letters = max((ours - theirs).total(), (theirs - ours).total())
+    return other_letters <= 2 and 3 * min(edits) <= max(ours.total(), theirs.total())
+
+
+def test_typos_are_those_that_comparing_all_pairs_finds_also_in_split_blocks(spark, monkeypatch):
+    monkeypatch.setattr(relational, "PAIRS_PER_TASK", 20)
     draw = random.Random(5)
-    names = sorted({"".join(draw.choices("abc", k=draw.choice([8, 9]))) for _ in range(250)})
-    uses = {name: at + 1 for at, name in enumerate(names)}
-    expected = {
-        one: (other, "typo") for one, other in permutations(names, 2) if one < other and one_slip_apart(one, other)
-    }
-    assert len(expected) > 20
-    assert matches(spark, uses) == expected
+    spellings = sorted({"".join(draw.choices("uwxz", k=draw.randint(2, 11))) for _ in range(250)})
+    names = [f"{letters[:4]} {letters[4:]}" for letters in spellings]
+    expected = {(one, other) for one, other in combinations(names, 2) if resemble(one.split(), other.split())}
+    assert len(expected) > 100
+    assert set(matches(spark, {name: uses for uses, name in enumerate(names, 1)})) == expected
 
 
 def test_names_are_matched_across_all_three_sources(spark, awkward_dir):
