@@ -51,11 +51,12 @@ def unusual_months(movements: DataFrame, score_limit: float = SCORE_LIMIT) -> Da
     )
 
 
-def explained_anomalies(movements: DataFrame, score_limit: float = SCORE_LIMIT, places: int = 3) -> DataFrame:
-    """For each unusual month and ``dimension``, the slices that deviate most in the month's direction.
+def explained_anomalies(movements: DataFrame, score_limit: float = SCORE_LIMIT) -> DataFrame:
+    """For each unusual month and ``dimension``, every slice that deviates from what was expected of it.
 
     A slice is expected to move at the company's usual rate. ``excess_share`` is its part
-    of the month's whole deviation. ``movements`` are those of one period type.
+    of the month's whole deviation, and negative if it went the other way. ``movements`` are
+    those of one period type.
     """
     # At most one row per watched movement and calendar month.
     unusual = F.broadcast(materialize(unusual_months(movements, score_limit)))
@@ -71,14 +72,11 @@ def explained_anomalies(movements: DataFrame, score_limit: float = SCORE_LIMIT,
         .selectExpr("*", "bigint(round(usual_rate * bop_arr)) AS slice_expected")
         .selectExpr("*", f"{ratio('slice_amount - slice_expected', 'amount - expected')} AS excess_share")
     )
-    position = "row_number() OVER (PARTITION BY month_roll, movement, dimension ORDER BY excess_share DESC, slice)"
-    leading = slices.where("excess_share > 0").selectExpr("*", f"{position} AS position").where(f"position <= {places}")
-    return leading.selectExpr(
+    return slices.where("slice_amount != slice_expected").selectExpr(
         *anomaly,
         *published("amount", "expected"),
         "score",
         "dimension",
-        "position",
         "slice",
         *published("slice_amount", "slice_expected"),
         "excess_share",

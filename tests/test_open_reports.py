@@ -1,6 +1,9 @@
 """The anomaly report on a planted event, and the migration bridge against producing every repeated row."""
 
 from datetime import date
+from itertools import product
+
+import pytest
 
 from revspan.migration.repeated_bridge import migration_gap_report, warehouse_parity_bridge
 from revspan.operators.core import DIMENSION_KEYS
@@ -20,9 +23,12 @@ def test_a_regional_price_cut_is_found_and_explained(spark, tmp_path):
             billed.append(line(f"Firm {number}", month, amount - 40 * cut, region=region))
     found = bridge_anomaly_drivers(spark, deliver(tmp_path, "billing_lines", billed)).collect()
     assert {(row.month_roll, row.movement) for row in found} == {(date(2025, 1, 1), "downsell")}
-    (leading,) = (row for row in found if (row.dimension, row.position) == ("region", 1))
+    leading = max((row for row in found if row.dimension == "region"), key=lambda row: row.excess_share)
     assert leading.slice == "South"
     assert 0.9 < leading.excess_share < 1.1
+    shares = {row.slice: row.excess_share for row in found if row.dimension == "customer"}
+    assert {name for name, share in shares.items() if share > 0.05} == {f"Firm {number}" for number in range(0, 40, 4)}
+    assert sum(shares.values()) == pytest.approx(1, abs=0.001)
 
 
 def test_counted_repeats_equal_produced_ones(spark, tmp_path):
@@ -31,6 +37,7 @@ def test_counted_repeats_equal_produced_ones(spark, tmp_path):
         *lines("Two companies", [2, 3, 4, 16], 70, entity_id=2),
         *lines("Two companies", [3, 4], 5, is_recurring="0"),
         *lines("Two companies", [4, 7], 30, service_line="Support"),
+        *lines("No repeats", [1, 2, 5]),
         *lines("Blank region", [1, 2, 3], region=None),
         *lines("Blank region", [4, 5, 8], 120, region=""),
         *lines("Blank sector", [2, 3], customer_sector=None),
@@ -44,6 +51,19 @@ def test_counted_repeats_equal_produced_ones(spark, tmp_path):
     assert_matches_sql(repeated, "repeated_bridge_row_by_row", data_dir)
 
 
+def test_heavy_collisions_are_counted_beyond_64_bits(spark, tmp_path):
+    # Sixteen ways to share fifteen letters between two neighbouring levels all give one key.
+    billed = [
+        line("Reseller", month, entity_id=company, customer_sector="x" * cut, customer_size="x" * (15 - cut))
+        for month, company, cut in product([3, 4], range(24), range(16))
+    ]
+    repeated = warehouse_parity_bridge(spark, deliver(tmp_path, "billing_lines", billed)).collect()
+    # Eight tables of 16 copies each are joined, and three of them repeat each copy for 24 * 16 fiscal bases.
+    assert max(row.warehouse_rows for row in repeated) == 16**8 * 384**3
+    assert max(row.eop_arr for row in repeated) == 16**8 * 384**3 * 16 * 1200 > 2**63
+    assert not any(row.overflowed for row in repeated)
+
+
 def test_without_repeats_the_migration_bridge_is_the_standard_one(spark, tmp_path):
     billed = [
         *lines("Acme", [1, 2, 5, 6, 14]),
@@ -52,7 +72,7 @@ def test_without_repeats_the_migration_bridge_is_the_standard_one(spark, tmp_pat
     ]
     data_dir = deliver(tmp_path, "billing_lines", billed)
     standard = run_sql(plain_sql("rpt_revenue_bridge"), data_dir).drop_columns(list(DIMENSION_KEYS))
-    repeated = warehouse_parity_bridge(spark, data_dir).drop("warehouse_rows").toArrow()
+    repeated = warehouse_parity_bridge(spark, data_dir).drop("warehouse_rows", "overflowed").toArrow()
     assert_same_rows(repeated.cast(standard.schema), standard)
 
 
