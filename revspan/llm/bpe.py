@@ -7,21 +7,24 @@ code reads them: ``numpy.frombuffer(ids, "<u4")``. Nothing is shuffled.
 import heapq
 from base64 import b64decode
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from revspan.llm.batches import offsets_of, sized_batches
+from revspan.llm.batches import bytes_of, offsets_of, packed_ids, sized_batches
 from revspan.llm.frames import DOC_ID, texts_of
-from revspan.llm.vocabularies import SPLIT_PATTERN
+from revspan.llm.vocabularies import ID_LISTS, SPLIT_PATTERN, Encoder, encode_by_parts, space_chunks
 
+ENCODE_BATCH_BYTES = 8 * 2**20
+WORDS_PER_QUERY = 30_000
 # A task remembers the ids of about this many words before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 # The recursion rewrites a word once per merge, which is quadratic. Longer words take the same merges from a heap.
 LONGEST_RECURSIVE_WORD = 255
 
@@ -108,52 +111,72 @@ def _merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:stop]] for start, stop in stops.items()]
 
 
-def _merge_words(database: duckdb.DuckDBPyConnection, words: list[bytes], ranks: dict[bytes, int]) -> list[bytes]:
+def _merge_words(database: duckdb.DuckDBPyConnection, ranks: dict[bytes, int], words: pa.Array) -> pa.LargeListArray:
+    data, offsets = bytes_of(words)
     byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-    offsets = offsets_of(np.fromiter(map(len, words), np.int64))
-    ids = pa.LargeListArray.from_arrays(offsets, byte_ids[np.frombuffer(b"".join(words), np.uint8)])
+    ids = pa.LargeListArray.from_arrays(offsets, byte_ids[data])
     database.register("words", pa.table({"word": np.arange(len(words), dtype=np.int32), "ids": ids}))
     merged = database.execute(MERGE_SQL).fetchnumpy()
-    packed = merged["token"].astype("<u4").tobytes()
-    return [packed[start:stop] for start, stop in pairwise((4 * offsets_of(np.bincount(merged["word"]))).tolist())]
+    return pa.LargeListArray.from_arrays(offsets_of(np.bincount(merged["word"])), merged["token"].astype(np.uint32))
 
 
-def _encode_words(
-    database: duckdb.DuckDBPyConnection, words: set[str], ranks: dict[bytes, int]
-) -> Iterator[tuple[str, bytes]]:
-    recursive = {}
-    for word in words:
-        spelling = word.encode()
-        if spelling in ranks:
-            yield word, ranks[spelling].to_bytes(4, "little")
-        elif len(spelling) > LONGEST_RECURSIVE_WORD:
-            yield word, np.array(_merge_long_word(spelling, ranks), "<u4").tobytes()
-        else:
-            recursive[word] = spelling
-    yield from zip(recursive, _merge_words(database, list(recursive.values()), ranks), strict=True)
+def _encode_words(database: duckdb.DuckDBPyConnection, ranks: dict[bytes, int], words: pa.Array) -> pa.LargeListArray:
+    """The ids of each word. One that is a token already needs no merging, and a very long one goes to the heap."""
+    words = words.cast(pa.binary())
+    is_apart = pc.or_(pc.is_in(words, pa.array(ranks)), pc.greater(pc.binary_length(words), LONGEST_RECURSIVE_WORD))
+    apart, recursive = words.filter(is_apart).to_pylist(), words.filter(pc.invert(is_apart))
+    parts = [
+        _merge_words(database, ranks, recursive[start : start + WORDS_PER_QUERY])
+        for start in range(0, len(recursive), WORDS_PER_QUERY)
+    ]
+    others = [[ranks[word]] if word in ranks else _merge_long_word(word, ranks) for word in apart]
+    return pa.concat_arrays([*parts, pa.array(others, ID_LISTS)]).take(pc.sort_indices(pc.sort_indices(is_apart)))
+
+
+def _remembering(encoder: Encoder) -> Encoder:
+    """An encoder of distinct strings that passes on only those which it has not met lately."""
+    known, ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
+
+    def recall(strings: pa.Array) -> pa.LargeListArray:
+        nonlocal known, ids
+        if len(known) > REMEMBERED_WORDS:
+            known, ids = known[:0], ids[:0]
+        places = pc.index_in(strings, known).fill_null(-1).to_numpy().copy()
+        new = strings.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        known, ids = pa.concat_arrays([known, new]), pa.concat_arrays([ids, encoder(new)])
+        return ids.take(places)
+
+    return recall
 
 
 def encode(documents: DataFrame, rank_file: Path | str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``doc_id`` and the ``ids`` of each whole text, as tiktoken gives them without special tokens.
 
-    Each match of ``pattern`` is a word. Its leftmost pair of least rank is contracted until none is left, once
-    for each distinct word of a task. Every row gives one row, also if repeated or without an id. A null or
-    empty text has no ids, and texts and words may have any length.
+    Each match of ``pattern`` is a word; as in all the usual patterns, none may run from something else into a
+    space. Its leftmost pair of least rank is contracted until none is left, once for each distinct word of a task.
+    Every row gives one row, also if repeated or without an id. A null or empty text has no ids, and texts and
+    words may have any length.
     """
     ranks = read_ranks(rank_file)
     shipped = documents.sparkSession.sparkContext.broadcast((ranks, _merge_table(ranks)))
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task_ranks, merges = shipped.value
-        split, known = regex.compile(pattern).findall, {}
+        split = regex.compile(pattern).findall
         with _database("merges", merges) as database:
-            for batch in sized_batches(batches):
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                texts = [split(text, concurrent=False) for text in batch["text"].to_pylist()]
-                known.update(_encode_words(database, set(chain.from_iterable(texts)).difference(known), task_ranks))
-                ids = [b"".join(map(known.__getitem__, words)) for words in texts]
-                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
+            encode_words = _remembering(partial(_encode_words, database, task_ranks))
+
+            @_remembering
+            def encode_chunks(chunks: pa.Array) -> pa.LargeListArray:
+                # Tuples of strings, unlike lists, are no work for the garbage collector.
+                words = [tuple(split(chunk, concurrent=False)) for chunk in chunks.to_numpy(False)]
+                return encode_by_parts(pa.array(words, pa.large_list(pa.large_string())), encode_words)
+
+            for batch in sized_batches(batches, size=ENCODE_BATCH_BYTES):
+                ids = encode_by_parts(space_chunks(batch["text"]), encode_chunks)
+                packed = packed_ids(ids.values.to_numpy(), ids.offsets.to_numpy())
+                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed})
 
     return texts_of(documents).mapInArrow(encode_partition, "doc_id BIGINT, ids BINARY")
 

@@ -71,18 +71,22 @@ def _json_encoder(definition: str) -> Encoder:
     return lambda texts: pa.array([encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], ID_LISTS)
 
 
-def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts before each space that follows something else, which the split pattern always does too.
-
-    Returns the chunks and the offsets of the texts among them.
-    """
+def space_chunks(texts: pa.Array) -> pa.LargeListArray:
+    """Cut texts before each space that follows something else, which the split pattern always does too."""
     data, offsets = bytes_of(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data == ord(" "))
     is_cut[spaces[~_ENDS_SPACE[data[spaces - 1]]]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return chunks.dictionary_encode(), np.searchsorted(cuts, offsets)
+    return pa.LargeListArray.from_arrays(np.searchsorted(cuts, offsets), chunks)
+
+
+def encode_by_parts(parts: pa.LargeListArray, encode: Encoder) -> pa.LargeListArray:
+    """The ids of texts that are given as lists of parts, encoding each distinct part only once."""
+    distinct = parts.values.dictionary_encode()
+    in_order = encode(distinct.dictionary).take(distinct.indices)
+    return pa.LargeListArray.from_arrays(in_order.offsets.take(parts.offsets), in_order.values)
 
 
 def _rank_encoder(definition: str, ranks: dict[bytes, int], added: dict[str, int]) -> Encoder:
@@ -90,20 +94,16 @@ def _rank_encoder(definition: str, ranks: dict[bytes, int], added: dict[str, int
     specials = added | {_CHUNK_END: end_id}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=specials)
 
-    def encode(texts: pa.Array) -> pa.LargeListArray:
-        chunks, offsets = _chunks(texts)
-        joined = _CHUNK_END.join([*chunks.dictionary.to_numpy(False), ""])
+    def encode_chunks(chunks: pa.Array) -> pa.LargeListArray:
         try:
-            ids = encoding.encode_to_numpy(joined, allowed_special="all")
+            ids = encoding.encode_to_numpy(_CHUNK_END.join([*chunks.to_numpy(False), ""]), allowed_special="all")
         except ValueError:
             # The pattern matcher gives up on a run of about a million like characters.
-            return _json_encoder(definition)(texts)
+            return _json_encoder(definition)(chunks)
         ends = np.flatnonzero(ids == end_id)
-        distinct = pa.LargeListArray.from_arrays(np.r_[0, ends - np.arange(len(ends))], np.delete(ids, ends))
-        in_order = distinct.take(chunks.indices)
-        return pa.LargeListArray.from_arrays(in_order.offsets.take(offsets), in_order.values)
+        return pa.LargeListArray.from_arrays(np.r_[0, ends - np.arange(len(ends))], np.delete(ids, ends))
 
-    return encode
+    return lambda texts: encode_by_parts(space_chunks(texts), encode_chunks)
 
 
 def shipped_encoder(spark: SparkSession, file: Path | str) -> Callable[[], Encoder]:

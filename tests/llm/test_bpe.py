@@ -32,9 +32,11 @@ def test_odd_rows_encode_like_the_library_and_decode_to_themselves(spark, name):
     assert list(map(tuple, found)) == [(doc_id, encode(text), (text or "").encode()) for doc_id, text in rows]
 
 
-def test_forgetting_words_changes_nothing(spark, monkeypatch):
-    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 10)
-    texts = [prose(seed, 1000) * 200 for seed in range(4)]
+def test_small_batches_queries_and_memory_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "ENCODE_BATCH_BYTES", 1)
+    monkeypatch.setattr(bpe, "WORDS_PER_QUERY", 50)
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 250)
+    texts = [prose(1, 200), None, "the", prose(1, 200), prose(2, 200), prose(1, 200)]
     found = bpe.encode(documents(spark, enumerate(texts)).coalesce(1), tokenizer_file("byte_bpe_50k.tiktoken"))
     assert [row.ids for row in found.collect()] == list(map(library_encoder("byte_bpe_50k.tiktoken"), texts))
 

@@ -53,7 +53,8 @@ def test_templates_go_and_everything_else_stays_as_it_was(spark):
     others = [*enumerate(ODD_TEXTS, 20), *[(30, "one row six times")] * 6]
     long_rows = [(None, "Page 1 of 2\nno id"), (40, "Page 1 of 2\n" * 30_000 + "end")]
     found = drop_recurring_lines(documents(spark, [*planted, *rare, *others, *long_rows])).collect()
-    expected = [(n, "\n".join(content(n)), [0, 1, 6, 7, 8]) for n in range(1, 6)] + [(*row, []) for row in rare + others]
+    expected = [(n, "\n".join(content(n)), [0, 1, 6, 7, 8]) for n in range(1, 6)]
+    expected += [(*row, []) for row in rare + others]
     expected += [(None, "no id", [0]), (40, "end", list(range(30_000)))]
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
