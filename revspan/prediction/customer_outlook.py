@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from revspan.concurrency import run_together
 from revspan.customers.ledger import CustomerLedger, arr_at, billing_ledger
 from revspan.functions.money import from_cents, published, ratio
-from revspan.operators.relational import aggregate
+from revspan.operators.relational import aggregate, attach
 from revspan.operators.series import sum_between
-from revspan.prediction.features import fit, snapshots, training_months
+from revspan.prediction.features import fit, snapshots, training_examples
 from revspan.prediction.results import store_results
 from revspan.sources.folders import materialize
 from revspan.sources.warehouse import Warehouse
@@ -25,30 +25,32 @@ _NEXT_YEAR_CENTS = f"({sum_between('arr_series', 'as_of + 1', f'as_of + {VALUE_H
 
 def churn_risks(ledger: CustomerLedger, cut_off: int) -> DataFrame:
     """For customers active at the cut-off, the ``risk`` of being inactive six months on, by logistic regression."""
-    examples = snapshots(ledger, training_months(cut_off, CHURN_HORIZON))
+    examples = training_examples(ledger, cut_off, CHURN_HORIZON)
     smoothed_odds = "ln((count_if(label = 1) + 1) / (count_if(label = 0) + 1))"
     score = fit(LogisticRegression(regParam=0.001), examples, f"int({_CHURNED})", smoothed_odds)
-    return snapshots(ledger, [cut_off]).selectExpr(
+    return snapshots(ledger, f"as_of = {cut_off}").selectExpr(
         "customer_name", *published("arr"), f"{_CHURNED} AS churned", f"1 / (1 + exp(-{score.sql()})) AS risk"
     )
 
 
 def churn_quality(backtest: DataFrame) -> DataFrame:
-    """Calibration and area under the ROC curve. Risks are compared to four decimals, so only 10,001 are ranked."""
-    levels = aggregate(
-        backtest,
-        [f"{CHURN_HORIZON} AS horizon", "round(risk, 4) AS level"],
-        "count_if(churned) AS left",
-        "count_if(NOT churned) AS stayed",
-        "sum(risk) AS risk",
+    """Calibration and the exact area under the ROC curve.
+
+    Risks are ranked within narrow bands, and only the totals of at most 10,001 bands meet in one task.
+    """
+    levels = aggregate(backtest, ["risk"], "count_if(churned) AS left", "count_if(NOT churned) AS stayed")
+    levels = levels.selectExpr("*", f"{CHURN_HORIZON} AS horizon", "floor(10000 * risk) AS band")
+    bands = aggregate(levels, ["horizon", "band"], "sum(stayed) AS stayed").selectExpr(
+        "band", "sum(stayed) OVER (PARTITION BY horizon ORDER BY band) - stayed AS below"
     )
-    ranked = levels.selectExpr("*", "sum(stayed) OVER (PARTITION BY horizon ORDER BY level) - stayed / 2 AS outranked")
+    outranked = "below + sum(stayed) OVER (PARTITION BY band ORDER BY risk) - stayed / 2 AS outranked"
+    ranked = attach(levels, bands, ["band"]).selectExpr("*", outranked)
     return aggregate(
         ranked,
         [],
         "nvl(sum(left + stayed), 0) AS customers",
         f"{ratio('sum(left)', 'sum(left + stayed)')} AS churned_share",
-        f"{ratio('sum(risk)', 'sum(left + stayed)')} AS mean_risk",
+        f"{ratio('sum(risk * (left + stayed))', 'sum(left + stayed)')} AS mean_risk",
         f"{ratio('sum(left * outranked)', 'double(sum(left)) * sum(stayed)')} AS area_under_roc",
     )
 
@@ -58,10 +60,10 @@ def next_year_values(ledger: CustomerLedger, cut_off: int) -> DataFrame:
 
     A ridge regression learns the logarithm of that revenue relative to current ARR.
     """
-    examples = snapshots(ledger, training_months(cut_off, VALUE_HORIZON))
+    examples = training_examples(ledger, cut_off, VALUE_HORIZON)
     growth = f"log1p(greatest({_NEXT_YEAR_CENTS}, 0) / 100) - log1p(arr / 100)"
     score = fit(LinearRegression(regParam=0.01, solver="normal"), examples, growth, "nvl(avg(label), 0)")
-    return snapshots(ledger, [cut_off]).selectExpr(
+    return snapshots(ledger, f"as_of = {cut_off}").selectExpr(
         "customer_name",
         *published("arr"),
         f"{from_cents(_NEXT_YEAR_CENTS)} AS actual_revenue",

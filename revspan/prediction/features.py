@@ -1,6 +1,5 @@
 """What is known about a customer in a given month, and linear models over it."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Predictor
@@ -12,10 +11,6 @@ from revspan.customers.ledger import CustomerLedger, arr_at
 from revspan.operators.relational import aggregate
 from revspan.sources.folders import materialize
 
-# Models learn from one snapshot a quarter over three years; neighbouring months add little.
-SNAPSHOT_STEP = 3
-SNAPSHOT_COUNT = 12
-
 
 def _change(months: int, direction: int) -> str:
     """How far ARR moved in one direction, relative to the larger value and capped against keying errors."""
@@ -43,17 +38,17 @@ FEATURES = {
 }
 
 
-def snapshots(ledger: CustomerLedger, months: Sequence[int]) -> DataFrame:
-    """One row per given month (``as_of``) and customer active in it, with its ``arr`` and its ``features``."""
-    customers = ledger.customers.selectExpr("*", f"explode(array({', '.join(map(str, months))})) AS as_of")
-    recent = f"transform(sequence(0, 6), ago -> {arr_at('as_of - ago')}) AS recent"
-    active = customers.selectExpr("*", f"{arr_at('as_of')} AS arr", recent).where("arr > 0")
+def snapshots(ledger: CustomerLedger, months: str) -> DataFrame:
+    """One row per customer and active month ``as_of`` that meets the condition, with ``arr`` and ``features``."""
+    customers = ledger.customers.selectExpr("*", "explode(active_months) AS as_of").where(months)
+    recent = f"array({', '.join(arr_at(f'as_of - {ago}') for ago in range(7))}) AS recent"
+    active = customers.selectExpr("*", f"{arr_at('as_of')} AS arr", recent)
     return active.selectExpr("*", f"array({', '.join(f'double({rule})' for rule in FEATURES.values())}) AS features")
 
 
-def training_months(cut_off: int, horizon: int) -> list[int]:
-    """The snapshot months whose outcome, ``horizon`` months on, is known by the cut-off."""
-    return [cut_off - horizon - SNAPSHOT_STEP * back for back in range(SNAPSHOT_COUNT)]
+def training_examples(ledger: CustomerLedger, cut_off: int, horizon: int) -> DataFrame:
+    """The snapshots of all months whose outcome, ``horizon`` months on, is known by the cut-off."""
+    return snapshots(ledger, f"as_of <= {cut_off - horizon}")
 
 
 @dataclass(frozen=True)

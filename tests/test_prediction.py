@@ -5,8 +5,10 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from revspan.customers.ledger import CustomerLedger
 from revspan.jobs import all_jobs
 from revspan.plain_sql import plain_sql
+from revspan.prediction.features import training_examples
 from revspan.sources.warehouse import Warehouse
 from tests.comparing import arr_by_customer, assert_same_rows, run_sql
 from tests.made_up import deliver, lines
@@ -36,10 +38,11 @@ def test_churn_risk_ranks_leavers_first(run, large_dir):
     backtest = backtest.set_index("customer_name").loc[active.index]
     assert np.allclose(backtest.arr.astype(float), active.iloc[:, -7])
     assert backtest.churned.equals(active.iloc[:, -1] <= 0)
-    area = (backtest.risk[backtest.churned].to_numpy()[:, None] > backtest.risk[~backtest.churned].to_numpy()).mean()
+    lead = backtest.risk[backtest.churned].to_numpy()[:, None] - backtest.risk[~backtest.churned].to_numpy()
+    area = (np.sign(lead).mean() + 1) / 2
     assert area >= 0.70
     assert abs(backtest.risk.mean() - backtest.churned.mean()) <= 0.06
-    assert stored("churn_risk_quality").area_under_roc[0] == pytest.approx(area, abs=0.001)
+    assert stored("churn_risk_quality").area_under_roc[0] == pytest.approx(area, abs=1e-12)
     assert set(stored("churn_risk").customer_name) == set(arr.index[arr.iloc[:, -1] > 0])
 
 
@@ -57,6 +60,11 @@ def test_customer_value_beats_assuming_flat_arr(run, large_dir):
     assert stored("customer_value_quality").log_error[0] == pytest.approx(error)
 
 
+def test_models_learn_from_every_month_whose_outcome_is_known(frame):
+    ledger = CustomerLedger.from_source(frame(lines("Acme", range(1, 73))))
+    assert training_examples(ledger, ledger.last_month, 12).count() == 60
+
+
 def test_the_forecast_beats_assuming_flat_arr(run, large_dir):
     backtest, stored = run("arr_forecast")
     core = plain_sql("core_revenue")
@@ -90,6 +98,10 @@ def test_clusters_are_tight_and_settled(run, large_dir):
     assert np.allclose(np.stack(stored("trajectory_clusters").sort_values("cluster").mean_shape), means)
 
 
+def test_clusters_agree_between_runs(spark, data_root):
+    assert_same_rows(*(JOBS["customer_trajectory_clusters"](spark, str(data_root / "sf0.01")) for _ in range(2)))
+
+
 def test_recommendations_beat_the_most_popular_products(run, large_dir):
     arr, (backtest, stored) = arr_by_customer(large_dir), run("cross_sell_recommendations")
     monthly = f"SELECT customer_name, product_level_1, product_level_2, month FROM ({plain_sql('core_revenue')})"
