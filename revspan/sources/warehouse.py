@@ -30,8 +30,11 @@ def by_hash(column: str) -> str:
 
 
 def by_id_range(column: str) -> str:
-    """Partitioning that deals runs of about a million ids to the buckets in turn, so that recent ids share a few."""
-    return f"pmod(shiftright({column}, 20), {{buckets}})"
+    """Partitioning that deals runs of ids to the buckets in turn, so that recent ids share a few.
+
+    More buckets mean a larger table, so the runs grow with them: 20,000 buckets take 82 million ids at a time.
+    """
+    return f"pmod({column} DIV (4096L * {{buckets}}), {{buckets}})"
 
 
 class MissingTableError(LookupError):
