@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from revspan.llm.frames import DOC_ID, TEXT, WORD_PATTERN, stored, texts_of
+from revspan.llm.frames import WORD_PATTERN, stored, texts_of
 from revspan.operators.relational import aggregate, attach
 
 WINDOW_WORDS = 5
@@ -39,8 +39,8 @@ RULES = {
 }
 
 _GROUP = ("CAST(lang AS STRING) AS lang", "CAST(source AS STRING) AS source")
-# Tells apart rows that share an id but could be judged differently.
-_ROW_KEY = f"xxhash64({TEXT}, string(lang), lang IS NULL, string(source)) AS row_key"
+# The groups whose quartiles a document is held against, in order of preference.
+_LEVELS = {"in_source": ["lang", "source"], "in_language": ["lang"]}
 
 
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
@@ -62,15 +62,15 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
 
 
 def text_signals(documents: DataFrame) -> DataFrame:
-    """The counts that the rules judge, for each row with its ``lang`` and ``source``."""
-    parsed = texts_of(documents, *_GROUP, _ROW_KEY).selectExpr(
+    """The counts that the rules judge, for each whole ``row`` with its ``lang`` and ``source``."""
+    parsed = texts_of(documents, *_GROUP, "struct(*) AS row").selectExpr(
         "*",
         f"regexp_extract_all(text, {WORD_PATTERN}, 0) AS words",
         rf"filter(split(text, '\n'), line -> line RLIKE {WORD_PATTERN}) AS lines",
     )
     return _with_repeat_words(parsed).selectExpr(
         "doc_id",
-        "row_key",
+        "row",
         "lang",
         "source",
         "bigint(size(words)) AS n_words",
@@ -117,14 +117,14 @@ def _broken(name: str, rule: Rule, fence: float) -> str:
     return f"IF(n_words > 0 AND {distance} > {margin}, '{name}', NULL)"
 
 
-def _verdicts(documents: DataFrame, fence: float, min_group: int, earlier: DataFrame | None) -> DataFrame:
-    signals = stored(text_signals(documents))
+def _verdicts(signals: DataFrame, fence: float, min_group: int, earlier: DataFrame | None) -> DataFrame:
+    signals = stored(signals)
     sketches = ratio_sketches(signals)
     sketches = stored(sketches if earlier is None else sketches.unionByName(earlier))
-    for level, keys in (("in_source", ["lang", "source"]), ("in_language", ["lang"])):
+    for level, keys in _LEVELS.items():
         limits = quartiles(sketches, keys).where(f"n_documents >= {min_group}")
-        signals = attach(signals, limits.selectExpr(*keys, f"quartiles AS {level}"), keys, "left")
-    in_corpus = quartiles(sketches, []).select("quartiles").scalar()
+        signals = attach(signals, stored(limits.selectExpr(*keys, f"quartiles AS {level}")), keys, "left")
+    in_corpus = stored(quartiles(sketches, []).select("quartiles")).scalar()
     broken = ", ".join(_broken(name, rule, fence) for name, rule in RULES.items())
     return (
         signals.withColumn("in_corpus", in_corpus)
@@ -147,18 +147,18 @@ def judge_quality(
     other, a ratio on a fence passes, and a null or empty text has no words and so fails the base rules.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    verdicts = _verdicts(documents, fence, min_group, earlier)
+    verdicts = _verdicts(text_signals(documents).drop("row"), fence, min_group, earlier)
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "broken_rules")
 
 
 def keep_good_documents(
     documents: DataFrame, fence: float = 3.0, min_group: int = 30, earlier: DataFrame | None = None
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns unchanged."""
-    keys = ["doc_id", "row_key"]
-    rejected = stored(_verdicts(documents, fence, min_group, earlier).where("NOT kept").select(keys).distinct())
-    rows = documents.selectExpr(DOC_ID, _ROW_KEY, "struct(*) AS row")
-    return attach(rows, rejected, keys, "left_anti").select("row.*")
+    """The rows that ``judge_quality`` keeps, with all their columns unchanged.
+
+    Each row is stored beside its counts, so the texts need no join to find their verdicts.
+    """
+    return _verdicts(text_signals(documents), fence, min_group, earlier).where("kept").select("row.*")
 
 
 # The base counts in plain DuckDB SQL, as a readable definition to test against.
