@@ -21,6 +21,14 @@ def texts_of(documents: DataFrame, *more: str) -> DataFrame:
     return documents.selectExpr(DOC_ID, f"{TEXT} AS text", *more)
 
 
+def unbounded(rows: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus for its join with the texts.
+
+    It is then never broadcast, so a trial run has the plan of the real one, and the texts are never sorted.
+    """
+    return rows.hint("shuffle_hash")
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_RELEASE_SHUFFLES, "false")

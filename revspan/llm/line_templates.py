@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revspan.llm.batches import sized_batches
-from revspan.llm.frames import DOC_ID, TEXT, stored, texts_of
+from revspan.llm.frames import DOC_ID, TEXT, stored, texts_of, unbounded
 from revspan.operators.relational import aggregate, attach
 
 WILDCARD = "<*>"
@@ -144,7 +144,7 @@ def _cleaned(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     rows = documents.selectExpr(DOC_ID, _DOC_KEY, "struct(*) AS row")
     staying = "transform(array_except(sequence(0, size(lines) - 1), dropped_lines), line_no -> lines[line_no])"
     return (
-        attach(rows, _recurring_lines(documents, tree), ["doc_key", "doc_id"], "left")
+        attach(rows, unbounded(_recurring_lines(documents, tree)), ["doc_key", "doc_id"], "left")
         .selectExpr("*", r"IF(dropped_lines IS NULL, NULL, split(row.text, '\n')) AS lines")
         .selectExpr("*", rf"IF(dropped_lines IS NULL, row.text, concat_ws('\n', {staying})) AS text")
     )

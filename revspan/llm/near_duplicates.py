@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from revspan.llm.batches import offsets_of, sized_batches
-from revspan.llm.frames import DOC_ID, TEXT, stored, texts_of
+from revspan.llm.frames import DOC_ID, TEXT, stored, texts_of, unbounded
 from revspan.llm.minhash import MinHash
 from revspan.operators.graph import connected_components
 from revspan.operators.relational import aggregate, attach, union_all
@@ -172,7 +172,7 @@ def near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataF
     copies = attach(linkable, sets.selectExpr("digest", "doc_id AS label"), ["digest"]).select("doc_id", "label")
 
     members = stored(_shared_buckets(sets))
-    texts = stored(attach(texts, members.select("doc_id").distinct(), ["doc_id"], "left_semi").distinct())
+    texts = stored(attach(texts, unbounded(members.select("doc_id").distinct()), ["doc_id"], "left_semi").distinct())
     groups = connected_components(_tile_links(_first_seats(members), texts, minhash)).toDF("doc_id", "label")
     links = [copies, groups]
 
@@ -196,7 +196,7 @@ def keep_one_of_each(documents: DataFrame, minhash: MinHash = MinHash()) -> Data
     per_id = aggregate(verdicts, ["doc_id"], "bool_and(kept) AS kept", "count(*) AS n_rows")
     exceptions = stored(per_id.where("NOT kept OR n_rows > 1"))
     rows = documents.selectExpr(DOC_ID, f"{TEXT} AS text", "struct(*) AS row")
-    staying = attach(rows, exceptions, ["doc_id"], "left_anti").select("row")
+    staying = attach(rows, unbounded(exceptions), ["doc_id"], "left_anti").select("row")
     if not (repeated := exceptions.where("kept")).isEmpty():
         firsts = aggregate(attach(rows, repeated, ["doc_id"], "left_semi"), ["doc_id"], "min_by(row, text) AS row")
         staying = staying.union(firsts.select("row"))
