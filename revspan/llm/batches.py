@@ -29,6 +29,8 @@ def sized_batches(
         room -= filled[-1] if len(batch) else 0
     if held:
         yield pa.concat_batches(held)
+    # Spark keeps an idle worker for later tasks, and it should not sit on this one's memory.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -42,19 +42,22 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
 
-def _ngrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The word and the slot of each n-gram of the words' letters, and the bytes of each word: 0 without a letter."""
+def _letters(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the words' lower-case letters between spaces, and how many each word has: 0 without a letter."""
     spaced = pc.binary_join_element_wise(" ", pc.utf8_lower(vocabulary.cast(pa.string())), " ", "")
     letters = pc.replace_substring_regex(spaced, r" ?[^\pL\pM ][^\pL\pM]*", " ")
     data, offsets = bytes_of(pc.if_else(pc.match_substring_regex(letters, r"\pL"), letters, ""))
-    word_of_byte = np.repeat(np.arange(len(vocabulary)), np.diff(offsets))
-    words, slots, codes = [], [], data.astype(np.uint64)
+    return data, np.diff(offsets)
+
+
+def _ngrams(data: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each n, the word and the slot of every n-gram."""
+    word_of_byte, codes = np.repeat(np.arange(len(lengths)), lengths), data.astype(np.uint64)
     for n in range(1, LONGEST_NGRAM + 1):
         within_word = word_of_byte[: len(codes)] == word_of_byte[n - 1 :]
-        words.append(word_of_byte[: len(codes)][within_word])
-        slots.append(codes[within_word] * _HASH_FACTOR >> (64 - SLOT_BITS))
+        slots = codes[within_word] * _HASH_FACTOR >> (64 - SLOT_BITS)
+        yield word_of_byte[: len(codes)][within_word], slots.view(np.int64)
         codes = codes[:-1] << 8 | data[n:]
-    return np.concatenate(words), np.concatenate(slots).view(np.int64), np.diff(offsets)
 
 
 def learn_languages(documents: DataFrame, max_languages: int = 256) -> LanguageModel:
@@ -69,14 +72,15 @@ def learn_languages(documents: DataFrame, max_languages: int = 256) -> LanguageM
         raise ValueError(f"the documents are labelled with more than {max_languages} languages")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(lambda: np.zeros(2**SLOT_BITS))
-        for batch in sized_batches(batches, size=2 * BATCH_BYTES):
+        totals = defaultdict(lambda: np.zeros(2**SLOT_BITS, np.int64))
+        for batch in sized_batches(batches):
             for label in batch["lang"].unique():
                 words = Words.of(batch["text"].filter(pc.equal(batch["lang"], label)))
-                word, slot, _ = _ngrams(words.vocabulary)
-                totals[labels.index(label.as_py())] += np.bincount(slot, np.bincount(words.codes)[word], 2**SLOT_BITS)
+                uses, total = np.bincount(words.codes), totals[labels.index(label.as_py())]
+                for word, slot in _ngrams(*_letters(words.vocabulary)):
+                    np.add.at(total, slot, uses[word])
         for language, n in totals.items():
-            yield pa.record_batch({"cell": np.flatnonzero(n) + (language << SLOT_BITS), "n": n[n > 0].astype(np.int64)})
+            yield pa.record_batch({"cell": np.flatnonzero(n) + (language << SLOT_BITS), "n": n[n > 0]})
 
     summed = aggregate(labelled.mapInArrow(count, "cell BIGINT, n BIGINT"), ["cell"], "sum(n) AS n").toArrow()
     counts = np.zeros((len(labels), 2**SLOT_BITS))
@@ -98,9 +102,11 @@ class _Evidence:
     @classmethod
     def of(cls, texts: pa.Array, log_probabilities: np.ndarray) -> "_Evidence":
         words = Words.of(texts)
-        word, slot, lengths = _ngrams(words.vocabulary)
-        # Each byte lies in n-grams of every length, so their mean stands for the word.
-        logs = np.array([np.bincount(word, row[slot], len(lengths)) for row in log_probabilities]) / LONGEST_NGRAM
+        data, lengths = _letters(words.vocabulary)
+        logs = np.zeros((len(log_probabilities), len(lengths)))
+        for word, slot in _ngrams(data, lengths):
+            # Each byte lies in n-grams of every length, so their mean stands for the word.
+            logs += [np.bincount(word, row[slot], len(lengths)) / LONGEST_NGRAM for row in log_probabilities]
         ratios = np.maximum(np.exp(logs - logs.max(axis=0)), LEAST_LIKELIHOOD_RATIO).astype(np.float32)
         has_letter = lengths[words.codes] > 0
         codes = words.codes[has_letter]
