@@ -22,7 +22,7 @@ class Rule(NamedTuple):
 CUES = "licen[cs]|under|governed|permission|redistribut|notice|endorse|advertis|warrant|later|rights|domain|origin"
 
 # The ways to say that a work is placed under the licence named next. Merely naming a licence grants nothing.
-_GRANT = (
+GRANT = (
     r"(?<!not )(?<!never )(?<!longer )(?<!n t )"
     r"(?:(?:licensed|released|distributed|published|available|provided|modify it)(?: to you)? under"
     r"|governed by|subject to the terms of|spdx license identifier|^license) (?:\S+ ){0,12}?"
@@ -82,7 +82,7 @@ _NAMES = {
 }
 
 # Identifier and pattern of each known sentence: the grants, then the telling clauses of the full licence texts.
-SENTENCES = {f"grant {name}": _GRANT + pattern for name, (_, pattern) in _NAMES.items()} | {
+SENTENCES = {f"grant {name}": GRANT + pattern for name, (_, pattern) in _NAMES.items()} | {
     "free of charge": r"permission is hereby granted free of charge to any person obtaining a copy",
     "include notice": r"copyright notice and this permission notice (?:\S+ ){0,4}shall be included in all copies",
     "any purpose": r"permission to use copy modify and(?: or)? distribute this software for any purpose",

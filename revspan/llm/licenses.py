@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from revspan.llm.batches import sized_batches
 from revspan.llm.frames import texts_of
-from revspan.llm.license_rules import CATEGORIES, CUES, RESERVATION, RULES, SENTENCES, Rule
+from revspan.llm.license_rules import CATEGORIES, CUES, GRANT, RESERVATION, RULES, SENTENCES, Rule
 
 # A sentence ends at closing punctuation or an empty line. A single line break may just be wrapping.
 SENTENCE_END = re.compile(r"""(?<!\b[vV])[.!?]["')\]]?(?=\s|$)|\n[ \t\r#*/;-]*\n""")
@@ -22,6 +22,9 @@ SEPARATORS = re.compile(r"(?:[^\w.]|_|(?<!\d)\.|\.(?!\d))+")
 HAS_CUE = re.compile(CUES, re.IGNORECASE)
 HAS_LETTER = re.compile(r"[^\W\d_]")
 PATTERNS = {identifier: re.compile(rf"\b{pattern}\b") for identifier, pattern in SENTENCES.items()}
+# Most patterns begin alike, so one search tells whether any of them needs trying.
+HAS_GRANT = re.compile(GRANT)
+CLAUSE_PATTERNS = {name: pattern for name, pattern in PATTERNS.items() if not SENTENCES[name].startswith(GRANT)}
 
 _FINDING = pa.struct({"license": pa.string(), "start": pa.int64(), "stop": pa.int64()})
 SCAN_SCHEMA = pa.schema(
@@ -50,7 +53,8 @@ def _known_sentences(text: str) -> Iterator[Sentence]:
         sentence = text[start:stop].lstrip()
         if HAS_CUE.search(sentence):
             normalised = SEPARATORS.sub(" ", sentence.lower()).strip().replace("licenc", "licens")
-            found = [(match.end(), name) for name, pattern in PATTERNS.items() if (match := pattern.search(normalised))]
+            patterns = PATTERNS if HAS_GRANT.search(normalised) else CLAUSE_PATTERNS
+            found = [(match.end(), name) for name, pattern in patterns.items() if (match := pattern.search(normalised))]
             yield from (Sentence(name, number, stop - len(sentence), stop) for _, name in sorted(found))
         start, number = stop, number + bool(HAS_LETTER.search(sentence))
 

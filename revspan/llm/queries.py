@@ -71,7 +71,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences that each document states, with the most restrictive one first."""
+    """The licences that each document states, and the most restrictive of them."""
     return scan_licenses(read_input(spark, data_dir, "documents"))
 
 

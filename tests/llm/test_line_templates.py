@@ -1,4 +1,4 @@
-"""Planted boilerplate, and templates against a plain count over all lines."""
+"""Boilerplate that is made up for the tests, and templates against a plain count over all lines."""
 
 import random
 import re
