@@ -17,8 +17,9 @@ LEGAL_FORMS = (
     "ab", "ag", "bv", "co", "co op", "company", "coop", "corp", "corporation", "gmbh", "inc", "incorporated",
     "limited", "llc", "llp", "lp", "ltd", "nv", "oy", "plc", "s a", "sa", "sarl",
 )
-# Two stems may be one edit apart for every so many letters of the longer.
+# Two stems may be one edit apart for every so many letters of the longer, and as far as two swaps take them.
 LETTERS_PER_EDIT = 3
+MOST_EDITS = 4
 
 
 def _with_stems(names: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def name_matches(mentions: DataFrame) -> DataFrame:
     candidates = stems.selectExpr("stem_id", "leader.*").join(_candidates(stems), "stem_id")
     edits = f"least({_distance('stem')}, {_distance('in_order')})"
     misspelled = candidates.join(stems.selectExpr("stem_id AS matched_id", "leader"), "matched_id").where(
-        f"{LETTERS_PER_EDIT} * {edits} <= greatest(length(stem), length(leader.stem))"
+        f"{edits} <= least(greatest(length(stem), length(leader.stem)) DIV {LETTERS_PER_EDIT}, {MOST_EDITS})"
     )
     kinds = (
         (respelled, "IF(plain = leader.plain, 'spelling', 'legal_form')", _similarity("plain")),

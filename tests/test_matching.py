@@ -74,7 +74,7 @@ def resemble(one: list[str], other: list[str]) -> bool:
     ours, theirs = Counter("".join(one)), Counter("".join(other))
     edits = (edit_distance("".join(order(one)), "".join(order(other))) for order in (list, sorted))
     other_letters = max((ours - theirs).total(), (theirs - ours).total())
-    return other_letters <= 2 and 3 * min(edits) <= max(ours.total(), theirs.total())
+    return other_letters <= 2 and min(edits) <= min(max(ours.total(), theirs.total()) // 3, 4)
 
 
 def test_typos_are_those_that_comparing_all_pairs_finds_also_in_split_blocks(spark, monkeypatch):
