@@ -164,6 +164,13 @@ def core_rows(
     return core_of_years(year_totals(lines, mapping, settings), mapping, settings)
 
 
+def added_up(core: DataFrame) -> DataFrame:
+    """Core rows of several deliveries as one table: those of the same dimensions and month add up."""
+    types, measures = dict(core.dtypes), ("revenue", "mrr", "volume")
+    totals = (f"CAST(sum({name}) AS {types[name]}) AS {name}" for name in measures)
+    return aggregate(core, [name for name in core.columns if name not in measures], *totals)
+
+
 def month_spine(core: DataFrame) -> DataFrame:
     """Every reported month, as ``month_roll``: the billed span and the twelve months after it."""
     bounds = aggregate(core, [], "min(month) AS earliest", "max(month) AS latest")

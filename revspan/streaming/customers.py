@@ -11,7 +11,7 @@ from revspan.functions.billing import is_recurring
 from revspan.incremental.revenue_store import BY_CUSTOMER, CUSTOMER, RevenueStore
 from revspan.operators.bridge import bridge_by
 from revspan.operators.contracts import valued_customer_contracts
-from revspan.operators.core import core_of_years, core_rows, year_totals
+from revspan.operators.core import added_up, core_rows
 from revspan.plans.model import RevenueModel
 from revspan.sources.folders import materialize
 from revspan.sources.mapping import STANDARD_MAPPING
@@ -31,7 +31,7 @@ def follow_contracts(lines: DataFrame, warehouse: Warehouse, every: str | None =
         added = materialize(core_rows(batch))
         if not holds_batch(sums, batch_id):
             sums.append(added, batch_id=batch_id)
-        core = core_of_years(year_totals(sums.lookup(added, levels))) if table.exists() else added
+        core = added_up(sums.lookup(added, levels)) if table.exists() else added
         table.upsert(valued_customer_contracts(core, STANDARD_MAPPING).drop("join_arr"), levels, removed=added)
 
     return start(lines.where(is_recurring("is_recurring")), write_batch, warehouse, "customer_contract", every)

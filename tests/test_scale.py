@@ -2,17 +2,20 @@
 
 import re
 import time
+from itertools import product
 
 import pytest
 from pyspark.sql import DataFrame
 
 from revspan.customers.ledger import arr_lines
+from revspan.jobs import all_jobs
 from revspan.operators import relational
 from revspan.operators.relational import aggregate, attach, attach_many
 from revspan.plans.model import RevenueModel, billing_model
 from revspan.reports.bridges import top_arr_movers
 from revspan.sources.inputs import read_billing_lines
-from tests.made_up import line, lines
+from tests.comparing import assert_matches_sql
+from tests.made_up import deliver, line, lines
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -61,6 +64,17 @@ def test_a_key_with_most_of_the_pairs_is_spread_over_tasks(spark, monkeypatch):
     assert found.task.value_counts().max() < len(found) / 3
 
 
+@pytest.mark.parametrize("name", ["pair_fiscal_base", "rpt_revenue_per_contract", "reclassified_customers"])
+def test_many_to_many_reports_split_a_large_customer_and_stay_right(spark, tmp_path, monkeypatch, plan_of, name):
+    monkeypatch.setattr(relational, "PAIRS_PER_TASK", 4)
+    profiles = product(range(6), range(3))
+    large = [line("Reseller", 3 + size % 2, customer_size=str(size), entity_id=company) for size, company in profiles]
+    data_dir = deliver(tmp_path, "billing_lines", [*large, *lines("Small", [3, 4]), line(None, 3)])
+    result = all_jobs()[name](spark, data_dir)
+    assert "hashpartitioning(_part" in plan_of(result)
+    assert_matches_sql(result, name, data_dir, at_least=9)
+
+
 @pytest.mark.parametrize(("far", "months"), [("9999-12-31", 12 * (10000 - 2024) + 12), ("0001-01-01", 12 * 2025)])
 def test_a_line_dated_millennia_away_gets_its_whole_bridge_in_linear_time(frame, far, months):
     others = [line("Acme", 6, entity_id=company) for company in range(2, 202)]
