@@ -113,17 +113,18 @@ class _LayerBuild(_Build):
 def _inspect(source: DataFrame, mapping: ColumnMapping, settings: ModelSettings) -> tuple[str, DataFrame]:
     """From one scan, a digest of all that the tables depend on, whatever the row order, and the unreadable lines.
 
-    The readable lines collapse into one group, while each of the others stays a group of its own.
+    The readable lines collapse into one group, while the others keep their values and are counted per task.
     """
     judged = source.selectExpr(
         "struct(*) AS line",
         f"{row_digest(source.dtypes)} AS digest",
         f"{quarantine_reason(source, mapping)} AS quarantine_reason",
-    ).selectExpr("*", "IF(quarantine_reason IS NULL, NULL, struct(line, monotonically_increasing_id())) AS held")
+    ).selectExpr("*", "IF(quarantine_reason IS NULL, NULL, struct(line, spark_partition_id())) AS held")
     groups = materialize(aggregate(judged, ["quarantine_reason", "held"], "count(*) AS lines", "sum(digest) AS digest"))
     content = aggregate(groups, [], "sum(lines)", "sum(digest)").first()
     described = [__version__, source.dtypes, str(tuple(content)), mapping.entries, asdict(settings)]
-    unreadable = groups.where("quarantine_reason IS NOT NULL").selectExpr("held.line.*", "quarantine_reason")
+    copies = groups.where("quarantine_reason IS NOT NULL").selectExpr("*", "explode(sequence(1, lines))")
+    unreadable = copies.selectExpr("held.line.*", "quarantine_reason")
     return hashlib.sha256(json.dumps(described).encode()).hexdigest(), unreadable
 
 
