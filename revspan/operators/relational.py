@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,15 +84,30 @@ def attach(
     return rows.join(other, condition, how).drop(*compared)
 
 
-def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+class MeasuredKeys(NamedTuple):
+    """Distinct keys, the partitions of a table in which they fall, and whether a join will broadcast them."""
+
+    rows: DataFrame
+    partitions: set[str]
+    is_broadcast: bool
+
+
+def measured_keys(rows: DataFrame, keys: Sequence[str], partition_by: str | None = None) -> MeasuredKeys:
     """The distinct keys of some rows, for picking the matching rows out of a large table.
 
     The set is checkpointed and measured. If it is small it is broadcast, and the large
     table is filtered where it lies; otherwise both are shuffled as usual.
     """
     found = materialize(rows.selectExpr(*keys).distinct())
-    (size,) = aggregate(found, [], f"nvl(sum(octet_length(string(struct(*))) + {16 * len(keys) + 32}), 0)").first()
-    return F.broadcast(found) if size <= BROADCAST_BYTES else found
+    size = f"sum(octet_length(string(struct(*))) + {16 * len(keys) + 32})"
+    sizes = dict(aggregate(found, [f"string({partition_by or 0})"], size).collect())
+    is_small = sum(sizes.values()) <= BROADCAST_BYTES
+    return MeasuredKeys(F.broadcast(found) if is_small else found, set(sizes), is_small)
+
+
+def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``measured_keys``, for a table that has no partitions."""
+    return measured_keys(rows, keys).rows
 
 
 def attach_many(

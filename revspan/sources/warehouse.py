@@ -17,11 +17,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from revspan.operators.relational import attach, key_set
+from revspan.operators.relational import attach, measured_keys
 from revspan.sources.folders import Folder, materialize, scratch_folder
 
 # A partition that appends have spread over this many folders is merged into one with the next append.
 MAX_FOLDERS = 8
+# An upsert merges the files of its partitions once these have so many each.
+MAX_FILES = 4
 
 
 def by_hash(column: str) -> str:
@@ -53,9 +55,6 @@ class _Version:
     def names(self, partitions: Collection[str]) -> list[str]:
         return [name for partition in partitions for name in self.folders.get(partition, [])]
 
-    def partitions_of(self, keys: DataFrame) -> set[str]:
-        return {str(partition) for (partition,) in keys.selectExpr(self.partition_by or "0").distinct().collect()}
-
     def conformed(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromJson(self.schema).toNullable())
 
@@ -113,8 +112,9 @@ class StoredTable:
 
     def lookup(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows whose keys occur in ``wanted``, read from their partitions alone; null keys match."""
-        version, found = self._written(), key_set(wanted, keys)
-        return attach(self._scan(version, version.partitions_of(found)), found, keys, "semi")
+        version = self._written()
+        found = measured_keys(wanted, keys, version.partition_by)
+        return attach(self._scan(version, found.partitions), found.rows, keys, "semi")
 
     def replace(self, rows: DataFrame, **notes) -> "StoredTable":
         """Make these rows and notes the whole table."""
@@ -131,14 +131,20 @@ class StoredTable:
         return self._rewrite(version, piled, self._scan(version, piled).union(version.conformed(rows)), notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None, **notes) -> "StoredTable":
-        """Replace all stored rows of the keys in ``rows`` or ``removed`` by ``rows``; null keys match."""
+        """Replace all stored rows of the keys in ``rows`` or ``removed`` by ``rows``; null keys match.
+
+        If the keys are few enough to broadcast, the other rows of their partitions are copied without a shuffle.
+        """
         version = self._current()
         if not version.number:
             return self.replace(rows, **notes)
         rows = materialize(version.conformed(rows))
-        changed = key_set(rows if removed is None else rows.selectExpr(*keys).union(removed.selectExpr(*keys)), keys)
-        touched = version.partitions_of(changed)
-        unchanged = attach(self._scan(version, touched), changed, keys, "anti")
+        named = rows if removed is None else rows.selectExpr(*keys).union(removed.selectExpr(*keys))
+        changed, touched, is_broadcast = measured_keys(named, keys, version.partition_by)
+        stored = self._scan(version, touched)
+        unchanged = attach(stored, changed, keys, "anti")
+        if version.partition_by and is_broadcast and len(stored.inputFiles()) < MAX_FILES * len(touched):
+            return self._rewrite(version, touched, rows, notes, gathered=unchanged)
         return self._rewrite(version, touched, unchanged.union(rows), notes)
 
     def undo(self) -> None:
@@ -158,21 +164,36 @@ class StoredTable:
             return self.spark.range(0).drop("id").to(schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
 
-    def _rewrite(self, version: _Version, replaced: Collection[str], rows: DataFrame, notes: dict) -> "StoredTable":
-        """Commit the version without the ``replaced`` partitions and with these rows added."""
+    def _rewrite(
+        self,
+        version: _Version,
+        replaced: Collection[str],
+        rows: DataFrame,
+        notes: dict,
+        gathered: DataFrame | None = None,
+    ) -> "StoredTable":
+        """Commit the version without the ``replaced`` partitions and with these rows added.
+
+        ``gathered`` are further rows that already lie together by partition.
+        """
         folders = {partition: names for partition, names in version.folders.items() if partition not in replaced}
-        for partition, name in self._write(rows, version.partition_by).items():
+        for partition, name in self._write(rows, version.partition_by, gathered).items():
             folders[partition] = [*folders.get(partition, []), name]
         self._commit(replace(version, folders=folders), notes)
         return self
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> dict[str, str]:
+    def _write(
+        self, rows: DataFrame, partition_by: str | None = None, gathered: DataFrame | None = None
+    ) -> dict[str, str]:
         name = f"data-{uuid4().hex}"
         if not partition_by:
             rows.write.parquet(f"{self.path}/{name}")
             return {"0": name}
+        with_part = ("*", f"{partition_by} AS _part")
         # Rebalancing gathers each partition's rows into few files, and splits those of a very large key.
-        dealt = rows.selectExpr("*", f"{partition_by} AS _part").hint("rebalance", "_part")
+        dealt = rows.selectExpr(*with_part).hint("rebalance", "_part")
+        if gathered is not None:
+            dealt = gathered.selectExpr(*with_part).union(dealt)
         dealt.write.parquet(f"{self.path}/{name}", partitionBy="_part")
         return {part.rpartition("=")[2]: part for part in self._folder.names(f"{name}/_part=*")}
 

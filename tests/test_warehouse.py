@@ -7,11 +7,12 @@ from types import SimpleNamespace
 import pytest
 
 from revspan.cli import main
+from revspan.operators import relational
 from revspan.plans.model import RevenueModel
 from revspan.sources.exports import export_ingest
 from revspan.sources.folders import shared_folder
 from revspan.sources.inputs import read_source, small_table
-from revspan.sources.warehouse import MAX_FOLDERS, MissingTableError, Warehouse, by_hash, by_id_range
+from revspan.sources.warehouse import MAX_FILES, MAX_FOLDERS, MissingTableError, Warehouse, by_hash, by_id_range
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import lines
 
@@ -67,6 +68,25 @@ def test_one_change_reads_and_rewrites_one_partition_and_leaves_a_plain_scan(spa
     assert "Join" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "files"), [(relational.BROADCAST_BYTES, 2), (0, 1)])
+def test_unchanged_rows_skip_the_shuffle_only_if_the_keys_are_broadcast(
+    spark, tmp_path, monkeypatch, broadcast_bytes, files
+):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", broadcast_bytes)
+    table = Warehouse(spark, tmp_path).table("core", "example", by_id_range("id"))
+    table.replace(spark.range(50).selectExpr("id", "0 AS value"))
+    rows = table.upsert(spark.range(45, 55).selectExpr("id", "1 AS value"), ["id"]).read()
+    assert sorted(map(tuple, rows.collect())) == [(key, int(key >= 45)) for key in range(55)]
+    assert len(rows.inputFiles()) == files
+
+
+def test_the_files_of_upserts_do_not_pile_up(spark, tmp_path):
+    table = Warehouse(spark, tmp_path).table("core", "example", by_id_range("id"))
+    for step in range(MAX_FILES + 2):
+        assert len(table.upsert(spark.range(step, step + 1), ["id"]).read().inputFiles()) <= MAX_FILES
+    assert sorted(row.id for row in table.read().collect()) == list(range(MAX_FILES + 2))
+
+
 def test_appends_do_not_pile_up(spark, stored):
     for step in range(MAX_FOLDERS + 2):
         stored.append(spark.range(step, step + 1))
