@@ -5,6 +5,8 @@ that of a book that quotes it, and the union of fingerprints is the fingerprint
 is Spark SQL.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,25 +18,37 @@ FRACTION = 1 / 8
 _LARGEST_HASH = 2**63 - 1
 
 
-def fingerprint(text: Column, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. Passing the value through an array of one element has Spark compute it only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def fingerprint(
+    text: Column, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS, *, keep_short: bool = False
+) -> Column:
     """The sorted, distinct hashes that a text keeps of its lower-cased word shingles.
 
-    A text of fewer words is one shingle. A null or blank text has an empty fingerprint, and so may a short one.
+    A text of fewer words is one shingle. A null or blank text has an empty fingerprint. A short one may have no
+    hash below the fraction either; with ``keep_short`` it then keeps all its few hashes, so that it can be told
+    from other such texts. Those hashes match none below the fraction, so estimates for longer texts are the same.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be above 0 and at most 1")
 
+    def below_fraction(hashes: Column) -> Column:
+        kept = F.filter(hashes, lambda value: value <= int(fraction * 2**63) - 1)
+        return _once(kept, lambda low: F.when(F.size(low) > 0, low).otherwise(hashes)) if keep_short else kept
+
     def kept_hashes(words: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
         hashes = F.transform(
             starts,
             lambda i: F.xxhash64(*(F.get(words, i + step) for step in range(shingle_words))).bitwiseAND(_LARGEST_HASH),
         )
-        return F.filter(hashes, lambda value: (value <= int(fraction * 2**63) - 1) & (F.size(words) > 0))
+        return F.when(F.size(words) > 0, _once(hashes, below_fraction)).otherwise(F.array())
 
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\S+"), 0)
-    # Passing the words through an array of one element has Spark split the text once, not once per shingle.
-    return F.sort_array(F.array_distinct(F.transform(F.array(words), kept_hashes)[0]))
+    return F.sort_array(F.array_distinct(_once(words, kept_hashes)))
 
 
 def merge(first: Column, second: Column) -> Column:
@@ -56,7 +70,11 @@ def as_text(hashes: Column) -> Column:
 def fingerprint_documents(
     documents: DataFrame, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of each whole text. Every row gives one row, also if repeated or without an id."""
+    """``doc_id`` and ``fingerprint`` of each whole text, however long.
+
+    Every row gives one row, also if repeated or without an id, so an empty table gives none. A null or empty text
+    has an empty fingerprint, equal shingles count once, and further columns are ignored whatever their names.
+    """
     hashes = fingerprint(F.col("text"), fraction, shingle_words)
     return texts_of(documents).select("doc_id", hashes.alias("fingerprint"))
 
@@ -65,10 +83,13 @@ def compare_versions(rows: DataFrame, original: str, *versions: str, fraction: f
     """Fingerprint several text columns, and estimate how much of the original survives in each other version.
 
     Adds ``<column>_fingerprint`` for each of them and ``<column>_containment`` for each version, replacing
-    columns of those names.
+    columns of those names. Texts too short to keep a hash are compared with each other on all their shingles,
+    and a null or blank text is only contained in another.
     """
     names = {column: f"{column}_fingerprint" for column in (original, *versions)}
-    rows = rows.withColumns({name: fingerprint(rows[column], fraction) for column, name in names.items()})
+    rows = rows.withColumns(
+        {name: fingerprint(rows[column], fraction, keep_short=True) for column, name in names.items()}
+    )
     return rows.withColumns(
         {f"{column}_containment": containment(rows[names[original]], rows[names[column]]) for column in versions}
     )

@@ -28,6 +28,18 @@ def test_containment_between_very_unequal_texts(spark):
     assert found == [1, pytest.approx(0.5, abs=0.15), 0, 1, 0]
 
 
+def test_texts_too_short_to_keep_a_hash_are_still_told_apart(spark):
+    texts = [prose(seed, 3 + seed % 9) for seed in range(60)]
+    versions = [(text, text.upper(), texts[place - 1]) for place, text in enumerate(texts)]
+    rows = small_table(spark, versions, "text STRING, same STRING, other STRING")
+    rows = rows.withColumn("plain", fingerprints.fingerprint(F.col("text")))
+    found = compare_versions(rows, "text", "same", "other").collect()
+    assert 20 < sum(not row.plain for row in found) < 60
+    assert {(row.same_containment, row.other_containment) for row in found} == {(1, 0)}
+    assert len({tuple(row.text_fingerprint) for row in found}) == len(texts)
+    assert all(row.text_fingerprint == row.plain for row in found if row.plain)
+
+
 def test_merged_fingerprints_contain_their_parts(spark):
     texts = [prose(seed, 500) for seed in range(3)]
     sketches = fingerprint_documents(documents(spark, [*enumerate([*texts, None]), (0, texts[0])]))
