@@ -79,7 +79,8 @@ def write_archives(
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is a response and the others
     revisit it; null ids come last, and equal ids are ordered by a hash of the row. A repeated row is written
-    again with the same record id. Null html is an empty payload, and a missing URL is ``about:blank``.
+    again with the same record id. Null html is an empty payload, a long one is written whole, and a missing URL
+    is ``about:blank``. An empty table gives no records, and further columns are ignored whatever their names.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = (
@@ -137,6 +138,32 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return files.select("path", "content").mapInArrow(read, from_arrow_schema(SPAN_SCHEMA))
 
 
+def _log_gaps(spans: DataFrame, quarantine: str) -> None:
+    gaps = spans.where("damage IS NOT NULL").select("archive", "start", "stop", "damage", "content")
+    gaps.write.parquet(quarantine, "append")
+
+
+def _with_revisits_resolved(spans: DataFrame, own: list[str], inherited: list[str]) -> DataFrame:
+    """Responses and revisits, each revisit with the ``inherited`` columns of the response that it ``refers_to``."""
+    responses, revisits = spans.where("record_type = 'response'"), spans.where("record_type = 'revisit'")
+    referred = revisits.selectExpr("refers_to_record AS record_id").distinct()
+    target = f"min(struct({', '.join(inherited)}, page_id AS refers_to)) AS target"
+    targets = aggregate(responses.join(referred, "record_id", "left_semi"), ["record_id AS refers_to_record"], target)
+    resolved = attach(revisits, targets, ["refers_to_record"], "left").select(*own, "target.*")
+    return responses.select(*own, *inherited).unionByName(resolved, allowMissingColumns=True)
+
+
+def read_pages(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
+    """Read archives once, append their damaged ranges to the Parquet table ``quarantine``, and restore their pages.
+
+    Each response or revisit, repeated ones too, gives ``page_id``, ``url``, ``captured_at`` and its whole
+    ``payload``. A revisit has the payload of its response, or null if that was lost. Empty archives give no rows.
+    """
+    spans = stored(read_archives(spark, path))
+    _log_gaps(spans.withColumnRenamed("payload", "content"), quarantine)
+    return _with_revisits_resolved(spans, ["page_id", "url", "captured_at"], ["payload"]).drop("refers_to")
+
+
 def index_archives(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
     """Read archives once, append their damaged ranges to the Parquet table ``quarantine``, and list their pages.
 
@@ -151,13 +178,6 @@ def index_archives(spark: SparkSession, path: str, quarantine: str) -> DataFrame
             "IF(damage IS NULL, NULL, payload) AS content",
         )
     )
-    gaps = spans.where("damage IS NOT NULL").select("archive", "start", "stop", "damage", "content")
-    gaps.write.parquet(quarantine, "append")
-
-    responses = spans.where("record_type = 'response'")
-    target = "min(struct(payload_bytes, payload_digest, page_id AS refers_to)) AS target"
-    targets = aggregate(responses, ["record_id AS refers_to_record"], target)
-    revisits = attach(spans.where("record_type = 'revisit'"), targets, ["refers_to_record"], "left")
-    return responses.select("page_id", "payload_bytes", "payload_digest", "record_type").unionByName(
-        revisits.select("page_id", "record_type", "target.*"), allowMissingColumns=True
-    )
+    _log_gaps(spans, quarantine)
+    pages = _with_revisits_resolved(spans, ["page_id", "record_type"], ["payload_bytes", "payload_digest"])
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -3,6 +3,7 @@
 import gzip
 import random
 from base64 import b32encode
+from collections import Counter
 from hashlib import sha1, sha256
 from itertools import accumulate, pairwise
 
@@ -56,6 +57,9 @@ def test_odd_pages_come_back_and_repeats_are_revisits(spark, tmp_path):
     assert len(archives) >= 3
     assert sum(archive.count(shared.encode()) for archive in archives) == 2
 
+    restored = warc.read_pages(spark, str(tmp_path / "warc"), str(tmp_path / "gaps")).collect()
+    assert Counter((row.page_id, bytes(row.payload)) for row in restored) == Counter(payloads)
+
 
 @pytest.mark.parametrize("compressed", [False, True])
 def test_any_one_damaged_byte_costs_at_most_its_record(compressed):
@@ -111,10 +115,15 @@ def test_gaps_are_logged_and_a_revisit_of_a_lost_response_stays(spark, tmp_path)
     assert (gap["start"], gap["stop"], gap["damage"]) == (lost.start, lost.stop, "corrupt member")
     assert gap["content"] == data[lost.start : lost.stop]
 
+    restored = warc.read_pages(spark, str(tmp_path / "damaged.warc.gz"), str(tmp_path / "same gaps")).collect()
+    assert sorted((row.url, row.payload) for row in restored) == [("b", None), ("c", rows[2][2].encode())]
+    assert pq.read_table(tmp_path / "same gaps").to_pylist() == [gap]
+
 
 def test_an_empty_table(spark, tmp_path):
     warc.write_archives(pages(spark, []), str(tmp_path / "warc"))
     assert warc.index_archives(spark, str(tmp_path / "warc"), str(tmp_path / "gaps")).collect() == []
+    assert warc.read_pages(spark, str(tmp_path / "warc"), str(tmp_path / "gaps")).collect() == []
 
 
 def test_the_sample_pages(spark, sample_dir):
