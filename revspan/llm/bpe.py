@@ -156,7 +156,7 @@ def encode(documents: DataFrame, rank_file: Path | str, pattern: str = SPLIT_PAT
     Each match of ``pattern`` is a word; as in all the usual patterns, none may run from something else into a
     space. Its leftmost pair of least rank is contracted until none is left, once for each distinct word of a task.
     Every row gives one row, also if repeated or without an id. A null or empty text has no ids, and texts and
-    words may have any length.
+    words may have any length. An empty table gives no rows, and further columns are ignored whatever their names.
     """
     ranks = read_ranks(rank_file)
     shipped = documents.sparkSession.sparkContext.broadcast((ranks, _merge_table(ranks)))
@@ -185,6 +185,7 @@ def decode(encoded: DataFrame, rank_file: Path | str) -> DataFrame:
     """``doc_id``, ``ids`` and the ``decoded`` bytes of each row.
 
     Null ids count as none and decode to no bytes. With an id outside the vocabulary, ``decoded`` is null.
+    Repeated rows stay. An empty table gives no rows, and further columns are ignored whatever their names.
     """
     ranks = read_ranks(rank_file)
     vocabulary = pa.table({"token": pa.array(ranks.values(), pa.uint32()), "digits": [token.hex() for token in ranks]})

@@ -187,7 +187,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, penalty: floa
     further language must raise the log likelihood by ``penalty`` times the logarithm of the number of words.
     Only the whole text decides, and ties go to the first language in the alphabet. Every row gives one row, also
     if repeated or without an id. A text that is null or has no letter is ``und`` with score 0, as is every text
-    if no language was learned.
+    if no language was learned. An empty table gives no rows, and further columns are ignored whatever their names.
     """
     return documents.select(F.expr(DOC_ID), _guesses(documents, model, penalty)).select("doc_id", "guess.*")
 

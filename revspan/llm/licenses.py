@@ -99,7 +99,8 @@ def scan_licenses(documents: DataFrame, max_gap: int = 2) -> DataFrame:
     Up to ``max_gap`` other sentences may stand between two of a rule. A finding has its range in code points,
     and of equally restrictive ones the first wins. Known sentences that fit no rule are worth a person's look.
     Every row gives one row, also if repeated or without an id. Without a finding, as in a null or empty text,
-    licence and category are null.
+    licence and category are null. A notice is found anywhere in a text of any length.
+    An empty table gives no rows, and further columns are ignored whatever their names.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -154,7 +154,9 @@ def drop_recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree
     """``doc_id``, the ``text`` without the lines of recurring templates, and their numbers from 0 as ``dropped_lines``.
 
     Every row gives one row, also without an id. Repeated rows count as one document, as do repeats of a line
-    within a text. Blank lines and the other lines stay exactly as they were, and a null text stays null.
+    within a text. Blank lines and the other lines stay exactly as they were, and a null text stays null. Texts may be
+    empty or of any length, and of equally common tokens the greatest names a template.
+    An empty table gives no rows, and further columns are ignored whatever their names.
     """
     cleaned = _cleaned(documents.select("doc_id", "text"), tree)
     return cleaned.selectExpr("doc_id", "text", "nvl(dropped_lines, array()) AS dropped_lines")

@@ -163,6 +163,7 @@ def near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataF
     Every row gives one row. A text that is null or has no words is linked with nothing, a similarity right on the
     threshold links, and texts may have any length. Rows that share an id are one document, linked with whatever
     any of them matches. A row without an id is linked with nothing, has no component and is kept.
+    An empty table gives no rows, and further columns are ignored whatever their names.
     """
     texts = texts_of(documents)
     sketches = stored(_sketches(texts, minhash))

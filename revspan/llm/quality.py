@@ -144,7 +144,8 @@ def judge_quality(
     ``earlier`` adds the ``ratio_sketches`` of documents seen before.
 
     Every row gives one row, also if repeated or without an id. A null language or source is a group like any
-    other, a ratio on a fence passes, and a null or empty text has no words and so fails the base rules.
+    other, a ratio on a fence passes, and a null or empty text has no words and so fails the base rules. A long text
+    is counted whole. An empty table gives no rows, and further columns are ignored whatever their names.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdicts = _verdicts(text_signals(documents).drop("row"), fence, min_group, earlier)

@@ -49,7 +49,8 @@ def count_tokens(
 
     By default normalising only makes a text valid UTF-8 and a null text empty, since anything more would
     change its count. ``normalise`` adds a step, whose result is then what is counted. Every row gives one
-    row, also if repeated or without an id, and an empty text has no tokens.
+    row, also if repeated or without an id, and an empty text has no tokens. No text is too long to count.
+    An empty table gives no rows, and further columns are ignored whatever their names.
     """
     path = f"{cache}/tokenizer={tokenizer_version(tokenizer)}"
     texts = texts_of(documents)
