@@ -5,9 +5,10 @@ code reads them: ``numpy.frombuffer(ids, "<u4")``. Nothing is shuffled.
 """
 
 import heapq
+import sys
 from base64 import b64decode
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import cache, partial
 from pathlib import Path
 
 import duckdb
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 
 from revspan.llm.batches import bytes_of, offsets_of, packed_ids, sized_batches
@@ -27,6 +29,8 @@ WORDS_PER_QUERY = 30_000
 REMEMBERED_WORDS = 1_000_000
 # The recursion rewrites a word once per merge, which is quadratic. Longer words take the same merges from a heap.
 LONGEST_RECURSIVE_WORD = 255
+# A code point that no release of Unicode will assign.
+_NO_CHARACTER = "\uffff"
 
 # A row is one token of a word: its bytes from start to stop, and the token that follows it. Each step finds a
 # word's pair of least (rank, start), packed into one number, drops its left row and widens its right one.
@@ -72,6 +76,30 @@ def read_ranks(file: Path | str) -> dict[bytes, int]:
     return ranks
 
 
+@cache
+def _newer_characters() -> frozenset[str]:
+    """The characters that the regex module knows, but the Unicode release built into tiktoken does not."""
+    known = regex.sub(r"[\p{Cn}\p{Cs}\p{Co}]+", "", "".join(map(chr, range(sys.maxunicode + 1))))
+    as_bytes = {bytes([byte]): byte for byte in range(256)}
+    unassigned = tiktoken.Encoding("unassigned", pat_str=r"\p{Cn}", mergeable_ranks=as_bytes, special_tokens={})
+    return frozenset(bytes(unassigned.encode_ordinary(known)).decode())
+
+
+def _splitter(pattern: str, newer: frozenset[str]) -> Callable[[str], tuple[str, ...]]:
+    """Splits a text into the matches of ``pattern``, to which the ``newer`` characters are no letters or digits.
+
+    Tuples of strings, unlike lists, are no work for the garbage collector.
+    """
+    words, masks = regex.compile(pattern), str.maketrans(dict.fromkeys(newer, _NO_CHARACTER))
+
+    def split(text: str) -> tuple[str, ...]:
+        if text.isascii() or newer.isdisjoint(text):
+            return tuple(words.findall(text, concurrent=False))
+        return tuple(text[word.start() : word.end()] for word in words.finditer(text.translate(masks)))
+
+    return split
+
+
 def _merge_table(ranks: dict[bytes, int]) -> pa.Table:
     """Every pair of tokens that together spell a third."""
     pairs = [
@@ -159,18 +187,17 @@ def encode(documents: DataFrame, rank_file: Path | str, pattern: str = SPLIT_PAT
     words may have any length. An empty table gives no rows, and further columns are ignored whatever their names.
     """
     ranks = read_ranks(rank_file)
-    shipped = documents.sparkSession.sparkContext.broadcast((ranks, _merge_table(ranks)))
+    shipped = documents.sparkSession.sparkContext.broadcast((ranks, _merge_table(ranks), _newer_characters()))
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task_ranks, merges = shipped.value
-        split = regex.compile(pattern).findall
+        task_ranks, merges, newer = shipped.value
+        split = _splitter(pattern, newer)
         with _database("merges", merges) as database:
             encode_words = _remembering(partial(_encode_words, database, task_ranks))
 
             @_remembering
             def encode_chunks(chunks: pa.Array) -> pa.LargeListArray:
-                # Tuples of strings, unlike lists, are no work for the garbage collector.
-                words = [tuple(split(chunk, concurrent=False)) for chunk in chunks.to_numpy(False)]
+                words = list(map(split, chunks.to_numpy(False)))
                 return encode_by_parts(pa.array(words, pa.large_list(pa.large_string())), encode_words)
 
             for batch in sized_batches(batches, size=ENCODE_BATCH_BYTES):

@@ -1,10 +1,13 @@
 """Encoding against tiktoken, and decoding as an exact round trip."""
 
 import random
+import sys
 from hashlib import sha256
+from itertools import batched
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 
 from revspan.llm import bpe
@@ -32,6 +35,14 @@ def test_odd_rows_encode_like_the_library_and_decode_to_themselves(spark, name):
     assert list(map(tuple, found)) == [(doc_id, encode(text), (text or "").encode()) for doc_id, text in rows]
 
 
+def test_characters_of_every_unicode_release_split_like_the_library(spark):
+    # A contraction is a word of its own after a letter or digit, but not after anything else.
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))[::40]
+    texts = [" ".join(f"a{character}'s" for character in part) for part in batched(characters, 50)]
+    found = bpe.encode(documents(spark, enumerate(texts)), tokenizer_file("byte_bpe_50k.tiktoken"))
+    assert [row.ids for row in found.collect()] == list(map(library_encoder("byte_bpe_50k.tiktoken"), texts))
+
+
 def test_small_batches_queries_and_memory_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(bpe, "ENCODE_BATCH_BYTES", 1)
     monkeypatch.setattr(bpe, "WORDS_PER_QUERY", 50)
