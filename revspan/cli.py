@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from revspan.jobs import all_jobs
-from revspan.plans.build import build_all, build_layer, dry_run, load_mapping
+from revspan.plans.build import build_from, build_layer, dry_run, load_mapping
 from revspan.plans.stored import LAYERS, register_views, table_summary
 from revspan.quality.data_tests import run_data_tests
 from revspan.session import get_session
@@ -32,9 +32,9 @@ def _show(report: DataFrame) -> None:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     """build all four layers, keeping what a stopped run of the same inputs had finished"""
-    source, warehouse = read_source(spark, args.source, args.format), Warehouse(spark, args.output)
+    warehouse, options = Warehouse(spark, args.output), {"resume": not args.fresh, "publish_as": args.publish}
     mapping, settings = load_mapping(spark, args.mapping), ModelSettings(**_given_settings(args))
-    if reused := build_all(source, mapping, warehouse, settings, resume=not args.fresh, publish_as=args.publish):
+    if reused := build_from(args.source, mapping, warehouse, settings, args.format, **options):
         print(f"kept from an earlier run: {', '.join(reused)}")
     _show(table_summary(warehouse))
     return 0

@@ -27,10 +27,10 @@ from revspan.plans.stored import (
 )
 from revspan.settings import DEFAULT_SETTINGS, ModelSettings
 from revspan.sources.folders import Folder, materialize, scratch_folder
-from revspan.sources.inputs import read_billing_lines, small_table
+from revspan.sources.inputs import input_path, read_billing_lines, read_source, small_table, version_of_source
 from revspan.sources.mapping import STANDARD_MAPPING, STANDARD_MAPPING_CSV, ColumnMapping, read_mapping
 from revspan.sources.mapping_rules import require_valid
-from revspan.sources.warehouse import MissingTableError, Warehouse
+from revspan.sources.warehouse import MissingTableError, StoredTable, Warehouse
 
 # The tables of one step are written side by side; they read only tables of earlier steps.
 _STEPS = (
@@ -110,8 +110,8 @@ class _LayerBuild(_Build):
         return StoredAnalysis(self.warehouse, self.mapping, self.settings)
 
 
-def _inspect(source: DataFrame, mapping: ColumnMapping, settings: ModelSettings) -> tuple[str, DataFrame]:
-    """From one scan, a digest of all that the tables depend on, whatever the row order, and the unreadable lines.
+def _inspect(source: DataFrame, mapping: ColumnMapping) -> tuple[str, DataFrame]:
+    """From one scan, a digest of all rows, whatever their order, and the unreadable lines.
 
     The readable lines collapse into one group, while the others keep their values and are counted per task.
     """
@@ -122,10 +122,9 @@ def _inspect(source: DataFrame, mapping: ColumnMapping, settings: ModelSettings)
     ).selectExpr("*", "IF(quarantine_reason IS NULL, NULL, struct(line, spark_partition_id())) AS held")
     groups = materialize(aggregate(judged, ["quarantine_reason", "held"], "count(*) AS lines", "sum(digest) AS digest"))
     content = aggregate(groups, [], "sum(lines)", "sum(digest)").first()
-    described = [__version__, source.dtypes, str(tuple(content)), mapping.entries, asdict(settings)]
     copies = groups.where("quarantine_reason IS NOT NULL").selectExpr("*", "explode(sequence(1, lines))")
     unreadable = copies.selectExpr("held.line.*", "quarantine_reason")
-    return hashlib.sha256(json.dumps(described).encode()).hexdigest(), unreadable
+    return str(tuple(content)), unreadable
 
 
 def build_all(
@@ -137,26 +136,35 @@ def build_all(
     tables: Collection[str] = tuple(LAYER_OF),
     resume: bool = True,
     publish_as: str | None = None,
+    source_version: str | None = None,
 ) -> list[str]:
     """Write the tables, all 18 by default, and return those that an earlier attempt had finished.
 
     An invalid mapping is refused before anything is written. Each table is committed
     with a fingerprint of source, mapping and settings, so calling this again after a
     stop keeps the complete tables of the same inputs and redoes all others. A choice of
-    ``tables`` must include those that they read.
+    ``tables`` must include those that they read. A ``source_version``, which must change
+    whenever the rows do, saves the scan that would otherwise digest them.
 
     With ``publish_as`` the tables become views in one catalog schema per layer, named
     with that prefix. A warehouse that was published once stays so.
     """
     require_valid(mapping, source)
-    fingerprint, unreadable = _inspect(source, mapping, settings)
-    reused = [
-        name for name in tables if resume and model_table(warehouse, name).notes().get("fingerprint") == fingerprint
-    ]
-    pending = set(tables) - set(reused)
-    if "core_revenue" in pending:
-        warehouse.table(*_QUARANTINE).replace(unreadable)
-    _Build(warehouse, source, mapping, settings).write(pending, fingerprint)
+    if source_version is None:
+        source_version, unreadable = _inspect(source, mapping)
+    else:
+        unreadable = unreadable_lines(source, mapping)
+    described = [__version__, source.dtypes, source_version, mapping.entries, asdict(settings)]
+    fingerprint = hashlib.sha256(json.dumps(described).encode()).hexdigest()
+
+    def is_current(table: StoredTable) -> bool:
+        return resume and table.notes().get("fingerprint") == fingerprint
+
+    reused = [name for name in tables if is_current(model_table(warehouse, name))]
+    work = [partial(_Build(warehouse, source, mapping, settings).write, set(tables) - set(reused), fingerprint)]
+    if "core_revenue" in tables and not is_current(quarantine := warehouse.table(*_QUARANTINE)):
+        work.append(partial(quarantine.replace, unreadable, fingerprint=fingerprint))
+    run_together(warehouse.spark, work)
     if publish_as is None:
         refresh_views(warehouse, tables)
     else:
@@ -164,6 +172,25 @@ def build_all(
     return reused
 
 
+def build_from(
+    source: str,
+    mapping: ColumnMapping,
+    warehouse: Warehouse,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    source_format: str | None = None,
+    **options,
+) -> list[str]:
+    """``build_all`` from a path or a catalog name.
+
+    Files are told to be unchanged by their names, sizes and times, so a resumed build whose
+    core and quarantine tables are complete reads no billing line.
+    """
+    # Listed before it is read, a file that arrives in between causes a rebuild, never a stale reuse.
+    version = version_of_source(warehouse.spark, source, source_format)
+    rows = read_source(warehouse.spark, source, source_format)
+    return build_all(rows, mapping, warehouse, settings, source_version=version, **options)
+
+
 def build_layer(
     warehouse: Warehouse,
     layer: str,
@@ -230,7 +257,7 @@ def full_build(
 ) -> DataFrame:
     """Build and store the whole model from the billing lines, and report each table's size and control total."""
     warehouse = Warehouse(spark, output)
-    build_all(read_billing_lines(spark, data_dir), load_mapping(spark, mapping_file), warehouse, settings)
+    build_from(input_path(data_dir, "billing_lines"), load_mapping(spark, mapping_file), warehouse, settings)
     return table_summary(warehouse)
 
 

@@ -32,6 +32,8 @@ LINE_FIELDS = {
 _LINE_DDL = ", ".join(f"{name} {data_type}" for name, data_type in LINE_FIELDS.items())
 BILLING_LINES_SCHEMA = f"line_id BIGINT, {_LINE_DDL}, posted_at TIMESTAMP"
 BILLING_CHANGES_SCHEMA = f"change_id BIGINT, op STRING, changed_at TIMESTAMP, line_id BIGINT, {_LINE_DDL}"
+# The formats whose rows are fixed by the files that a listing shows.
+FILE_FORMATS = ("parquet", "orc", "csv", "json")
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -49,19 +51,36 @@ def read_billing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "billing_lines")
 
 
+def _format_of(source: str, source_format: str | None) -> str:
+    suffix = source.rstrip("/").rpartition(".")[2].lower()
+    if source_format or suffix in FILE_FORMATS:
+        return source_format or suffix
+    return "parquet" if "/" in source else "table"
+
+
 def read_source(spark: SparkSession, source: str, source_format: str | None = None) -> DataFrame:
     """Read a billing table from the catalog or from files.
 
     Without ``source_format`` the path's suffix decides, other paths are Parquet, and a
     name without a slash is a catalog table. CSV files need a header.
     """
-    suffix = source.rstrip("/").rpartition(".")[2].lower()
-    if source_format is None and suffix in ("parquet", "orc", "csv", "json"):
-        source_format = suffix
-    if source_format == "table" or (source_format is None and "/" not in source):
+    if (source_format := _format_of(source, source_format)) == "table":
         return spark.table(source)
     options = {"csv": {"header": "true", "escape": '"'}, "json": {"primitivesAsString": "true"}}
-    return spark.read.load(source, format=source_format or "parquet", **options.get(source_format, {}))
+    return spark.read.load(source, format=source_format, **options.get(source_format, {}))
+
+
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A value that changes with the name, size or time of any file under ``path``. No content is read."""
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    digest = "sum(CAST(xxhash64(path, length, modificationTime) AS DECIMAL(38)))"
+    return " ".join(map(str, files.selectExpr("count(*)", digest).first()))
+
+
+def version_of_source(spark: SparkSession, source: str, source_format: str | None = None) -> str | None:
+    """A value that changes whenever what ``read_source`` reads does, or None if only its rows can tell."""
+    source_format = _format_of(source, source_format)
+    return f"{source_format} {listing_digest(spark, source)}" if source_format in FILE_FORMATS else None
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

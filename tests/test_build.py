@@ -7,7 +7,7 @@ import pytest
 
 from revspan.cli import main
 from revspan.plain_sql import plain_sql
-from revspan.plans.build import build_all, build_layer, empty_source_dry_run
+from revspan.plans.build import build_all, build_from, build_layer, empty_source_dry_run
 from revspan.plans.catalog import catalog_publish
 from revspan.plans.stored import LAYER_OF, LAYERS, model_table, table_summary
 from revspan.quality.data_tests import check_unique_record
@@ -76,6 +76,23 @@ def test_nothing_is_reused_once_source_mapping_or_settings_change(spark, frame,
     assert not reused([moved_null], shorter, fiscal_start_month=1)
 
 
+def test_files_are_compared_by_their_listing_and_a_stopped_quarantine_is_made_up_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("revspan.plans.build._inspect", lambda *_: pytest.fail("the rows were digested"))
+    source, warehouse = input_path(tmp_path, "billing_lines"), Warehouse(spark, tmp_path / "out")
+
+    def reused_and_quarantined():
+        reused = build_from(source, STANDARD_MAPPING, warehouse, tables=["core_revenue"])
+        return reused, sorted(row.line_id for row in warehouse.table("quarantine", "billing_lines").read().collect())
+
+    deliver(tmp_path, "billing_lines", [line("Acme", 1), line("Acme", 1) | {"line_id": -1, "month": None}])
+    with stopped_at("billing_lines", committed=False):
+        reused_and_quarantined()
+    assert reused_and_quarantined() == (["core_revenue"], [-1])
+    deliver(tmp_path, "billing_lines", [line("Acme", 2) | {"line_id": -2, "month": "soon"}])
+    assert reused_and_quarantined() == ([], [-2, -1])
+    assert reused_and_quarantined() == (["core_revenue"], [-2, -1])
+
+
 @pytest.mark.parametrize("layer", ["datamart", "analysis", "reporting"])
 def test_a_rebuild_replaces_only_its_layer(warehouse, awkward_dir, layer):
     before = folders(warehouse)
