@@ -4,6 +4,8 @@ Tokens that are plainly variable (numbers, addresses, links) are masked, which g
 He et al., "Drain", sends it by token count and leading tokens to a leaf. There the tokens in which it differs from
 similar shapes become variable too. A count over the whole leaf decides that, not the order of arrival, so the
 templates are the same however the corpus is partitioned.
+
+A long line is a passage, which no two texts share by chance, so it need not be widespread to be a repeat.
 """
 
 from collections import Counter
@@ -16,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revspan.llm.batches import sized_batches
+from revspan.llm.batches import hash_strings, sized_batches
 from revspan.llm.frames import DOC_ID, TEXT, stored, texts_of, unbounded
+from revspan.llm.minhash import MinHash
 from revspan.operators.relational import aggregate, attach
 
 WILDCARD = "<*>"
@@ -36,15 +39,21 @@ class TemplateTree:
     A template recurs if it is found in ``min_documents`` documents. With ``keep_first`` it stays in the one with
     the least id, so that a much copied article is not lost altogether. A leaf generalises a shape only if more
     than half of its tokens, and at least ``min_constants``, stay constant.
+
+    A line of over ``passage_tokens`` tokens also recurs if two documents have it word for word. Unless its template
+    recurs, it then stays in the one with the least id, and in the ``near_copies`` of that one, which are left
+    whole so that they can still be recognised as such.
     """
 
     leading_tokens: int = 2
     min_constants: int = 4
     min_documents: int = 5
     keep_first: bool = False
+    passage_tokens: int = 50
+    near_copies: MinHash = MinHash()
 
 
-def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shapes(batches: Iterator[pa.RecordBatch], passage_tokens: int) -> Iterator[pa.RecordBatch]:
     for batch in sized_batches(batches):
         lines = pc.split_pattern(batch["text"], "\n")
         rows = lines.value_parent_indices().to_numpy()
@@ -55,15 +64,18 @@ def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A line that is mostly figures is data, not a template, and only recurs if it is repeated exactly.
         shapes = pc.if_else(2 * pc.count_substring(masked, WILDCARD).to_numpy() <= n_tokens, masked, plain)
         keys = {name: batch[name].take(rows) for name in ("doc_id", "doc_key")}
+        is_passage, passages = n_tokens > passage_tokens, np.zeros(len(rows), np.int64)
+        passages[is_passage] = hash_strings(plain.filter(is_passage)).view(np.int64)
+        keys["passage_id"] = pa.array(passages, mask=~is_passage)
         parsed = pa.record_batch(keys | {"line_no": line_nos, "n_tokens": n_tokens, "shape": shapes})
         yield parsed.filter(pc.not_equal(plain, ""))
 
 
 def _parsed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Every line with a token, its ``shape`` and its ``leaf``."""
-    schema = "doc_id BIGINT, doc_key BIGINT, line_no INT, n_tokens INT, shape STRING"
+    """Every line with a token, its ``shape`` and its ``leaf``, and a ``passage_id`` if it is long."""
+    schema = "doc_id BIGINT, doc_key BIGINT, passage_id BIGINT, line_no INT, n_tokens INT, shape STRING"
     leaf = f"xxhash64(n_tokens, substring_index(shape, ' ', {tree.leading_tokens})) AS leaf"
-    lines = texts_of(documents, _DOC_KEY).mapInArrow(_shapes, schema)
+    lines = texts_of(documents, _DOC_KEY).mapInArrow(lambda batches: _shapes(batches, tree.passage_tokens), schema)
     return lines.selectExpr("*", leaf, "xxhash64(shape) AS shape_id")
 
 
@@ -122,6 +134,30 @@ def _generalised(lines: DataFrame, occurrences: DataFrame, tree: TemplateTree) -
     )
 
 
+def _repeated_passages(documents: DataFrame, occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The passages too rare to recur as templates, in documents that are no near copy of the first to have them."""
+    keys, minhash = ["doc_key", "doc_id"], tree.near_copies
+    passages = occurrences.where("passage_id IS NOT NULL")
+    first = "min(struct(doc_id IS NULL, doc_id, doc_key)) AS first"
+    counts = aggregate(passages, ["passage_id"], "count(DISTINCT doc_key) AS n_documents", first)
+    repeats = attach(passages, counts.where(f"n_documents > 1 AND n_documents < {tree.min_documents}"), ["passage_id"])
+    later = repeats.where("doc_key != first.doc_key").selectExpr("*", "first.doc_key AS first_key")
+    pairs = stored(aggregate(later, [*keys, "first_key"], "collect_set(line_no) AS line_nos"))
+    involved = pairs.selectExpr("explode(array(doc_key, first_key)) AS doc_key").distinct()
+    texts = stored(attach(texts_of(documents, _DOC_KEY), unbounded(involved), ["doc_key"], "left_semi").distinct())
+    first_texts = texts.selectExpr("doc_key AS first_key", "text AS first_text")
+
+    def unrelated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = ((minhash.shingles(text.as_py()) for text in batch[name]) for name in ("text", "first_text"))
+            is_copy = np.fromiter(map(minhash.is_link, *sets), bool)
+            yield batch.select([*keys, "line_nos"]).filter(~is_copy)
+
+    compared = attach(attach(pairs, texts, keys), first_texts, ["first_key"]).where("text != first_text")
+    found = compared.mapInArrow(unrelated, "doc_key BIGINT, doc_id BIGINT, line_nos ARRAY<INT>")
+    return found.selectExpr(*keys, "explode(line_nos) AS line_no")
+
+
 def _recurring_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     """The numbers of the ``dropped_lines`` of each document that has some."""
     lines = _parsed_lines(documents, tree)
@@ -137,6 +173,7 @@ def _recurring_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     dropped = attach(assigned, counts.where(f"n_documents >= {tree.min_documents}"), keys)
     if tree.keep_first:
         dropped = dropped.where("NOT doc_id <=> first_id")
+    dropped = dropped.select("doc_key", "doc_id", "line_no").union(_repeated_passages(documents, occurrences, tree))
     return stored(aggregate(dropped, ["doc_key", "doc_id"], "sort_array(collect_set(line_no)) AS dropped_lines"))
 
 

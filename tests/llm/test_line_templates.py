@@ -12,6 +12,21 @@ from revspan.llm.queries import boilerplate_removal
 from tests.llm.made_up import ODD_TEXTS, assert_extras_untouched, by_id, documents, prose, words_of
 
 
+def plainly_repeated(texts: dict[int, str]) -> set[tuple[int, int]]:
+    def shingles(doc_id: int) -> set[tuple]:
+        words = texts[doc_id].encode().lower().split()
+        return {(*words[at : at + 5],) for at in range(len(words) - 4)}
+
+    firsts, repeated = {}, set()
+    for doc_id, text in sorted(texts.items()):
+        for line_no, words in enumerate(map(words_of, text.split("\n"))):
+            if len(words) > 50 and (first := firsts.setdefault(tuple(words), doc_id)) != doc_id:
+                own, original = shingles(doc_id), shingles(first)
+                if len(own & original) < 0.75 * len(own | original):
+                    repeated.add((doc_id, line_no))
+    return repeated
+
+
 def plainly_dropped(texts: dict[int, str]) -> dict[int, list[int]]:
     leaves = defaultdict(lambda: defaultdict(list))
     for doc_id, text in texts.items():
@@ -30,7 +45,8 @@ def plainly_dropped(texts: dict[int, str]) -> dict[int, list[int]]:
             template = tuple(token or filler for token, filler in zip(steady, usual, strict=True))
             is_general = sum(token not in (None, "<*>") for token in steady) >= constants
             templates[leaf, template if is_general else shape] += places
-    dropped = sorted(place for places in templates.values() if len(dict(places)) >= 5 for place in places)
+    recurring = {place for places in templates.values() if len(dict(places)) >= 5 for place in places}
+    dropped = sorted(recurring | plainly_repeated(texts))
     return {key: [line_no for doc_id, line_no in dropped if doc_id == key] for key in texts}
 
 
@@ -80,6 +96,22 @@ def test_the_first_of_many_copies_can_be_kept_and_emptied_documents_go(spark):
     assert_extras_untouched(cleaned)
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_a_long_passage_stays_only_in_its_first_document_and_near_copies_of_that(spark, keep_first):
+    passage, other, short, body = prose("passage", 51), prose("other", 60), prose("short", 50), prose("body", 300)
+    rows = [
+        *[(1, f"{body}\n{passage}\n{short}")] * 2,
+        (2, f"{body} and more\n{passage}\n{short}"),
+        (3, f"{short}\n{prose(3, 200)}\n {passage.replace(' ', '  ')}\r"),
+        (None, f"{other}\n{prose(4, 200)}"),
+        (5, f"{prose(5, 200)}\n{other}"),
+        *((key, f"{prose(key, 200)}\n{prose('figure', 60)} {key}") for key in (6, 7)),
+    ]
+    found = by_id(drop_recurring_lines(documents(spark, rows), TemplateTree(keep_first=keep_first)))
+    assert {key: row.dropped_lines for key, row in found.items() if row.dropped_lines} == {3: [2], None: [0]}
+    assert found[3].text == f"{short}\n{prose(3, 200)}"
+
+
 def test_an_empty_table(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
 
