@@ -15,6 +15,8 @@ from revspan.operators.relational import aggregate, attach
 
 SHINGLE_WORDS = 5
 FRACTION = 1 / 8
+# An estimate needs this many of the original's hashes. All of them miss a shared half once in 2^32 times at most.
+LEAST_SAMPLE = 32
 _LARGEST_HASH = 2**63 - 1
 
 
@@ -23,6 +25,10 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _below(hashes: Column, fraction: float) -> Column:
+    return F.filter(hashes, lambda value: value <= int(fraction * 2**63) - 1)
+
+
 def fingerprint(
     text: Column, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS, *, keep_short: bool = False
 ) -> Column:
@@ -36,7 +42,7 @@ def fingerprint(
         raise ValueError("fraction must be above 0 and at most 1")
 
     def below_fraction(hashes: Column) -> Column:
-        kept = F.filter(hashes, lambda value: value <= int(fraction * 2**63) - 1)
+        kept = _below(hashes, fraction)
         return _once(kept, lambda low: F.when(F.size(low) > 0, low).otherwise(hashes)) if keep_short else kept
 
     def kept_hashes(words: Column) -> Column:
@@ -83,16 +89,23 @@ def compare_versions(rows: DataFrame, original: str, *versions: str, fraction: f
     """Fingerprint several text columns, and estimate how much of the original survives in each other version.
 
     Adds ``<column>_fingerprint`` for each of them and ``<column>_containment`` for each version, replacing
-    columns of those names. Texts too short to keep a hash are compared with each other on all their shingles,
-    and a null or blank text is only contained in another.
+    columns of those names. Both texts of a pair are compared at one fraction: on all their shingles if the original
+    has under ``LEAST_SAMPLE`` hashes below ``fraction``, which is exact, and otherwise on their fingerprints.
+    A null or blank text is only contained in another.
     """
     names = {column: f"{column}_fingerprint" for column in (original, *versions)}
     rows = rows.withColumns(
         {name: fingerprint(rows[column], fraction, keep_short=True) for column, name in names.items()}
     )
-    return rows.withColumns(
-        {f"{column}_containment": containment(rows[names[original]], rows[names[column]]) for column in versions}
-    )
+    sample = rows[names[original]]
+
+    def surviving(column: str) -> Column:
+        both = F.array(fingerprint(rows[original], 1), fingerprint(rows[column], 1))
+        exact = _once(both, lambda sets: containment(sets[0], sets[1]))
+        estimate = containment(sample, rows[names[column]])
+        return F.when(F.size(_below(sample, fraction)) < LEAST_SAMPLE, exact).otherwise(estimate)
+
+    return rows.withColumns({f"{column}_containment": surviving(column) for column in versions})
 
 
 def merge_collection(fingerprints: DataFrame) -> DataFrame:

@@ -40,6 +40,14 @@ def test_texts_too_short_to_keep_a_hash_are_still_told_apart(spark):
     assert all(row.text_fingerprint == row.plain for row in found if row.plain)
 
 
+def test_a_short_text_is_compared_with_any_version_on_all_its_shingles(spark):
+    texts, book = [prose(seed, 30) for seed in range(200)], prose("book", 1000)
+    versions = [(text, " ".join([*text.split()[:15], prose(text, 15, "bb")]), f"{book} {text}") for text in texts]
+    rows = small_table(spark, versions, "text STRING, half STRING, quoting STRING")
+    found = compare_versions(rows, "text", "half", "quoting").collect()
+    assert {(row.half_containment, row.quoting_containment) for row in found} == {(11 / 26, 1)}
+
+
 def test_merged_fingerprints_contain_their_parts(spark):
     texts = [prose(seed, 500) for seed in range(3)]
     sketches = fingerprint_documents(documents(spark, [*enumerate([*texts, None]), (0, texts[0])]))
