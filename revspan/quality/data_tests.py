@@ -13,7 +13,7 @@ from revspan.functions.money import as_money
 from revspan.operators import star
 from revspan.operators.bridge import BRIDGE_AMOUNTS, published_movements, with_retention
 from revspan.operators.core import DIMENSION_KEYS
-from revspan.operators.relational import aggregate, attach, in_money, key_set, sums, surplus_rows
+from revspan.operators.relational import aggregate, attach, in_money, measured_keys, sums, surplus_rows
 from revspan.plans.build import build_all
 from revspan.plans.model import billing_model
 from revspan.plans.stored import model_table
@@ -25,6 +25,9 @@ from revspan.sources.warehouse import Warehouse
 
 TESTED_TABLES = ("core_revenue", "dim_customer", "dim_product", "dim_other", "monthly_revenue", "rpt_revenue_bridge")
 _PAIR = ("customer_key", "product_key")
+_FAMILY = ("customer_level_1", "product_level_1")
+_BALANCE_GROUP = (*_FAMILY, "month_roll", "period_type")
+_CELL = "struct(month_roll, period_type)"
 
 # The group sums that the balance test reports, and the bridge amount behind each.
 _NET_AMOUNTS = {
@@ -40,11 +43,19 @@ _NET_AMOUNTS = {
 }
 
 
+def _month_bits(day: str) -> tuple[str, str]:
+    """Months as bits, 64 to a word, so that a segment's rows merge before the shuffle that counts them."""
+    return f"shiftright({month_id(day)}, 6) AS word", f"shiftleft(1L, {month_id(day)} & 63) AS bit"
+
+
 def surplus_records(core: DataFrame) -> DataFrame:
     """All but one core row of each customer, product, month and revenue type, numbered from 2."""
     record = [*_PAIR, "month", "revenue_type"]
     details = ["revenue_key", "other_key", "revenue", "mrr", "volume"]
-    return surplus_rows(core.selectExpr(*record, *details), record, details).selectExpr(*record, "rn", *details)
+    surplus = "count(*) - nvl(bit_count(bit_or(bit)), 0) AS surplus"
+    words = aggregate(core.selectExpr("*", *_month_bits("month")), [*_PAIR, "revenue_type", "word"], surplus)
+    suspects = materialize(attach(core.selectExpr(*record, *details), words.where("surplus > 0"), _PAIR, "semi"))
+    return surplus_rows(suspects, record, details).selectExpr(*record, "rn", *details)
 
 
 def mrr_mismatches(
@@ -74,37 +85,60 @@ def incomplete_series(core: DataFrame, monthly: DataFrame) -> DataFrame:
         "max(month) AS max_month",
         f"bigint({month_diff('min(month)', 'max(month)')} + 1 + {TAIL_MONTHS}) AS expected_months",
     )
-    # Months are counted as bits, 64 to a word, so that a segment's rows merge before the shuffle.
-    month = month_id("month_roll")
-    bits = monthly.selectExpr(*_PAIR, f"shiftright({month}, 6) AS word", f"shiftleft(1L, {month} & 63) AS bit")
+    bits = monthly.selectExpr(*_PAIR, *_month_bits("month_roll"))
     words = aggregate(bits, [*_PAIR, "word"], "bit_count(bit_or(bit)) AS actual_month")
     actual = aggregate(words, _PAIR, *sums("actual_month"))
     return expected.join(actual, list(_PAIR)).where("expected_months != actual_month")
 
 
+def _with_gaps(movements: DataFrame) -> DataFrame:
+    """The few rows whose movements miss their closing ARR, with that ``gap``."""
+    gap = f"{computed_once('nrr + new_customer - eop_arr')} AS gap"
+    return with_retention(movements).selectExpr("*", gap).where("gap != 0")
+
+
+def _differing_cells(gaps: DataFrame) -> DataFrame:
+    """Per customer and product family, as ``cells``, the months and periods in which its gaps do not cancel."""
+    groups = aggregate(gaps, _BALANCE_GROUP, *sums("gap")).where("gap != 0")
+    return aggregate(groups, _FAMILY, f"collect_list({_CELL}) AS cells")
+
+
+def _failing_rows(movements: DataFrame) -> DataFrame:
+    """Of movements that carry their family's ``cells``, the rows of the groups that differ in whole units too."""
+    rows = with_retention(movements.where(f"array_contains(cells, {_CELL})"))
+    suspects = materialize(rows.selectExpr("revenue_key", "customer_key", *_BALANCE_GROUP, *BRIDGE_AMOUNTS))
+    nets = (f"sum({amount}) AS {name}" for name, amount in _NET_AMOUNTS.items())
+    totals = aggregate(suspects, _BALANCE_GROUP, *nets)
+    failing = totals.where("round(net_nrr + net_new_customer, -2) != round(net_eop, -2)")
+    return in_money(attach(suspects, failing, _BALANCE_GROUP), [*BRIDGE_AMOUNTS, *_NET_AMOUNTS])
+
+
 def unbalanced_rows(movements: DataFrame) -> DataFrame:
     """The bridge rows of each customer, product family, month and period whose movements miss closing ARR.
 
     Both sides are compared in whole currency units. Only groups whose rows leave a
     difference are summed in full, and those are few.
     """
-    group = ["customer_level_1", "product_level_1", "month_roll", "period_type"]
-    rows = with_retention(movements).selectExpr("revenue_key", "customer_key", *group, *BRIDGE_AMOUNTS)
-    gaps = rows.selectExpr(*group, f"{computed_once('nrr + new_customer - eop_arr')} AS gap").where("gap != 0")
-    differing = key_set(aggregate(gaps, group, *sums("gap")).where("gap != 0"), group)
-    suspects = materialize(attach(rows, differing, group, "semi"))
-    totals = aggregate(suspects, group, *(f"sum({amount}) AS {name}" for name, amount in _NET_AMOUNTS.items()))
-    failing = totals.where("round(net_nrr + net_new_customer, -2) != round(net_eop, -2)")
-    return in_money(attach(suspects, failing, group), [*BRIDGE_AMOUNTS, *_NET_AMOUNTS])
+    return _failing_rows(attach(movements, _differing_cells(_with_gaps(movements)), _FAMILY))
+
+
+def unbalanced_stored_rows(bridge: DataFrame, monthly: DataFrame) -> DataFrame:
+    """``unbalanced_rows`` of a published bridge, which moves at most once, by segment, and is never sorted."""
+    movements = published_movements(bridge)
+    families = materialize(monthly.selectExpr("monthly_revenue_key AS revenue_key", *_FAMILY).distinct())
+    differing = _differing_cells(_with_gaps(movements).join(families, "revenue_key"))
+    segments = materialize(attach(families, differing, _FAMILY))
+    keys = measured_keys(segments, ["revenue_key"])
+    if keys.is_broadcast:
+        movements = movements.join(keys.rows, "revenue_key", "semi")
+    return _failing_rows(movements.join(segments.hint("shuffle_hash"), "revenue_key"))
 
 
 def run_data_tests(warehouse: Warehouse) -> DataFrame:
     """Test the stored tables, replace each test's table of offending rows, and report which tests pass."""
     core, *dimensions, monthly, bridge = (model_table(warehouse, name).read() for name in TESTED_TABLES)
-    families = monthly.selectExpr("monthly_revenue_key AS revenue_key", "customer_level_1", "product_level_1")
-    movements = published_movements(bridge).join(families.distinct(), "revenue_key")
     tests = {
-        "check_bridge_balance": partial(unbalanced_rows, movements),
+        "check_bridge_balance": partial(unbalanced_stored_rows, bridge, monthly),
         "check_unique_record": partial(surplus_records, core),
         "check_customer_granularity": partial(mrr_mismatches, core, monthly, dimensions, ["customer_key"]),
         "check_product_granularity": partial(mrr_mismatches, core, monthly, dimensions, _PAIR),
