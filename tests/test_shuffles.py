@@ -5,7 +5,7 @@ import pytest
 from revspan.jobs import all_jobs
 from revspan.operators import relational
 from tests.comparing import assert_matches_sql
-from tests.made_up import deliver, lines
+from tests.made_up import deliver, line, lines
 from tests.shuffles import plan_text, recorded_plans, shuffle_keys
 
 
@@ -38,3 +38,12 @@ def test_a_stored_bridge_is_searched_by_segment(plans_of, paused_dir, monkeypatc
     monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
     plans = plans_of("data_test_suite", paused_dir)
     assert shuffle_keys(*plans) and not semi_joins_on("period_type", plans)
+
+
+def test_a_batch_finds_its_stored_rows_by_narrow_keys(plans_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
+    late = line("Acme", 13)["posted_at"]
+    # A null and an empty region share their key, but not their core row.
+    twins = [line("Acme", 12, 5, region=region, posted_at=late) for region in (None, "")]
+    data_dir = deliver(tmp_path, "billing_lines", [*lines("Acme", [11, 12, 13], region=None), *twins])
+    assert not semi_joins_on("customer_level_1", plans_of("incremental_core_load", data_dir))
