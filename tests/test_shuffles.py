@@ -4,6 +4,7 @@ import pytest
 
 from revspan.jobs import all_jobs
 from revspan.operators import relational
+from revspan.plans.model import billing_model
 from tests.comparing import assert_matches_sql
 from tests.made_up import deliver, line, lines
 from tests.shuffles import plan_text, recorded_plans, shuffle_keys
@@ -47,3 +48,11 @@ def test_a_batch_finds_its_stored_rows_by_narrow_keys(plans_of, tmp_path, monkey
     twins = [line("Acme", 12, 5, region=region, posted_at=late) for region in (None, "")]
     data_dir = deliver(tmp_path, "billing_lines", [*lines("Acme", [11, 12, 13], region=None), *twins])
     assert not semi_joins_on("customer_level_1", plans_of("incremental_core_load", data_dir))
+
+
+def test_a_restricted_model_shares_the_segments_of_the_whole(spark, paused_dir):
+    model = billing_model(spark, paused_dir)
+    with recorded_plans() as plans:
+        restricted = model.restricted(spark.sql("SELECT 'Acme' AS customer_level_1"))
+        assert (model.segments.count(), restricted.segments.count()) == (3, 2)
+    assert len(plans) == 1
