@@ -56,3 +56,10 @@ def test_a_restricted_model_shares_the_segments_of_the_whole(spark, paused_dir):
         restricted = model.restricted(spark.sql("SELECT 'Acme' AS customer_level_1"))
         assert (model.segments.count(), restricted.segments.count()) == (3, 2)
     assert len(plans) == 1
+
+
+def test_the_months_of_repeated_segments_are_counted_where_they_lie(spark, paused_dir):
+    with recorded_plans() as plans:
+        result = all_jobs()["warehouse_parity_bridge"](spark, paused_dir)
+    monthly = [keys for keys in shuffle_keys(*plans, plan_text(result)) if "month_id" in keys]
+    assert all(keys.startswith("(customer_level_1, month_id") for keys in monthly)
