@@ -94,6 +94,13 @@ def test_the_dense_monthly_rows_are_never_shuffled(spark, awkward_dir, as_if_lar
         assert not re.search("CartesianProduct|NestedLoop|Broadcast|SinglePartition|EvalPython", plan)
 
 
+def test_only_one_published_amount_is_interpreted(spark, plan_of):
+    cents = spark.range(2).selectExpr("id AS opening", "id * -777 AS loss", "nullif(id, 1) AS gain")
+    money = relational.in_money(cents, cents.columns)
+    assert not re.search(r"array\([^)]*777", plan_of(money))
+    assert [list(map(str, row)) for row in money.collect()] == [["0.00"] * 3, ["0.01", "-7.77", "None"]]
+
+
 def test_top_movers_are_cut_to_ten_before_the_shuffle(spark, awkward_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(top_arr_movers(spark, awkward_dir)))
 
