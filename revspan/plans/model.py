@@ -77,6 +77,19 @@ class RevenueModel:
         model._variants = self._variants
         return model
 
+    def carrying(self, *names: str) -> "RevenueModel":
+        """A model for movements alone that keeps just these dimensions and dimension keys, and those that it needs.
+
+        Spark cannot leave unread columns out of a checkpoint, nor out of the shuffles that lead to one.
+        """
+        needed = {*names, "customer_level_1", "revenue_type"}
+        if self.settings.supplies_mrr:
+            needed |= {"customer_key", "product_key"}
+        unread = {*self.mapping.dimensions, *DIMENSION_KEYS} - needed
+        model = RevenueModel(self._years, self.mapping, self.settings, self._customers)
+        model._variants = materialize(segment_variants(self._years, self.mapping, self.settings).drop(*unread))
+        return model
+
     @cached_property
     def core(self) -> DataFrame:
         """The core revenue table. Ask for it before other tables, and they share its reading of the source."""
@@ -153,7 +166,14 @@ class RevenueModel:
         Reports aggregate this directly. With the ``price_volume`` setting it also has
         the split of upsell and downsell.
         """
-        stacked = stack_periods(unfold_months(self._in_context, self.settings), self.settings, period_types)
+        return self._movements(self._in_context, period_types)
+
+    def movements_with(self, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ``movements`` joined to a table on dimensions. The join meets the segments, not their months."""
+        return self._movements(self.spread(attach(self._in_context, other, keys)))
+
+    def _movements(self, segments: DataFrame, period_types: Sequence[str] = PERIOD_TYPES) -> DataFrame:
+        stacked = stack_periods(unfold_months(segments, self.settings), self.settings, period_types)
         rows = apply_rules(stacked, STACKED, *_event_rules(self.settings), movements.MOVEMENTS | {"eop_arr": "arr"})
         return price_volume.with_split(rows, self.settings) if self.settings.price_volume else rows
 

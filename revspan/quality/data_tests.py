@@ -15,7 +15,7 @@ from revspan.operators.bridge import BRIDGE_AMOUNTS, published_movements, with_r
 from revspan.operators.core import DIMENSION_KEYS
 from revspan.operators.relational import aggregate, attach, in_money, measured_keys, sums, surplus_rows
 from revspan.plans.build import build_all
-from revspan.plans.model import billing_model
+from revspan.plans.model import RevenueModel, billing_model
 from revspan.plans.stored import model_table
 from revspan.settings import TAIL_MONTHS
 from revspan.sources.folders import materialize
@@ -113,13 +113,13 @@ def _failing_rows(movements: DataFrame) -> DataFrame:
     return in_money(attach(suspects, failing, _BALANCE_GROUP), [*BRIDGE_AMOUNTS, *_NET_AMOUNTS])
 
 
-def unbalanced_rows(movements: DataFrame) -> DataFrame:
+def unbalanced_rows(model: RevenueModel) -> DataFrame:
     """The bridge rows of each customer, product family, month and period whose movements miss closing ARR.
 
     Both sides are compared in whole currency units. Only groups whose rows leave a
-    difference are summed in full, and those are few.
+    difference are summed in full, and those are few. The movements are read twice.
     """
-    return _failing_rows(attach(movements, _differing_cells(_with_gaps(movements)), _FAMILY))
+    return _failing_rows(model.movements_with(_differing_cells(_with_gaps(model.movements())), _FAMILY))
 
 
 def unbalanced_stored_rows(bridge: DataFrame, monthly: DataFrame) -> DataFrame:
@@ -187,7 +187,7 @@ def check_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_bridge_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the bridge rows of customer and product family groups that do not add up."""
-    return unbalanced_rows(billing_model(spark, data_dir).share_context().movements())
+    return unbalanced_rows(billing_model(spark, data_dir).carrying("customer_key", *_FAMILY).share_context())
 
 
 def data_test_suite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -63,3 +63,8 @@ def test_the_months_of_repeated_segments_are_counted_where_they_lie(spark, pause
         result = all_jobs()["warehouse_parity_bridge"](spark, paused_dir)
     monthly = [keys for keys in shuffle_keys(*plans, plan_text(result)) if "month_id" in keys]
     assert all(keys.startswith("(customer_level_1, month_id") for keys in monthly)
+
+
+def test_unbalanced_groups_are_picked_before_the_months_unfold(plans_of, paused_dir, monkeypatch):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
+    assert not semi_joins_on("period_type", plans_of("check_bridge_balance", paused_dir))
