@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from revspan.hierarchy import name_matching
 from revspan.hierarchy.name_matching import fuzzy_customer_matching, name_matches
 from revspan.operators import relational
 from revspan.operators.graph import connected_components, trace_to_roots
@@ -87,6 +88,23 @@ def test_typos_are_those_that_comparing_all_pairs_finds_also_in_split_blocks(spa
     assert set(matches(spark, {name: uses for uses, name in enumerate(names, 1)})) == expected
 
 
+def test_names_that_only_share_their_letters_leave_no_block(spark, monkeypatch):
+    monkeypatch.setattr(name_matching, "LARGE_BLOCK", 30)
+    monkeypatch.setattr(relational, "PAIRS_PER_TASK", 500)
+    draw, left, close_stems = random.Random(6), [], name_matching._close_stems
+    shuffled = ("".join(draw.sample(letters, 7)) for letters in ["uwxzkqj"] * 60 + ["bdfhmrt"] * 25)
+    names = sorted({*shuffled, "bdfhmrt", "dbfhmrt", "uwxzkqj", "wuxzkqj"})
+    expected = {(one, other) for one, other in combinations(names, 2) if resemble([one], [other])}
+
+    def recorded(stems):
+        left.append(close_stems(stems))
+        return left[-1]
+
+    monkeypatch.setattr(name_matching, "_close_stems", recorded)
+    assert set(matches(spark, {name: uses for uses, name in enumerate(names, 1)})) == expected
+    assert left[0].count() == len(expected)
+
+
 def test_names_are_matched_across_all_three_sources(spark, awkward_dir):
     found = {row.customer_name: row for row in fuzzy_customer_matching(spark, awkward_dir).collect()}
     family = {"Acme", "acme", " Acme", 'Acme, "Inc"'}
