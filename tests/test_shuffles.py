@@ -6,7 +6,7 @@ from revspan.jobs import all_jobs
 from revspan.operators import relational
 from revspan.plans.model import billing_model
 from tests.comparing import assert_matches_sql
-from tests.made_up import deliver, line, lines
+from tests.made_up import change, deliver, line, lines
 from tests.shuffles import plan_text, recorded_plans, shuffle_keys
 
 
@@ -41,6 +41,12 @@ def test_a_stored_bridge_is_searched_by_segment(plans_of, paused_dir, monkeypatc
     assert shuffle_keys(*plans) and not semi_joins_on("period_type", plans)
 
 
+def test_old_and_new_bridge_rows_are_compared_by_segment(plans_of, tmp_path):
+    data_dir = deliver(tmp_path, "billing_lines", billed := lines("Acme", [1, 2, 3]))
+    deliver(tmp_path, "billing_changes", [change(1, "D", 1, billed[-1])])
+    assert not any("period_type" in keys for keys in shuffle_keys(*plans_of("incremental_bridge_refresh", data_dir)))
+
+
 def test_a_batch_finds_its_stored_rows_by_narrow_keys(plans_of, tmp_path, monkeypatch):
     monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
     late = line("Acme", 13)["posted_at"]
