@@ -9,14 +9,25 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from revspan.concurrency import run_together
+from revspan.functions.billing import is_recurring
 from revspan.functions.keys import hash_key
 from revspan.operators import contracts, star
 from revspan.operators.bridge import waterfall
-from revspan.operators.core import core_rows, month_spine, usable_lines
+from revspan.operators.core import (
+    HAS_REVENUE,
+    core_rows,
+    map_lines,
+    month_spine,
+    named_dimensions,
+    usable_lines,
+    year_totals,
+)
+from revspan.operators.relational import aggregate
 from revspan.plans.build import quarantine_unreadable
 from revspan.plans.model import billing_model
 from revspan.plans.stored import model_table, refresh_views
 from revspan.settings import DEFAULT_SETTINGS, ModelSettings
+from revspan.sources.folders import materialize
 from revspan.sources.inputs import read_billing_lines
 from revspan.sources.mapping import STANDARD_MAPPING
 from revspan.sources.warehouse import Warehouse
@@ -41,7 +52,12 @@ def _dimension(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
 
 
 def _paid_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return contracts.paid_spans(core_rows(read_billing_lines(spark, data_dir)))
+    """One span per holding, from the year totals of the recurring lines; no keys are hashed and no months unfolded."""
+    lines = map_lines(read_billing_lines(spark, data_dir)).where(f"{HAS_REVENUE} AND {is_recurring('revenue_type')}")
+    paid = ", ".join(f"IF(cents[{offset}] != 0, january + {offset}, NULL)" for offset in range(12))
+    years = year_totals(lines).selectExpr(*named_dimensions(STANDARD_MAPPING), "january", "cents")
+    bounds = f"min(least({paid})) AS first_paid", f"max(greatest({paid})) AS last_paid"
+    return materialize(aggregate(years, STANDARD_MAPPING.levels, *bounds).where("first_paid IS NOT NULL"))
 
 
 def core_revenue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

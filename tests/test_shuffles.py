@@ -74,3 +74,8 @@ def test_the_months_of_repeated_segments_are_counted_where_they_lie(spark, pause
 def test_unbalanced_groups_are_picked_before_the_months_unfold(plans_of, paused_dir, monkeypatch):
     monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
     assert not semi_joins_on("period_type", plans_of("check_bridge_balance", paused_dir))
+
+
+def test_product_contracts_sum_the_lines_once(plans_of, awkward_dir):
+    plans = plans_of("customer_product_contract", awkward_dir)
+    assert sum(keys.startswith("(dimensions") for keys in shuffle_keys(*plans)) == 1
