@@ -79,3 +79,8 @@ def test_unbalanced_groups_are_picked_before_the_months_unfold(plans_of, paused_
 def test_product_contracts_sum_the_lines_once(plans_of, awkward_dir):
     plans = plans_of("customer_product_contract", awkward_dir)
     assert sum(keys.startswith("(dimensions") for keys in shuffle_keys(*plans)) == 1
+
+
+def test_lines_are_stored_without_their_copies_in_one_shuffle(plans_of, awkward_dir):
+    (load,) = (plan for plan in plans_of("billing_changes_merge", awkward_dir) if "posted_at" in plan)
+    assert len(shuffle_keys(load)) == 1
