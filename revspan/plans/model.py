@@ -13,13 +13,17 @@ from revspan.operators import bridge, contracts, lifetime, movements, pauses, pr
 from revspan.operators.core import DIMENSION_KEYS, HAS_REVENUE, core_of_years, map_lines, relabel_years, year_totals
 from revspan.operators.peers import peer_change, peer_series, with_peers
 from revspan.operators.periods import OPENING_VALUES, PERIOD_TYPES, STACKED, apply_rules, side_by_side, stack_periods
-from revspan.operators.relational import attach, in_money, spread
+from revspan.operators.relational import aggregate, attach, in_money, key_set, spread
 from revspan.operators.segments import segment_variants, unfold_months, with_run_rate_arr, with_trailing_arr
 from revspan.settings import DEFAULT_SETTINGS, ModelSettings
 from revspan.sources.folders import materialize
 from revspan.sources.inputs import read_billing_lines
 from revspan.sources.mapping import STANDARD_MAPPING, ColumnMapping
 
+# A task that sums whole customers takes about so many segments, and no customer with more than the second number.
+SEGMENTS_PER_TASK = 25_000
+LARGE_CUSTOMER_SEGMENTS = 2_000
+
 
 def _event_rules(settings: ModelSettings) -> tuple[dict[str, str], ...]:
     context = OPENING_VALUES | peer_change(settings) | movements.CUSTOMER_FLAGS | movements.PAUSE_STATE
@@ -172,6 +176,23 @@ class RevenueModel:
         """The ``movements`` joined to a table on dimensions. The join meets the segments, not their months."""
         return self._movements(self.spread(attach(self._in_context, other, keys)))
 
+    def per_customer(
+        self, summary: Callable[[DataFrame], DataFrame], period_types: Sequence[str] = PERIOD_TYPES
+    ) -> DataFrame:
+        """A ``summary`` of the movements that groups them by ``customer_level_1`` and more.
+
+        A customer's segments are brought together first, so its months are summed without a shuffle. Those of
+        a large customer stay spread over the tasks, each of which has many of them to sum before the shuffle.
+        """
+        customer = ["customer_level_1"]
+        sizes = aggregate(self.segments, customer, "count(*) AS size")
+        large = key_set(sizes.where(f"size > {LARGE_CUSTOMER_SEGMENTS}"), customer)
+        segments = materialize(self._in_context.drop("buyer_id", "family_id", "holding_id", "peer_id"))
+        tasks = max(self.segments.count() // SEGMENTS_PER_TASK, segments.sparkSession.sparkContext.defaultParallelism)
+        together = attach(segments, large, customer, "anti").repartition(tasks, *customer)
+        apart = self.spread(attach(segments, large, customer, "semi"))
+        return summary(self._movements(together, period_types)).union(summary(self._movements(apart, period_types)))
+
     def _movements(self, segments: DataFrame, period_types: Sequence[str] = PERIOD_TYPES) -> DataFrame:
         stacked = stack_periods(unfold_months(segments, self.settings), self.settings, period_types)
         rows = apply_rules(stacked, STACKED, *_event_rules(self.settings), movements.MOVEMENTS | {"eop_arr": "arr"})

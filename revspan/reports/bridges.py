@@ -124,7 +124,7 @@ def retention_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waterfall of each customer, so that a chart can drill down to one account."""
-    return waterfall_by_customer(billing_model(spark, data_dir).movements())
+    return billing_model(spark, data_dir).carrying().per_customer(waterfall_by_customer)
 
 
 def top_arr_movers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,3 +84,9 @@ def test_product_contracts_sum_the_lines_once(plans_of, awkward_dir):
 def test_lines_are_stored_without_their_copies_in_one_shuffle(plans_of, awkward_dir):
     (load,) = (plan for plan in plans_of("billing_changes_merge", awkward_dir) if "posted_at" in plan)
     assert len(shuffle_keys(load)) == 1
+
+
+def test_only_the_months_of_large_customers_are_shuffled_for_their_waterfall(plans_of, paused_dir, monkeypatch):
+    monkeypatch.setattr("revspan.plans.model.LARGE_CUSTOMER_SEGMENTS", 1)
+    after_unfolding, _ = plans_of("customer_waterfall", paused_dir)[-1].split("explode(sequence(first_reported", 1)
+    assert not shuffle_keys(after_unfolding)
