@@ -8,7 +8,6 @@ from revspan.functions.dates import month_diff, month_id, parse_month, utc_date
 from revspan.functions.money import MONEY, as_money, from_cents, to_cents
 from revspan.operators.core import DIMENSION_KEYS, key_columns, usable_lines
 from revspan.operators.relational import aggregate, key_set, sums
-from revspan.sources.folders import materialize
 from revspan.sources.warehouse import StoredTable, Warehouse, by_id_range
 from revspan.streaming.runner import add_batch, read_stream, start
 
@@ -22,13 +21,13 @@ _POSTING_KEY = ("posted_day", "entity_id")
 
 
 def _append_unseen(table: StoredTable, lines: DataFrame) -> None:
-    """Append those of the distinct lines whose ids the table does not hold yet.
+    """Append the lines whose ids the table does not hold yet, each once.
 
     A batch that is delivered again consists of copies and adds nothing.
     """
     if table.exists():
         lines = lines.join(key_set(table.lookup(lines, ["line_id"]), ["line_id"]), "line_id", "anti")
-    table.append(lines)
+    table.append(lines, once_by="line_id")
 
 
 def follow_ingest(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -40,8 +39,8 @@ def follow_ingest(lines: DataFrame, warehouse: Warehouse, every: str | None = No
     clean, rejected = warehouse.table(*CLEAN_LINES), warehouse.table(*REJECTED_LINES)
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        dated = batch.distinct().selectExpr("*", f"{parse_month('month')} AS billed_month")
-        judged = materialize(dated.selectExpr("*", f"{line_status('revenue', 'billed_month')} AS reason"))
+        dated = batch.selectExpr("*", f"{parse_month('month')} AS billed_month")
+        judged = dated.selectExpr("*", f"{line_status('revenue', 'billed_month')} AS reason")
         _append_unseen(clean, judged.where("reason = 'ok'").drop("reason").selectExpr("*", mrr))
         _append_unseen(rejected, judged.where("reason != 'ok'"))
 

@@ -90,3 +90,7 @@ def test_only_the_months_of_large_customers_are_shuffled_for_their_waterfall(pla
     monkeypatch.setattr("revspan.plans.model.LARGE_CUSTOMER_SEGMENTS", 1)
     after_unfolding, _ = plans_of("customer_waterfall", paused_dir)[-1].split("explode(sequence(first_reported", 1)
     assert not shuffle_keys(after_unfolding)
+
+
+def test_streamed_lines_land_by_one_shuffle_and_no_checkpoint(plans_of, awkward_dir):
+    assert [len(shuffle_keys(plan)) for plan in plans_of("stream_billing_ingest", awkward_dir)] == [1, 1, 0]
