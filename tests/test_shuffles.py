@@ -94,3 +94,7 @@ def test_only_the_months_of_large_customers_are_shuffled_for_their_waterfall(pla
 
 def test_streamed_lines_land_by_one_shuffle_and_no_checkpoint(plans_of, awkward_dir):
     assert [len(shuffle_keys(plan)) for plan in plans_of("stream_billing_ingest", awkward_dir)] == [1, 1, 0]
+
+
+def test_the_openings_of_all_periods_travel_in_one_row(plans_of, paused_dir):
+    assert not any("period_slot" in keys for keys in shuffle_keys(*plans_of("direct_mrr_bridge", paused_dir)))
