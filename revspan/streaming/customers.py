@@ -42,11 +42,13 @@ def follow_bridge(lines: DataFrame, warehouse: Warehouse, every: str | None = No
     store, table = RevenueStore(warehouse, "live", "customer_bridge"), warehouse.table(*LIVE_BRIDGE)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        added = materialize(core_rows(batch))
+        batch_model = RevenueModel.from_source(batch)
+        added = batch_model.core
         if not holds_batch(store.sums, batch_id):
             store.add(added, batch_id=batch_id)
-        customers, model = store.affected_model(added) if table.exists() else (None, RevenueModel.from_revenue(added))
-        table.upsert(bridge_by(model.movements(["lm"]), *CUSTOMER).drop("period_type"), CUSTOMER, removed=customers)
+        customers, model = store.affected_model(added) if table.exists() else (None, batch_model)
+        rows = model.carrying().per_customer(lambda movements: bridge_by(movements, *CUSTOMER), ["lm"])
+        table.upsert(rows.drop("period_type"), CUSTOMER, removed=customers)
 
     return start(lines, write_batch, warehouse, "customer_bridge", every)
 

@@ -98,3 +98,8 @@ def test_streamed_lines_land_by_one_shuffle_and_no_checkpoint(plans_of, awkward_
 
 def test_the_openings_of_all_periods_travel_in_one_row(plans_of, paused_dir):
     assert not any("period_slot" in keys for keys in shuffle_keys(*plans_of("direct_mrr_bridge", paused_dir)))
+
+
+def test_a_first_streamed_batch_is_summed_once(plans_of, paused_dir):
+    plans = plans_of("stream_bridge_refresh", paused_dir)
+    assert sum(keys.startswith("(dimensions") for keys in shuffle_keys(*plans)) == 1
