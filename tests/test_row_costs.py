@@ -32,3 +32,16 @@ def test_a_build_that_stops_at_the_monthly_table_has_not_joined_the_context(spar
     with pytest.raises(InterruptedError):
         build_all(frame(lines("Acme", [1, 2])), STANDARD_MAPPING, Warehouse(spark, tmp_path))
     assert not joined
+
+
+def test_only_ids_and_dates_get_ranges_and_all_columns_can_be_filtered(spark, tmp_path):
+    rows = spark.range(0, 9, 1, 1).selectExpr(
+        "id", "date_from_unix_date(id) AS day", "string(nullif(id, 3)) AS label", "CAST(id AS DECIMAL(18,2)) AS amount"
+    )
+    table = Warehouse(spark, tmp_path).table("core", "rows").replace(rows)
+    (file,) = Path(table.single_folder()).glob("*.parquet")
+    group = pq.read_metadata(file).row_group(0)
+    ranges = [group.column(at).is_stats_set and group.column(at).statistics.has_min_max for at in range(4)]
+    assert ranges == [True, True, False, False]
+    found = [table.read().where(wanted).count() for wanted in ("label IS NULL", "label = '4'", "amount > 5")]
+    assert found == [1, 1, 3]
