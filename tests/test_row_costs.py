@@ -45,3 +45,10 @@ def test_only_ids_and_dates_get_ranges_and_all_columns_can_be_filtered(spark, tm
     assert ranges == [True, True, False, False]
     found = [table.read().where(wanted).count() for wanted in ("label IS NULL", "label = '4'", "amount > 5")]
     assert found == [1, 1, 3]
+
+
+def test_the_widest_tables_have_only_methods_that_the_jvm_compiles(frame, capsys):
+    model = RevenueModel.from_source(frame(lines("Acme", [1, 2]))).share_context()
+    for rows in (model.customer_product_revenue_events(), model.delta_revenue()):
+        rows.explain("codegen")
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 5000
