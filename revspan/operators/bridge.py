@@ -69,6 +69,15 @@ def published_movements(bridge: DataFrame) -> DataFrame:
     return bridge.selectExpr(*others, f"{month_id('month_roll')} AS month_id", *amounts)
 
 
+def published_totals(bridge: DataFrame, by: Sequence[str] = (), **measures: str) -> DataFrame:
+    """``bridge_by`` for a published bridge, followed by any further ``measures``. Its dates are grouped as they are."""
+    keys = [*by, "period_type", "month_roll"]
+    cents = (f"sum({to_cents(name)}) AS {name}" for name in ("bop_arr", *BRIDGE_MOVEMENTS, "eop_arr"))
+    others = (f"{measure} AS {name}" for name, measure in measures.items())
+    totals = with_retention(aggregate(bridge, keys, "count(*) AS segments", *cents, *others))
+    return totals.selectExpr(*keys, "segments", *published(*BRIDGE_AMOUNTS), *measures)
+
+
 def waterfall(bridge: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
     """A published bridge as long ``kpi`` and ``kpi_value`` rows, without zeros other than closing ARR."""
     long = bridge.unpivot(list(ids), list(BRIDGE_AMOUNTS), "kpi", "kpi_value")

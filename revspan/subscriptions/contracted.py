@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from revspan.functions.dates import month_diff
-from revspan.functions.money import as_money, from_cents
-from revspan.operators.bridge import BRIDGE_AMOUNTS, bridge_rows
-from revspan.operators.core import FRACTIONAL_VOLUME
-from revspan.operators.relational import aggregate
+from revspan.functions.money import from_cents
+from revspan.operators.bridge import bridge_rows, published_totals
+from revspan.operators.core import from_volume_steps, to_volume_steps
 from revspan.plans.model import RevenueModel
 from revspan.settings import ModelSettings
 from revspan.sources.inputs import read_input
@@ -27,6 +26,12 @@ CONTRACT_MAPPING = ColumnMapping.of(
 CONTRACT_SETTINGS = ModelSettings(mrr_column="instalment", volume_column="month_share")
 
 
+def _share(total: str, part: str, whole: str) -> str:
+    """``total * part / whole``, halves away from zero. Dividing first keeps it in a BIGINT, with no costly decimals."""
+    rest = f"(2L * ({total} % {whole}) * {part} + IF({total} < 0, -{whole}, {whole})) div (2L * {whole})"
+    return f"({total} div {whole} * {part} + {rest})"
+
+
 def earned_lines(subscriptions: DataFrame) -> DataFrame:
     """One line per valid contract and calendar month that it covers on any day.
 
@@ -40,16 +45,15 @@ def earned_lines(subscriptions: DataFrame) -> DataFrame:
     )
     dated = months.selectExpr("*", "add_months(trunc(start_date, 'MM'), instalment_no - 1) AS month")
     days = "datediff(least(end_date, last_day(month)), greatest(start_date, month)) + 1 AS days"
-    earned = "(2 * CAST(cents AS DECIMAL(19)) * days + IF(cents < 0, -term_days, term_days)) div (2L * term_days)"
-    return dated.selectExpr("*", days).selectExpr(
+    return dated.selectExpr("*", days, "day(last_day(month)) AS month_days").selectExpr(
         "customer_name",
         "service_line",
         "subservice",
         "'Recurring' AS revenue_type",
         "month",
-        f"{from_cents(earned)} AS revenue",
+        f"{from_cents(_share('cents', 'days', 'term_days'))} AS revenue",
         f"{from_cents(f'IF(instalment_no <= term_months, {INSTALMENT}, 0)')} AS instalment",
-        "round(CAST(days AS DECIMAL(9)) / day(last_day(month)), 4) AS month_share",
+        f"{from_volume_steps(_share('10000', 'days', 'month_days'), CONTRACT_SETTINGS)} AS month_share",
     )
 
 
@@ -59,10 +63,5 @@ def contracted_arr_bridge(spark: SparkSession, data_dir: str, output: str | None
     quarantine_invalid(subscriptions, warehouse)
     model = RevenueModel.from_source(earned_lines(subscriptions), CONTRACT_MAPPING, CONTRACT_SETTINGS)
     table = warehouse.table("reporting", "contracted_bridge").replace(bridge_rows(model.movements(), "product_level_1"))
-    return aggregate(
-        table.read(),
-        ["product_level_1", "period_type", "month_roll"],
-        "count(*) AS segments",
-        *(f"{as_money(f'sum({name})')} AS {name}" for name in BRIDGE_AMOUNTS),
-        f"CAST(sum(volume) AS {FRACTIONAL_VOLUME}) AS volume",
-    )
+    volume = from_volume_steps(f"sum({to_volume_steps('volume', CONTRACT_SETTINGS)})", CONTRACT_SETTINGS)
+    return published_totals(table.read(), ["product_level_1"], volume=volume)

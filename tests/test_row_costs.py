@@ -52,3 +52,13 @@ def test_the_widest_tables_have_only_methods_that_the_jvm_compiles(frame, capsys
     for rows in (model.customer_product_revenue_events(), model.delta_revenue()):
         rows.explain("codegen")
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 5000
+
+
+@pytest.mark.parametrize("value", ["0.01", "-0.01", "-1000.07", "9999999999999999.99"])
+def test_contracts_are_shared_out_exactly_in_whole_numbers(frame, value):
+    term = {"start_date": date(2024, 1, 25), "end_date": date(2024, 2, 7), "contract_value": Decimal(value)}
+    earned = earned_lines(frame([term], "subscriptions"))
+    assert "round(" not in plan_text(earned) and "decimal(19,0)" not in plan_text(earned)
+    half = (Decimal(value) / 2).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    found = sorted((row.month_share, row.revenue) for row in earned.collect())
+    assert found == [(Decimal("0.2258"), half), (Decimal("0.2414"), half)]
