@@ -62,3 +62,11 @@ def test_contracts_are_shared_out_exactly_in_whole_numbers(frame, value):
     half = (Decimal(value) / 2).quantize(Decimal("0.01"), ROUND_HALF_UP)
     found = sorted((row.month_share, row.revenue) for row in earned.collect())
     assert found == [(Decimal("0.2258"), half), (Decimal("0.2414"), half)]
+
+
+def test_a_profile_is_summed_by_its_stored_dates(spark, tmp_path):
+    entries = [{"mapping_id": at, "profile": "all"} | row._asdict() for at, row in enumerate(STANDARD_MAPPING.entries)]
+    deliver(tmp_path, "column_mappings", entries)
+    totals = all_jobs()["remapped_bridge"](spark, deliver(tmp_path, "billing_lines", lines("Acme", [1, 2])))
+    assert "year(" not in plan_text(totals)
+    assert sum(row.eop_arr for row in totals.collect()) == 4 * 2 * 1200
