@@ -10,18 +10,18 @@ from revspan.settings import ModelSettings
 SPLIT_COLUMNS = ("upsell_price", "upsell_volume", "downsell_price", "downsell_volume")
 
 
-def with_effects(rows: DataFrame, settings: ModelSettings) -> DataFrame:
+def with_effects(rows: DataFrame, settings: ModelSettings, priced_where: str = "true") -> DataFrame:
     """Add the ``price_effect`` and ``volume_effect`` (doubles, in cents) of each row's peers.
 
     ``rows`` are stacked by period and carry the ``peer_series`` of ARR and
     volume. The price effect is the change in ARR per unit at today's
     volume, and the volume effect the change in units at the old price. Without volume
-    on both sides there is no price, and all of the change is volume.
+    on both sides, or outside ``priced_where``, there is no price, and all of the change is volume.
     """
     now = {f"peer_{name}": value_at(f"peer_{name}_series", "month_id") for name in ("arr", "volume")}
     prior = {f"prior_{name}": peer_opening(name, settings) for name in ("arr", "volume")}
     totals = apply_rules(rows, STACKED, now | prior)
-    priced = "peer_volume != 0 AND prior_volume != 0"
+    priced = f"({priced_where}) AND peer_volume != 0 AND prior_volume != 0"
     # Cross-multiplied in exact decimals, so that an unchanged price gives exactly 0.
     repriced = "CAST(peer_arr AS DECIMAL(19)) * prior_volume - CAST(prior_arr AS DECIMAL(19)) * peer_volume"
     resized = "double(peer_volume - prior_volume) * prior_arr"
@@ -34,7 +34,7 @@ def with_effects(rows: DataFrame, settings: ModelSettings) -> DataFrame:
 
 def with_split(movements: DataFrame, settings: ModelSettings) -> DataFrame:
     """Add ``SPLIT_COLUMNS``: upsell and downsell, in currency units, shared out as the two effects are."""
-    return with_effects(movements, settings).selectExpr(
+    return with_effects(movements, settings, priced_where="upsell != 0 OR downsell != 0").selectExpr(
         "*",
         *(
             f"IF({movement} = 0, 0, {movement} / 100 * ({cause}_effect / (peer_arr - prior_arr))) + 0D"

@@ -14,6 +14,7 @@ from revspan.functions.keys import hash_key
 from revspan.operators import contracts, star
 from revspan.operators.bridge import waterfall
 from revspan.operators.core import (
+    DIMENSION_KEYS,
     HAS_REVENUE,
     core_rows,
     map_lines,
@@ -162,7 +163,7 @@ def rpt_revenue_bridge(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The bridge from opening to closing ARR for every segment, month and period type."""
-    rows = billing_model(spark, data_dir, settings).rpt_revenue_bridge()
+    rows = billing_model(spark, data_dir, settings).carrying(*DIMENSION_KEYS).rpt_revenue_bridge()
     return _publish(rows, "rpt_revenue_bridge", output, settings)
 
 
