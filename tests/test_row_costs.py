@@ -77,3 +77,10 @@ def test_prices_are_worked_out_only_where_there_is_a_movement_to_split(frame):
     bridge = RevenueModel.from_source(billed, settings=ModelSettings(price_volume=True)).rpt_revenue_bridge()
     assert re.search(r"NOT \(downsell#\w+ = 0\)\) AND NOT \(peer_volume", plan_text(bridge))
     assert [row.upsell_price for row in bridge.collect() if row.upsell] == [600]
+
+
+def test_combined_sources_are_summed_by_their_stored_dates(spark, tmp_path):
+    deliver(tmp_path, "billing_exports", [])
+    totals = all_jobs()["combined_sources_bridge"](spark, deliver(tmp_path, "billing_lines", lines("Acme", [1, 2])))
+    assert "year(" not in plan_text(totals)
+    assert sum(row.eop_arr for row in totals.collect()) == 4 * 2 * 1200
