@@ -15,6 +15,7 @@ from revspan.operators.core import added_up, core_rows
 from revspan.plans.model import RevenueModel
 from revspan.sources.folders import materialize
 from revspan.sources.mapping import STANDARD_MAPPING
+from revspan.sources.splits import small_splits
 from revspan.sources.warehouse import Warehouse
 from revspan.streaming.runner import holds_batch, read_stream, start
 
@@ -56,12 +57,14 @@ def follow_bridge(lines: DataFrame, warehouse: Warehouse, every: str | None = No
 def stream_customer_contract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the live customer contracts up to date with the billing lines and credit notes."""
     warehouse = Warehouse(spark, output)
-    follow_contracts(read_stream(spark, data_dir, "billing_lines"), warehouse).awaitTermination()
+    with small_splits(spark):
+        follow_contracts(read_stream(spark, data_dir, "billing_lines"), warehouse).awaitTermination()
     return warehouse.table(*LIVE_CONTRACTS).read()
 
 
 def stream_bridge_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the live bridge per customer and month up to date with the billing lines."""
     warehouse = Warehouse(spark, output)
-    follow_bridge(read_stream(spark, data_dir, "billing_lines"), warehouse).awaitTermination()
+    with small_splits(spark):
+        follow_bridge(read_stream(spark, data_dir, "billing_lines"), warehouse).awaitTermination()
     return warehouse.table(*LIVE_BRIDGE).read()

@@ -8,6 +8,7 @@ from revspan.functions.dates import month_diff, month_id, parse_month, utc_date
 from revspan.functions.money import MONEY, as_money, from_cents, to_cents
 from revspan.operators.core import DIMENSION_KEYS, key_columns, usable_lines
 from revspan.operators.relational import aggregate, key_set, sums
+from revspan.sources.splits import small_splits
 from revspan.sources.warehouse import StoredTable, Warehouse, by_id_range
 from revspan.streaming.runner import add_batch, read_stream, start
 
@@ -110,7 +111,8 @@ def stream_billing_ingest(spark: SparkSession, data_dir: str, output: str | None
 def stream_fact_revenue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the live revenue fact table up to date with the billing lines."""
     warehouse = Warehouse(spark, output)
-    follow_facts(read_stream(spark, data_dir, "billing_lines"), warehouse).awaitTermination()
+    with small_splits(spark):
+        follow_facts(read_stream(spark, data_dir, "billing_lines"), warehouse).awaitTermination()
     return warehouse.table(*LIVE_FACTS).read()
 
 
