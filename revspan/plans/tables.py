@@ -31,12 +31,15 @@ from revspan.settings import DEFAULT_SETTINGS, ModelSettings
 from revspan.sources.folders import materialize
 from revspan.sources.inputs import read_billing_lines
 from revspan.sources.mapping import STANDARD_MAPPING
+from revspan.sources.splits import small_splits
 from revspan.sources.warehouse import Warehouse
 
 
 def _publish(rows: DataFrame, name: str, output: str | None, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     warehouse = Warehouse(rows.sparkSession, output)
-    table = model_table(warehouse, name).replace(rows, mapping=STANDARD_MAPPING.entries, settings=asdict(settings))
+    table = model_table(warehouse, name)
+    with small_splits(warehouse.spark):
+        table.replace(rows, mapping=STANDARD_MAPPING.entries, settings=asdict(settings))
     refresh_views(warehouse, [name])
     return table.read()
 
@@ -58,7 +61,8 @@ def _paid_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     paid = ", ".join(f"IF(cents[{offset}] != 0, january + {offset}, NULL)" for offset in range(12))
     years = year_totals(lines).selectExpr(*named_dimensions(STANDARD_MAPPING), "january", "cents")
     bounds = f"min(least({paid})) AS first_paid", f"max(greatest({paid})) AS last_paid"
-    return materialize(aggregate(years, STANDARD_MAPPING.levels, *bounds).where("first_paid IS NOT NULL"))
+    with small_splits(spark):
+        return materialize(aggregate(years, STANDARD_MAPPING.levels, *bounds).where("first_paid IS NOT NULL"))
 
 
 def core_revenue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -53,3 +53,7 @@ def test_a_split_size_of_the_session_is_left_alone(spark):
 
 def test_streamed_facts_are_summed_in_small_splits(assert_sums_in_small_splits):
     assert_sums_in_small_splits("stream_fact_revenue")
+
+
+def test_core_rows_are_summed_in_small_splits(assert_sums_in_small_splits):
+    assert_sums_in_small_splits("core_revenue")
