@@ -27,6 +27,7 @@ from revspan.settings import DEFAULT_SETTINGS, ModelSettings
 from revspan.sources.folders import materialize
 from revspan.sources.inputs import read_billing_lines
 from revspan.sources.mapping import STANDARD_MAPPING, ColumnMapping
+from revspan.sources.splits import small_splits
 
 # A task that sums whole customers takes about so many segments, and no customer with more than the second number.
 SEGMENTS_PER_TASK = 25_000
@@ -90,7 +91,7 @@ class RevenueModel:
         return model
 
     def carrying(self, *names: str) -> "RevenueModel":
-        """A model for movements alone that keeps just these dimensions and dimension keys, and those that it needs.
+        """A model for months and movements alone that keeps just these dimensions and keys, and those that it needs.
 
         Spark cannot leave unread columns out of a checkpoint, nor out of the shuffles that lead to one.
         """
@@ -99,7 +100,8 @@ class RevenueModel:
             needed |= {"customer_key", "product_key"}
         unread = {*self.mapping.dimensions, *DIMENSION_KEYS} - needed
         model = RevenueModel(self._years, self.mapping, self.settings, self._customers)
-        model._variants = materialize(segment_variants(self._years, self.mapping, self.settings).drop(*unread))
+        with small_splits(self._years.sparkSession):
+            model._variants = materialize(segment_variants(self._years, self.mapping, self.settings).drop(*unread))
         return model
 
     @cached_property

@@ -68,6 +68,7 @@ def trailing_twelve_arr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly ARR with usage and one-off revenue annualised by their trailing twelve months."""
     return (
         billing_model(spark, data_dir, ModelSettings(direct_mrr=True))
+        .carrying()
         .months()
         .selectExpr(
             "revenue_key AS monthly_revenue_key",

@@ -57,3 +57,7 @@ def test_streamed_facts_are_summed_in_small_splits(assert_sums_in_small_splits):
 
 def test_core_rows_are_summed_in_small_splits(assert_sums_in_small_splits):
     assert_sums_in_small_splits("core_revenue")
+
+
+def test_narrowed_segments_are_summed_in_small_splits(assert_sums_in_small_splits):
+    assert_sums_in_small_splits("trailing_twelve_arr")
