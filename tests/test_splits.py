@@ -61,3 +61,7 @@ def test_core_rows_are_summed_in_small_splits(assert_sums_in_small_splits):
 
 def test_narrowed_segments_are_summed_in_small_splits(assert_sums_in_small_splits):
     assert_sums_in_small_splits("trailing_twelve_arr")
+
+
+def test_whole_segments_are_summed_in_small_splits(assert_sums_in_small_splits):
+    assert_sums_in_small_splits("monthly_revenue")
